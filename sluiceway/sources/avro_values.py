@@ -1,0 +1,166 @@
+"""Avro's binary encoding of values, read as written or under a declared schema."""
+
+import struct
+from collections.abc import Callable, Iterator
+
+from sluiceway.schemas.avro_schema import AvroField, AvroType
+from sluiceway.schemas.spark_types import member_name
+
+Read = Callable[[int], bytes]
+Decoder = Callable[[Read], object]
+
+# A number can be read as any type that follows its own here.
+_NUMBERS = ("int", "long", "float", "double")
+
+
+class UnfitError(Exception):
+    """A value is well-formed, but the declared schema does not allow it."""
+
+
+def read_long(read: Read) -> int:
+    byte = read(1)[0]
+    zigzag, shift = byte & 0x7F, 7
+    while byte & 0x80:
+        byte = read(1)[0]
+        zigzag |= (byte & 0x7F) << shift
+        shift += 7
+        if zigzag >> 64:
+            raise ValueError("a number is longer than 64 bits")
+    return (zigzag >> 1) ^ -(zigzag & 1)
+
+
+def read_exactly(read: Read, size: int) -> bytes:
+    data = read(size)
+    if len(data) != size:
+        raise ValueError("the data ends inside a value")
+    return data
+
+
+def decoder(written: AvroType, declared: AvroType | None = None, path: str = "") -> Decoder:
+    """A function that reads one value of the ``written`` type. Logical types are left raw.
+
+    With a ``declared`` type, values take its shape: fields match by name and further ones do
+    no harm. ``UnfitError`` comes only once a value that does not fit is met, so an optional field
+    that is always filled can feed a required one.
+    """
+    if written.kind == "union":
+        branches = dict(enumerate(decoder(branch, declared, path) for branch in written.branches))
+        return lambda read: branches[read_long(read)](read)
+    if declared and declared.kind == "union":
+        return _into_union(written, declared, path)
+    if declared and not _fits(written, declared):
+        return _refuse(f"{path or 'the record'} is {written.logical or written.kind}")
+    if written.kind == "record":
+        return _record(written, declared, path)
+    if written.kind in ("array", "map"):
+        item, key = decoder(written.items, declared and declared.items, path), _PLAIN["string"]
+        if written.kind == "map":
+            return lambda read: {key(read): item(read) for _ in _items(read)}
+        return lambda read: [item(read) for _ in _items(read)]
+    if written.kind == "enum":
+        symbols = dict(enumerate(written.symbols))
+        return lambda read: symbols[read_long(read)]
+    if written.kind == "fixed":
+        return lambda read: read_exactly(read, written.size)
+    plain = _PLAIN[written.kind]
+    if declared and declared.kind in ("float", "double"):
+        return lambda read: float(plain(read))
+    return plain
+
+
+def _record(written: AvroType, declared: AvroType | None, path: str) -> Decoder:
+    steps = None
+
+    def decode(read: Read) -> dict:
+        # The steps are worked out on first use, because a record may contain itself.
+        nonlocal steps
+        if steps is None:
+            steps = list(_field_steps(written, declared, f"{path}." if path else ""))
+        return {name: step(read) for name, step in steps}
+
+    return decode
+
+
+def _field_steps(
+    written: AvroType, declared: AvroType | None, prefix: str
+) -> Iterator[tuple[str, Decoder]]:
+    wanted = {field.name: field for field in declared.fields} if declared else {}
+    for field in written.fields:
+        target = wanted.pop(field.name, None)
+        yield field.name, decoder(field.type, target and target.type, prefix + field.name)
+    for name, field in wanted.items():
+        yield name, _absent(field, prefix + name)
+
+
+def _into_union(written: AvroType, union: AvroType, path: str) -> Decoder:
+    fitting = [branch for branch in union.branches if _fits(written, branch)]
+    if not fitting:
+        return _refuse(f"{path} is {written.logical or written.kind}")
+    branch = min(fitting, key=lambda other: (other.kind, other.name) != (written.kind, written.name))
+    decode = decoder(written, branch, path)
+    if branch.kind == "null" or len(union.members) == 1:
+        return decode
+    member = member_name(union.members.index(branch))
+    return lambda read: {member: decode(read)}
+
+
+def _absent(field: AvroField, path: str) -> Decoder:
+    """A declared field that the file lacks takes its default, or null if it may."""
+    optional = any(branch.kind == "null" for branch in field.type.branches)
+    if field.default is None and not optional:
+        return _refuse(f"{path} is missing")
+    value = _default(field.type, field.default)
+    return lambda read: value
+
+
+def _default(declared: AvroType, value: object) -> object:
+    chosen = declared.chosen
+    if value is None:
+        return None
+    if chosen.kind == "array":
+        return [_default(chosen.items, item) for item in value]
+    if chosen.kind == "record":
+        return {f.name: _default(f.type, value.get(f.name, f.default)) for f in chosen.fields}
+    return value.encode("latin-1") if chosen.kind == "bytes" else value
+
+
+def _fits(written: AvroType, declared: AvroType) -> bool:
+    if written.logical and declared.logical:
+        return (written.logical, written.scale) == (declared.logical, declared.scale)
+    if written.kind in _NUMBERS:
+        return declared.kind in _NUMBERS[_NUMBERS.index(written.kind) :]
+    return written.kind == declared.kind
+
+
+def _refuse(reason: str) -> Decoder:
+    def decode(read: Read) -> None:
+        raise UnfitError(reason)
+
+    return decode
+
+
+def _items(read: Read) -> Iterator[int]:
+    """Lists and maps come in runs. A negative count is followed by the run's size in bytes."""
+    while count := read_long(read):
+        if count < 0:
+            read_long(read)
+        yield from range(abs(count))
+
+
+def _read_int(read: Read) -> int:
+    value = read_long(read)
+    if not -(2**31) <= value < 2**31:
+        raise ValueError("an int is longer than 32 bits")
+    return value
+
+
+_PLAIN: dict[str, Decoder] = {
+    "null": lambda read: None,
+    "boolean": lambda read: (False, True)[read(1)[0]],
+    "int": _read_int,
+    "long": read_long,
+    "float": lambda read: struct.unpack("<f", read(4))[0],
+    "double": lambda read: struct.unpack("<d", read(8))[0],
+    "bytes": lambda read: read_exactly(read, read_long(read)),
+    "string": lambda read: read_exactly(read, read_long(read)).decode(),
+}

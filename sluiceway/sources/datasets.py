@@ -1,0 +1,8 @@
+"""Datasets that lie side by side in one folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``NAME.parquet``, which may be one file or a folder of files."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -1,12 +1,17 @@
-"""Predicting how long a job will run and whether it will fail, from the runs before it."""
+"""Predicting how long a job will run and whether it will fail, from the runs before it.
 
-from dataclasses import dataclass
+MLlib fits both models. What comes out is a handful of named weights, which can be read, stored as
+JSON, and applied as a plain column expression.
+"""
+
+import json
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +28,7 @@ EARLY_LOGS = 5 * MINUTE
 # A model has a weight for each of the most common settings; a rarer one counts as average.
 _MAX_SETTINGS = 1000
 
-# Each weight is pulled towards zero as if by this many jobs on which it had no effect.
+# The strength of the penalty on large weights. It fades as the number of jobs grows.
 _DURATION_SHRINKAGE = 2.0
 _FAILURE_SHRINKAGE = 5.0
 
@@ -31,59 +36,23 @@ _EVERY_JOB = "job"
 _JOB_COLUMNS = [*CLUSTER_AND_LABEL, "args", "state", "state_start", "submitted_at"]
 _EARLY_SIGNS = ["is_retry", "log_entries", "log_warnings", "warning_share"]
 
-
-class NoHistoryError(ValueError):
-    """There are no past runs to learn from."""
+_logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class DurationModel:
-    """A ridge regression on the logarithm of the run time, so each setting acts as a factor.
-
-    ``pipeline`` is an ordinary MLlib model that can be saved and loaded.
-    """
-
-    pipeline: PipelineModel
-
-    @staticmethod
-    def fit(jobs: DataFrame) -> "DurationModel":
-        """Learn from rows of :func:`completed_jobs`."""
-        encoder, n_jobs = _settings_encoder(jobs, "features")
-        regression = LinearRegression(
-            solver="normal", regParam=_DURATION_SHRINKAGE / n_jobs, standardization=False
-        )
-        examples = encoder.transform(jobs).select("features", F.log("actual_seconds").alias("label"))
-        return DurationModel(PipelineModel([encoder, regression.fit(examples)]))
-
-    def predict(self, jobs: DataFrame) -> DataFrame:
-        """Add ``predicted_seconds`` to rows that have ``settings``."""
-        predicted = F.exp("prediction").alias("predicted_seconds")
-        return self.pipeline.transform(jobs).select(*jobs.columns, predicted)
-
-
-@dataclass(frozen=True)
-class FailureModel:
-    """A logistic regression on a job's settings and on the first minutes of its log."""
-
-    pipeline: PipelineModel
-
-    @staticmethod
-    def fit(jobs: DataFrame) -> "FailureModel":
-        """Learn from rows of :func:`ended_jobs`."""
-        encoder, n_jobs = _settings_encoder(jobs, "setting_flags")
-        assembler = VectorAssembler(inputCols=["setting_flags", *_EARLY_SIGNS], outputCol="features")
-        regression = LogisticRegression(
-            family="binomial", regParam=_FAILURE_SHRINKAGE / n_jobs, standardization=False, tol=1e-4
-        )
-        examples = assembler.transform(encoder.transform(jobs)).select(
-            "features", F.col("failed").cast("double").alias("label")
+class Weights:
+    """A linear model: a weight for each word in ``settings`` and for each numeric sign."""
+
+    intercept: float = 0.0
+    settings: dict[str, float] = field(default_factory=dict)
+    signs: dict[str, float] = field(default_factory=dict)
+
+    def total(self) -> Column:
+        known = F.from_json(F.lit(json.dumps(self.settings)), "map<string, double>")
+        of_signs = sum((F.col(n) * weight for n, weight in self.signs.items()), F.lit(self.intercept))
+        return F.aggregate(
+            "settings", of_signs, lambda total, word: total + F.zeroifnull(F.try_element_at(known, word))
         )
-        return FailureModel(PipelineModel([encoder, assembler, regression.fit(examples)]))
-
-    def predict(self, jobs: DataFrame) -> DataFrame:
-        """Add ``risk``, the chance of failing, to rows that have settings and early signs."""
-        risk = vector_to_array(F.col("probability"))[1].alias("risk")
-        return self.pipeline.transform(jobs).select(*jobs.columns, risk)
 
 
 def settings() -> Column:
@@ -106,6 +75,23 @@ def completed_jobs(listings: DataFrame) -> DataFrame:
     )
 
 
+def learn_durations(jobs: DataFrame) -> Weights:
+    """A ridge regression on the logarithm of the run time, so each setting acts as a factor."""
+    regression = LinearRegression(solver="normal", standardization=False)
+    return _fit(regression, _DURATION_SHRINKAGE, jobs, F.log("actual_seconds"), signs=[])
+
+
+def predicted_seconds(weights: Weights) -> Column:
+    return F.exp(weights.total())
+
+
+def backtest_durations(listings: DataFrame, learn_before: datetime) -> DataFrame:
+    """Learn from the jobs submitted before a time, and predict the run times of all others."""
+    past, later = _split(completed_jobs(listings), learn_before)
+    predicted = predicted_seconds(learn_durations(past))
+    return later.select("job_id", "actual_seconds", predicted.alias("predicted_seconds"))
+
+
 def ended_jobs(listings: DataFrame, entries: DataFrame) -> DataFrame:
     """The jobs that are done or have ``failed``, with their settings and the signs in early logs.
 
@@ -120,7 +106,7 @@ def ended_jobs(listings: DataFrame, entries: DataFrame) -> DataFrame:
             "submitted_at",
             (state == FAILED).alias("failed"),
             settings().alias("settings"),
-            F.col("retry_of").isNotNull().alias("is_retry"),
+            F.col("retry_of").isNotNull().cast("double").alias("is_retry"),
         )
     )
     harmless = entries.where(severity != ERROR).select("entry_id", "job_id", "ts", severity)
@@ -139,33 +125,52 @@ def ended_jobs(listings: DataFrame, entries: DataFrame) -> DataFrame:
     return jobs.join(signs, "job_id", "left").fillna(0.0)
 
 
-def backtest_durations(listings: DataFrame, learn_before: datetime) -> DataFrame:
-    """Learn from the jobs submitted before a time, and predict the run times of all others."""
-    jobs = Workspace(listings.sparkSession).keep(completed_jobs(listings))
-    past, later = _split(jobs, learn_before)
-    predicted = DurationModel.fit(past).predict(later)
-    return predicted.select("job_id", "actual_seconds", "predicted_seconds")
+def learn_failures(jobs: DataFrame) -> Weights:
+    """A logistic regression on a job's settings and on the first minutes of its log."""
+    regression = LogisticRegression(family="binomial", standardization=False, tol=1e-4)
+    return _fit(regression, _FAILURE_SHRINKAGE, jobs, F.col("failed"), _EARLY_SIGNS)
+
+
+def failure_risk(weights: Weights) -> Column:
+    return 1 / (1 + F.exp(-weights.total()))
 
 
 def backtest_failures(listings: DataFrame, entries: DataFrame, learn_before: datetime) -> DataFrame:
     """Learn from the jobs submitted before a time, and score the risk of all others."""
-    jobs = Workspace(listings.sparkSession).keep(ended_jobs(listings, entries))
-    past, later = _split(jobs, learn_before)
-    return FailureModel.fit(past).predict(later).select("job_id", "failed", "risk")
+    past, later = _split(ended_jobs(listings, entries), learn_before)
+    return later.select("job_id", "failed", failure_risk(learn_failures(past)).alias("risk"))
 
 
 def _split(jobs: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    jobs = Workspace(jobs.sparkSession).keep(jobs)
     earlier = F.col("submitted_at") < instant(moment)
     return jobs.where(earlier), jobs.where(~earlier)
 
 
-def _settings_encoder(jobs: DataFrame, output: str) -> tuple[CountVectorizerModel, int]:
-    """An encoder of the most common settings as flags, and the number of jobs."""
-    counts = jobs.select(F.explode("settings").alias("setting")).groupBy("setting").count()
-    common = counts.orderBy(F.desc("count"), "setting").take(_MAX_SETTINGS)
+def _fit(
+    regression: LinearRegression | LogisticRegression,
+    shrinkage: float,
+    jobs: DataFrame,
+    label: Column,
+    signs: Sequence[str],
+) -> Weights:
+    counts = jobs.select(F.explode("settings").alias("word")).groupBy("word").count()
+    common = dict(counts.orderBy(F.desc("count"), "word").take(_MAX_SETTINGS))
     if not common:
-        raise NoHistoryError("there are no ended jobs to learn from")
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row.setting for row in common], inputCol="settings", outputCol=output, binary=True
+        _logger.warning("there are no past jobs to learn from, so all jobs will be rated alike")
+        return Weights()
+    examples = jobs.withColumn("label", label.cast("double"))
+    for step in (
+        CountVectorizerModel.from_vocabulary(list(common), inputCol="settings", outputCol="flags"),
+        VectorSizeHint(inputCol="flags", size=len(common), handleInvalid="optimistic"),
+        VectorAssembler(inputCols=["flags", *signs], outputCol="features"),
+    ):
+        examples = step.transform(examples)
+    n_jobs = max(common.values())
+    model = regression.setRegParam(shrinkage / n_jobs).fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    return Weights(
+        model.intercept,
+        dict(zip(common, weights[: len(common)], strict=True)),
+        dict(zip(signs, weights[len(common) :], strict=True)),
     )
-    return encoder, common[0]["count"]

@@ -14,7 +14,7 @@ from sluiceway.functions.text import as_text, join_text
 ELEMENT_ID = "element_id"
 TAP_LOGGER = "sluiceway.tap"
 
-_LINE_LAYOUT = "%(asctime)s [%(threadName)s] %(levelname)-5s %(name)s:%(lineno)d - %(message)s"
+LINE_LAYOUT = "%(asctime)s [%(threadName)s] %(levelname)-5s %(name)s:%(lineno)d - %(message)s"
 _STORED_COLUMNS = "logged_at timestamp, level string, label string, element_id bigint, message string"
 _SAMPLE_SLOTS = 1 << 40
 
@@ -110,7 +110,7 @@ def _log_last_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     logger = logging.getLogger(TAP_LOGGER)
     if not logger.handlers:
         handler = logging.StreamHandler()
-        handler.setFormatter(logging.Formatter(_LINE_LAYOUT))
+        handler.setFormatter(logging.Formatter(LINE_LAYOUT))
         logger.addHandler(handler)
         logger.setLevel(logging.INFO)
         logger.propagate = False

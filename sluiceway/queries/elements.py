@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.operators.sketches import frequent_values
-from sluiceway.operators.taps import StoredLog
 from sluiceway.operators.user_functions import flat_map, map_elements
 from sluiceway.plans.echo import log_values
 from sluiceway.sources.datasets import read_dataset
@@ -23,7 +22,7 @@ _NUMBER = re.compile(r"-?[0-9]+")
 
 def job_log_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The message that was logged for each string."""
-    log = StoredLog(spark, Workspace(spark).path("log"))
+    log = Workspace(spark).log()
     log_values(spark, read_dataset(spark, sf_dir, "word_feed"), log)
     return log.read().select("element_id", "message")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.monitoring.log_search import ERROR, SERVERLESS_BATCH, WARNING
 from sluiceway.operators.counters import count_conditions
 from sluiceway.operators.routing import TAG, Outputs, route
-from sluiceway.operators.taps import SampledLog, StoredLog
+from sluiceway.operators.taps import SampledLog
 from sluiceway.plans.parity import (
     EVEN,
     ODD,
@@ -48,7 +48,7 @@ FROM number_feed WHERE value % 2 >= 0
 
 def job_fan_out(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages logged for a cached shared input and for its even and odd branch."""
-    log = StoredLog(spark, Workspace(spark).path("log"))
+    log = Workspace(spark).log()
     fan_out_and_log(_numbers(spark, sf_dir), log)
     value = F.substring_index("message", " ", -1).try_cast("int")
     return log.read().select("label", "element_id", value.alias("value"), "message")
@@ -86,7 +86,7 @@ FROM (
 
 def job_route_and_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages logged for all integers and for each branch, and the two counters."""
-    log = StoredLog(spark, Workspace(spark).path("log"))
+    log = Workspace(spark).log()
     route_and_log(_numbers(spark, sf_dir), log)
     return log.read().select("label", "message")
 
@@ -99,7 +99,7 @@ UNION ALL SELECT NULL, report FROM ({PARITY_COUNTERS_SQL}) WHERE counter_name LI
 
 def sampled_log_tap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages of one element in twenty, the same ones at every tap."""
-    log = StoredLog(spark, Workspace(spark).path("log"))
+    log = Workspace(spark).log()
     fan_out_and_log(_numbers(spark, sf_dir), SampledLog(log, SAMPLED_SHARE), cache=False)
     return log.read().select("label", "element_id", "message")
 

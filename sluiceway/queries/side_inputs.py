@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import remainder
 from sluiceway.operators.lookup import check_pairs
-from sluiceway.operators.taps import StoredLog
 from sluiceway.plans.enrichment import SUFFIX_DIVISOR, enrich_and_log, enrich_and_route, stored_map
 from sluiceway.queries.landed_files import body_hex
 from sluiceway.sources.datasets import read_dataset
@@ -19,7 +18,7 @@ LEFT JOIN side_pairs suffix ON suffix.view_name = 'suffix' AND suffix.pair_key =
 def job_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each integer followed by ``a`` if even, ``b`` if odd, and ``null`` if negative and odd."""
     numbers = read_dataset(spark, sf_dir, "number_feed").select("element_id", "value")
-    return enrich_and_log(numbers, log=StoredLog(spark, Workspace(spark).path("log")))
+    return enrich_and_log(numbers, log=Workspace(spark).log())
 
 
 PARITY_SUFFIXES_SQL = """
@@ -55,7 +54,7 @@ def enrich_route_write(spark: SparkSession, sf_dir: str) -> DataFrame:
         stored_map(pairs, "suffix"),
         stored_map(pairs, "route"),
         workspace.path("destinations"),
-        StoredLog(spark, workspace.path("log")),
+        workspace.log(),
     )
     return read_lines_by(spark, "destination", workspace.path("destinations"))
 

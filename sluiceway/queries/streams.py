@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.monitoring.metrics import SERIES
 from sluiceway.monitoring.runs import CLUSTER_AND_LABEL, latest_job_table
 from sluiceway.operators.routing import TAG
-from sluiceway.operators.taps import StoredLog
 from sluiceway.plans.enrichment import stored_map
 from sluiceway.plans.incremental_load import IncrementalLoad
 from sluiceway.plans.parity import EVEN, ODD
@@ -25,7 +24,7 @@ from sluiceway.workspace import Workspace
 def stream_avro_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table after every loadable file has arrived, with the source of each record."""
     workspace = Workspace(spark)
-    table, log = workspace.table("records"), StoredLog(spark, workspace.path("log"))
+    table, log = workspace.table("records"), workspace.log()
     load = IncrementalLoad(table, workspace.path("runs"), log=log)
     replay(
         read_dataset(spark, sf_dir, "avro_files"),

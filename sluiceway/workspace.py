@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.operators.taps import StoredLog
 from sluiceway.sources.filesystem import Location
 from sluiceway.sources.tables import Table
 
@@ -31,6 +32,9 @@ class Workspace:
         """A catalog table, not yet created, in a dataset that belongs to this workspace."""
         return Table(self.spark, f"{self.name}.{name}", dataset_location=self.path("tables"))
 
+    def log(self) -> StoredLog:
+        return StoredLog(self.spark, self.path("log"))
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back.
 

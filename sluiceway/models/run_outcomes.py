@@ -34,7 +34,7 @@ _FAILURE_SHRINKAGE = 5.0
 
 _EVERY_JOB = "job"
 _JOB_COLUMNS = [*CLUSTER_AND_LABEL, "args", "state", "state_start", "submitted_at"]
-_EARLY_SIGNS = ["is_retry", "log_entries", "log_warnings", "warning_share"]
+EARLY_SIGNS = ["is_retry", "log_entries", "log_warnings", "warning_share"]
 
 _logger = logging.getLogger(__name__)
 
@@ -128,7 +128,7 @@ def ended_jobs(listings: DataFrame, entries: DataFrame) -> DataFrame:
 def learn_failures(jobs: DataFrame) -> Weights:
     """A logistic regression on a job's settings and on the first minutes of its log."""
     regression = LogisticRegression(family="binomial", standardization=False, tol=1e-4)
-    return _fit(regression, _FAILURE_SHRINKAGE, jobs, F.col("failed"), _EARLY_SIGNS)
+    return _fit(regression, _FAILURE_SHRINKAGE, jobs, F.col("failed"), EARLY_SIGNS)
 
 
 def failure_risk(weights: Weights) -> Column:

@@ -13,12 +13,14 @@ from dataclasses import dataclass, field
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 NAMED_KINDS = ("record", "enum", "fixed")
 
-# The logical types that tables know, each with the only type that Avro allows to carry it.
+# The logical types that matter here, each with the only type that Avro allows to carry it.
 _LOGICAL_CARRIERS = {
     "date": "int",
     "time-micros": "long",
     "timestamp-millis": "long",
     "timestamp-micros": "long",
+    "local-timestamp-millis": "long",
+    "local-timestamp-micros": "long",
     "decimal": "bytes",
 }
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")

@@ -24,6 +24,8 @@ TABLE_TYPES = {
     "time-micros": "TIME",
     "timestamp-millis": "TIMESTAMP",
     "timestamp-micros": "TIMESTAMP",
+    "local-timestamp-millis": "INTEGER",
+    "local-timestamp-micros": "INTEGER",
     "decimal": "NUMERIC",
 }
 

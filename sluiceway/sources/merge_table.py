@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from sluiceway.functions.time import utc_day
 from sluiceway.sources.commits import Commit, CommitFolder
+from sluiceway.sources.filesystem import Location
 
 DEFAULT_BUCKETS = 8
 
@@ -63,7 +64,7 @@ class MergeTable:
 
     def merge(self, rows: DataFrame) -> None:
         name, value = self._partitioning.name, self._partitioning.value.cast("string")
-        touched = {row[0] for row in rows.select(value).distinct().collect()}
+        touched = {f"{name}={found}" for (found,) in rows.select(value).distinct().collect()}
         version = self._version()
         stored = version.note["partitions"] if version else {}
         if version:
@@ -74,10 +75,11 @@ class MergeTable:
             placed = placed.hint("rebalance", name)
         with self._folder.commit(version.number + 1 if version else 1) as commit:
             placed.write.partitionBy(name).parquet(commit.path)
+            written = touched.intersection(Location(self._spark, commit.path).names())
             commit.note.update(
                 schema=merged.schema.jsonValue(),
                 partitioning=name,
-                partitions=stored | dict.fromkeys(touched, commit.folder),
+                partitions=stored | dict.fromkeys(written, commit.folder),
             )
 
     def superseded_paths(self) -> list[str]:
@@ -96,8 +98,8 @@ class MergeTable:
         return version
 
     def _read(self, version: Commit, partitions: Iterable[str]) -> DataFrame:
-        folders, name = version.note["partitions"], self._partitioning.name
-        paths = [f"{version.root}/{folders[value]}/{name}={value}" for value in partitions]
+        folders = version.note["partitions"]
+        paths = [f"{version.root}/{folders[partition]}/{partition}" for partition in partitions]
         schema = StructType.fromJson(version.note["schema"])
         if not paths:
             return self._spark.createDataFrame([], schema).limit(0)

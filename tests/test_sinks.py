@@ -1,0 +1,122 @@
+from functools import partial
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
+
+from sluiceway.operators.groups import greatest_per_key
+from sluiceway.schemas.spark_types import stored_type
+from sluiceway.sources.avro import NAME_AND_BODY
+from sluiceway.sources.commits import CommitFolder
+from sluiceway.sources.literals import from_rows, from_values
+from sluiceway.sources.merge_table import MergeTable, by_day, by_hash
+from sluiceway.sources.tables import ColumnMismatchError, Table
+from sluiceway.sources.text import read_lines, write_lines
+from sluiceway.workspace import shared_folder
+from tests.support import assert_same_rows, at, rows_of
+
+DAY = 86_400
+
+
+def test_text_is_written_unescaped_into_the_wanted_number_of_files(spark, tmp_path):
+    words = from_values(spark, [' "a" ', None, "é", "b,c"] * 5, "string")
+    assert write_lines(words, F.col("value"), f"{tmp_path}/out", n_files=2) == 20
+    parts = list(tmp_path.glob("out/part-*"))
+    assert len(parts) == 2
+    written = b"".join(map(Path.read_bytes, parts)).decode()
+    assert sorted(written.splitlines()) == sorted([' "a" ', "", "é", "b,c"] * 5)
+
+
+def test_a_text_sink_keeps_earlier_output(spark, workspace):
+    path = workspace.path("text")
+    write_lines(from_values(spark, ["first"], "string"), F.col("value"), path)
+    with pytest.raises(AnalysisException):
+        write_lines(from_values(spark, ["second"], "string"), F.col("value"), path)
+    assert rows_of(read_lines(spark, path)) == [("first",)]
+
+
+@pytest.mark.parametrize(
+    "columns",
+    ["a int", "a int, s struct<x: int, y: int>, b int", "a int, s struct<y: int, x: int>"],
+)
+def test_an_append_with_other_columns_is_refused(spark, workspace, columns):
+    table = workspace.table("t")
+    table.create_if_needed(from_rows(spark, [], "a int, s struct<x: int, y: int>").schema)
+    with pytest.raises(ColumnMismatchError):
+        table.append(from_rows(spark, [], columns))
+
+
+def test_a_required_column_takes_no_null(spark, workspace):
+    table = workspace.table("t")
+    table.create_if_needed(stored_type(NAME_AND_BODY.fields))
+    with pytest.raises(PySparkException, match="required column name is null"):
+        table.append(from_rows(spark, [("a", b""), (None, b"")], "name string, body binary"))
+    assert table.read().isEmpty()
+
+
+def test_a_table_carries_on_in_a_catalog_that_forgot_it(spark, tmp_path):
+    for dataset in ("spark_catalog:first_catalog", "second_catalog"):
+        table = Table(spark, f"{dataset}.t", f"{tmp_path}/it's here")
+        table.append(from_rows(spark, [(dataset,)], "name string"))
+    assert table.read().count() == 2
+
+
+@pytest.mark.parametrize("name", ["t", "a.b; DROP TABLE c", "a.b.c.d"])
+def test_malformed_table_names_are_refused(spark, name):
+    with pytest.raises(ValueError):
+        Table(spark, name)
+
+
+def test_two_writers_cannot_both_take_a_commit_number(spark, workspace):
+    folder = CommitFolder(spark, workspace.path("commits"))
+    with pytest.raises(FileExistsError), folder.commit(1), folder.commit(1) as faster:
+        faster.note["writer"] = "faster"
+    assert [commit.note for commit in folder.commits()] == [{"writer": "faster"}]
+
+
+class TestMergeTable:
+    greatest = staticmethod(partial(greatest_per_key, keys=["key"], order=["n"]))
+
+    @pytest.fixture
+    def table(self, spark, workspace):
+        table = MergeTable(spark, workspace.path("table"), self.greatest, by_day("key"))
+        table.merge(self.rows(spark, (0, 1), (DAY, 1)))
+        return table
+
+    @staticmethod
+    def rows(spark, *rows):
+        return from_rows(spark, [(at(seconds), n) for seconds, n in rows], "key timestamp, n int")
+
+    def test_only_touched_partitions_are_rewritten(self, spark, table):
+        before = set(table.read().inputFiles())
+        table.merge(self.rows(spark, (DAY, 2), (DAY + 1, 0)))
+        table.merge(self.rows(spark, (DAY, 0)))
+        assert_same_rows(table.read(), [(at(0), 1), (at(DAY), 2), (at(DAY + 1), 0)])
+        assert len(before & set(table.read().inputFiles())) == 1
+        assert len(table.superseded_paths()) == 1
+
+    def test_a_failed_merge_leaves_the_table_as_it_was(self, spark, workspace, table):
+        failing = workspace.keep(self.rows(spark, (0, 5))).withColumn("n", F.raise_error("stop").cast("int"))
+        with pytest.raises(PySparkException, match="stop"):
+            table.merge(failing)
+        assert_same_rows(table.read(), [(at(0), 1), (at(DAY), 1)])
+
+    def test_a_merge_over_many_days_writes_one_file_for_each(self, spark, table):
+        table.merge(self.rows(spark, *((n * DAY / 10, 2) for n in range(200))))
+        assert (table.read().count(), len(table.read().inputFiles())) == (200, 20)
+
+    def test_another_partitioning_is_refused(self, spark, workspace, table):
+        with pytest.raises(ValueError, match="partitioned by day_of_key"):
+            MergeTable(spark, workspace.path("table"), self.greatest, by_hash(["key"])).read()
+
+
+def test_workspaces_lie_in_the_shared_folder(spark, workspace):
+    assert workspace.root.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -189,7 +189,10 @@ def compact_avro(spark: SparkSession, options: Options) -> None:
     avro_rewrite.compact_files(files, options.output, log=_log(spark, options))
 
 
-@_job(_required("--input", "Avro schema files: a path or a glob"), _required("--output", "a new folder"))
+@_job(
+    _required("--input", "Avro schema files: a path or a glob"),
+    _required("--output", "a new folder"),
+)
 def export_schemas(spark: SparkSession, options: Options) -> None:
     """Convert Avro schemas to table schemas."""
     export_table_schemas(read_schema_files(spark, options.input), options.output)

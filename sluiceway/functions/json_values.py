@@ -3,17 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def parse_whole(text: Column, data_type: str) -> Column:
     """``text`` under a declared type, or null unless all of it is one well-formed JSON value.
 
-    On its own, ``from_json`` may keep the readable start of a damaged text and ignores whatever
-    follows the first value. A member placed behind the text shows that the parser got through.
+    A part that has another type than declared becomes null and leaves the rest intact.
     """
+    # Spark ignores whatever follows the first value. A member placed behind the text shows that
+    # the parser got through.
     enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(enclosed, f"value {data_type}, whole boolean", _STANDARD_JSON)
+    parsed = F.try_parse_json(enclosed).try_cast(f"struct<value: {data_type}, whole: boolean>")
     # Passing the result to a lambda keeps the optimizer from parsing once for each member.
     return F.transform(F.array(parsed), lambda result: F.when(result["whole"], result["value"]))[0]
 

@@ -44,7 +44,7 @@ DEFAULT_THRESHOLDS = Thresholds()
 
 
 def message_shapes(messages: DataFrame) -> DataFrame:
-    """Replace ``message`` by its ``source``, its masked text ``shape``, and a ``shape_id`` of both.
+    """Replace ``message`` by its ``source`` and its masked text, ``shape``.
 
     The source is level, logger and line. A message without the log layout has its first word.
     """
@@ -54,9 +54,8 @@ def message_shapes(messages: DataFrame) -> DataFrame:
     source = F.when(F.col("parsed"), statement).otherwise(F.substring_index("shape", " ", 1))
     return (
         parse_layout(messages, "message")
-        .withColumn("shape", F.trim(F.regexp_replace(masked, r"\s+", " ")))
+        .withColumn("shape", masked)
         .select(*messages.drop("message").columns, source.alias("source"), "shape")
-        .withColumn("shape_id", F.unhex(_digest("source", "shape")))
     )
 
 
@@ -65,18 +64,16 @@ def learn_templates(shapes: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
 
     Neighbouring slots become one, so that payloads of any length share a template.
     """
-    words = shapes.select(
-        "shape_id", "source", "n_entries", F.posexplode(F.split("shape", " ")).alias("place", "word")
-    )
+    placed_words = F.posexplode(F.split(F.trim("shape"), r"\s+")).alias("place", "word")
+    words = shapes.select("shape_id", "source", "n_entries", placed_words)
     count, total = F.col("n_entries"), F.col("n_at_place")
     counts = words.groupBy("source", "place", "word").agg(F.sum(count).alias("n_entries"))
-    frequent = with_group_values(counts, ["source", "place"], ["word"], n_at_place=(F.sum, count)).where(
-        (count >= thresholds.min_count) & (count >= total * thresholds.min_share)
-    )
-    # At most 1 / min_share words are left for each place.
-    covered = F.sum(count).over(Window.partitionBy("source", "place"))
-    wording = frequent.withColumn("covered", covered).where(
-        (F.col("covered") >= total * thresholds.min_coverage)
+    counts = with_group_values(counts, ["source", "place"], ["word"], n_at_place=(F.sum, count))
+    wording = (
+        counts.where((count >= thresholds.min_count) & (count >= total * thresholds.min_share))
+        # At most 1 / min_share words are left for each place.
+        .withColumn("covered", F.sum(count).over(Window.partitionBy("source", "place")))
+        .where(F.col("covered") >= total * thresholds.min_coverage)
     )
     marked = words.join(
         wording.select("source", "place", "word", F.col("word").alias("kept")),
@@ -98,15 +95,16 @@ def templates_per_label(
     entries of no job or of an unlisted or unlabelled one.
     """
     workspace = Workspace(entries.sparkSession)
-    messages = entries.where(F.col("message").isNotNull()).select("entry_id", "job_id", "ts", "message")
+    messages = entries.select("entry_id", "job_id", "ts", "message").dropna(subset="message")
     seen = workspace.keep(
         message_shapes(messages.distinct())
-        .groupBy("shape_id", "source", "shape", "job_id")
+        .groupBy("source", "shape", "job_id")
         .agg(
             F.count("*").alias("n_entries"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
+        .withColumn("shape_id", F.unhex(_digest("source", "shape")))
     )
     n_entries = F.sum("n_entries").alias("n_entries")
     span = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")

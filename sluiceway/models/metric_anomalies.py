@@ -45,11 +45,12 @@ def relative_courses(fetches: DataFrame) -> DataFrame:
     signals = workspace.keep(gauges.union(rates).withColumnRenamed("value", "signal"))
     series = F.struct(*SERIES)
     upper_quartile = F.percentile_approx(F.abs("signal"), 0.75, _ACCURACY)
+    level = F.coalesce(F.nullifzero(upper_quartile), F.nullifzero(F.max(F.abs("signal"))), F.lit(1))
     summaries = workspace.keep(
         signals.groupBy(series.alias("series")).agg(
             F.min("end_time").alias("started_at"),
             F.percentile_approx("signal", 0.5, _ACCURACY).alias("median"),
-            F.coalesce(F.nullifzero(upper_quartile), F.nullifzero(F.max(F.abs("signal"))), F.lit(1.0)).alias("level"),
+            level.alias("level"),
         )
     )
     minutes = seconds_between(F.col("started_at"), F.col("end_time")) / 60
@@ -93,11 +94,13 @@ class NormalCourse:
             F.col("distances").alias("overall"),
             F.when(F.col("n_series") >= _MIN_SERIES_FOR_LEVELS, F.col("levels")).alias("levels"),
         )
-        by_phase = self.bands.where(F.col("n_points") >= _MIN_POINTS_PER_PHASE)
+        by_phase = self.bands.where(F.col("n_points") >= _MIN_POINTS_PER_PHASE).select(
+            "metric_type", phase, "distances"
+        )
         usual = F.coalesce("distances", "overall")
         return (
             courses.join(overall, "metric_type", "left")
-            .join(by_phase.select("metric_type", phase, "distances"), ["metric_type", "phase"], "left")
+            .join(by_phase, ["metric_type", "phase"], "left")
             .select(
                 *SERIES,
                 "end_time",

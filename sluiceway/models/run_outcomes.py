@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from sluiceway.workspace import Workspace
 EARLY_LOGS = 5 * MINUTE
 
 # A model has a weight for each of the most common settings; a rarer one counts as average.
-_MAX_SETTINGS = 1000
+_MAX_SETTINGS = 400
 
 # The strength of the penalty on large weights. It fades as the number of jobs grows.
 _DURATION_SHRINKAGE = 2.0
@@ -49,9 +48,11 @@ class Weights:
 
     def total(self) -> Column:
         known = F.from_json(F.lit(json.dumps(self.settings)), "map<string, double>")
-        of_signs = sum((F.col(n) * weight for n, weight in self.signs.items()), F.lit(self.intercept))
+        of_signs = sum(F.col(name) * weight for name, weight in self.signs.items())
         return F.aggregate(
-            "settings", of_signs, lambda total, word: total + F.zeroifnull(F.try_element_at(known, word))
+            "settings",
+            F.lit(self.intercept) + of_signs,
+            lambda total, word: total + F.zeroifnull(F.try_element_at(known, word)),
         )
 
 
@@ -71,7 +72,9 @@ def completed_jobs(listings: DataFrame) -> DataFrame:
     return (
         current_jobs(listings, *_JOB_COLUMNS)
         .where((F.col("state") == DONE) & (took > 0))
-        .select("job_id", "submitted_at", settings().alias("settings"), took.alias("actual_seconds"))
+        .select(
+            "job_id", "submitted_at", settings().alias("settings"), took.alias("actual_seconds")
+        )
     )
 
 
@@ -127,7 +130,7 @@ def ended_jobs(listings: DataFrame, entries: DataFrame) -> DataFrame:
 
 def learn_failures(jobs: DataFrame) -> Weights:
     """A logistic regression on a job's settings and on the first minutes of its log."""
-    regression = LogisticRegression(family="binomial", standardization=False, tol=1e-4)
+    regression = GeneralizedLinearRegression(family="binomial", maxIter=10, tol=1e-2)
     return _fit(regression, _FAILURE_SHRINKAGE, jobs, F.col("failed"), EARLY_SIGNS)
 
 
@@ -148,7 +151,7 @@ def _split(jobs: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
 
 
 def _fit(
-    regression: LinearRegression | LogisticRegression,
+    regression: LinearRegression | GeneralizedLinearRegression,
     shrinkage: float,
     jobs: DataFrame,
     label: Column,

@@ -16,10 +16,10 @@ _FIELDS = [*_ORDER, "line_text"]
 
 
 def newest_applications(listings: DataFrame) -> DataFrame:
-    """``job_id`` and ``application_id`` of each cluster's newest job, if its first URL names one."""
+    """``job_id`` and ``application_id`` of each cluster's newest job, from its first URL."""
     on_clusters = listings.where(F.col("cluster_name").isNotNull())
-    first_url = F.get("tracking_urls", 0)
-    named = on_clusters.withColumn("application_id", F.regexp_substr(first_url, F.lit(_APPLICATION_ID)))
+    application = F.regexp_substr(F.get("tracking_urls", 0), F.lit(_APPLICATION_ID))
+    named = on_clusters.withColumn("application_id", application)
     newest = latest_jobs(named, ["cluster_name"], "application_id")
     return newest.where(F.col("application_id").isNotNull())
 

@@ -14,6 +14,7 @@ from sluiceway.monitoring.runs import cache_disabled, current_jobs
 from sluiceway.operators.groups import Sequences, greatest_per_key, with_group_values
 from sluiceway.operators.taps import tap_marker
 from sluiceway.plans.parity import ALL_LABEL, BRANCH_LABELS, COUNTER_NAMES
+from sluiceway.workspace import Workspace
 
 _NUMBER = r"\d{1,18}"
 _TASK_THREAD = (
@@ -53,16 +54,16 @@ def job_overview(listings: DataFrame, entries: DataFrame) -> DataFrame:
 
 def task_spans(entries: DataFrame) -> DataFrame:
     """For each attempt of a task: its entries, their time span and their share of the stage."""
-    task = F.regexp_extract("message", _TASK_THREAD, 1).alias("task")
-    numbers = F.split(F.replace("task", F.lit(" in stage "), F.lit(".")), r"\.").cast("array<bigint>")
-    attempts = (
-        _distinct_facts(entries, F.col("ts"), task)
-        .where(F.col("task") != "")
+    # Exploding the first match, if any, evaluates the pattern once; a filter would repeat it.
+    task = F.explode(F.slice(F.regexp_extract_all("message", F.lit(_TASK_THREAD), 1), 1, 1))
+    task_and_attempt = F.substring_index("task", " ", 1)
+    attempts = Workspace(entries.sparkSession).keep(
+        _distinct_facts(entries, F.col("ts"), task.alias("task"))
         .groupBy(
             "job_id",
-            numbers[2].alias("stage_no"),
-            numbers[0].alias("task_no"),
-            numbers[1].alias("attempt_no"),
+            F.substring_index("task", " ", -1).cast("bigint").alias("stage_no"),
+            F.substring_index(task_and_attempt, ".", 1).cast("bigint").alias("task_no"),
+            F.substring_index(task_and_attempt, ".", -1).cast("bigint").alias("attempt_no"),
         )
         .agg(
             F.count("*").alias("n_entries"),
@@ -105,9 +106,10 @@ def cache_effect(entries: DataFrame, listings: DataFrame) -> DataFrame:
 def last_reports(entries: DataFrame) -> DataFrame:
     """Each job's last counter report: ``reported_at``, and its ``counters`` as name and value."""
     message = F.col("message")
+    items = F.regexp_extract(message, _COUNTER_REPORT, 1).alias("items")
     reports = entries.where(
         F.col("job_id").isNotNull() & message.endswith("]") & message.rlike(_COUNTER_REPORT)
-    ).select("job_id", "ts", "entry_id", F.regexp_extract(message, _COUNTER_REPORT, 1).alias("items"))
+    ).select("job_id", "ts", "entry_id", items)
 
     def counter(item: Column) -> Column:
         return F.struct(
@@ -127,8 +129,9 @@ def counter_history(entries: DataFrame, listings: DataFrame) -> DataFrame:
     counters = (
         last_reports(entries)
         .select("job_id", "reported_at", F.inline("counters"))
-        .groupBy("job_id", "counter_name")
-        .agg(F.max("counter_value").alias("counter_value"), F.max("reported_at").alias("reported_at"))
+        .groupBy("job_id", "counter_name", "reported_at")
+        .agg(F.max("counter_value").alias("counter_value"))
+        .select("job_id", "counter_name", "counter_value", "reported_at")
         .join(current_jobs(listings, "job_name"), "job_id", "left")
     )
     runs = Sequences(
@@ -160,7 +163,9 @@ def reconcile_counters(entries: DataFrame) -> DataFrame:
         own = F.filter("counters", lambda counter: counter["counter_name"] == name)
         reported = F.coalesce(F.array_max(own["counter_value"]), F.lit(0))
         return F.struct(
-            F.lit(name).alias("counter_name"), reported.alias("reported"), F.col(tag).alias("logged")
+            F.lit(name).alias("counter_name"),
+            reported.alias("reported"),
+            F.col(tag).alias("logged"),
         )
 
     comparisons = F.array(*(compared(tag, name) for tag, name in COUNTER_NAMES.items()))

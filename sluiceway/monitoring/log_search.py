@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.time import MINUTE, instant, period_number
 from sluiceway.monitoring.runs import CLUSTER_AND_LABEL, latest_jobs
 from sluiceway.operators.groups import Sequences
+from sluiceway.workspace import Workspace
 
 # The resource types of jobs on a cluster and of serverless batches.
 CLUSTER_JOB, SERVERLESS_BATCH = "cloud_dataproc_job", "cloud_dataproc_batch"
@@ -56,17 +57,19 @@ def errors_in_context(entries: DataFrame, reach: int = 2) -> DataFrame:
     of_jobs = entries.where(F.col("job_id").isNotNull())
     slim = of_jobs.select("entry_id", "job_id", "ts", (F.col("severity") == ERROR).alias("is_hit"))
     in_time = Sequences(["job_id"], ["ts", "entry_id"], period_number(F.col("ts"), MINUTE))
-    numbered = in_time.number(slim.distinct(), "entry_no")
-    offset = F.col("offset")
-    near_hits = (
-        numbered.where("is_hit")
-        .withColumn("offset", F.explode(F.lit(list(range(-reach, reach + 1)))))
+    # Every entry reports at its own place, and an error also at the places within its reach.
+    is_hit, offset = F.col("is_hit"), F.col("offset")
+    offsets = F.when(is_hit, F.lit(list(range(-reach, reach + 1)))).otherwise(F.lit([0]))
+    near_hits = Workspace(entries.sparkSession).keep(
+        in_time.number(slim.distinct(), "entry_no")
+        .withColumn("offset", F.explode(offsets))
         .groupBy("job_id", (F.col("entry_no") + offset).alias("entry_no"))
-        .agg(F.min(F.abs(offset)).alias("distance"))
-    )
-    return (
-        numbered.join(near_hits, ["job_id", "entry_no"])
-        .join(of_jobs.select("entry_id", "message"), "entry_id")
-        .select("entry_id", "job_id", "ts", "message", "entry_no", "distance")
-        .distinct()
+        .agg(
+            F.max(F.when(offset == 0, F.col("entry_id"))).alias("entry_id"),
+            F.min(F.when(is_hit, F.abs(offset))).alias("distance"),
+        )
+        .select("entry_id", "entry_no", "distance")
+        .dropna()
     )
+    shown = of_jobs.select("entry_id", "job_id", "ts", "message")
+    return shown.join(near_hits, "entry_id").distinct()

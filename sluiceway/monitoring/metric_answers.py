@@ -34,19 +34,23 @@ def ranked_points(
     ``value_rank`` orders them by ascending value within each answer, batch and location. An answer
     that is not well-formed gives nothing, nor does a point without a numeric value.
     """
-    answer = parse_whole(F.col("response_text"), ANSWER_TYPE)
-    series = responses.select("response_id", F.inline_outer(answer["timeSeries"])).where(
+    # Without an escape in it, an answer must spell the metric's name. Others need no parsing.
+    text = F.col("response_text")
+    candidates = responses.where(text.contains(metric_type) | text.contains("\\"))
+    all_series = F.inline_outer(parse_whole(text, ANSWER_TYPE)["timeSeries"])
+    series = candidates.select("response_id", all_series).where(
         (F.col("metric.type") == metric_type) & (F.col("resource.type") == SERVERLESS_BATCH)
     )
     for label, wanted in {"batch_id": batch_id, "location": location}.items():
         if wanted is not None:
             series = series.where(F.col("resource.labels")[label] == wanted)
     end_text = F.col("interval.endTime")
+    end_time = F.when(end_text.rlike(_RFC_3339), F.upper(end_text)).try_cast("timestamp")
     points = (
         series.select("response_id", "resource.labels.*", F.inline("points"))
-        .withColumn("end_time", F.when(end_text.rlike(_RFC_3339), F.upper(end_text)).try_cast("timestamp"))
-        .withColumn("value", json_number(F.col("value.doubleValue")))
-        .where(F.col("end_time").between(instant(since), instant(until)) & F.col("value").isNotNull())
+        .withColumns({"end_time": end_time, "value": json_number(F.col("value.doubleValue"))})
+        .where(F.col("end_time").between(instant(since), instant(until)))
+        .where(F.col("value").isNotNull())
     )
     # A group is part of one answer, so it is no larger than one input row.
     group = ["response_id", "batch_id", "location"]

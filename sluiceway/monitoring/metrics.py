@@ -39,7 +39,7 @@ def usable_points(fetches: DataFrame) -> DataFrame:
 
 def settle(points: DataFrame) -> DataFrame:
     """The one point that counts for each series and time."""
-    return greatest_per_key(points, [*SERIES, "end_time"], REVISION_ORDER)
+    return greatest_per_key(points, ["end_time", *SERIES], REVISION_ORDER)
 
 
 def settled_points(fetches: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def is_running_total() -> Column:
 
 
 def align(fetches: DataFrame, period: timedelta = MINUTE) -> DataFrame:
-    """Summarize each series per period; ``n_missing_before`` counts the empty periods before one."""
+    """Summarize each series per period; ``n_missing_before`` counts the empty ones before it."""
     periods = (
         settled_points(fetches)
         .groupBy(*SERIES, period_end(F.col("end_time"), period).alias("period_end"))

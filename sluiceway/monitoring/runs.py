@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.time import SECOND, micros, micros_between
 from sluiceway.operators.chains import find_roots
-from sluiceway.operators.groups import exact_median, greatest_per_key, join_groups, with_group_values
+from sluiceway.operators.groups import (
+    exact_median,
+    greatest_per_key,
+    join_groups,
+    with_group_values,
+)
 from sluiceway.sources.merge_table import DEFAULT_BUCKETS, MergeTable, by_hash
 
 DONE, FAILED = "DONE", "ERROR"

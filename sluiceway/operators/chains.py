@@ -1,8 +1,8 @@
 """Following links between rows, however far they lead.
 
-Each pass doubles the distance covered, so a chain of a million links takes twenty passes. Passes are
-written to a workspace; both sides of every join are then plain scans, for which adaptive execution
-splits the partition of a node that many links point to.
+Each pass doubles the distance covered, so a chain of a million links takes twenty passes. Passes
+are written to a workspace; both sides of every join are then plain scans, for which adaptive
+execution splits the partition of a node that many links point to.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -25,7 +25,8 @@ _BLOCK, _OWN, _SALT = "_block", "_own_row", "_salt"
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last by ``order``; the remaining columns break any tie.
 
-    As an aggregate, it sends one row per key and task into the shuffle.
+    As an aggregate, it sends one row per key and task into the shuffle. It sorts by ``keys``, which
+    is fastest if the first of them is the one that varies most.
     """
     others = [name for name in rows.columns if name not in {*keys, *order}]
     greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_greatest"))
@@ -70,8 +71,9 @@ class Sequences:
             .withColumns({name: combine(name).over(earlier_blocks), _OWN: F.lit(False)})
             .where(F.col(name).isNotNull())
         )
+        # The hash changes no group. It spares the sort most comparisons of long, similar keys.
         so_far = (
-            Window.partitionBy(*self.keys, _BLOCK)
+            Window.partitionBy(F.xxhash64(*self.keys, _BLOCK), *self.keys, _BLOCK)
             .orderBy(_OWN, *self.order)
             .rowsBetween(start, 0 if include_own else -1)
         )

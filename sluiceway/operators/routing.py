@@ -68,7 +68,8 @@ def route(rows: DataFrame, conditions: Conditions, *, unmatched: str | None = No
 def route_first(rows: DataFrame, conditions: Conditions, *, otherwise: str) -> Outputs:
     """Send each row to exactly one tag: the first whose condition holds, or else ``otherwise``."""
     pairs = [*_pairs(conditions), (otherwise, F.lit(True))]
-    return Outputs(rows, [(tag, _none_of(pairs[:i]) & holds) for i, (tag, holds) in enumerate(pairs)])
+    exclusive = [(tag, _none_of(pairs[:index]) & holds) for index, (tag, holds) in enumerate(pairs)]
+    return Outputs(rows, exclusive)
 
 
 def outputs_by_tag(tagged: DataFrame, tags: Iterable[str]) -> Outputs:

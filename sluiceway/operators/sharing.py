@@ -36,6 +36,11 @@ def shared(
         rows.unpersist()
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute every row and keep none: the end of a branch that is run for its side effects."""
+    rows.write.format("noop").mode("append").save()
+
+
 def fan_out(
     rows: DataFrame,
     branches: Mapping[str, Callable[[DataFrame], object]],

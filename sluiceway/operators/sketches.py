@@ -51,12 +51,11 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
             F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where a sketch could not be formed.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("n").alias("n_total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reportable))
-    return (
-        merged.select(F.inline(leaders).alias("value", "approx_count"), "n_total")
-        .where(F.col("approx_count") >= F.col("n_total") * (0.75 * min_share))
-    )
+    estimates = merged.select(F.inline(leaders).alias("value", "approx_count"), "n_total")
+    return estimates.where(F.col("approx_count") >= F.col("n_total") * (0.75 * min_share))

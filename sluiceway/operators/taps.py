@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import as_text, join_text
+from sluiceway.operators.sharing import compute
 
 ELEMENT_ID = "element_id"
 TAP_LOGGER = "sluiceway.tap"
 
 LINE_LAYOUT = "%(asctime)s [%(threadName)s] %(levelname)-5s %(name)s:%(lineno)d - %(message)s"
-_STORED_COLUMNS = "logged_at timestamp, level string, label string, element_id bigint, message string"
+_STORED_COLUMNS = "logged_at timestamp, level string, label string, element_id long, message string"
 _SAMPLE_SLOTS = 1 << 40
 
 
@@ -31,7 +32,7 @@ class ExecutorLog:
 
     def write(self, rows: DataFrame, message: Column, label: str | None = None) -> None:
         messages = rows.select(message.alias("message"))
-        log_tap(messages, F.col("message")).write.format("noop").mode("append").save()
+        compute(log_tap(messages, F.col("message")))
 
 
 @dataclass(frozen=True)

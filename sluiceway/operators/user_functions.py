@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from sluiceway.operators.sharing import compute
+
 _ROWS_PER_BATCH = 10_000
 
 
@@ -35,8 +37,7 @@ def for_each(rows: DataFrame, function: Callable, inputs: Sequence[str]) -> None
                 function(*arguments)
         return iter(())
 
-    calls = rows.select(*inputs).mapInArrow(apply, "unused int")
-    calls.write.format("noop").mode("append").save()
+    compute(rows.select(*inputs).mapInArrow(apply, "unused int"))
 
 
 def flat_map(

@@ -42,7 +42,8 @@ def dump_json(
             yield None, None, list(map(_to_json, records))
 
     columns = "status string, reason string, lines array<string>"
-    with shared(flat_map(files, lines_of, columns, inputs=["content"], keep=["file_path"])) as parts:
+    parts = flat_map(files, lines_of, columns, inputs=["content"], keep=["file_path"])
+    with shared(parts):
         line = F.col("line")
         if with_source:
             opening = F.rtrim(F.to_json(F.struct("file_path")), F.lit("}"))
@@ -71,15 +72,16 @@ def compact_files(
 ) -> int:
     """Rewrite name and body of the loadable files as Snappy Avro; returns the number of records.
 
-    There is a folder ``file_day=...`` for each UTC day on which files were modified. It gets at most
-    one file, plus one for every ``target_bytes`` of its sources, so a busy day is written by many
-    tasks and a quiet one is not splintered. The sources stay as they are.
+    There is a folder ``file_day=...`` for each UTC day on which files were modified. It gets at
+    most one file, plus one for every ``target_bytes`` of its sources, so a busy day is written by
+    many tasks and a quiet one is not splintered. The sources stay as they are.
     """
     day = utc_day(F.col("modified_at")).alias("file_day")
     with scan_files(files, NAME_AND_BODY) as scan:
         log_refused_files(scan.verdicts, log)
         n_shards = (floor_div(F.sum("n_bytes"), target_bytes) + 1).alias("n_shards")
-        days = Lookup(scan.verdicts.where(F.col("status") == OK).groupBy(day).agg(n_shards), "file_day")
+        loadable = scan.verdicts.where(F.col("status") == OK)
+        days = Lookup(loadable.groupBy(day).agg(n_shards), "file_day")
         shard = F.pmod(F.xxhash64("file_path", "record"), F.col("n_shards"))
         records = days.enrich(scan.records, day).select("record.*", day, shard.alias("shard"))
         sharded = records.repartition("file_day", "shard")
@@ -87,7 +89,9 @@ def compact_files(
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format(AVRO_FORMAT).schema("name string, body binary, file_day date").load(path)
+    """``name``, ``body`` and ``file_day`` of the records that :func:`compact_files` has written."""
+    columns = "name string, body binary, file_day date"
+    return spark.read.format(AVRO_FORMAT).schema(columns).load(path)
 
 
 def _as_latin1(data: bytes) -> str:

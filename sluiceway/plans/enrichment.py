@@ -71,5 +71,6 @@ def enrich_and_route(
     destination = F.coalesce(F.nullif("pair_value", F.lit("")), F.lit(UNMATCHED))
     routed = routed.select(value, destination.alias("destination"))
     on_one_line = F.replace(F.replace("enriched", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    write_lines_by(append_suffix(routed, suffixes, suffix_divisor), "destination", on_one_line, root)
+    enriched = append_suffix(routed, suffixes, suffix_divisor)
+    write_lines_by(enriched, "destination", on_one_line, root)
     log.write(count_by(routed, F.col("destination")), F.col("report"))

@@ -9,7 +9,7 @@ from sluiceway.plans.avro_load import log_refused_files
 from sluiceway.schemas.spark_types import stored_type
 from sluiceway.schemas.table_schema import TableSchema
 from sluiceway.sources.avro import NAME_AND_BODY
-from sluiceway.sources.commits import Commit, CommitFolder
+from sluiceway.sources.commits import BatchId, Commit, CommitFolder
 from sluiceway.sources.landing import OK, finished_avro_files, scan_files
 from sluiceway.sources.tables import Table
 from sluiceway.workspace import Workspace
@@ -44,26 +44,26 @@ class IncrementalLoad:
 
         A refused file gets another chance once it has been modified.
         """
-        files, last_run = finished_avro_files(files), self._runs.latest()
-        if last_run and (files := self._unseen(files)) is None:
-            return None
-        number = last_run.number + 1 if last_run else 1
-        self.load_run(number, files)
-        return number
+        files = finished_avro_files(files)
+        if self._runs.latest().number:
+            files = self._unseen(files)
+        return None if files is None else self.load_run(files)
 
-    def load_run(self, number: int, files: DataFrame) -> None:
-        """Load exactly these files as the run ``number``, unless that run has been done."""
-        if self._runs.has(number):
-            return
-        with scan_files(files, self._schema) as scan, self._runs.commit(number) as run:
+    def load_run(self, files: DataFrame, batch: BatchId | None = None) -> int | None:
+        """Load exactly these files as the next run. A stream's ``batch`` is taken only once."""
+        if self._runs.holds(batch):
+            return None
+        with scan_files(files, self._schema) as scan, self._runs.commit(batch) as run:
             scan.records.select("record.*", "file_path").write.parquet(f"{run.path}/records")
-            scan.verdicts.withColumn(LOAD_RUN, F.lit(number)).write.parquet(f"{run.path}/files")
+            scan.verdicts.withColumn(LOAD_RUN, F.lit(run.number)).write.parquet(f"{run.path}/files")
             log_refused_files(scan.verdicts, self._log)
         self._attach([run])
+        return run.number
 
     def history(self) -> DataFrame:
         """Every file that a run has looked at, with its verdict and ``load_run``."""
-        return self._table.spark.read.parquet(*(f"{run.path}/files" for run in self._runs.commits()))
+        paths = [f"{run.path}/files" for run in self._runs.commits()]
+        return self._table.spark.read.parquet(*paths)
 
     def _unseen(self, files: DataFrame) -> DataFrame | None:
         """Decided on paths alone. The time bound lets the source skip the content of old files."""

@@ -20,7 +20,7 @@ def export_table_schemas(schemas: DataFrame, path: str) -> dict[str, int]:
     results = counters.watch(convert_schemas(schemas))
     outcome = F.coalesce("table_schema", escape_field(F.col("error")))
     line = F.concat_ws("\t", escape_field(F.col("schema_id").cast("string")), outcome)
-    write_lines_by(results.withColumn("converted", converted.cast("string")), "converted", line, path)
+    write_lines_by(results.withColumn("converted", converted), "converted", line, path)
     report_counters("export_table_schemas", counters.values())
     return counters.values()
 

@@ -1,11 +1,19 @@
 """Small queries that each show one source, sink, operator or function on its own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import remainder
-from sluiceway.functions.text import as_text, decode_utf8, decode_utf8_or_null, join_text, render_plain
-from sluiceway.functions.time import DAY, EPOCH
+from sluiceway.functions.text import (
+    as_text,
+    decode_utf8,
+    decode_utf8_or_null,
+    join_text,
+    render_plain,
+)
+from sluiceway.functions.time import EPOCH
 from sluiceway.monitoring.log_lines import parse_lines
 from sluiceway.monitoring.log_search import search_latest_jobs
 from sluiceway.monitoring.metric_answers import ranked_points
@@ -19,12 +27,12 @@ from sluiceway.plans.parity import ALL_LABEL, dropped_counters, split_by_parity
 from sluiceway.plans.record_load import load_conformed
 from sluiceway.queries.calendar import REPORT_TIME
 from sluiceway.queries.container_lines import PARSED_LINES_SQL
+from sluiceway.queries.datasets import dataset_path, read_dataset
 from sluiceway.queries.log_entries import JOB_ENTRIES
 from sluiceway.queries.routing import ENTRY_TAGS_SQL, labelled_union, log_entry_routes
 from sluiceway.queries.runs import LATEST_JOBS_SQL
 from sluiceway.queries.typed_records import declared_schema
 from sluiceway.schemas.catalog import convert_schemas
-from sluiceway.sources.datasets import read_dataset
 from sluiceway.sources.landing import finished_avro_files
 from sluiceway.sources.literals import from_pairs, from_rows, from_values
 from sluiceway.sources.text import read_lines, read_lines_by, write_lines_by
@@ -110,7 +118,7 @@ APPENDED_WORDS_SQL = "SELECT * FROM word_feed UNION ALL SELECT * FROM word_feed"
 def scanned_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two columns of a table that is read by its name; the bodies are never loaded."""
     table = Workspace(spark).table("records")
-    table.create_over(f"{sf_dir}/body_records.parquet")
+    table.create_over(dataset_path(sf_dir, "body_records"))
     return table.read("delivery_id", "name")
 
 
@@ -120,7 +128,7 @@ SCANNED_DELIVERIES_SQL = "SELECT delivery_id, name FROM body_records"
 def bare_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A JSON dump of the landed Avro files that holds nothing but the records."""
     workspace = Workspace(spark)
-    files = finished_avro_files(read_dataset(spark, sf_dir, "avro_files"))
+    files = finished_avro_files(read_dataset(spark, sf_dir, "avro_files", costly=True))
     dump_json(files, workspace.path("json"), with_source=False, log=workspace.log())
     return read_lines(spark, workspace.path("json"))
 
@@ -207,7 +215,8 @@ LEFT JOIN ({ENTRY_TAGS_SQL}) USING (tag) GROUP BY tag
 def signed_remainders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many integers leave each remainder by 16. Negative integers leave negative ones."""
     rest = remainder(F.col("value"), 16).alias("remainder")
-    return read_dataset(spark, sf_dir, "number_feed").groupBy(rest).agg(F.count("*").alias("n_rows"))
+    numbers = read_dataset(spark, sf_dir, "number_feed")
+    return numbers.groupBy(rest).agg(F.count("*").alias("n_rows"))
 
 
 SIGNED_REMAINDERS_SQL = """
@@ -280,23 +289,23 @@ WHERE job_name IS NOT NULL AND resource_type = 'cloud_dataproc_job' AND contains
 
 
 def heap_points(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The heap sizes of the last day, ranked within each answer and batch."""
-    responses = read_dataset(spark, sf_dir, "metric_responses")
-    return ranked_points(responses, HEAP_USED, REPORT_TIME - DAY, REPORT_TIME)
+    """All heap sizes so far, ranked within each answer and batch."""
+    responses = read_dataset(spark, sf_dir, "metric_responses", costly=True)
+    return ranked_points(responses, HEAP_USED, EPOCH, REPORT_TIME)
 
 
 def converted_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The JSON array of table fields for each Avro schema that has one."""
-    results = convert_schemas(read_dataset(spark, sf_dir, "schema_files"))
+    results = convert_schemas(read_dataset(spark, sf_dir, "schema_files", costly=True))
     return results.where(F.col("error").isNull()).drop("error")
 
 
 def _breakdowns(rows: DataFrame, columns: list[str], cache: bool) -> DataFrame:
     workspace = Workspace(rows.sparkSession)
 
-    def count_by(column: str):
-        n_rows = F.count("*").alias("n_rows")
-        return lambda parent: workspace.keep(parent.groupBy(F.col(column).alias("value")).agg(n_rows))
+    def count_by(column: str, parent: DataFrame) -> DataFrame:
+        groups = parent.groupBy(F.col(column).alias("value"))
+        return workspace.keep(groups.agg(F.count("*").alias("n_rows")))
 
-    branches = {column: count_by(column) for column in columns}
+    branches = {column: partial(count_by, column) for column in columns}
     return labelled_union("branch", fan_out(rows.select(*columns), branches, cache=cache))

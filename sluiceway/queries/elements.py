@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluiceway.operators.sketches import frequent_values
 from sluiceway.operators.user_functions import flat_map, map_elements
 from sluiceway.plans.echo import log_values
-from sluiceway.sources.datasets import read_dataset
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.sources.text import read_lines, write_lines
 from sluiceway.workspace import Workspace
 
@@ -58,7 +58,7 @@ def length_and_checksum(body: bytes | None) -> tuple[int | None, int | None]:
 
 def body_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The length and Adler-32 of each body, from a Python function."""
-    measured = map_elements(length_and_checksum, "struct<n_bytes: bigint, checksum: bigint>", "body")
+    measured = map_elements(length_and_checksum, "n_bytes bigint, checksum bigint", "body")
     records = read_dataset(spark, sf_dir, "body_records").withColumn("measured", measured)
     return records.select("delivery_id", "name", "measured.*")
 
@@ -70,7 +70,7 @@ def split_tokens(value: str | None) -> Iterator[tuple[int, str, str]]:
 
 def tagged_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of each string, tagged ``number`` or ``word``, from a Python generator."""
-    words = read_dataset(spark, sf_dir, "word_feed")
+    words = read_dataset(spark, sf_dir, "word_feed", costly=True)
     emitted = "token_no int, token string, tag string"
     return flat_map(words, split_tokens, emitted, inputs=["value"], keep=["element_id"])
 

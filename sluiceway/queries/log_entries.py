@@ -9,8 +9,8 @@ from sluiceway.monitoring import log_reports
 from sluiceway.monitoring.log_archive import archive_entries, summarize_archive
 from sluiceway.monitoring.log_search import errors_in_context, search_latest_jobs
 from sluiceway.queries.calendar import HISTORY_END, REPORT_TIME
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.queries.runs import CURRENT_JOBS, LATEST_JOBS_SQL
-from sluiceway.sources.datasets import read_dataset
 from sluiceway.workspace import Workspace
 
 JOB_ENTRIES = "(SELECT DISTINCT * FROM log_entries WHERE job_id IS NOT NULL)"

@@ -8,7 +8,7 @@ from sluiceway.models.metric_anomalies import departing_batches, flag_batches, s
 from sluiceway.monitoring import metrics
 from sluiceway.monitoring.metric_answers import SCHEDULER_MESSAGES, ranked_points
 from sluiceway.queries.calendar import HISTORY_END, REPORT_TIME
-from sluiceway.sources.datasets import read_dataset
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.workspace import Workspace
 
 SERIES_COLUMNS = ", ".join(metrics.SERIES)
@@ -17,7 +17,7 @@ PERIOD_END = "make_timestamp((epoch_us(end_time) + 59999999) // 60000000 * 60000
 
 def job_metric_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scheduler's message counts of the last hour, ranked within each answer and batch."""
-    responses = read_dataset(spark, sf_dir, "metric_responses")
+    responses = read_dataset(spark, sf_dir, "metric_responses", costly=True)
     return ranked_points(responses, SCHEDULER_MESSAGES, REPORT_TIME - HOUR, REPORT_TIME - MINUTE)
 
 
@@ -122,7 +122,7 @@ def approx_metric_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def metric_anomaly_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each later point scored against its metric's normal course, with flags for it and its batch."""
+    """Each later point scored against its metric's normal course; it and its batch get flags."""
     return flag_batches(score_later_series(_fetches(spark, sf_dir), HISTORY_END))
 
 
@@ -132,4 +132,4 @@ def metric_anomalous_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _fetches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_dataset(spark, sf_dir, "metric_series")
+    return read_dataset(spark, sf_dir, "metric_series", costly=True)

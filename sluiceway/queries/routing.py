@@ -19,7 +19,7 @@ from sluiceway.plans.parity import (
     route_to_files,
     split_by_parity,
 )
-from sluiceway.sources.datasets import read_dataset
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.sources.text import read_lines
 from sluiceway.workspace import Workspace
 
@@ -67,8 +67,8 @@ FROM (
 
 def counter_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counters of both outputs and of the rows that reach neither."""
-    value = F.col("value")
-    return count_conditions(_numbers(spark, sf_dir), parity_counters(value) | dropped_counters(value))
+    conditions = parity_counters(F.col("value")) | dropped_counters(F.col("value"))
+    return count_conditions(_numbers(spark, sf_dir), conditions)
 
 
 PARITY_COUNTERS_SQL = """

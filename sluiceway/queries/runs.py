@@ -14,7 +14,7 @@ from sluiceway.monitoring.runs import (
     retry_chains,
 )
 from sluiceway.queries.calendar import HISTORY_END
-from sluiceway.sources.datasets import read_dataset
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.workspace import Workspace
 
 CURRENT_JOBS = """(

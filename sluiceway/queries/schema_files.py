@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.plans.schema_export import export_table_schemas, read_table_schemas
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.schemas.catalog import field_catalog, unsupported_fields
 from sluiceway.schemas.history import needed_subjects, table_schema_changes
-from sluiceway.sources.datasets import read_dataset
 from sluiceway.workspace import Workspace
 
 
@@ -33,9 +33,9 @@ def schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def schema_reference_closure(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The subjects that each subject needs before it can be converted, and the cycles among them."""
+    """The subjects that each subject needs before it can be converted, and their cycles."""
     return needed_subjects(_registry(spark, sf_dir))
 
 
 def _registry(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_dataset(spark, sf_dir, "schema_files")
+    return read_dataset(spark, sf_dir, "schema_files", costly=True)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from sluiceway.functions.numbers import remainder
 from sluiceway.operators.lookup import check_pairs
 from sluiceway.plans.enrichment import SUFFIX_DIVISOR, enrich_and_log, enrich_and_route, stored_map
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.queries.landed_files import body_hex
-from sluiceway.sources.datasets import read_dataset
 from sluiceway.sources.text import read_lines_by
 from sluiceway.workspace import Workspace
 

@@ -8,13 +8,13 @@ from sluiceway.operators.routing import TAG
 from sluiceway.plans.enrichment import stored_map
 from sluiceway.plans.incremental_load import IncrementalLoad
 from sluiceway.plans.parity import EVEN, ODD
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.queries.landed_files import body_hex
 from sluiceway.queries.log_entries import JOB_ENTRIES
 from sluiceway.queries.metrics import PERIOD_END, SERIES_COLUMNS, SETTLED_POINTS_SQL
 from sluiceway.queries.routing import labelled_union
 from sluiceway.queries.runs import CURRENT_JOBS
 from sluiceway.queries.side_inputs import WITH_SUFFIXES
-from sluiceway.sources.datasets import read_dataset
 from sluiceway.streaming import monitoring, numbers
 from sluiceway.streaming.loading import load_arriving_files
 from sluiceway.streaming.replay import replay
@@ -134,7 +134,9 @@ def stream_latest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_dataset(spark, sf_dir, "job_listings"),
         lambda polls, run: monitoring.follow_latest_jobs(polls, run, table),
     )
-    return table.read().select(*CLUSTER_AND_LABEL, "job_id", "state", "state_start", "last_listed_at")
+    return table.read().select(
+        *CLUSTER_AND_LABEL, "job_id", "state", "state_start", "last_listed_at"
+    )
 
 
 LATEST_JOBS_AND_POLLS_SQL = """

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sluiceway.operators.conform import conform, conformed_columns, other_branches
 from sluiceway.plans.record_load import load_conformed
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.schemas.table_schema import TableSchema
-from sluiceway.sources.datasets import read_dataset
 from sluiceway.workspace import Workspace
 
 
@@ -42,7 +42,7 @@ def conform_modes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each record reached the table, or else the fields that sent it to the quarantine."""
     workspace = Workspace(spark)
     table, quarantine = workspace.table("records"), workspace.table("quarantine")
-    records = read_dataset(spark, sf_dir, "typed_records")
+    records = read_dataset(spark, sf_dir, "typed_records", costly=True)
     load_conformed(records, declared_schema(), table, quarantine)
     accepted = table.read().select("record_id", F.lit(True), F.lit(""))
     refused = quarantine.read().select("record_id", F.lit(False), "violations")
@@ -71,10 +71,10 @@ FROM (
 
 
 def conform_nested(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The lists and nested records in table form, without the rows whose nulls break their modes."""
+    """The lists and nested records in table form, without the rows that break their modes."""
     workspace = Workspace(spark)
     table = workspace.table("records")
-    records = read_dataset(spark, sf_dir, "typed_records")
+    records = read_dataset(spark, sf_dir, "typed_records", costly=True)
     schema = declared_schema("record_id", "tags", "grid", "origin", "readings")
     load_conformed(records, schema, table, workspace.table("quarantine"))
     return table.read()
@@ -99,7 +99,7 @@ def load_logical_types(spark: SparkSession, sf_dir: str) -> DataFrame:
         "clock_micros": "clock_micros",
         "amount_bytes": "amount",
     }
-    records = read_dataset(spark, sf_dir, "typed_records")
+    records = read_dataset(spark, sf_dir, "typed_records", costly=True)
     table = Workspace(spark).table("records")
     table.append(conform(records, declared_schema(*column_names)).withColumnsRenamed(column_names))
     return table.read()

@@ -96,7 +96,7 @@ def _into_union(written: AvroType, union: AvroType, path: str) -> Decoder:
     fitting = [branch for branch in union.branches if _fits(written, branch)]
     if not fitting:
         return _refuse(f"{path} is {written.logical or written.kind}")
-    branch = min(fitting, key=lambda other: (other.kind, other.name) != (written.kind, written.name))
+    branch = max(fitting, key=lambda fit: (fit.kind == written.kind, fit.name == written.name))
     decode = decoder(written, branch, path)
     if branch.kind == "null" or len(union.members) == 1:
         return decode

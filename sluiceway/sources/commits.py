@@ -7,7 +7,8 @@ An attempt that stops halfway is never read, and nothing is overwritten or delet
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,14 +16,29 @@ from pyspark.sql import SparkSession
 from sluiceway.sources.filesystem import Location
 
 
+class BatchId(NamedTuple):
+    """A stream's batch. It keeps this identity when it is run again after a stop."""
+
+    stream: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One write: its number, its folder below the root, and a few facts stored along with it."""
+    """One write.
+
+    Attributes:
+        number: counts from 1; 0 stands for the state before the first write.
+        folder: where its files lie, below ``root``.
+        note: facts that the writer stores along with it. They start as those of the commit before.
+        batches: the number of the last batch taken from each stream.
+    """
 
     root: str
-    number: int
-    folder: str
+    number: int = 0
+    folder: str = ""
     note: dict = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
 
     @property
     def path(self) -> str:
@@ -37,28 +53,33 @@ class CommitFolder:
         self.root = Location(spark, root).uri()
 
     def commits(self) -> list[Commit]:
-        return [self._load(number) for number in self._numbers()]
+        return [self._load(number + 1) for number in range(self._count())]
 
-    def latest(self) -> Commit | None:
-        numbers = self._numbers()
-        return self._load(numbers[-1]) if numbers else None
+    def latest(self) -> Commit:
+        count = self._count()
+        return self._load(count) if count else Commit(self.root)
 
-    def has(self, number: int) -> bool:
-        return self._marker(number).exists()
+    def holds(self, batch: BatchId | None) -> bool:
+        """Whether this batch has been committed already, so that it must not be written again."""
+        return batch is not None and batch.number <= self.latest().batches.get(batch.stream, -1)
 
     @contextmanager
-    def commit(self, number: int) -> Iterator[Commit]:
+    def commit(self, batch: BatchId | None = None) -> Iterator[Commit]:
         """Hand out a place to write, and publish it with its note if the block ends normally.
 
-        Raises ``FileExistsError`` if another writer has taken the number in the meantime.
+        Raises ``FileExistsError`` if another writer has committed in the meantime.
         """
-        attempt = Commit(self.root, number, f"{number:010d}-{uuid4().hex[:12]}")
+        before = self.latest()
+        number = before.number + 1
+        attempt = replace(before, number=number, folder=f"{number:010d}-{uuid4().hex[:12]}")
+        if batch:
+            attempt.batches[batch.stream] = batch.number
         yield attempt
-        marker = {"folder": attempt.folder, "note": attempt.note}
+        marker = {"folder": attempt.folder, "note": attempt.note, "batches": attempt.batches}
         self._marker(number).publish_text(json.dumps(marker))
 
-    def _numbers(self) -> list[int]:
-        return [int(name) for name in Location(self.spark, f"{self.root}/_commits").names()]
+    def _count(self) -> int:
+        return Location(self.spark, f"{self.root}/_commits/[0-9]*").count_matches()
 
     def _marker(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{number:010d}")

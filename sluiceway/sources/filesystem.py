@@ -20,6 +20,14 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def count_matches(self) -> int:
+        """How many files and folders this path matches as a glob."""
+        return len(self._fs.globStatus(self._path) or ())
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.functions.time import utc_day
-from sluiceway.sources.commits import Commit, CommitFolder
+from sluiceway.sources.commits import BatchId, Commit, CommitFolder
 from sluiceway.sources.filesystem import Location
 
 DEFAULT_BUCKETS = 8
@@ -57,30 +57,32 @@ class MergeTable:
         self._partitioning = partitioning
 
     def read(self) -> DataFrame:
-        version = self._version()
-        if version is None:
-            raise FileNotFoundError(f"nothing has been merged into {self._folder.root} yet")
+        version = self._folder.latest()
+        if not version.note:
+            raise FileNotFoundError(f"nothing has been merged into {version.root} yet")
         return self._read(version, version.note["partitions"])
 
-    def merge(self, rows: DataFrame) -> None:
-        name, value = self._partitioning.name, self._partitioning.value.cast("string")
-        touched = {f"{name}={found}" for (found,) in rows.select(value).distinct().collect()}
-        version = self._version()
-        stored = version.note["partitions"] if version else {}
-        if version:
-            rows = self._read(version, touched & stored.keys()).unionByName(rows)
-        merged = self._reduce(rows)
-        placed = merged.withColumn(name, value)
-        if len(touched) > _MAX_FILES_PER_TASK:
-            placed = placed.hint("rebalance", name)
-        with self._folder.commit(version.number + 1 if version else 1) as commit:
-            placed.write.partitionBy(name).parquet(commit.path)
-            written = touched.intersection(Location(self._spark, commit.path).names())
-            commit.note.update(
-                schema=merged.schema.jsonValue(),
-                partitioning=name,
-                partitions=stored | dict.fromkeys(written, commit.folder),
-            )
+    def merge(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Merge rows into the table. Those of a stream's ``batch`` are taken only once."""
+        if self._folder.holds(batch):
+            return
+        name, value = self._partitioning.name, self._partitioning.value
+        values = rows.select(value.alias(name)).distinct().select(F.col(name).cast("string"))
+        touched = {f"{name}={row[name]}" for row in values.collect()}
+        with self._folder.commit(batch) as version:
+            if version.note.setdefault("partitioning", name) != name:
+                raise ValueError(f"{version.root} is partitioned by {version.note['partitioning']}")
+            stored = version.note.setdefault("partitions", {})
+            if known := touched & stored.keys():
+                rows = self._read(version, known).unionByName(rows)
+            merged = self._reduce(rows)
+            placed = merged.withColumn(name, value)
+            if len(touched) > _MAX_FILES_PER_TASK:
+                placed = placed.hint("rebalance", name)
+            placed.write.partitionBy(name).parquet(version.path)
+            written = touched.intersection(Location(self._spark, version.path).names())
+            stored.update(dict.fromkeys(written, version.folder))
+            version.note["schema"] = merged.schema.jsonValue()
 
     def superseded_paths(self) -> list[str]:
         """Folders that the current table no longer reads, for a retention policy to clear."""
@@ -88,19 +90,10 @@ class MergeTable:
         live = set(commits[-1].note["partitions"].values()) if commits else set()
         return [commit.path for commit in commits if commit.folder not in live]
 
-    def _version(self) -> Commit | None:
-        version = self._folder.latest()
-        if version and version.note["partitioning"] != self._partitioning.name:
-            raise ValueError(
-                f"{version.root} is partitioned by {version.note['partitioning']}, "
-                f"not {self._partitioning.name}"
-            )
-        return version
-
     def _read(self, version: Commit, partitions: Iterable[str]) -> DataFrame:
         folders = version.note["partitions"]
         paths = [f"{version.root}/{folders[partition]}/{partition}" for partition in partitions]
         schema = StructType.fromJson(version.note["schema"])
         if not paths:
-            return self._spark.createDataFrame([], schema).limit(0)
+            return self._spark.createDataFrame([], schema)
         return self._spark.read.schema(schema).parquet(*paths)

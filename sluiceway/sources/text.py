@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.text import escape_field, unescape_field
 from sluiceway.operators.counters import Counters
+from sluiceway.sources.filesystem import Location
+from sluiceway.sources.literals import from_rows
+
+_BYTE_ORDER_MARK = "\ufeff"
+
+# ``monotonically_increasing_id`` counts the rows of each task from a multiple of this.
+_IDS_PER_TASK = 1 << 33
 
 
 def write_lines(rows: DataFrame, line: Column, path: str, *, n_files: int | None = None) -> int:
@@ -22,7 +29,7 @@ def write_lines(rows: DataFrame, line: Column, path: str, *, n_files: int | None
     if n_files is not None:
         lines = lines.repartition(n_files)
     counters = Counters(lines=F.lit(True))
-    counters.watch(lines).write.text(path)
+    counters.watch(lines.select(_shield_first_line(F.col("line")))).write.text(path)
     return counters.values()["lines"]
 
 
@@ -34,16 +41,20 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 def write_lines_by(rows: DataFrame, key: str, line: Column, root: str) -> None:
     """Write, in one pass, a subfolder ``KEY=value`` of lines for each value of the column ``key``.
 
-    Values are URL-encoded, so that any text makes a folder name on any file system.
+    Values are URL-encoded with ``~`` for ``%``, so that they make names on any file system.
     """
-    lines = rows.select(F.url_encode(key).alias(key), line.cast("string").alias("line"))
+    folder = F.replace(F.url_encode(F.col(key).cast("string")), F.lit("%"), F.lit("~"))
+    lines = rows.select(folder.alias(key), line.cast("string").alias("line"))
     lines.write.partitionBy(key).text(root)
 
 
 def read_lines_by(spark: SparkSession, key: str, root: str) -> DataFrame:
     """The columns ``key`` and ``line`` of a folder written by :func:`write_lines_by`."""
+    if not Location(spark, f"{root}/{key}=*").count_matches():
+        return from_rows(spark, [], f"{key} string, line string")
     files = spark.read.schema(f"value string, {key} string").text(root)
-    return files.select(F.url_decode(key).alias(key), F.col("value").alias("line"))
+    value = F.url_decode(F.replace(key, F.lit("~"), F.lit("%")))
+    return files.select(value.alias(key), F.col("value").alias("line"))
 
 
 def join_fields(names: Sequence[str]) -> Column:
@@ -57,3 +68,10 @@ def join_fields(names: Sequence[str]) -> Column:
 def split_fields(line: Column, names: Sequence[str]) -> list[Column]:
     fields = F.split(line, "\t", len(names))
     return [unescape_field(fields[index]).alias(name) for index, name in enumerate(names)]
+
+
+def _shield_first_line(line: Column) -> Column:
+    """Readers drop a U+FEFF that starts a file, so one that is data gets another put before it."""
+    starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
+    return F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), marked).otherwise(line)

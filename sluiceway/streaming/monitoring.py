@@ -1,16 +1,17 @@
 """Following logs, job lists and metrics as they arrive. Nothing is dropped for being late."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluiceway.functions.time import MINUTE, micros, micros_between, period_end
+from sluiceway.functions.time import DAY, MINUTE, micros, micros_between, period_end, period_number
 from sluiceway.monitoring.log_search import CLUSTER_JOB, ERROR, SERVERLESS_BATCH
 from sluiceway.monitoring.metrics import REVISION_ORDER, SERIES, usable_points
 from sluiceway.monitoring.runs import as_job_states, current_jobs
-from sluiceway.operators.groups import greatest_per_key
+from sluiceway.operators.groups import Sequences, greatest_per_key
 from sluiceway.operators.lookup import Lookup
 from sluiceway.sources.merge_table import MergeTable, by_day
 from sluiceway.sources.tables import Table
@@ -20,7 +21,8 @@ from sluiceway.workspace import Workspace
 
 def job_labels(listings: DataFrame) -> Lookup:
     """The ``job_name`` of each job, worked out once for all batches of a stream."""
-    return Lookup(Workspace(listings.sparkSession).keep(current_jobs(listings, "job_name")), "job_id")
+    labels = Workspace(listings.sparkSession).keep(current_jobs(listings, "job_name"))
+    return Lookup(labels, "job_id")
 
 
 def follow_search(
@@ -32,21 +34,21 @@ def follow_search(
     """
     matches = entries.where(
         F.col("resource_type").isin(CLUSTER_JOB, SERVERLESS_BATCH) & F.col("message").contains(text)
-    )
-    once = matches.select("entry_id", "ts", "job_id", "log_name", "message").dropDuplicates(["entry_id"])
+    ).select("entry_id", "ts", "job_id", "log_name", "message")
+    once = matches.dropDuplicates(["entry_id"])
     return run.append_to(labels.enrich(once, F.col("job_id")), table)
 
 
 def follow_latest_jobs(listings: DataFrame, run: StreamRun, table: MergeTable) -> StreamingQuery:
     """Merge polls into a ``latest_job_table`` or a ``job_state_table``, which is all the state."""
-    return run.merge_into(as_job_states(listings), table)
+    return run.for_each_batch(as_job_states(listings), table.merge, stateful=False)
 
 
 def period_value_table(spark: SparkSession, path: str) -> MergeTable:
     """The last point of every series and period, by day."""
 
     def last_point(points: DataFrame) -> DataFrame:
-        return greatest_per_key(points, [*SERIES, "period_end"], ["end_time", *REVISION_ORDER])
+        return greatest_per_key(points, ["period_end", *SERIES], ["end_time", *REVISION_ORDER])
 
     return MergeTable(spark, path, last_point, by_day("period_end"))
 
@@ -55,54 +57,52 @@ def follow_metrics(
     fetches: DataFrame, run: StreamRun, table: MergeTable, period: timedelta = MINUTE
 ) -> StreamingQuery:
     """Merge fetches into a :func:`period_value_table`. A late one rewrites only its own days."""
-    points = usable_points(fetches)
-    return run.merge_into(points.withColumn("period_end", period_end(F.col("end_time"), period)), table)
+    points = usable_points(fetches).withColumn("period_end", period_end(F.col("end_time"), period))
+    return run.for_each_batch(points, table.merge, stateful=False)
 
 
 class ActivityBursts:
     """Each job's bursts: stretches of entries that are at most ``gap`` apart.
 
-    The stream keeps one row per job and slot of the gap's length, because the entries of a slot
-    always share a burst. A late entry changes only its slot, yet may join two bursts. A busy job is
-    spread over its slots, and has no more of them than the time it ran allows.
+    A table keeps one row per job and slot of the gap's length, because the entries of a slot always
+    share a burst. A late entry changes only its slot, yet may join two bursts. A busy job is spread
+    over its slots.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = MINUTE):
-        def fullest(slots: DataFrame) -> DataFrame:
-            return greatest_per_key(slots, ["job_id", "slot_end"], ["n_entries"])
-
         self._gap = gap
-        self._slots = MergeTable(spark, path, fullest, by_day("slot_end"))
+        self._slots = MergeTable(spark, path, partial(_fuse, by="slot_end"), by_day("slot_end"))
 
     def follow(self, entries: DataFrame, run: StreamRun) -> StreamingQuery:
-        slots = (
+        ts, is_error = F.col("ts"), F.col("severity") == ERROR
+        new = (
             entries.where(F.col("job_id").isNotNull())
-            .select("entry_id", "job_id", "ts", (F.col("severity") == ERROR).alias("is_error"))
+            .select("entry_id", "job_id", ts, is_error.cast("long").alias("n_errors"))
             .dropDuplicates(["entry_id"])
-            .groupBy("job_id", period_end(F.col("ts"), self._gap).alias("slot_end"))
-            .agg(
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-                F.count("*").alias("n_entries"),
-                F.count_if("is_error").alias("n_errors"),
+            .select(
+                "job_id",
+                period_end(ts, self._gap).alias("slot_end"),
+                ts.alias("first_ts"),
+                ts.alias("last_ts"),
+                F.lit(1).alias("n_entries"),
+                "n_errors",
             )
         )
-        return run.merge_into(slots, self._slots)
+        return run.for_each_batch(new, self._slots.merge, stateful=True)
 
     def read(self) -> DataFrame:
         """The bursts so far, each job's last one included."""
-        in_time = Window.partitionBy("job_id").orderBy("slot_end")
-        silence = micros_between(F.lag("last_ts").over(in_time), F.col("first_ts"))
-        return (
-            self._slots.read()
-            .withColumn("after_silence", silence > micros(self._gap))
-            .withColumn("burst", F.count_if("after_silence").over(in_time))
-            .groupBy("job_id", "burst")
-            .agg(
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.sum("n_entries").alias("n_entries"),
-                F.sum("n_errors").alias("n_errors"),
-            )
-            .drop("burst")
-        )
+        in_time = Sequences(["job_id"], ["slot_end"], period_number(F.col("slot_end"), DAY))
+        slots = in_time.previous(self._slots.read(), "silent_since", F.col("last_ts"))
+        continues = micros_between(F.col("silent_since"), F.col("first_ts")) <= micros(self._gap)
+        start = F.when(~continues.eqNullSafe(True), F.col("first_ts"))
+        return _fuse(in_time.running(slots, "start", F.max, start), by="start").drop("start")
+
+
+def _fuse(stretches: DataFrame, by: str) -> DataFrame:
+    return stretches.groupBy("job_id", by).agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("n_entries").alias("n_entries"),
+        F.sum("n_errors").alias("n_errors"),
+    )

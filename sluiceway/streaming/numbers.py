@@ -11,17 +11,15 @@ from sluiceway.operators.counters import report_counters
 from sluiceway.operators.lookup import Lookup
 from sluiceway.plans.enrichment import SUFFIX_DIVISOR, append_suffix
 from sluiceway.plans.parity import COUNTER_NAMES, EVEN, ODD, parity_counters, split_by_parity
-from sluiceway.sources.commits import CommitFolder
+from sluiceway.sources.commits import BatchId, CommitFolder
 from sluiceway.sources.merge_table import MergeTable, by_day
 from sluiceway.sources.tables import Table
 from sluiceway.sources.text import read_lines, write_lines
 from sluiceway.streaming.runtime import StreamRun
 
-NUMBER_COLUMNS = "element_id bigint, value int, emitted_at timestamp"
-
 
 class GrowingText:
-    """A text destination that takes each numbered batch once, and counts its lines.
+    """A text destination that takes each batch of a stream once, and counts its lines.
 
     The running count is stored in the same commit as the lines, so the two always agree.
     """
@@ -29,15 +27,15 @@ class GrowingText:
     def __init__(self, spark: SparkSession, path: str):
         self._batches = CommitFolder(spark, path)
 
-    def add(self, values: DataFrame, number: int) -> None:
-        if self._batches.has(number):
+    def add(self, values: DataFrame, batch: BatchId) -> None:
+        if self._batches.holds(batch):
             return
-        with self._batches.commit(number) as batch:
-            batch.note["lines"] = self.count() + write_lines(values, F.col("value"), batch.path)
+        with self._batches.commit(batch) as commit:
+            n_lines = write_lines(values, F.col("value"), commit.path)
+            commit.note["lines"] = commit.note.get("lines", 0) + n_lines
 
     def count(self) -> int:
-        latest = self._batches.latest()
-        return latest.note["lines"] if latest else 0
+        return self._batches.latest().note.get("lines", 0)
 
     def read(self) -> DataFrame:
         return read_lines(self._batches.spark, *(batch.path for batch in self._batches.commits()))
@@ -52,16 +50,14 @@ def route_stream_to_files(
     """
     destinations = {EVEN: even, ODD: odd}
 
-    def write(batch: DataFrame, number: int) -> None:
-        # The batch must be computed even if it is written already, so that its ids enter the state.
-        batch.count()
-        for tag, rows in split_by_parity(batch).items():
-            destinations[tag].add(rows, number)
+    def write(new: DataFrame, batch: BatchId) -> None:
+        for tag, rows in split_by_parity(new).items():
+            destinations[tag].add(rows, batch)
         counters = {COUNTER_NAMES[tag]: text.count() for tag, text in destinations.items()}
         report_counters("route_stream_to_files", counters)
 
-    first_deliveries = numbers.select("element_id", "value").dropDuplicates(["element_id"])
-    return run.for_each_batch(first_deliveries, write)
+    routed = split_by_parity(numbers).tagged().select("element_id", "value")
+    return run.for_each_batch(routed.dropDuplicates(["element_id"]), write, stateful=True)
 
 
 def window_counter_table(spark: SparkSession, path: str) -> MergeTable:
@@ -88,11 +84,15 @@ def count_per_window(
             (F.col("n") - sum(map(F.col, routed))).alias("dropped_count"),
         )
     )
-    return run.merge_into(counts, table)
+    return run.for_each_batch(counts, table.merge, stateful=True)
 
 
 def enrich_stream(
-    numbers: DataFrame, run: StreamRun, suffixes: Lookup, table: Table, divisor: int = SUFFIX_DIVISOR
+    numbers: DataFrame,
+    run: StreamRun,
+    suffixes: Lookup,
+    table: Table,
+    divisor: int = SUFFIX_DIVISOR,
 ) -> StreamingQuery:
     """Append every delivered row to a table, with its value and suffix in ``enriched``."""
     enriched = append_suffix(numbers, suffixes, divisor)

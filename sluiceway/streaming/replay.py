@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluiceway.sources.filesystem import Location
-from sluiceway.streaming.runtime import StreamRun, watch_parquet
+from sluiceway.sources.parquet import watch_parquet
+from sluiceway.streaming.runtime import StreamRun
 from sluiceway.workspace import Workspace
 
 StreamJob = Callable[[DataFrame, StreamRun], StreamingQuery]
@@ -35,8 +36,8 @@ def replay(rows: DataFrame, job: StreamJob, batches_per_run: Sequence[int] = (2,
             rows.limit(0).write.parquet(f"{inbox}/{number}")
         return max(n_files, 1)
 
+    run = StreamRun(workspace.path("run"), state_partitions=spark.sparkContext.defaultParallelism)
     turns = count()
     for n_batches in batches_per_run:
         files_per_batch = max(deliver(number) for number in islice(turns, n_batches))
-        stream = watch_parquet(spark, inbox, rows.schema, files_per_batch)
-        job(stream, StreamRun(workspace.path("checkpoint"))).awaitTermination()
+        job(watch_parquet(spark, inbox, rows.schema, files_per_batch), run).awaitTermination()

@@ -1,14 +1,17 @@
 """Starting streams, and the sinks that they share."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from sluiceway.operators.sharing import shared
-from sluiceway.sources.merge_table import MergeTable
+from sluiceway.operators.sharing import compute, shared
+from sluiceway.sources.commits import BatchId
+from sluiceway.sources.filesystem import Location
 from sluiceway.sources.tables import Table
 
 # No row is too late for these jobs, so their state keeps growing and belongs on disk.
@@ -17,17 +20,10 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def watch_parquet(
-    spark: SparkSession, folder: str, columns: StructType | str, files_per_batch: int = 1000
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream under a declared schema."""
-    reader = spark.readStream.schema(columns)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """How a stream runs.
@@ -36,43 +32,58 @@ class StreamRun:
         checkpoint: a shared folder. A job started again with the same one resumes where it stopped.
         interval: the time between batches, such as ``"1 minute"``. Without it, the job works off
             what has arrived and then ends.
+        state_partitions: the number of tasks that share the state; by default the session's shuffle
+            partitions. The first start fixes it for the life of the checkpoint.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append each row exactly once to a table that no other job writes."""
         table.create_if_needed(rows.schema)
-        return self._start(rows, lambda writer: writer.format("parquet").toTable(table.name))
-
-    def merge_into(self, rows: DataFrame, table: MergeTable) -> StreamingQuery:
-        """Merge new and changed rows into a table. A batch that runs twice changes nothing more."""
-        return self.for_each_batch(rows, lambda batch, _: table.merge(batch))
+        with self._writer(rows) as writer:
+            return writer.format("parquet").toTable(table.name)
 
     def for_each_batch(
-        self, rows: DataFrame, sink: Callable[[DataFrame, int], None]
+        self, rows: DataFrame, sink: Callable[[DataFrame, BatchId], object], *, stateful: bool
     ) -> StreamingQuery:
-        """Hand each batch, computed once, to ``sink``. After a stop it may get a number again."""
-
-        def handle(batch: DataFrame, number: int) -> None:
-            with shared(batch):
-                sink(batch, number)
+        """Hand the new and changed rows of each batch to ``sink``. A batch may come twice.
 
-        return self._start(rows, lambda w: w.outputMode("update").foreachBatch(handle).start())
+        Computing a batch is what advances the state of a ``stateful`` stream. So it is computed
+        exactly once here, whether the sink reads it several times or skips it.
+        """
 
-    def _start(
-        self, rows: DataFrame, start: Callable[[DataStreamWriter], StreamingQuery]
-    ) -> StreamingQuery:
-        """A stream copies the session's settings as it starts, so ours need not stay in force."""
+        def handle(batch: DataFrame, number: int) -> None:
+            about = Location(batch.sparkSession, f"{self.checkpoint}/metadata").read_text()
+            with shared(batch, cache=stateful):
+                if stateful:
+                    compute(batch)
+                sink(batch, BatchId(json.loads(about)["id"], number))
+
+        with self._writer(rows) as writer:
+            return writer.outputMode("update").foreachBatch(handle).start()
+
+    @contextmanager
+    def _writer(self, rows: DataFrame) -> Iterator[DataStreamWriter]:
+        """A stream copies the session's settings as it starts, so ours apply only in the block."""
+        session = rows.sparkSession.conf
+        settings = {name: session.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        before = {name: session.get(name, None) for name in settings}
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        settings = rows.sparkSession.conf
-        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-        for name in unset:
-            settings.set(name, STATE_SETTINGS[name])
+        _apply(session, settings)
         try:
-            return start(writer)
+            yield rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         finally:
-            for name in unset:
-                settings.unset(name)
+            _apply(session, before)
+
+
+def _apply(session: RuntimeConfig, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            session.unset(name)
+        else:
+            session.set(name, value)

@@ -47,8 +47,8 @@ def _redelivered(rows: list[tuple]) -> list[tuple]:
 
 
 def word_feed():
-    words = [None, "", " ", "null", "{} %s", "a\r", "a\r\nb\rc\n", "-1 -- 1-\t٣ a\xa0b", " "]
-    return _redelivered([(word,) for word in words])
+    words = [None, "", " ", "null", "{} %s", "a\r", "a\r\nb\rc\n", "-1 -- 1-\t٣ a\xa0b", "\u2028"]
+    return _redelivered([(word,) for word in ["\ufeffmarked", *words]])
 
 
 def number_feed():
@@ -59,7 +59,9 @@ def number_feed():
 
 def side_pairs():
     suffixes = {1: "\r\nx", 2: None, 0: "", -234: " é ", 234: "wrong sign"}
-    routes = {1: "a/b=c %41+", 2: "007", 3: "", 4: None, 5: "Żółw", 6: "unmatched", -1: "..", 7: "_x"}
+    routes = {
+        1: "a/b=c %41+", 2: "007", 3: "", 4: None, 5: "Żółw", 6: "unmatched", -1: "..", 7: "_x"
+    }
     return [
         *(("suffix", *pair) for pair in suffixes.items()),
         *(("route", *pair) for pair in routes.items()),
@@ -79,7 +81,9 @@ def body_records():
         8: [(None, None)],
         9: [("ab", b"c")],
         10: [("a", b"bc")],
-        11: [("A", b"\x7f"), ("A", b"\x80"), ("A", b"\x80\x00"), ("\U0001f600", b""), ("￿", b"")],
+        11: [
+            ("A", b"\x7f"), ("A", b"\x80"), ("A", b"\x80\x00"), ("\U0001f600", b""), ("\uffff", b"")
+        ],
     }
     return [
         (delivery, at(DAY - delivery % 3), *row)
@@ -111,7 +115,9 @@ def job_listings():
         poll("a", "c1", "x", "DONE", 10.5, args=off, urls=["http://h/application_1_1/"]),
         poll("a", "c1", "x", "RUNNING", 1, listed=2 * DAY),
         poll("B", "c1", "x", "DONE", 10.5, args=off, urls=["application_2_2"], retry_of="a"),
-        poll("c", "c2", "x", "DONE", -0.25, args=off, urls=["none", "application_2_2"], retry_of="a"),
+        poll(
+            "c", "c2", "x", "DONE", -0.25, args=off, urls=["none", "application_2_2"], retry_of="a"
+        ),
         poll("d", "c3", None, "ERROR", 7, urls=["application_1_1"], retry_of="gone"),
         poll("e", None, None, "DONE", 3, args=[None], urls=[], retry_of="e"),
         poll("f", None, None, "DONE", 3.000002, retry_of="g"),
@@ -139,7 +145,9 @@ def log_entries():
             entry("B", NOW - 100, "processing"),
             entry("a", 0, task("1") + tap, late=2 * DAY),
             entry("a", 60, task("01") + tap),
-            entry("a", 120.000001, task("1", "2.1") + task("9") + tap + " [LogOddLabel] processing "),
+            entry(
+                "a", 120.000001, task("1", "2.1") + task("9") + tap + " [LogOddLabel] processing "
+            ),
             entry("a", 1000, None, "ERROR"),
             entry("a", 1000, "second\nSomeException", "ERROR"),
             entry("a", 5000, task("1" * 19) + tap),
@@ -192,13 +200,16 @@ def container_lines():
 def metric_series():
     def fetch(seconds, metric, batch, location, points):
         listed = points and [
-            {"end_time": None if time is None else at(time), "value": value} for time, value in points
+            {"end_time": None if time is None else at(time), "value": value}
+            for time, value in points
         ]
         return at(seconds), metric, SERVERLESS_BATCH, batch, location, listed
 
     return _redelivered(
         [
-            fetch(100, "m/count", "e", "x", [(60, 5.0), (0, 1.0), (60.000001, 2.0), (2 * DAY, 9.0)]),
+            fetch(
+                100, "m/count", "e", "x", [(60, 5.0), (0, 1.0), (60.000001, 2.0), (2 * DAY, 9.0)]
+            ),
             fetch(200, "m/count", "e", "x", [(60, 4.0), (0, NAN), (None, 1.0), (30, None)]),
             fetch(200, "m/count", "e", "x", [(60, 3.0), (45, INFINITY), (46, -INFINITY)]),
             fetch(200, "m/count", "e", None, [(60, 4.5)]),
@@ -221,12 +232,18 @@ def metric_responses():
 
     inside = "2025-03-07T23:30:00Z"
     values = [10, 2, 2, -1.5, 1e30, "3", "NaN", True, None]
-    times = ["2025-03-07T23:00:00Z", "2025-03-08T01:59:00+02:00", "2025-03-07T23:59:00.001Z", "soon"]
+    times = [
+        "2025-03-07T23:00:00Z", "2025-03-08T01:59:00+02:00", "2025-03-07T23:59:00.001Z", "soon"
+    ]
     answer = json.dumps(
         {
             "timeSeries": [
-                series({"labels": {"batch_id": "e"}}, *((inside, {"doubleValue": v}) for v in values)),
-                series({}, (inside, {"int64Value": "1"}), *((t, {"doubleValue": 1}) for t in times)),
+                series(
+                    {"labels": {"batch_id": "e"}}, *((inside, {"doubleValue": v}) for v in values)
+                ),
+                series(
+                    {}, (inside, {"int64Value": "1"}), *((t, {"doubleValue": 1}) for t in times)
+                ),
                 series({"labels": {"batch_id": "e"}}, (inside, {"doubleValue": 5})),
             ],
             "next": "",

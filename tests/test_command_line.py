@@ -16,12 +16,19 @@ def run(command):
 
 
 def text_lines(folder):
-    return [line for part in sorted(folder.rglob("part-*")) for line in part.read_text().splitlines()]
+    return [
+        line for part in sorted(folder.rglob("part-*")) for line in part.read_text().splitlines()
+    ]
 
 
 @pytest.mark.parametrize(
     "command",
-    ["load-avro --input x", "route-to-files --values 1 --even-output x", "log-values", "query x --data x"],
+    [
+        "load-avro --input x",
+        "route-to-files --values 1 --even-output x",
+        "log-values",
+        "query x --data x",
+    ],
 )
 def test_missing_options_are_refused(command):
     with pytest.raises(SystemExit):
@@ -33,7 +40,10 @@ def test_missing_options_are_refused(command):
     [
         ("log-values --values hello there", "there"),
         ("enrich --values -4 --pairs 0=x=y", "processing -4x=y"),
-        ("route-and-log --values 1 --cache --storage-level MEMORY_AND_DISK_SER", "odd_numbers_count=1"),
+        (
+            "route-and-log --values 1 --cache --storage-level MEMORY_AND_DISK_SER",
+            "odd_numbers_count=1",
+        ),
         ("fan-out --values 1 2 --no-cache", "[LogEvenLabel] processing 2"),
     ],
 )
@@ -69,13 +79,17 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, job):
     for name in ("first", "second"):
         (landing / f"{name}.avro").write_bytes(plain_file((name, b"")))
         (landing / f"{name}.avro.tmp").write_bytes(plain_file(("unfinished", b"")))
-        run(f"{job.format(tmp_path)} --input {landing} --table {table} --runs-folder {tmp_path}/runs")
+        options = f"--input {landing} --table {table} --runs-folder {tmp_path}/runs"
+        run(f"{job.format(tmp_path)} {options}")
     assert_same_rows(spark.table(table).select("name", "load_run"), [("first", 1), ("second", 2)])
 
 
 def test_exported_logs_are_in_container_and_line_order(spark, small_data, tmp_path):
-    inputs = f"--listings {small_data}/job_listings.parquet --lines {small_data}/container_lines.parquet"
-    run(f"export-logs {inputs} --full-output {tmp_path}/full --filtered-output {tmp_path}/filtered")
+    run(
+        f"export-logs --listings {small_data}/job_listings.parquet"
+        f" --lines {small_data}/container_lines.parquet"
+        f" --full-output {tmp_path}/full --filtered-output {tmp_path}/filtered"
+    )
     for name in ("filtered", "full"):
         fields = (line.split("\t") for line in text_lines(tmp_path / name))
         places = [(application, container, int(n)) for application, container, n, *_ in fields]

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, dataset_rows, rows_of, run_sql
 
 CELL = record("Cell", day=logical("int", "date"), codes=array(["int", "string"]))
 DEEP = TableSchema.from_avro(record(rows=["null", array(array(["null", CELL]))]))
-DEEP_COLUMNS = "rows array<array<struct<day: int, codes: array<struct<member0: int, member1: string>>>>>"
+CODES = "array<struct<member0: int, member1: string>>"
+DEEP_COLUMNS = f"rows array<array<struct<day: int, codes: {CODES}>>>"
 
 
 def test_fields_conform_at_any_depth(spark):
@@ -89,7 +90,9 @@ def test_logical_types_equal_pythons_arithmetic(spark, small_data):
 
 
 def test_a_new_table_takes_types_and_modes_from_the_schema(spark, small_data):
-    columns = {name: rest for name, *rest in rows_of(basics.created_table_columns(spark, small_data))}
+    columns = {
+        name: rest for name, *rest in rows_of(basics.created_table_columns(spark, small_data))
+    }
     _, verdicts = run_sql(small_data, typed_records.MODE_VIOLATIONS_SQL)
     n_accepted = sum(accepted for _, accepted, _ in verdicts)
     assert columns["quantity"] == ["INTEGER", "REQUIRED", n_accepted]

@@ -21,7 +21,12 @@ from tests.support import assert_same_rows, dataset_rows, rows_of, run_sql
 def records(small_data):
     """Delivery, name, body and the body's text."""
     return [
-        (row["delivery_id"], row["name"], body, None if body is None else body.decode(errors="replace"))
+        (
+            row["delivery_id"],
+            row["name"],
+            body,
+            None if body is None else body.decode(errors="replace"),
+        )
         for row in dataset_rows(small_data, "body_records")
         for body in [row["body"]]
     ]
@@ -56,7 +61,7 @@ def test_bodies_reach_the_table_of_their_kind(spark, small_data, records):
 
 
 def test_each_kind_of_body_has_a_counter(spark, workspace):
-    bodies = [(None, b""), ("a", "�".encode()), ("b", b"\xed\xa0\x80"), ("c", b"\x00")]
+    bodies = [(None, b""), ("a", "\ufffd".encode()), ("b", b"\xed\xa0\x80"), ("c", b"\x00")]
     counters = route_bodies(from_rows(spark, bodies, "name string, body binary"), workspace.table)
     assert counters == {"invalid": 1, "empty": 0, "text": 2, "binary": 1}
 
@@ -101,7 +106,9 @@ def test_distinct_estimates_are_close(spark, small_data):
     assert len(estimates) == len(days)
     for day, n_rows, *estimated in estimates:
         assert n_rows == len(days[day])
-        assert estimated == pytest.approx([len(dict(days[day])), len(set(days[day]))], rel=0.05, abs=2)
+        assert estimated == pytest.approx(
+            [len(dict(days[day])), len(set(days[day]))], rel=0.05, abs=2
+        )
 
 
 def test_the_overall_estimate_counts_a_shared_value_once(spark):

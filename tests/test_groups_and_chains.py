@@ -43,7 +43,9 @@ def test_sequences_do_not_depend_on_their_blocks(rows, groups, block_size):
 
 
 def test_group_values_reach_every_row(rows, groups):
-    result = with_group_values(rows, ["key"], ["place"], n=(F.sum, F.lit(1)), low=(F.min, F.col("place")))
+    result = with_group_values(
+        rows, ["key"], ["place"], n=(F.sum, F.lit(1)), low=(F.min, F.col("place"))
+    )
     assert_same_rows(result, [(*row, len(g), g[0][1]) for g in groups.values() for row in g])
 
 

@@ -1,4 +1,7 @@
-"""Held-out accuracy, and the recovery of what was planted. All logs and metrics built here are made up."""
+"""Held-out accuracy, and the recovery of what was planted.
+
+The log messages and metrics that are built here are made up for the tests.
+"""
 
 import math
 import random
@@ -13,7 +16,7 @@ from sluiceway.models import metric_anomalies, run_outcomes
 from sluiceway.models.log_templates import templates_per_label
 from sluiceway.queries import log_entries, runs
 from sluiceway.queries.calendar import HISTORY_END
-from sluiceway.sources.datasets import read_dataset
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.sources.literals import from_rows
 from tests.support import assert_same_rows, at, data_folder, rows_of, run_sql
 
@@ -23,25 +26,35 @@ def test_predicted_durations_beat_the_median(spark, small_data):
         return statistics.mean(abs(math.log(predicted / actual)) for actual, predicted in pairs)
 
     jobs = run_outcomes.completed_jobs(read_dataset(spark, small_data, "job_listings"))
-    past = rows_of(jobs.where(F.col("submitted_at") < instant(HISTORY_END)).select("actual_seconds"))
+    past = rows_of(
+        jobs.where(F.col("submitted_at") < instant(HISTORY_END)).select("actual_seconds")
+    )
     median = statistics.median(seconds for (seconds,) in past)
     predictions = [row[1:] for row in rows_of(runs.run_duration_model(spark, small_data))]
     assert len(predictions) == jobs.count() - len(past)
-    assert mean_error(predictions) <= 0.7 * mean_error((actual, median) for actual, _ in predictions)
+    assert mean_error(predictions) <= 0.7 * mean_error(
+        (actual, median) for actual, _ in predictions
+    )
 
 
 def test_failed_jobs_rank_above_the_others(spark):
     scored = rows_of(runs.run_failure_model(spark, data_folder("sf0.1")))
     assert all(0 <= risk <= 1 for _, _, risk in scored)
-    failed, done = ([risk for _, outcome, risk in scored if outcome == kind] for kind in (True, False))
+    failed, done = (
+        [risk for _, outcome, risk in scored if outcome == kind] for kind in (True, False)
+    )
     area_under_curve = statistics.mean((a > b) + (a == b) / 2 for a in failed for b in done)
     assert area_under_curve >= 0.75
 
 
 def test_later_outcomes_do_not_affect_the_risks(spark, small_data):
-    listings, entries = (read_dataset(spark, small_data, n) for n in ("job_listings", "log_entries"))
+    listings, entries = (
+        read_dataset(spark, small_data, n) for n in ("job_listings", "log_entries")
+    )
     later_success = (F.col("submitted_at") >= instant(HISTORY_END)) & (F.col("state") == "DONE")
-    all_failing = listings.withColumn("state", F.when(later_success, "ERROR").otherwise(F.col("state")))
+    all_failing = listings.withColumn(
+        "state", F.when(later_success, "ERROR").otherwise(F.col("state"))
+    )
     risks, changed = (
         dict(rows_of(run_outcomes.backtest_failures(jobs, entries, HISTORY_END).drop("failed")))
         for jobs in (listings, all_failing)
@@ -71,8 +84,10 @@ def test_planted_templates_are_recovered(spark, small_data):
     planted = {
         "opened <*> in <*> ms": lambda: f"Store:1 - opened {word()} in {chance.random():.2f} ms",
         "cache hit for <*>": lambda: f"Cache:2 - cache hit for {word()}",
-        "cache miss for <*>": lambda: "Cache:2 - cache miss for" + f" {word()}" * chance.randint(1, 9),
-        "gave up <trace>": lambda: f"Guard:3 - gave up\na.{word()}Error: x\n\tat {word()}(A.java:1)",
+        "cache miss for <*>": lambda: "Cache:2 - cache miss for" + f" {word()}" * chance.randint(
+            1, 9
+        ),
+        "gave up <trace>": lambda: f"Try:3 - gave up\na.{word()}Error: x\n\tat {word()}(A.java:1)",
     }
     messages = [
         f"2025-03-05 10:00:00,123 [{word()}] INFO  {make()}"
@@ -81,7 +96,9 @@ def test_planted_templates_are_recovered(spark, small_data):
     ]
     messages += [f"node w-{n} is {word()}" for n in range(40)] + [None, ""]
     rows = [(index, "unlisted", at(index), message) for index, message in enumerate(messages)]
-    entries = from_rows(spark, rows * 2, "entry_id long, job_id string, ts timestamp, message string")
+    entries = from_rows(
+        spark, rows * 2, "entry_id long, job_id string, ts timestamp, message string"
+    )
     found = templates_per_label(entries, read_dataset(spark, small_data, "job_listings"))
     expected = [(template, 40) for template in [*planted, "node w-<*> is <*>"]] + [("<*>", 1)]
     assert_same_rows(found.select("template", "n_entries"), expected)
@@ -120,5 +137,6 @@ def test_planted_spikes_and_levels_are_flagged_and_little_else(spark, small_data
     )
     flags = metric_anomalies.flag_batches(scored).groupBy("batch_id", "batch_flagged").count()
     assert_same_rows(
-        flags, [(None, False, 119), ("large", False, 120), ("spiky", True, 119), ("huge", True, 119)]
+        flags,
+        [(None, False, 119), ("large", False, 120), ("spiky", True, 119), ("huge", True, 119)],
     )

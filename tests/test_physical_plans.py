@@ -15,10 +15,14 @@ from sluiceway.queries import (
     side_inputs,
     typed_records,
 )
+from sluiceway.workspace import Workspace
 
 
 @pytest.fixture
-def plan_of(spark, small_data, capsys):
+def plan_of(spark, small_data, capsys, monkeypatch):
+    """The plan of a query, including the steps whose results it would write to a workspace."""
+    monkeypatch.setattr(Workspace, "keep", lambda self, rows: rows)
+
     def explain(query):
         query(spark, small_data).explain("formatted")
         return capsys.readouterr().out
@@ -76,4 +80,4 @@ def test_windows_cover_one_block_or_one_row_per_block(plan_of, query):
 
 
 def test_an_answer_is_parsed_once(plan_of):
-    assert plan_of(metrics.job_metric_points).count("from_json") == 1
+    assert plan_of(metrics.job_metric_points).count("parseJson") == 1

@@ -79,7 +79,9 @@ def test_the_cache_saves_work_and_changes_no_message(spark, workspace, cache, ti
         calls.add(1)
         yield (value,)
 
-    numbers = flat_map(from_values(spark, [1, 2, 4, 3, 5], "int"), counted, "value int", inputs=["value"])
+    numbers = flat_map(
+        from_values(spark, [1, 2, 4, 3, 5], "int"), counted, "value int", inputs=["value"]
+    )
     parity.fan_out_and_log(numbers, workspace.log(), cache=cache, storage_level="DISK_ONLY")
     assert calls.value == 5 * times_computed
     assert not numbers.is_cached
@@ -95,7 +97,9 @@ def test_storage_levels_go_by_their_jvm_names():
 
 def test_literal_values_are_logged_at_level_info(spark, workspace):
     log_values(spark, ["hello", "%s"], workspace.log())
-    assert_same_rows(workspace.log().read().select("level", "message"), [("INFO", "hello"), ("INFO", "%s")])
+    assert_same_rows(
+        workspace.log().read().select("level", "message"), [("INFO", "hello"), ("INFO", "%s")]
+    )
 
 
 def test_a_tap_writes_each_message_to_the_logger(caplog):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sluiceway.operators.groups import greatest_per_key
 from sluiceway.schemas.spark_types import stored_type
 from sluiceway.sources.avro import NAME_AND_BODY
-from sluiceway.sources.commits import CommitFolder
+from sluiceway.sources.commits import BatchId, CommitFolder
 from sluiceway.sources.literals import from_rows, from_values
 from sluiceway.sources.merge_table import MergeTable, by_day, by_hash
 from sluiceway.sources.tables import ColumnMismatchError, Table
@@ -71,11 +71,20 @@ def test_malformed_table_names_are_refused(spark, name):
 
 def test_two_writers_cannot_both_take_a_commit_number(spark, workspace):
     folder = CommitFolder(spark, workspace.path("commits"))
-    with pytest.raises(FileExistsError), folder.commit(1), folder.commit(1) as faster:
+    with pytest.raises(FileExistsError), folder.commit(), folder.commit() as faster:
         faster.note["writer"] = "faster"
     assert [commit.note for commit in folder.commits()] == [{"writer": "faster"}]
 
 
+def test_a_batch_is_known_by_its_stream_even_after_other_commits(spark, workspace):
+    folder = CommitFolder(spark, workspace.path("commits"))
+    for batch in (BatchId("one", 0), None):
+        with folder.commit(batch):
+            assert not folder.holds(batch)
+    assert folder.holds(BatchId("one", 0))
+    assert not folder.holds(BatchId("one", 1)) and not folder.holds(BatchId("two", 0))
+
+
 class TestMergeTable:
     greatest = staticmethod(partial(greatest_per_key, keys=["key"], order=["n"]))
 
@@ -98,7 +107,9 @@ class TestMergeTable:
         assert len(table.superseded_paths()) == 1
 
     def test_a_failed_merge_leaves_the_table_as_it_was(self, spark, workspace, table):
-        failing = workspace.keep(self.rows(spark, (0, 5))).withColumn("n", F.raise_error("stop").cast("int"))
+        failing = workspace.keep(self.rows(spark, (0, 5))).withColumn(
+            "n", F.raise_error("stop").cast("int")
+        )
         with pytest.raises(PySparkException, match="stop"):
             table.merge(failing)
         assert_same_rows(table.read(), [(at(0), 1), (at(DAY), 1)])
@@ -108,8 +119,9 @@ class TestMergeTable:
         assert (table.read().count(), len(table.read().inputFiles())) == (200, 20)
 
     def test_another_partitioning_is_refused(self, spark, workspace, table):
+        other = MergeTable(spark, workspace.path("table"), self.greatest, by_hash(["key"]))
         with pytest.raises(ValueError, match="partitioned by day_of_key"):
-            MergeTable(spark, workspace.path("table"), self.greatest, by_hash(["key"])).read()
+            other.merge(self.rows(spark, (0, 2)))
 
 
 def test_workspaces_lie_in_the_shared_folder(spark, workspace):

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sluiceway.queries.datasets import COLUMNS
 from sluiceway.sources.filesystem import Location
 from sluiceway.sources.literals import from_rows
+from sluiceway.sources.parquet import watch_parquet
 from sluiceway.streaming import monitoring, numbers
 from sluiceway.streaming.replay import replay
-from sluiceway.streaming.runtime import STATE_SETTINGS, StreamRun, watch_parquet
+from sluiceway.streaming.runtime import STATE_SETTINGS, StreamRun
 from tests.support import assert_same_rows, at
 
 
@@ -54,29 +56,37 @@ def test_window_counters_count_a_repeated_batch_once(spark, workspace, run_with_
     table = numbers.window_counter_table(spark, workspace.path("counters"))
     deliveries = [[(1, 2, at(0))], [(2, 4, at(59)), (3, 1, at(900_000))], [(4, None, at(1))]]
     run_with_a_failure(
-        lambda feed, run: numbers.count_per_window(feed, run, table), numbers.NUMBER_COLUMNS, deliveries
+        lambda feed,
+        run: numbers.count_per_window(feed, run, table),
+        COLUMNS["number_feed"],
+        deliveries,
     )
     assert_same_rows(table.read(), [(at(0), 2, 0, 1), (at(900_000), 0, 1, 0)])
 
 
 def test_a_late_entry_joins_two_bursts(spark, workspace, run_with_a_failure):
     bursts = monitoring.ActivityBursts(spark, workspace.path("bursts"))
-    first, middle, last = (1, at(-60), "j", "ERROR"), (2, at(0), "j", "INFO"), (3, at(60), "j", "INFO")
+    first, middle, last = (1, at(-60), "j", "ERROR"), (2, at(0), "j", "INFO"), (
+        3, at(60), "j", "INFO"
+    )
     apart = (4, at(120.5), "j", "INFO")
     run_with_a_failure(
         bursts.follow,
         "entry_id bigint, ts timestamp, job_id string, severity string",
         [[first], [last, first, apart], [middle, last]],
     )
-    assert_same_rows(bursts.read(), [("j", at(-60), at(60), 3, 1), ("j", at(120.5), at(120.5), 1, 0)])
+    assert_same_rows(
+        bursts.read(), [("j", at(-60), at(60), 3, 1), ("j", at(120.5), at(120.5), 1, 0)]
+    )
 
 
 def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark):
     sizes = {}
 
-    def job(rows, run):
-        return run.for_each_batch(rows, lambda batch, number: sizes.update({number: batch.count()}))
+    def measure(rows, batch):
+        sizes[batch.number] = rows.count()
 
-    replay(spark.range(0, 30, numPartitions=2), job)
+    ids = spark.range(0, 30, numPartitions=2)
+    replay(ids, lambda rows, run: run.for_each_batch(rows, measure, stateful=False))
     assert sizes == {0: 10, 1: 10, 2: 10}
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)

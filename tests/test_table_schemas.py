@@ -99,9 +99,12 @@ def test_the_json_form_has_no_spacing_and_only_necessary_escapes():
 
 
 WORDS = st.sampled_from("record array map enum fixed null int bytes decimal A myRecord".split())
-KEYS = st.sampled_from("type name fields items values symbols size logicalType precision doc".split())
+KEYS = st.sampled_from(
+    "type name fields items values symbols size logicalType precision doc".split()
+)
 NONSENSE = st.recursive(
-    WORDS | st.none() | st.integers(-1, 3), lambda inner: st.lists(inner) | st.dictionaries(KEYS, inner)
+    WORDS | st.none() | st.integers(-1, 3),
+    lambda inner: st.lists(inner) | st.dictionaries(KEYS, inner),
 )
 
 

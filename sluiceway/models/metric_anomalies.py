@@ -60,27 +60,34 @@ def relative_courses(fetches: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NormalCourse:
-    """For each metric and phase, and for all its phases together: usual distances and levels."""
+    """One row per metric: its usual ``levels``, and its usual ``distances`` by phase."""
 
-    bands: DataFrame
+    metrics: DataFrame
 
     @staticmethod
     def fit(courses: DataFrame) -> "NormalCourse":
         """Learn from rows of :func:`relative_courses`."""
-        first_of_series = F.col("end_time") == F.col("started_at")
-        bands = (
+        level = F.when(F.col("end_time") == F.col("started_at"), F.log("level"))
+        overall = F.col("phase") == _ALL_PHASES
+        enough_series = overall & (F.col("n_series") >= _MIN_SERIES_FOR_LEVELS)
+        metrics = (
             courses.withColumn("phase", F.explode(F.array("phase", F.lit(_ALL_PHASES))))
             .groupBy("metric_type", "phase")
             .agg(
                 F.count("*").alias("n_points"),
                 F.percentile_approx(_distance(), _QUANTILES, _ACCURACY).alias("distances"),
-                F.count_if(first_of_series).alias("n_series"),
-                F.percentile_approx(
-                    F.when(first_of_series, F.log("level")), _QUANTILES, _ACCURACY
-                ).alias("levels"),
+                F.count(level).alias("n_series"),
+                F.percentile_approx(level, _QUANTILES, _ACCURACY).alias("levels"),
             )
+            .where(overall | (F.col("n_points") >= _MIN_POINTS_PER_PHASE))
+            .groupBy("metric_type")
+            .agg(
+                F.max(F.when(enough_series, F.col("levels"))).alias("levels"),
+                F.collect_list(F.struct("phase", "distances")).alias("distances"),
+            )
+            .withColumn("distances", F.map_from_entries("distances"))
         )
-        return NormalCourse(Workspace(courses.sparkSession).keep(bands))
+        return NormalCourse(Workspace(courses.sparkSession).keep(metrics))
 
     def score(self, courses: DataFrame) -> DataFrame:
         """For each point: ``expected``, its ``score``, and the ``level_score`` of its series.
@@ -88,27 +95,16 @@ class NormalCourse:
         A phase that the history hardly reached is judged like the metric as a whole. Scores are
         null for a metric without history.
         """
-        phase = F.col("phase")
-        overall = self.bands.where(phase == _ALL_PHASES).select(
-            "metric_type",
-            F.col("distances").alias("overall"),
-            F.when(F.col("n_series") >= _MIN_SERIES_FOR_LEVELS, F.col("levels")).alias("levels"),
-        )
-        by_phase = self.bands.where(F.col("n_points") >= _MIN_POINTS_PER_PHASE).select(
-            "metric_type", phase, "distances"
-        )
-        usual = F.coalesce("distances", "overall")
-        return (
-            courses.join(overall, "metric_type", "left")
-            .join(by_phase, ["metric_type", "phase"], "left")
-            .select(
-                *SERIES,
-                "end_time",
-                "signal",
-                (F.col("median") + usual[1] * F.col("level")).alias("expected"),
-                _score(_distance(), usual).alias("score"),
-                _score(F.log("level"), F.col("levels")).alias("level_score"),
-            )
+        distances = F.col("distances")
+        usual = F.coalesce(F.try_element_at(distances, F.col("phase")), distances[_ALL_PHASES])
+        known = Lookup(self.metrics, "metric_type").enrich(courses, F.col("metric_type"))
+        return known.withColumn("usual", usual).select(
+            *SERIES,
+            "end_time",
+            "signal",
+            (F.col("median") + F.col("usual")[1] * F.col("level")).alias("expected"),
+            _score(_distance(), F.col("usual")).alias("score"),
+            _score(F.log("level"), F.col("levels")).alias("level_score"),
         )
 
 

@@ -31,6 +31,7 @@ _MAX_SETTINGS = 400
 _DURATION_SHRINKAGE = 2.0
 _FAILURE_SHRINKAGE = 5.0
 
+_WEIGHT_DIGITS = 6
 _EVERY_JOB = "job"
 _JOB_COLUMNS = [*CLUSTER_AND_LABEL, "args", "state", "state_start", "submitted_at"]
 EARLY_SIGNS = ["is_retry", "log_entries", "log_warnings", "warning_share"]
@@ -171,9 +172,10 @@ def _fit(
         examples = step.transform(examples)
     n_jobs = max(common.values())
     model = regression.setRegParam(shrinkage / n_jobs).fit(examples)
-    weights = model.coefficients.toArray().tolist()
+    # Rounding hides the order in which tasks were summed, so that equal data gives equal weights.
+    weights = model.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
     return Weights(
-        model.intercept,
+        round(model.intercept, _WEIGHT_DIGITS),
         dict(zip(common, weights[: len(common)], strict=True)),
         dict(zip(signs, weights[len(common) :], strict=True)),
     )

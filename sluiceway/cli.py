@@ -191,11 +191,16 @@ def compact_avro(spark: SparkSession, options: Options) -> None:
 
 @_job(
     _required("--input", "Avro schema files: a path or a glob"),
+    _option("--registry", "or a dataset of schema_id and schema_text", action="store_true"),
     _required("--output", "a new folder"),
 )
 def export_schemas(spark: SparkSession, options: Options) -> None:
     """Convert Avro schemas to table schemas."""
-    export_table_schemas(read_schema_files(spark, options.input), options.output)
+    if options.registry:
+        schemas = spark.read.parquet(options.input)
+    else:
+        schemas = read_schema_files(spark, options.input)
+    export_table_schemas(schemas, options.output)
 
 
 @_job(*_TABLE, _OUTPUT)

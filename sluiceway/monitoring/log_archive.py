@@ -1,33 +1,55 @@
 """A lasting table of log entries, built from exports that overlap."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.functions.time import utc_day
+from sluiceway.functions.time import seconds_between, utc_day
+from sluiceway.operators.counters import Counters
+from sluiceway.sources.committed_table import CommittedTable
 from sluiceway.sources.tables import Table
 
 LOG_DAY = "log_day"
 
 
-def archive_entries(export: DataFrame, archive: Table) -> int:
-    """Add the entries that the archive lacks, under the UTC day on which they were logged.
+def archive_entries(export: DataFrame, table: Table, path: str) -> int:
+    """Add the entries that the table lacks, under the UTC day on which they were logged.
 
-    Only the ids of the days that the export touches are read, and stored files are never rewritten.
-    So a late entry cannot harm its day, and a merge that stopped can simply be run again. Returns
-    the number of entries added.
+    Only the ids of the days that the export touches are read, and the files below ``path`` are
+    never rewritten. So a late entry cannot harm its day, and a merge that stopped can simply be run
+    again. Returns the number of entries added.
     """
     dated = export.withColumn(LOG_DAY, utc_day(F.col("ts")))
-    archive.create_if_needed(dated.schema, partition_by=[LOG_DAY])
-    days = [day for (day,) in dated.select(LOG_DAY).distinct().collect()]
-    known = archive.read().where(F.col(LOG_DAY).isin(days)).select("entry_id")
-    new = dated.dropDuplicates(["entry_id"]).join(known, "entry_id", "left_anti")
-    return archive.append(new)
+    archive = CommittedTable(table, path, dated.schema, LOG_DAY)
+    new = dated.dropDuplicates(["entry_id"])
+    if archive.runs.latest().number:
+        days = [day for (day,) in dated.select(LOG_DAY).distinct().collect()]
+        new = new.join(table.read().where(F.col(LOG_DAY).isin(days)), "entry_id", "left_anti")
+    counters = Counters(added=F.lit(True))
+    with archive.append(counters.watch(new)):
+        return counters.values()["added"]
 
 
-def summarize_archive(archive: Table) -> DataFrame:
+def delivery_delays(entries: DataFrame) -> DataFrame:
+    """How late deliveries come, by resource type, in steps that double from one second.
+
+    ``share_so_far`` is the part that arrives ``within_seconds``, which shows how long a report must
+    wait for a period to be complete.
+    """
+    delay = seconds_between(F.col("ts"), F.col("received_at"))
+    whole_seconds_over_one = F.greatest(F.ceil(delay), F.lit(1)) - 1
+    doublings = F.length(F.ltrim(F.bin(whole_seconds_over_one), F.lit("0")))
+    within = F.pow(2, doublings).cast("long").alias("within_seconds")
+    steps = entries.groupBy("resource_type", within)
+    # There are at most 64 steps for each type.
+    of_type, count = Window.partitionBy("resource_type"), F.sum("n_deliveries")
+    share = count.over(of_type.orderBy("within_seconds")) / count.over(of_type)
+    return steps.agg(F.count("*").alias("n_deliveries")).withColumn("share_so_far", share)
+
+
+def summarize_archive(table: Table) -> DataFrame:
     """Entries, jobs, time span and late arrivals per day, resource type and severity."""
     return (
-        archive.read()
+        table.read()
         .groupBy(LOG_DAY, "resource_type", "severity")
         .agg(
             F.count("*").alias("n_entries"),

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.monitoring.log_lines import bracketed_lines
-from sluiceway.monitoring.runs import latest_jobs
+from sluiceway.monitoring.runs import application_id, latest_jobs
 from sluiceway.operators.lookup import Lookup
 from sluiceway.operators.sharing import shared
 from sluiceway.sources.text import join_fields, read_lines, split_fields, write_lines
 from sluiceway.workspace import Workspace
 
-_APPLICATION_ID = r"application_[0-9_]+"
 _ORDER = ["application_id", "container_id", "line_no"]
 _FIELDS = [*_ORDER, "line_text"]
 
@@ -18,8 +17,7 @@ _FIELDS = [*_ORDER, "line_text"]
 def newest_applications(listings: DataFrame) -> DataFrame:
     """``job_id`` and ``application_id`` of each cluster's newest job, from its first URL."""
     on_clusters = listings.where(F.col("cluster_name").isNotNull())
-    application = F.regexp_substr(F.get("tracking_urls", 0), F.lit(_APPLICATION_ID))
-    named = on_clusters.withColumn("application_id", application)
+    named = on_clusters.withColumn("application_id", application_id(F.get("tracking_urls", 0)))
     newest = latest_jobs(named, ["cluster_name"], "application_id")
     return newest.where(F.col("application_id").isNotNull())
 

@@ -7,9 +7,10 @@ one whose state began last, and only among those the one that was listed last.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.time import SECOND, micros, micros_between
+from sluiceway.functions.time import HOUR, SECOND, micros, micros_between, period_number, utc_day
 from sluiceway.operators.chains import find_roots
 from sluiceway.operators.groups import (
+    Sequences,
     exact_median,
     greatest_per_key,
     join_groups,
@@ -21,6 +22,7 @@ DONE, FAILED = "DONE", "ERROR"
 CACHE_OFF_ARGUMENT = "--cacheDisabled=true"
 
 CLUSTER_AND_LABEL = ["cluster_name", "job_name"]
+_ENDED = [DONE, FAILED, "CANCELLED"]
 _NEWEST_STATE = ["state_start", "listed_at"]
 _NEWEST_JOB = ["state_start", "job_id", "listed_at"]
 
@@ -41,6 +43,10 @@ def cache_disabled(args: Column) -> Column:
     return F.array_contains(args, CACHE_OFF_ARGUMENT).eqNullSafe(True)
 
 
+def application_id(tracking_url: Column) -> Column:
+    return F.regexp_substr(tracking_url, F.lit("application_[0-9_]+"))
+
+
 def as_job_states(listings: DataFrame) -> DataFrame:
     """Polls in the form that :func:`job_state_table` and :func:`latest_job_table` merge."""
     listed_at = F.col("listed_at")
@@ -118,6 +124,32 @@ def retry_chains(listings: DataFrame) -> DataFrame:
     ).drop("state")
 
 
+def cluster_peaks(listings: DataFrame) -> DataFrame:
+    """Per cluster and UTC day: the jobs submitted, and the most that were open at a submission.
+
+    A job is open from its submission until it ends. Submissions count one up and ends one down
+    along a time line, so jobs are never compared with each other.
+    """
+    on_clusters = F.col("cluster_name").isNotNull()
+    jobs = current_jobs(listings, "cluster_name", "state", "state_start", "submitted_at")
+    ended_at = F.when(F.col("state").isin(_ENDED), F.greatest("state_start", "submitted_at"))
+    steps = F.stack(F.lit(2), "submitted_at", F.lit(1), ended_at, F.lit(-1)).alias("at", "step")
+    moments = (
+        jobs.where(on_clusters)
+        .select("cluster_name", steps)
+        .where(F.col("at").isNotNull())
+        .groupBy("cluster_name", "at")
+        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("n_submitted"))
+    )
+    time_line = Sequences(["cluster_name"], ["at"], period_number(F.col("at"), HOUR))
+    return (
+        time_line.running(moments, "n_open", F.sum, F.col("step"))
+        .where(F.col("n_submitted") > 0)
+        .groupBy("cluster_name", utc_day(F.col("at")).alias("submitted_day"))
+        .agg(F.sum("n_submitted").alias("n_submitted"), F.max("n_open").alias("peak_open_jobs"))
+    )
+
+
 def _state_table(
     spark: SparkSession, path: str, keys: list[str], order: list[str], buckets: int
 ) -> MergeTable:

@@ -1,8 +1,8 @@
 """Following links between rows, however far they lead.
 
-Each pass doubles the distance covered, so a chain of a million links takes twenty passes. Passes
-are written to a workspace; both sides of every join are then plain scans, for which adaptive
-execution splits the partition of a node that many links point to.
+Each pass at least doubles the distance covered, so a million links take at most twenty passes.
+Passes are written to a workspace. Both sides of every join are then shuffled anew, which lets
+adaptive execution split the partition of a node that many links point to.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from sluiceway.operators.counters import Counters
 from sluiceway.workspace import Workspace
 
+# The jumps of one pass share one shuffle of all nodes, and one write.
+_JUMPS_PER_PASS = 3
+
 
 def find_roots(nodes: DataFrame) -> DataFrame:
     """Replace the ``parent`` of each distinct ``node`` by its ``root`` and its ``depth`` below it.
@@ -19,40 +22,23 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     for a node whose parents lead into a cycle. Further columns are kept.
     """
     workspace = Workspace(nodes.sparkSession)
-    nodes = workspace.keep(nodes)
-    kept = nodes.drop("parent").columns
-    # A node without a parent looks itself up, so that null does not become a hot join key.
-    known = nodes.select(F.col("node").alias("known"))
-    has_parent = F.col("parent").isNotNull() & F.col("known").isNotNull()
-    pointers = workspace.keep(
-        nodes.join(known, F.coalesce("parent", "node") == F.col("known"), "left").select(
-            *kept,
-            F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("ancestor"),
-            has_parent.cast("long").alias("depth"),
-            (~has_parent).alias("at_root"),
-        )
-    )
-    at_root = F.col("at_root")
-    settled, climbing = pointers.where(at_root), pointers.where(~at_root)
+    # While a node climbs, ``root`` is its highest ancestor so far and ``parent`` the next one.
+    start = {"root": F.col("node"), "depth": F.lit(0).cast("long")}
+    nodes = workspace.keep(nodes.withColumns(start))
+    arrived = F.col("parent").isNull()
+    settled, climbing = nodes.where(arrived), nodes.where(~arrived)
     while True:
-        above = settled.unionByName(climbing).select("node", "ancestor", "depth", "at_root")
-        jumped = climbing.join(above.toDF("ancestor", "next", "further", "arrives"), "ancestor")
-        jumped = jumped.select(
-            *kept,
-            F.col("next").alias("ancestor"),
-            (F.col("depth") + F.col("further")).alias("depth"),
-            F.col("arrives").alias("at_root"),
+        progress = settled.unionByName(climbing).select(
+            F.col("node").alias("_reached"), F.struct("parent", "root", "depth").alias("_above")
         )
-        jumped, counts = _keep_and_count(workspace, jumped, arrived=at_root, left=~at_root)
-        settled, climbing = settled.unionByName(jumped.where(at_root)), jumped.where(~at_root)
+        for _ in range(_JUMPS_PER_PASS):
+            climbing = _jump(climbing, progress)
+        jumped, counts = _keep_and_count(workspace, climbing, arrived=arrived, left=~arrived)
+        settled, climbing = settled.unionByName(jumped.where(arrived)), jumped.where(~arrived)
         # While a climbing node has a root, some node on its way arrives in every pass.
         if not (counts["arrived"] and counts["left"]):
-            break
-    return settled.unionByName(climbing).select(
-        *kept,
-        F.when(at_root, F.col("ancestor")).alias("root"),
-        F.when(at_root, F.col("depth")).alias("depth"),
-    )
+            in_cycles = climbing.drop("root", "depth")
+            return settled.unionByName(in_cycles, allowMissingColumns=True).drop("parent")
 
 
 def shortest_chains(links: DataFrame) -> DataFrame:
@@ -82,6 +68,19 @@ def shortest_chains(links: DataFrame) -> DataFrame:
             return known
 
 
+def _jump(nodes: DataFrame, progress: DataFrame) -> DataFrame:
+    """Move each node on to where its next ancestor has got to."""
+    # A node that has arrived looks itself up, so that null does not become a hot join key.
+    joined = nodes.join(progress, F.coalesce("parent", "node") == F.col("_reached"), "left")
+    above = F.when(F.col("parent").isNotNull(), F.col("_above"))
+    moved = {
+        "parent": above["parent"],
+        "root": F.coalesce(above["root"], "root"),
+        "depth": F.coalesce(F.col("depth") + 1 + above["depth"], "depth"),
+    }
+    return joined.withColumns(moved).drop(*progress.columns)
+
+
 def _keep_and_count(
     workspace: Workspace, rows: DataFrame, **conditions: Column
 ) -> tuple[DataFrame, dict[str, int]]:

@@ -64,10 +64,7 @@ class Lookup:
 
 
 def check_pairs(pairs: DataFrame, key: str, value: str) -> DataFrame:
-    """For each non-null key: ``n_pairs``, whether it is ``usable`` in a map, and if so its value.
-
-    ``Lookup(checked.where("usable"), key)`` is then the map without the repeated keys.
-    """
+    """Per non-null key: ``n_pairs``, whether it is ``usable`` in a map, and if so its value."""
     usable = F.count("*") == 1
     return (
         pairs.where(F.col(key).isNotNull())
@@ -80,6 +77,11 @@ def check_pairs(pairs: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
+def usable_map(pairs: DataFrame, key: str, value: str) -> Lookup:
+    """A map that leaves repeated keys out, where :class:`Lookup` alone would refuse them."""
+    return Lookup(check_pairs(pairs, key, value).where("usable").select(key, value), key)
+
+
 def _hot_and_cold_join(rows: DataFrame, pairs: DataFrame, how: str, n_hot_keys: int) -> DataFrame:
     """Rows of the most frequent keys stay in place. No other key has over 1/n_hot_keys of them."""
     by_frequency = rows.groupBy(_KEY).count().orderBy(F.desc("count"), _KEY)

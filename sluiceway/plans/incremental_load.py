@@ -9,19 +9,18 @@ from sluiceway.plans.avro_load import log_refused_files
 from sluiceway.schemas.spark_types import stored_type
 from sluiceway.schemas.table_schema import TableSchema
 from sluiceway.sources.avro import NAME_AND_BODY
-from sluiceway.sources.commits import BatchId, Commit, CommitFolder
+from sluiceway.sources.commits import BatchId
+from sluiceway.sources.committed_table import LOAD_RUN, CommittedTable
 from sluiceway.sources.landing import OK, finished_avro_files, scan_files
 from sluiceway.sources.tables import Table
 from sluiceway.workspace import Workspace
 
-LOAD_RUN = "load_run"
-
 
 class IncrementalLoad:
     """Appends records to ``table``, marked with their ``file_path`` and ``load_run``.
 
-    A run writes its records and the list of its files below ``path`` as one commit, which then
-    becomes a partition of the table. So records and history agree wherever a run stops.
+    A run writes its records and the list of its files below ``path`` as one commit. So records and
+    history agree wherever a run stops.
     """
 
     def __init__(
@@ -31,13 +30,11 @@ class IncrementalLoad:
         schema: TableSchema = NAME_AND_BODY,
         log: MessageLog = EXECUTOR_LOG,
     ):
-        self._table = table
-        self._runs = CommitFolder(table.spark, path)
+        columns = stored_type(schema.fields).add("file_path", "string")
+        self._target = CommittedTable(table, path, columns)
+        self._runs = self._target.runs
         self._schema = schema
         self._log = log
-        columns = stored_type(schema.fields).add("file_path", "string").add(LOAD_RUN, "integer")
-        table.create_if_needed(columns, partition_by=[LOAD_RUN])
-        self._attach(self._runs.commits())
 
     def load_new(self, files: DataFrame) -> int | None:
         """Load the ``*.avro`` files that no earlier run has; returns the run's number, if any.
@@ -53,17 +50,18 @@ class IncrementalLoad:
         """Load exactly these files as the next run. A stream's ``batch`` is taken only once."""
         if self._runs.holds(batch):
             return None
-        with scan_files(files, self._schema) as scan, self._runs.commit(batch) as run:
-            scan.records.select("record.*", "file_path").write.parquet(f"{run.path}/records")
+        with (
+            scan_files(files, self._schema) as scan,
+            self._target.append(scan.records.select("record.*", "file_path"), batch) as run,
+        ):
             scan.verdicts.withColumn(LOAD_RUN, F.lit(run.number)).write.parquet(f"{run.path}/files")
             log_refused_files(scan.verdicts, self._log)
-        self._attach([run])
         return run.number
 
     def history(self) -> DataFrame:
         """Every file that a run has looked at, with its verdict and ``load_run``."""
         paths = [f"{run.path}/files" for run in self._runs.commits()]
-        return self._table.spark.read.parquet(*paths)
+        return self._runs.spark.read.parquet(*paths)
 
     def _unseen(self, files: DataFrame) -> DataFrame | None:
         """Decided on paths alone. The time bound lets the source skip the content of old files."""
@@ -77,6 +75,3 @@ class IncrementalLoad:
             return None
         recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
         return Lookup(new.select("file_path"), "file_path").matches(recent, F.col("file_path"))
-
-    def _attach(self, runs: list[Commit]) -> None:
-        self._table.attach_partitions(LOAD_RUN, {run.number: f"{run.path}/records" for run in runs})

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.operators.routing import Outputs, outputs_by_tag
 from sluiceway.operators.sketches import frequent_values
 from sluiceway.operators.user_functions import flat_map, map_elements
 from sluiceway.plans.echo import log_values
@@ -68,11 +69,16 @@ def split_tokens(value: str | None) -> Iterator[tuple[int, str, str]]:
         yield position, token, "number" if _NUMBER.fullmatch(token) else "word"
 
 
-def tagged_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokens of each string, tagged ``number`` or ``word``, from a Python generator."""
-    words = read_dataset(spark, sf_dir, "word_feed", costly=True)
+def token_outputs(words: DataFrame) -> Outputs:
+    """The tokens of each ``value``, in the outputs ``number`` and ``word``."""
     emitted = "token_no int, token string, tag string"
-    return flat_map(words, split_tokens, emitted, inputs=["value"], keep=["element_id"])
+    tokens = flat_map(words, split_tokens, emitted, inputs=["value"], keep=["element_id"])
+    return outputs_by_tag(tokens, ["number", "word"])
+
+
+def tagged_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tokens of each string with their tags, from a Python generator."""
+    return token_outputs(read_dataset(spark, sf_dir, "word_feed", costly=True)).rows
 
 
 TAGGED_TOKENS_SQL = r"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.time import HOUR, MINUTE, instant
 from sluiceway.models.log_templates import templates_per_label
 from sluiceway.monitoring import log_reports
-from sluiceway.monitoring.log_archive import archive_entries, summarize_archive
+from sluiceway.monitoring.log_archive import archive_entries, delivery_delays, summarize_archive
 from sluiceway.monitoring.log_search import errors_in_context, search_latest_jobs
 from sluiceway.queries.calendar import HISTORY_END, REPORT_TIME
 from sluiceway.queries.datasets import read_dataset
@@ -155,10 +155,11 @@ GROUP BY job_id, job_name, state
 
 def log_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A summary of the archive after merging two exports that overlap by two hours."""
-    archive, entries = Workspace(spark).table("archive"), _entries(spark, sf_dir)
-    received_at = F.col("received_at")
-    archive_entries(entries.where(received_at < instant(HISTORY_END)), archive)
-    archive_entries(entries.where(received_at >= instant(HISTORY_END - 2 * HOUR)), archive)
+    workspace = Workspace(spark)
+    archive, received_at = workspace.table("archive"), F.col("received_at")
+    exports = received_at < instant(HISTORY_END), received_at >= instant(HISTORY_END - 2 * HOUR)
+    for exported in exports:
+        archive_entries(_entries(spark, sf_dir).where(exported), archive, workspace.path("archive"))
     return summarize_archive(archive)
 
 
@@ -171,6 +172,24 @@ FROM (SELECT DISTINCT * FROM log_entries) GROUP BY ALL
 """
 
 
+def log_delivery_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of deliveries that arrive within one, two, four and more seconds."""
+    return delivery_delays(_entries(spark, sf_dir))
+
+
+DELIVERY_DELAYS_SQL = """
+SELECT resource_type, within_seconds, count(*) AS n_deliveries,
+       sum(count(*)) OVER (PARTITION BY resource_type ORDER BY within_seconds)
+           / sum(count(*)) OVER (PARTITION BY resource_type) AS share_so_far
+FROM (
+    SELECT *, greatest((epoch_us(received_at) - epoch_us(ts)) / 1e6, 1) AS delay,
+           CAST(pow(2, ceil(log2(delay))) AS BIGINT) AS within_seconds
+    FROM log_entries
+)
+GROUP BY resource_type, within_seconds
+"""
+
+
 def log_template_mining(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The templates learned from all messages, counted per job label."""
     return templates_per_label(_entries(spark, sf_dir), _listings(spark, sf_dir))

@@ -8,6 +8,7 @@ from sluiceway.models.run_outcomes import backtest_durations, backtest_failures
 from sluiceway.monitoring.runs import (
     CLUSTER_AND_LABEL,
     as_job_states,
+    cluster_peaks,
     duration_stats,
     job_state_table,
     latest_jobs,
@@ -95,6 +96,27 @@ FROM jobs LEFT JOIN traced USING (job_id) LEFT JOIN (
 """
 
 
+def run_cluster_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily peak of jobs that were open at once on each cluster, to size the clusters by."""
+    return cluster_peaks(_listings(spark, sf_dir))
+
+
+CLUSTER_PEAKS_SQL = f"""
+WITH jobs AS {CURRENT_JOBS}
+SELECT cluster_name, CAST(make_timestamp(epoch_us(moment)) AS DATE) AS submitted_day,
+       count(*) AS n_submitted, CAST(max(n_open) AS BIGINT) AS peak_open_jobs
+FROM (
+    SELECT *, sum(step) OVER (PARTITION BY cluster_name ORDER BY moment) AS n_open
+    FROM (
+        SELECT cluster_name, submitted_at AS moment, 1 AS step FROM jobs
+        UNION ALL SELECT cluster_name, greatest(state_start, submitted_at), -1 FROM jobs
+        WHERE state IN ('DONE', 'ERROR', 'CANCELLED')
+    )
+)
+WHERE step = 1 AND cluster_name IS NOT NULL GROUP BY ALL
+"""
+
+
 def run_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The run time of each later job next to what a model of the earlier ones predicts."""
     return backtest_durations(_listings(spark, sf_dir), HISTORY_END)

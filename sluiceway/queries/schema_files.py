@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluiceway.plans.schema_export import export_table_schemas, read_table_schemas
 from sluiceway.queries.datasets import read_dataset
 from sluiceway.schemas.catalog import field_catalog, unsupported_fields
-from sluiceway.schemas.history import needed_subjects, table_schema_changes
+from sluiceway.schemas.history import append_safety, needed_subjects, table_schema_changes
 from sluiceway.workspace import Workspace
 
 
@@ -32,6 +32,11 @@ def schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table_schema_changes(_registry(spark, sf_dir))
 
 
+def schema_append_safety(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The revisions that change their table, and how many of the changes would break appends."""
+    return append_safety(_registry(spark, sf_dir))
+
+
 def schema_reference_closure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The subjects that each subject needs before it can be converted, and their cycles."""
     return needed_subjects(_registry(spark, sf_dir))

@@ -5,7 +5,7 @@ If a subject has one revision twice, the schema with the greater id stands for i
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import floor_div
@@ -13,7 +13,7 @@ from sluiceway.operators.chains import shortest_chains
 from sluiceway.operators.groups import Sequences, greatest_per_key
 from sluiceway.operators.user_functions import flat_map
 from sluiceway.schemas.avro_schema import AvroSchema, SchemaError
-from sluiceway.schemas.table_schema import TableSchema, walk
+from sluiceway.schemas.table_schema import NULLABLE, REQUIRED, TableSchema, walk
 from sluiceway.workspace import Workspace
 
 _REVISIONS_PER_BLOCK = 4096
@@ -40,7 +40,7 @@ def table_schema_changes(registry: DataFrame) -> DataFrame:
         revisions, "old", F.struct("revision", "forms")
     )
 
-    def only_in(these: str, others: str):
+    def only_in(these: str, others: str) -> Column:
         entries = F.transform(F.array_except(these, others), lambda form: F.split(form, " ", 2))
         return F.map_from_entries(F.transform(entries, lambda entry: F.struct(entry[0], entry[1])))
 
@@ -58,6 +58,34 @@ def table_schema_changes(registry: DataFrame) -> DataFrame:
     )
 
 
+def append_safety(registry: DataFrame) -> DataFrame:
+    """For each revision that changes its table schema: can the existing table be made to take it?
+
+    A table can gain fields that are not required, and relax required ones. Rows may also leave out
+    a field that is not required, or always fill a nullable one. Any other change is breaking.
+    """
+    old, new = F.col("old_form"), F.col("new_form")
+    comes_or_goes = (old.isNull() | new.isNull()) & ~F.coalesce(old, new).endswith(REQUIRED)
+    relaxed = (F.replace(form, F.lit(REQUIRED), F.lit(NULLABLE)) for form in (old, new))
+    breaking = ~(comes_or_goes | F.equal_null(*relaxed))
+    # The fields of a record that comes or goes as a whole are no changes of their own.
+    path = F.col("field_path")
+    is_record = (form.startswith("RECORD").eqNullSafe(True) for form in (old, new))
+    whole_records = F.collect_set(F.when(~F.equal_null(*is_record), path))
+    in_revision = Window.partitionBy("subject", "revision")
+    return (
+        table_schema_changes(registry)
+        .withColumn("whole_records", whole_records.over(in_revision))
+        .where(~F.array_contains("whole_records", F.regexp_extract(path, r"(.*)\.", 1)))
+        .groupBy("subject", "revision", "old_revision")
+        .agg(
+            F.count("*").alias("n_changes"),
+            F.count_if(breaking).alias("n_breaking"),
+            F.min(F.when(breaking, path)).alias("first_breaking_path"),
+        )
+    )
+
+
 def needed_subjects(registry: DataFrame) -> DataFrame:
     """All other subjects that a subject's newest revision uses as types, directly or not.
 

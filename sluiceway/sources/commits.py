@@ -52,8 +52,8 @@ class CommitFolder:
         self.spark = spark
         self.root = Location(spark, root).uri()
 
-    def commits(self) -> list[Commit]:
-        return [self._load(number + 1) for number in range(self._count())]
+    def commits(self, first: int = 1) -> list[Commit]:
+        return [self._load(number) for number in range(first, self._count() + 1)]
 
     def latest(self) -> Commit:
         count = self._count()

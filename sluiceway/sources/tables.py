@@ -56,7 +56,6 @@ class Table:
                 f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet "
                 f"PARTITIONED BY ({', '.join(partition_by)}) {_at(self.location)}"
             )
-            self.spark.catalog.recoverPartitions(self.name)
         else:
             self.spark.catalog.createTable(self.name, self.location, "parquet", schema)
 
@@ -77,9 +76,16 @@ class Table:
         counters.watch(rows.select(*map(_guarded, schema))).write.insertInto(self.name)
         return counters.values()["rows"]
 
-    def attach_partitions(self, column: str, locations: Mapping[int, str]) -> None:
-        """Show finished folders as the partitions of an integer column. Known ones are skipped."""
-        clauses = [f"PARTITION ({column} = {n:d}) {_at(path)}" for n, path in locations.items()]
+    def partitions(self) -> list[str]:
+        """The partitions that the catalog knows, named like ``day=2025-03-05/run=2``."""
+        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
+    def attach_partitions(self, locations: Mapping[str, str]) -> None:
+        """Show finished folders as the partitions of these names. Known ones are skipped."""
+        clauses = []
+        for name, path in locations.items():
+            values = re.sub(r"=([^/]*)", r"='\1'", name).replace("/", ", ")
+            clauses.append(f"PARTITION ({values}) {_at(path)}")
         if clauses:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from sluiceway.cli import main
 from sluiceway.monitoring.log_export import read_container_logs
@@ -72,6 +73,12 @@ def test_loading_showing_and_dumping_avro_files(tmp_path, capsys):
     assert [field["type"] for field in json.loads(fields)] == ["STRING", "BYTES"]
 
 
+@pytest.mark.parametrize("kind", ["", "--registry"])
+def test_a_schema_export_fails_without_its_input(tmp_path, kind):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run(f"export-schemas --input {tmp_path}/missing {kind} --output {tmp_path}/out")
+
+
 @pytest.mark.parametrize("job", ["load-new-avro", "watch-avro --checkpoint {}/checkpoint"])
 def test_each_landed_file_is_loaded_once(spark, tmp_path, job):
     landing, table = tmp_path / "landing", f"command_line_{job[:4]}.records"

@@ -45,11 +45,13 @@ QUERIES_AND_SQL = {
     runs.run_state_upsert: runs.JOB_STATES_SQL,
     runs.run_duration_stats: runs.DURATION_STATS_SQL,
     runs.run_retry_chains: runs.RETRY_CHAINS_SQL,
+    runs.run_cluster_peaks: runs.CLUSTER_PEAKS_SQL,
     container_lines.log_line_filter: container_lines.BRACKETED_LINES_SQL,
     container_lines.job_container_log_export: container_lines.NEWEST_JOB_LINES_SQL,
     container_lines.log_line_parse: container_lines.PARSED_LINES_SQL,
     container_lines.log_event_assembly: container_lines.ASSEMBLED_EVENTS_SQL,
     container_lines.log_root_causes: container_lines.ROOT_CAUSES_SQL,
+    container_lines.run_failure_causes: container_lines.FATAL_CAUSES_SQL,
     log_entries.job_log_search: log_entries.LATEST_JOB_ENTRIES_SQL,
     log_entries.log_search_context: log_entries.ERRORS_IN_CONTEXT_SQL,
     log_entries.log_task_spans: log_entries.TASK_SPANS_SQL,
@@ -58,6 +60,7 @@ QUERIES_AND_SQL = {
     log_entries.log_counter_reconcile: log_entries.RECONCILED_COUNTERS_SQL,
     log_entries.run_log_report: log_entries.JOB_OVERVIEW_SQL,
     log_entries.log_archive: log_entries.ARCHIVE_SUMMARY_SQL,
+    log_entries.log_delivery_delays: log_entries.DELIVERY_DELAYS_SQL,
     metrics.job_metric_points: metrics.RANKED_POINTS_SQL,
     metrics.metric_points_upsert: metrics.SETTLED_POINTS_SQL,
     metrics.metric_align: metrics.ALIGNED_PERIODS_SQL,

@@ -3,7 +3,7 @@ import math
 
 import pyarrow as pa
 import pytest
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import functions as F
 
 from sluiceway.operators import taps
@@ -89,6 +89,19 @@ def test_the_cache_saves_work_and_changes_no_message(spark, workspace, cache, ti
     assert counts == {"LogAllLabel": 5, "LogEvenLabel": 2, "LogOddLabel": 3}
 
 
+def test_retried_tasks_inflate_neither_lines_nor_counters(spark, workspace):
+    def fail_at_first(value):
+        if value == 29_999 and TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+        yield (value,)
+
+    ids = spark.range(0, 30_000, numPartitions=1)
+    numbers = flat_map(ids, fail_at_first, "value bigint", inputs=["id"])
+    counters = parity.route_to_files(numbers, workspace.path("even"), workspace.path("odd"))
+    assert counters == {"even_numbers_count": 15_000, "odd_numbers_count": 15_000}
+    assert read_lines(spark, workspace.path("odd")).count() == 15_000
+
+
 def test_storage_levels_go_by_their_jvm_names():
     assert storage_level_named("MEMORY_AND_DISK_SER") == StorageLevel.MEMORY_AND_DISK
     with pytest.raises(ValueError):

@@ -7,6 +7,7 @@ from sluiceway.queries.datasets import COLUMNS
 from sluiceway.sources.filesystem import Location
 from sluiceway.sources.literals import from_rows
 from sluiceway.sources.parquet import watch_parquet
+from sluiceway.sources.tables import Table
 from sluiceway.streaming import monitoring, numbers
 from sluiceway.streaming.replay import replay
 from sluiceway.streaming.runtime import STATE_SETTINGS, StreamRun
@@ -80,6 +81,23 @@ def test_a_late_entry_joins_two_bursts(spark, workspace, run_with_a_failure):
     )
 
 
+def test_a_batch_that_runs_again_adds_nothing_to_a_table(spark, workspace, tmp_path):
+    table = Table(spark, f"{workspace.name}.t", f"{tmp_path}/dataset")
+
+    def work_off():
+        stream = watch_parquet(spark, f"{tmp_path}/inbox", "id bigint")
+        StreamRun(f"{tmp_path}/checkpoint").append_to(stream, table).awaitTermination()
+
+    spark.range(5).write.parquet(f"{tmp_path}/inbox")
+    work_off()
+    # What a stop leaves behind: a batch that is not marked as done, and files of a lost attempt.
+    for marker in tmp_path.glob("checkpoint/commits/*0*"):
+        marker.unlink()
+    spark.range(5).write.mode("append").parquet(table.location)
+    work_off()
+    assert table.read().count() == 5
+
+
 def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark):
     sizes = {}
 

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``monotonically_increasing_id`` counts the rows of each task from a multiple of this.
+_IDS_PER_TASK = 1 << 33
+
 
 def remainder(value: Column, divisor: int) -> Column:
     """The remainder with the sign of ``value``: -7 by 2 leaves -1, where ``pmod`` gives 1."""
@@ -13,3 +16,8 @@ def floor_div(value: Column, divisor: int) -> Column:
     """The quotient rounded down. It stays in integers, so it is exact beyond 2**53."""
     towards_zero = F.call_function("div", value, F.lit(divisor))
     return towards_zero - (remainder(value, divisor) < 0).cast("long")
+
+
+def place_in_task() -> Column:
+    """How many rows the same task has handled before this one."""
+    return F.monotonically_increasing_id() % _IDS_PER_TASK

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.time import MINUTE, instant, period_number
+from sluiceway.functions.time import instant
 from sluiceway.monitoring.runs import CLUSTER_AND_LABEL, latest_jobs
-from sluiceway.operators.groups import Sequences
+from sluiceway.operators.groups import number_rows
+from sluiceway.operators.lookup import Lookup
 from sluiceway.workspace import Workspace
 
 # The resource types of jobs on a cluster and of serverless batches.
@@ -54,22 +55,23 @@ def errors_in_context(entries: DataFrame, reach: int = 2) -> DataFrame:
     ``entry_no`` is the place among the job's entries and ``distance`` the number of places to the
     nearest error. Entries are numbered without their messages, which join only the kept ones.
     """
-    of_jobs = entries.where(F.col("job_id").isNotNull())
-    slim = of_jobs.select("entry_id", "job_id", "ts", (F.col("severity") == ERROR).alias("is_hit"))
-    in_time = Sequences(["job_id"], ["ts", "entry_id"], period_number(F.col("ts"), MINUTE))
-    # Every entry reports at its own place, and an error also at the places within its reach.
-    is_hit, offset = F.col("is_hit"), F.col("offset")
-    offsets = F.when(is_hit, F.lit(list(range(-reach, reach + 1)))).otherwise(F.lit([0]))
-    near_hits = Workspace(entries.sparkSession).keep(
-        in_time.number(slim.distinct(), "entry_no")
-        .withColumn("offset", F.explode(offsets))
-        .groupBy("job_id", (F.col("entry_no") + offset).alias("entry_no"))
-        .agg(
-            F.max(F.when(offset == 0, F.col("entry_id"))).alias("entry_id"),
-            F.min(F.when(is_hit, F.abs(offset))).alias("distance"),
-        )
-        .select("entry_id", "entry_no", "distance")
-        .dropna()
+    job, place, offset = F.col("job_id"), F.col("place"), F.col("offset")
+    of_jobs = entries.where(job.isNotNull())
+    slim = of_jobs.select("entry_id", job, "ts", (F.col("severity") == ERROR).alias("is_hit"))
+    # One numbering runs through all jobs, so even a storm of entries is shared among the tasks.
+    numbered = number_rows(slim.distinct(), [F.xxhash64(job), job, "ts", "entry_id"], "place")
+    spans = numbered.groupBy(job).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+
+    workspace = Workspace(entries.sparkSession)
+    near_hits = workspace.keep(
+        Lookup(spans, "job_id")
+        .matches(numbered.where("is_hit"), job)
+        .withColumn("offset", F.explode(F.lit(list(range(-reach, reach + 1)))))
+        .withColumn("place", place + offset)
+        .where(place.between(F.col("first"), F.col("last")))
+        .groupBy(place, (place - F.col("first") + 1).alias("entry_no"))
+        .agg(F.min(F.abs(offset)).alias("distance"))
     )
-    shown = of_jobs.select("entry_id", "job_id", "ts", "message")
-    return shown.join(near_hits, "entry_id").distinct()
+    kept = numbered.join(near_hits, "place").select("entry_id", "entry_no", "distance")
+    shown = of_jobs.select("entry_id", job, "ts", "message")
+    return Lookup(workspace.keep(kept), "entry_id").matches(shown, F.col("entry_id")).distinct()

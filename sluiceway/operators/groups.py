@@ -5,15 +5,18 @@ summary row per piece, and hand the result back to the pieces. All of them are e
 form groups like any other value.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.functions.numbers import floor_div
+from sluiceway.functions.numbers import floor_div, place_in_task
+from sluiceway.workspace import Workspace
 
 # An aggregate that can be applied to its own results again: ``F.sum``, ``F.min`` or ``F.max``.
 Combine = Callable[[Column | str], Column]
@@ -45,10 +48,6 @@ class Sequences:
     order: Sequence[str]
     block: Column
 
-    def number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's place in its sequence, from 1."""
-        return self.running(rows, name, F.sum, F.lit(1).cast("long"))
-
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` of the row before, or null for the first row."""
         placed = F.struct(*self.order, value.alias("_value"))
@@ -85,6 +84,22 @@ class Sequences:
         )
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place, from 1, in an order of all rows that has no ties.
+
+    The sort gives every task a range of about equal size, however the values are spread. Its result
+    is written down, so that the ranges stay fixed, and only one count per task is collected.
+    """
+    task = F.col("_task")
+    ranges = Workspace(rows.sparkSession).keep(
+        rows.orderBy(*order).withColumns({"_task": F.spark_partition_id(), name: place_in_task()})
+    )
+    sizes = dict(ranges.groupBy(task).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[task]
+    return ranges.withColumn(name, start + F.col(name)).drop("_task")
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], **values: tuple[Combine, Column]
 ) -> DataFrame:

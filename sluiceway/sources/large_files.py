@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterator
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.conform import conformed_record, violations
@@ -19,7 +19,7 @@ from sluiceway.sources.avro_container import DAMAGE, MAGIC, Container
 from sluiceway.sources.landing import (
     BROKEN,
     FILE_FACTS,
-    NOT_AVRO,
+    NO_MAGIC,
     OK,
     VERDICT_COLUMNS,
     Scan,
@@ -32,21 +32,22 @@ _FEWER_RECORDS = "some records are damaged or do not fit the declared schema"
 
 
 def scan_large_files(
-    spark: SparkSession, pattern: str, schema: TableSchema, over_bytes: int
+    listed: DataFrame, pattern: str, schema: TableSchema, over_bytes: int
 ) -> Scan | None:
-    """The matching files of more than ``over_bytes``; None if there are no such files."""
-    uri, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > over_bytes
-    listing = spark.read.format("binaryFile").load(pattern).where(is_large)
-    files = listing.select("path", "modificationTime", "length", uri).toDF(*FILE_FACTS, "uri")
+    """Of the files ``listed`` for a pattern, those of more than ``over_bytes``, if any."""
+    spark = listed.sparkSession
+    files = listed.where(F.col("n_bytes") > over_bytes).select(*FILE_FACTS)
     if files.isEmpty():
         return None
 
-    announced = flat_map(files, _check_framing, VERDICT_COLUMNS, inputs=["uri"], keep=files.columns)
+    source = F.col("_metadata.file_path").alias("file_path")
+    is_large = F.col("_metadata.file_size") > over_bytes
+    announced = flat_map(files, _framing, VERDICT_COLUMNS, inputs=["file_path"], keep=FILE_FACTS)
     readable = read_avro(spark, pattern, schema, ignoreCorruptFiles="true").where(is_large)
-    readable = readable.where(violations(readable, schema) == "")
-    short = (F.col("status") == OK) & (F.coalesce("count", F.lit(0)) != F.col("n_records"))
+    found = readable.where(violations(readable, schema) == "").groupBy(source).count()
+    short = (F.col("status") == OK) & (F.zeroifnull("count") != F.col("n_records"))
     verdicts = Workspace(spark).keep(
-        announced.join(readable.groupBy(uri.alias("uri")).count(), "uri", "left").withColumns(
+        announced.join(found, "file_path", "left").withColumns(
             {
                 "status": F.when(short, BROKEN).otherwise(F.col("status")),
                 "reason": F.when(short, _FEWER_RECORDS).otherwise(F.col("reason")),
@@ -56,21 +57,21 @@ def scan_large_files(
 
     # Naming the refused files keeps them out of the scan, so any error in it can fail the load.
     # There is at most one name for every ``over_bytes`` of input.
-    refused = [row.uri for row in verdicts.where(F.col("status") != OK).select("uri").collect()]
-    accepted = read_avro(spark, pattern, schema).where(is_large & ~uri.isin(refused))
+    refused = [row.file_path for row in verdicts.where(F.col("status") != OK).collect()]
+    accepted = read_avro(spark, pattern, schema).where(is_large & ~source.isin(refused))
     records = accepted.select(
-        uri.alias("file_path"),
+        source,
         F.col("_metadata.file_modification_time").alias("modified_at"),
         conformed_record(F.struct("*"), accepted.schema, schema).alias("record"),
     )
-    return Scan(verdicts.drop("uri", "count"), records)
+    return Scan(verdicts.drop("count"), records)
 
 
-def _check_framing(uri: str) -> Iterator[Verdict]:
+def _framing(uri: str) -> Iterator[Verdict]:
     file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
     with file_system.open_input_file(path) as stream:
         if stream.read(len(MAGIC)) != MAGIC:
-            yield Verdict(NOT_AVRO, "the file does not start like an Avro container")
+            yield NO_MAGIC
             return
         try:
             container = Container(stream)

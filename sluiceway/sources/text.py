@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions.numbers import place_in_task
 from sluiceway.functions.text import escape_field, unescape_field
 from sluiceway.operators.counters import Counters
 from sluiceway.sources.filesystem import Location
@@ -15,9 +16,6 @@ from sluiceway.sources.literals import from_rows
 
 _BYTE_ORDER_MARK = "\ufeff"
 
-# ``monotonically_increasing_id`` counts the rows of each task from a multiple of this.
-_IDS_PER_TASK = 1 << 33
-
 
 def write_lines(rows: DataFrame, line: Column, path: str, *, n_files: int | None = None) -> int:
     """Write ``line`` for each row, unescaped, and return the number of rows written.
@@ -72,6 +70,6 @@ def split_fields(line: Column, names: Sequence[str]) -> list[Column]:
 
 def _shield_first_line(line: Column) -> Column:
     """Readers drop a U+FEFF that starts a file, so one that is data gets another put before it."""
-    starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    starts_file = place_in_task() == 0
     marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
     return F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), marked).otherwise(line)

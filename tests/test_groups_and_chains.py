@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import floor_div
 from sluiceway.operators.chains import find_roots, shortest_chains
-from sluiceway.operators.groups import Sequences, exact_median, with_group_values
+from sluiceway.operators.groups import Sequences, exact_median, number_rows, with_group_values
 from sluiceway.sources.literals import from_rows
 from tests.support import assert_same_rows
 
@@ -35,13 +35,21 @@ def rows(spark, groups):
 def test_sequences_do_not_depend_on_their_blocks(rows, groups, block_size):
     sequences = Sequences(["key"], ["place"], floor_div(F.col("place"), block_size))
     placed = [(group, index, row) for group in groups.values() for index, row in enumerate(group)]
-    assert_same_rows(sequences.number(rows, "n"), [(*row, index + 1) for _, index, row in placed])
+    counted = sequences.running(rows, "n", F.sum, F.lit(1))
+    assert_same_rows(counted, [(*row, index + 1) for _, index, row in placed])
     assert_same_rows(
         sequences.previous(rows, "before", F.col("value")),
         [(*row, group[index - 1][2] if index else None) for group, index, row in placed],
     )
 
 
+def test_numbers_run_on_from_task_to_task(spark):
+    shuffled = spark.range(400_000).select("id", F.sha2(F.hex("id"), 256).alias("ballast"))
+    numbered = number_rows(shuffled, [F.desc("id")], "place")
+    assert len(numbered.inputFiles()) > 1
+    assert_same_rows(numbered.groupBy(F.col("id") + F.col("place")).count(), [(400_000, 400_000)])
+
+
 def test_group_values_reach_every_row(rows, groups):
     result = with_group_values(
         rows, ["key"], ["place"], n=(F.sum, F.lit(1)), low=(F.min, F.col("place"))

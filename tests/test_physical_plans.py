@@ -65,7 +65,6 @@ def test_filters_and_projections_reach_the_scan(plan_of):
     [
         container_lines.log_event_assembly,
         container_lines.log_root_causes,
-        log_entries.log_search_context,
         log_entries.log_counter_history,
         metrics.metric_align,
         metrics.metric_counter_rates,
@@ -79,5 +78,10 @@ def test_windows_cover_one_block_or_one_row_per_block(plan_of, query):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 
+def test_entries_are_numbered_in_ranges_and_not_job_by_job(plan_of):
+    plan = plan_of(log_entries.log_search_context)
+    assert "rangepartitioning" in plan and "Window" not in plan
+
+
 def test_an_answer_is_parsed_once(plan_of):
     assert plan_of(metrics.job_metric_points).count("parseJson") == 1

@@ -32,7 +32,6 @@ _DURATION_SHRINKAGE = 2.0
 _FAILURE_SHRINKAGE = 5.0
 
 _WEIGHT_DIGITS = 6
-_EVERY_JOB = "job"
 _JOB_COLUMNS = [*CLUSTER_AND_LABEL, "args", "state", "state_start", "submitted_at"]
 EARLY_SIGNS = ["is_retry", "log_entries", "log_warnings", "warning_share"]
 
@@ -60,7 +59,6 @@ class Weights:
 def settings() -> Column:
     """What is known of a job when it is submitted, as a set of words."""
     named = F.array(
-        F.lit(_EVERY_JOB),
         join_text("cluster=", F.col("cluster_name")),
         join_text("label=", F.col("job_name")),
     )
@@ -170,8 +168,7 @@ def _fit(
         VectorAssembler(inputCols=["flags", *signs], outputCol="features"),
     ):
         examples = step.transform(examples)
-    n_jobs = max(common.values())
-    model = regression.setRegParam(shrinkage / n_jobs).fit(examples)
+    model = regression.setRegParam(shrinkage / jobs.count()).fit(examples)
     # Rounding hides the order in which tasks were summed, so that equal data gives equal weights.
     weights = model.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
     return Weights(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from sluiceway.monitoring.log_lines import bracketed_lines
 from sluiceway.monitoring.runs import application_id, latest_jobs
 from sluiceway.operators.lookup import Lookup
-from sluiceway.operators.sharing import shared
 from sluiceway.sources.text import join_fields, read_lines, split_fields, write_lines
 from sluiceway.workspace import Workspace
 
@@ -31,12 +30,13 @@ def export_container_logs(
     application, container and number, separated by tabs. Read in the order of their names, the
     files are sorted by these three; a long output is spread over many files and tasks.
     """
-    applications = Workspace(lines.sparkSession).keep(newest_applications(listings))
+    workspace = Workspace(lines.sparkSession)
+    applications = workspace.keep(newest_applications(listings))
     wanted = Lookup(applications.select("application_id").distinct(), "application_id")
     chosen = wanted.matches(lines.select(*_FIELDS), F.col("application_id"))
-    with shared(chosen.distinct().orderBy(*_ORDER)) as output:
-        write_lines(output, join_fields(_FIELDS), full_path)
-        write_lines(bracketed_lines(output), join_fields(_FIELDS), filtered_path)
+    output = workspace.keep(chosen.distinct())
+    for exported, path in ((output, full_path), (bracketed_lines(output), filtered_path)):
+        write_lines(exported.orderBy(*_ORDER), join_fields(_FIELDS), path)
     return applications
 
 

@@ -14,8 +14,6 @@ from pyspark.sql.types import DataType, StructType
 
 from sluiceway.operators.sharing import compute
 
-_ROWS_PER_BATCH = 10_000
-
 
 def map_elements(function: Callable, result_type: str, *inputs: Column | str) -> Column:
     """``function(*inputs)`` for each row. It returns a struct as a tuple or a dict."""
@@ -47,10 +45,12 @@ def flat_map(
     *,
     inputs: Sequence[str],
     keep: Sequence[str] = (),
+    rows_per_batch: int = 10_000,
 ) -> DataFrame:
     """One row for each tuple that ``function(*inputs)`` yields, after the columns in ``keep``.
 
     Output leaves in batches as it is produced, so one input row may yield any number of rows.
+    Lower ``rows_per_batch`` if those rows are large.
     """
     emitted = StructType.fromDDL(row_type)
     schema = StructType([*(rows.schema[name] for name in keep), *emitted])
@@ -63,9 +63,9 @@ def flat_map(
                 for origin, arguments in enumerate(_rows([batch[name] for name in inputs]))
                 for result in function(*arguments)
             )
-            while chunk := list(islice(results, _ROWS_PER_BATCH)):
+            while chunk := list(islice(results, rows_per_batch)):
                 origins, *columns = zip(*chunk, strict=True)
-                kept = [batch[name].take(pa.array(origins)) for name in keep]
+                kept = batch.select(list(keep)).take(pa.array(origins)).columns
                 made = [pa.array(*column) for column in zip(columns, arrow_types, strict=True)]
                 yield pa.record_batch(kept + made, names=schema.names)
 

@@ -15,7 +15,7 @@ from sluiceway.operators.taps import EXECUTOR_LOG, MessageLog
 from sluiceway.operators.user_functions import flat_map
 from sluiceway.plans.avro_load import log_refused_files
 from sluiceway.sources.avro import AVRO_FORMAT, NAME_AND_BODY, write_avro
-from sluiceway.sources.landing import OK, FileExaminer, scan_files
+from sluiceway.sources.landing import BLOCKS_PER_BATCH, OK, FileExaminer, scan_files
 from sluiceway.sources.text import read_lines, write_lines
 
 TARGET_FILE_BYTES = 128 << 20
@@ -42,7 +42,14 @@ def dump_json(
             yield None, None, list(map(_to_json, records))
 
     columns = "status string, reason string, lines array<string>"
-    parts = flat_map(files, lines_of, columns, inputs=["content"], keep=["file_path"])
+    parts = flat_map(
+        files,
+        lines_of,
+        columns,
+        inputs=["content"],
+        keep=["file_path"],
+        rows_per_batch=BLOCKS_PER_BATCH,
+    )
     with shared(parts):
         line = F.col("line")
         if with_source:

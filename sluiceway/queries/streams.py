@@ -27,7 +27,7 @@ def stream_avro_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, log = workspace.table("records"), workspace.log()
     load = IncrementalLoad(table, workspace.path("runs"), log=log)
     replay(
-        read_dataset(spark, sf_dir, "avro_files"),
+        read_dataset(spark, sf_dir, "avro_files", costly=True),
         lambda files, run: load_arriving_files(files, run, load),
     )
     return table.read().select("file_path", "name", body_hex())
@@ -152,7 +152,7 @@ def stream_metric_align(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last point of every series in each period of sixty seconds, once all fetches are in."""
     table = monitoring.period_value_table(spark, Workspace(spark).path("periods"))
     replay(
-        read_dataset(spark, sf_dir, "metric_series"),
+        read_dataset(spark, sf_dir, "metric_series", costly=True),
         lambda fetches, run: monitoring.follow_metrics(fetches, run, table),
     )
     return table.read().select(*SERIES, "period_end", "end_time", "value")

@@ -80,7 +80,9 @@ class MergeTable:
             if len(touched) > _MAX_FILES_PER_TASK:
                 placed = placed.hint("rebalance", name)
             placed.write.partitionBy(name).parquet(version.path)
-            written = touched.intersection(Location(self._spark, version.path).names())
+            written = {part for part in Location(self._spark, version.path).names() if "=" in part}
+            if not written <= touched:
+                raise ValueError("the rows changed during the merge, or have no partition value")
             stored.update(dict.fromkeys(written, version.folder))
             version.note["schema"] = merged.schema.jsonValue()
 

@@ -145,7 +145,7 @@ def load_avro(spark: SparkSession, options: Options) -> None:
 @_job(_AVRO_INPUT, *_TABLE, _RUNS, _SCHEMA, _LOG)
 def load_new_avro(spark: SparkSession, options: Options) -> None:
     """Append only the Avro files that no earlier run has loaded."""
-    _incremental_load(spark, options).load_new(list_files(spark, options.input))
+    _incremental_load(spark, options).load_new(options.input)
 
 
 @_job(

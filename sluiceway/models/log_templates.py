@@ -48,8 +48,9 @@ def message_shapes(messages: DataFrame) -> DataFrame:
 
     The source is level, logger and line. A message without the log layout has its first word.
     """
-    without_traces = F.regexp_replace("log_text", _TRACE_LINES, f" {TRACE}")
-    masked = F.regexp_replace(without_traces, _NUMBER, SLOT)
+    text = F.col("log_text")
+    without_traces = F.when(text.contains("\n"), F.regexp_replace(text, _TRACE_LINES, f" {TRACE}"))
+    masked = F.regexp_replace(without_traces.otherwise(text), _NUMBER, SLOT)
     statement = join_text(F.col("log_level"), " ", F.col("logger"), ":", F.col("source_line"))
     source = F.when(F.col("parsed"), statement).otherwise(F.substring_index("shape", " ", 1))
     return (

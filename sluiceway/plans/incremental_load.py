@@ -11,7 +11,8 @@ from sluiceway.schemas.table_schema import TableSchema
 from sluiceway.sources.avro import NAME_AND_BODY
 from sluiceway.sources.commits import BatchId
 from sluiceway.sources.committed_table import LOAD_RUN, CommittedTable
-from sluiceway.sources.landing import OK, finished_avro_files, scan_files
+from sluiceway.sources.landing import OK, Scan, finished_avro_files, list_files, scan_files
+from sluiceway.sources.large_files import scan_listed_files
 from sluiceway.sources.tables import Table
 from sluiceway.workspace import Workspace
 
@@ -36,33 +37,36 @@ class IncrementalLoad:
         self._schema = schema
         self._log = log
 
-    def load_new(self, files: DataFrame) -> int | None:
+    def load_new(self, files: DataFrame | str) -> int | None:
         """Load the ``*.avro`` files that no earlier run has; returns the run's number, if any.
 
-        A refused file gets another chance once it has been modified.
+        ``files`` is a path or glob, or a table of files. A refused file gets another chance once it
+        has been modified.
         """
-        files = finished_avro_files(files)
-        if self._runs.latest().number:
-            files = self._unseen(files)
-        return None if files is None else self.load_run(files)
-
-    def load_run(self, files: DataFrame, batch: BatchId | None = None) -> int | None:
-        """Load exactly these files as the next run. A stream's ``batch`` is taken only once."""
-        if self._runs.holds(batch):
+        on_disk = isinstance(files, str)
+        new = finished_avro_files(list_files(self._runs.spark, files) if on_disk else files)
+        if self._runs.latest().number and (new := self._unseen(new)) is None:
             return None
-        with (
-            scan_files(files, self._schema) as scan,
-            self._target.append(scan.records.select("record.*", "file_path"), batch) as run,
-        ):
-            scan.verdicts.withColumn(LOAD_RUN, F.lit(run.number)).write.parquet(f"{run.path}/files")
-            log_refused_files(scan.verdicts, self._log)
-        return run.number
+        with (scan_listed_files if on_disk else scan_files)(new, self._schema) as scan:
+            return self._commit(scan)
+
+    def load_batch(self, files: DataFrame, batch: BatchId) -> None:
+        """Load the files of a stream's batch as the next run, unless that has been done."""
+        if not self._runs.holds(batch):
+            with scan_files(files, self._schema) as scan:
+                self._commit(scan, batch)
 
     def history(self) -> DataFrame:
         """Every file that a run has looked at, with its verdict and ``load_run``."""
         paths = [f"{run.path}/files" for run in self._runs.commits()]
         return self._runs.spark.read.parquet(*paths)
 
+    def _commit(self, scan: Scan, batch: BatchId | None = None) -> int:
+        with self._target.append(scan.records.select("record.*", "file_path"), batch) as run:
+            scan.verdicts.withColumn(LOAD_RUN, F.lit(run.number)).write.parquet(f"{run.path}/files")
+            log_refused_files(scan.verdicts, self._log)
+        return run.number
+
     def _unseen(self, files: DataFrame) -> DataFrame | None:
         """Decided on paths alone. The time bound lets the source skip the content of old files."""
         listed, seen = files.select("file_path", "modified_at"), self.history()

@@ -91,7 +91,7 @@ def stream_log_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = Workspace(spark).table("matches")
     labels = monitoring.job_labels(read_dataset(spark, sf_dir, "job_listings"))
     replay(
-        read_dataset(spark, sf_dir, "log_entries"),
+        read_dataset(spark, sf_dir, "log_entries").drop("received_at", "cluster_name", "severity"),
         lambda entries, run: monitoring.follow_search(entries, run, "Exception", labels, table),
     )
     return table.read()

@@ -1,11 +1,13 @@
-"""Landed Avro files that are too large for one task, still taken whole or not at all.
+"""Landed Avro files of any size, still taken whole or not at all.
 
-Spark's reader splits them over many tasks. A file is accepted if that reader gets exactly as many
-records out of it as the file's block headers announce.
+All but small files go through Spark's own reader, which splits them over tasks. Such a file is
+accepted if that reader gets exactly as many records out of it as its block headers announce.
 """
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
@@ -25,25 +27,37 @@ from sluiceway.sources.landing import (
     Scan,
     Verdict,
     describe_damage,
+    scan_files,
 )
 from sluiceway.workspace import Workspace
 
+WHOLE_FILE_BYTES = 8 << 20
+
 _FEWER_RECORDS = "some records are damaged or do not fit the declared schema"
 
 
-def scan_large_files(
-    listed: DataFrame, pattern: str, schema: TableSchema, over_bytes: int
-) -> Scan | None:
-    """Of the files ``listed`` for a pattern, those of more than ``over_bytes``, if any."""
-    spark = listed.sparkSession
-    files = listed.where(F.col("n_bytes") > over_bytes).select(*FILE_FACTS)
-    if files.isEmpty():
-        return None
+@contextmanager
+def scan_listed_files(
+    listed: DataFrame, schema: TableSchema, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> Iterator[Scan]:
+    """Check and decode files that lie on a file system, as ``list_files`` gives them.
+
+    Files up to ``whole_file_bytes`` take a single pass. Larger ones are read once for the check,
+    and again whenever their records are used.
+    """
+    is_small = F.col("n_bytes") <= whole_file_bytes
+    large = _scan_in_splits(listed.where(~is_small).select(*FILE_FACTS), schema)
+    with scan_files(listed.where(is_small), schema) as small:
+        yield small.union(large) if large else small
+
 
+def _scan_in_splits(files: DataFrame, schema: TableSchema) -> Scan | None:
+    spark, paths = files.sparkSession, _paths(files)
+    if not paths:
+        return None
     source = F.col("_metadata.file_path").alias("file_path")
-    is_large = F.col("_metadata.file_size") > over_bytes
     announced = flat_map(files, _framing, VERDICT_COLUMNS, inputs=["file_path"], keep=FILE_FACTS)
-    readable = read_avro(spark, pattern, schema, ignoreCorruptFiles="true").where(is_large)
+    readable = read_avro(spark, paths, schema, ignoreCorruptFiles="true")
     found = readable.where(violations(readable, schema) == "").groupBy(source).count()
     short = (F.col("status") == OK) & (F.zeroifnull("count") != F.col("n_records"))
     verdicts = Workspace(spark).keep(
@@ -55,10 +69,9 @@ def scan_large_files(
         )
     )
 
-    # Naming the refused files keeps them out of the scan, so any error in it can fail the load.
-    # There is at most one name for every ``over_bytes`` of input.
-    refused = [row.file_path for row in verdicts.where(F.col("status") != OK).collect()]
-    accepted = read_avro(spark, pattern, schema).where(is_large & ~source.isin(refused))
+    # This read ignores no errors: a passing fault must fail its task, not drop records.
+    whole = _paths(verdicts.where(F.col("status") == OK))
+    accepted = read_avro(spark, whole, schema) if whole else readable.where(F.lit(False))
     records = accepted.select(
         source,
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -67,6 +80,12 @@ def scan_large_files(
     return Scan(verdicts.drop("count"), records)
 
 
+def _paths(files: DataFrame) -> list[str]:
+    """Each file as a glob that matches only itself. Spark holds this list anyway to plan a scan."""
+    uris = files.select("file_path").collect()
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for (uri,) in uris]
+
+
 def _framing(uri: str) -> Iterator[Verdict]:
     file_system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
     with file_system.open_input_file(path) as stream:

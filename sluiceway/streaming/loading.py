@@ -13,4 +13,4 @@ def load_arriving_files(files: DataFrame, run: StreamRun, load: IncrementalLoad)
 
     A file that is not loadable is logged and recorded in the load's history; the stream goes on.
     """
-    return run.for_each_batch(finished_avro_files(files), load.load_run, stateful=False)
+    return run.for_each_batch(finished_avro_files(files), load.load_batch, stateful=False)

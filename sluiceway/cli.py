@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway import queries
 from sluiceway.functions.time import HOUR, MINUTE
+from sluiceway.monitoring.log_archive import archive_entries
 from sluiceway.monitoring.log_export import export_container_logs
 from sluiceway.monitoring.log_search import search_latest_jobs
 from sluiceway.monitoring.metric_answers import SCHEDULER_MESSAGES, ranked_points
+from sluiceway.operators.counters import report_counters
 from sluiceway.operators.sharing import DEFAULT_STORAGE_LEVEL
 from sluiceway.operators.taps import EXECUTOR_LOG, LINE_LAYOUT, MessageLog, StoredLog
 from sluiceway.plans import avro_load, avro_rewrite, echo, enrichment, parity, table_upkeep
 from sluiceway.plans.incremental_load import IncrementalLoad
+from sluiceway.plans.layout_load import load_by_layout
 from sluiceway.plans.schema_export import export_table_schemas
 from sluiceway.schemas.catalog import read_schema_files
 from sluiceway.schemas.table_schema import TableSchema
@@ -63,15 +66,12 @@ _LOG = _option("--log-folder", "keep messages in this folder instead of the exec
 _VALUES = (
     _option("--values", "literal values", nargs="+"),
     _option("--input", "or a dataset with the column value"),
-    _LOG,
 )
 _AVRO_INPUT = _required("--input", "Avro files: a path or a glob")
 _SCHEMA = _option("--schema", "a file with the declared Avro schema; by default name and body")
-_TABLE = (
-    _required("--table", "dataset.table or catalog:dataset.table"),
-    _option("--dataset-location", "the dataset's folder; needed where there is no metastore"),
-)
-_RUNS = _required("--runs-folder", "where the loaded records and the history of files are kept")
+_DATASET_LOCATION = _option("--dataset-location", "the dataset's folder, if there is no metastore")
+_TABLE = _required("--table", "dataset.table or catalog:dataset.table"), _DATASET_LOCATION
+_RUNS = _required("--runs-folder", "where the rows and the history of all runs are kept")
 _STORAGE_LEVEL = _option("--storage-level", "how to cache", default=DEFAULT_STORAGE_LEVEL)
 _LISTINGS = _required("--listings", "polls of the job list")
 _OUTPUT = _option("--output", "write all rows to this new folder instead of showing the first")
@@ -83,13 +83,13 @@ def _cache_switch(default: bool) -> Option:
     return _option("--cache", "keep the shared input", action=action, default=default)
 
 
-@_job(*_VALUES)
+@_job(*_VALUES, _LOG)
 def log_values(spark: SparkSession, options: Options) -> None:
     """Log each string as one message."""
     echo.log_values(spark, _values(spark, options, str), _log(spark, options))
 
 
-@_job(*_VALUES, _option("--pairs", "the map, such as 0=a 1=b", nargs="+", type=_pair))
+@_job(*_VALUES, _LOG, _option("--pairs", "the map, such as 0=a 1=b", nargs="+", type=_pair))
 def enrich(spark: SparkSession, options: Options) -> None:
     """Append to each integer the text that a map holds for its remainder by 2, and log it."""
     suffixes = options.pairs or enrichment.PARITY_SUFFIXES
@@ -97,7 +97,7 @@ def enrich(spark: SparkSession, options: Options) -> None:
 
 
 @_job(
-    *_VALUES[:2],
+    *_VALUES,
     _required("--even-output", "a new folder for the even values"),
     _required("--odd-output", "a new folder for the odd values"),
     _cache_switch(default=False),
@@ -109,13 +109,13 @@ def route_to_files(spark: SparkSession, options: Options) -> None:
     parity.route_to_files(numbers, options.even_output, options.odd_output, **_caching(options))
 
 
-@_job(*_VALUES, _cache_switch(default=False), _STORAGE_LEVEL)
+@_job(*_VALUES, _LOG, _cache_switch(default=False), _STORAGE_LEVEL)
 def route_and_log(spark: SparkSession, options: Options) -> None:
     """Log all integers, then the even and the odd ones, then the counters."""
     parity.route_and_log(_values(spark, options, int), _log(spark, options), **_caching(options))
 
 
-@_job(*_VALUES, _cache_switch(default=True), _STORAGE_LEVEL)
+@_job(*_VALUES, _LOG, _cache_switch(default=True), _STORAGE_LEVEL)
 def fan_out(spark: SparkSession, options: Options) -> None:
     """Log a shared input of integers and two branches that filter it."""
     parity.fan_out_and_log(_values(spark, options, int), _log(spark, options), **_caching(options))
@@ -163,6 +163,17 @@ def watch_avro(spark: SparkSession, options: Options) -> None:
     load_arriving_files(watch_files(spark, options.input), run, load).awaitTermination()
 
 
+@_job(_AVRO_INPUT, _required("--dataset", "where the tables are created"), _DATASET_LOCATION, _LOG)
+def load_any_avro(spark: SparkSession, options: Options) -> None:
+    """Append Avro files of any record schema to one table for each layout."""
+
+    def table_named(name: str) -> Table:
+        return Table(spark, f"{options.dataset}.{name}", options.dataset_location)
+
+    tables = load_by_layout(list_files(spark, options.input), table_named, _log(spark, options))
+    tables.show(tables.count(), truncate=False, vertical=True)
+
+
 @_job(_AVRO_INPUT, _SCHEMA, _OUTPUT)
 def audit_avro(spark: SparkSession, options: Options) -> None:
     """Tell for each file whether it reads, fits the schema or copies another."""
@@ -192,6 +203,7 @@ def compact_avro(spark: SparkSession, options: Options) -> None:
 @_job(
     _required("--input", "Avro schema files: a path or a glob"),
     _option("--registry", "or a dataset of schema_id and schema_text", action="store_true"),
+    _option("--bare", "write each array of fields without its schema's id", action="store_true"),
     _required("--output", "a new folder"),
 )
 def export_schemas(spark: SparkSession, options: Options) -> None:
@@ -200,7 +212,7 @@ def export_schemas(spark: SparkSession, options: Options) -> None:
         schemas = spark.read.parquet(options.input)
     else:
         schemas = read_schema_files(spark, options.input)
-    export_table_schemas(schemas, options.output)
+    export_table_schemas(schemas, options.output, with_ids=not options.bare)
 
 
 @_job(*_TABLE, _OUTPUT)
@@ -247,6 +259,14 @@ def search_logs(spark: SparkSession, options: Options) -> None:
     _deliver(found, options, "ts")
 
 
+@_job(_required("--entries", "an export of the log service"), *_TABLE, _RUNS)
+def archive_logs(spark: SparkSession, options: Options) -> None:
+    """Add to a table, partitioned by day, the log entries that it does not hold yet."""
+    export, table = spark.read.parquet(options.entries), _table(spark, options)
+    n_added = archive_entries(export, table, options.runs_folder)
+    report_counters("archive_logs", {"entries_added": n_added})
+
+
 @_job(
     _required("--responses", "saved answers of the metrics service"),
     _option("--metric-type", "by default the scheduler's messages", default=SCHEDULER_MESSAGES),

@@ -41,6 +41,7 @@ def search_latest_jobs(
         & F.col("message").contains(text)
     )
     shown = ["entry_id", "ts", "job_id", "log_name", "message"]
+    # Both sides are shuffled anew for the join, so adaptive execution can split a talkative job.
     return (
         matches.select("cluster_name", *shown)
         .distinct()

@@ -68,8 +68,9 @@ def align(fetches: DataFrame, period: timedelta = MINUTE) -> DataFrame:
             F.max_by("value", "end_time").alias("end_value"),
         )
     )
-    steps = _in_time(SERIES, "period_end").previous(periods, "before", F.col("period_end"))
-    apart = floor_div(micros_between(F.col("before"), F.col("period_end")), micros(period))
+    end = F.col("period_end")
+    steps = _in_time(SERIES, "period_end").running(periods, "before", F.max, end, include_own=False)
+    apart = floor_div(micros_between(F.col("before"), end), micros(period))
     return steps.withColumn("n_missing_before", F.coalesce(apart - 1, F.lit(0))).drop("before")
 
 
@@ -122,6 +123,7 @@ def values_at_problems(entries: DataFrame, fetches: DataFrame) -> DataFrame:
     problems = problems.select("entry_id", "job_id", "ts").distinct()
     points = usable_points(fetches.where(of_batches & F.col("batch_id").isNotNull()))
 
+    # Both sides are shuffled anew for this join, so adaptive execution can split a noisy batch.
     starts = points.groupBy("batch_id", "metric_type").agg(F.min("end_time").alias("start"))
     has_started = (F.col("job_id") == F.col("batch_id")) & (F.col("start") <= F.col("ts"))
     questions = problems.join(starts, has_started, "left").drop("batch_id", "start")

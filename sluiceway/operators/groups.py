@@ -65,7 +65,7 @@ class Sequences:
         start = Window.unboundedPreceding
         earlier_blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(start, -1)
         carried = (
-            own.groupBy(*self.keys, _BLOCK)
+            own.groupBy(_BLOCK, *self.keys)
             .agg(combine(name).alias(name))
             .withColumns({name: combine(name).over(earlier_blocks), _OWN: F.lit(False)})
             .where(F.col(name).isNotNull())

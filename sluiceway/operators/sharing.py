@@ -26,7 +26,7 @@ def shared(
     The lineage stays, so whatever a lost executor had cached is computed again.
     """
     level = storage_level_named(storage_level)
-    if not cache or rows.is_cached:
+    if not cache or rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     rows.persist(level)

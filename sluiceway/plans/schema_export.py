@@ -9,24 +9,24 @@ from sluiceway.schemas.catalog import convert_schemas
 from sluiceway.sources.text import read_lines_by, write_lines_by
 
 
-def export_table_schemas(schemas: DataFrame, path: str) -> dict[str, int]:
+def export_table_schemas(schemas: DataFrame, path: str, *, with_ids: bool = True) -> dict[str, int]:
     """Write a line for each schema: its id, a tab, and its bare JSON array of table fields.
 
-    These lines lie in ``converted=true``. Those in ``converted=false`` tell for each bad schema
-    what is wrong with it.
+    These lines lie in ``converted=true``; without ``with_ids`` they hold just the array. The lines
+    in ``converted=false`` name each bad schema and tell what is wrong with it.
     """
     converted = F.col("error").isNull()
     counters = Counters(schemas_converted=converted, schemas_refused=~converted)
-    results = counters.watch(convert_schemas(schemas))
-    outcome = F.coalesce("table_schema", escape_field(F.col("error")))
-    line = F.concat_ws("\t", escape_field(F.col("schema_id").cast("string")), outcome)
-    write_lines_by(results.withColumn("converted", converted), "converted", line, path)
+    results = counters.watch(convert_schemas(schemas)).withColumn("converted", converted)
+    schema_id = F.when(~converted | F.lit(with_ids), F.col("schema_id").cast("string"))
+    line = F.concat_ws("\t", escape_field(schema_id), "table_schema", escape_field(F.col("error")))
+    write_lines_by(results, "converted", line, path)
     report_counters("export_table_schemas", counters.values())
     return counters.values()
 
 
 def read_table_schemas(spark: SparkSession, path: str) -> DataFrame:
-    """An export as ``schema_id`` (text), ``converted``, ``table_schema`` and ``error``."""
+    """An export with ids: ``schema_id`` (text), ``converted``, ``table_schema`` and ``error``."""
     converted = F.col("converted") == "true"
     fields = F.split("line", "\t", 2)
     return read_lines_by(spark, "converted", path).select(

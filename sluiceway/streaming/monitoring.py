@@ -93,7 +93,8 @@ class ActivityBursts:
     def read(self) -> DataFrame:
         """The bursts so far, each job's last one included."""
         in_time = Sequences(["job_id"], ["slot_end"], period_number(F.col("slot_end"), DAY))
-        slots = in_time.previous(self._slots.read(), "silent_since", F.col("last_ts"))
+        slots = self._slots.read()
+        slots = in_time.running(slots, "silent_since", F.max, F.col("last_ts"), include_own=False)
         continues = micros_between(F.col("silent_since"), F.col("first_ts")) <= micros(self._gap)
         start = F.when(~continues.eqNullSafe(True), F.col("first_ts"))
         return _fuse(in_time.running(slots, "start", F.max, start), by="start").drop("start")

@@ -71,6 +71,28 @@ def test_loading_showing_and_dumping_avro_files(tmp_path, capsys):
     ((source, fields),) = (line.split("\t") for line in text_lines(tmp_path / "schemas"))
     assert source.endswith("a.avsc")
     assert [field["type"] for field in json.loads(fields)] == ["STRING", "BYTES"]
+    run(f"export-schemas --input {tmp_path}/a.avsc --bare --output {tmp_path}/bare")
+    assert text_lines(tmp_path / "bare") == [fields]
+
+
+def test_auditing_compacting_and_loading_by_layout(spark, tmp_path):
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.avro").write_bytes(plain_file(("first", b"abc")))
+    run(f"audit-avro --input {tmp_path}/*.avro --output {tmp_path}/audit")
+    audit = spark.read.parquet(f"{tmp_path}/audit").selectExpr("status", "right(copy_of, 6)")
+    assert_same_rows(audit, [("ok", None), ("ok", "a.avro")])
+    run(f"compact-avro --input {tmp_path}/*.avro --output {tmp_path}/compact")
+    run(f"load-any-avro --input {tmp_path}/compact/*/*.avro --dataset by_layout")
+    (table,) = spark.sql("SHOW TABLES IN by_layout").collect()
+    assert_same_rows(spark.table(f"by_layout.{table.tableName}"), [("first", b"abc")] * 2)
+
+
+def test_archiving_an_export_twice(spark, small_data, tmp_path):
+    options = f"--table archived.entries --runs-folder {tmp_path}"
+    for _ in range(2):
+        run(f"archive-logs --entries {small_data}/log_entries.parquet {options}")
+    archived = spark.table("archived.entries").drop("log_day", "load_run")
+    assert_matches_sql(archived, small_data, "SELECT DISTINCT * FROM log_entries")
 
 
 @pytest.mark.parametrize("kind", ["", "--registry"])

@@ -87,11 +87,15 @@ def compact_files(
     with scan_files(files, NAME_AND_BODY) as scan:
         log_refused_files(scan.verdicts, log)
         n_shards = (floor_div(F.sum("n_bytes"), target_bytes) + 1).alias("n_shards")
-        loadable = scan.verdicts.where(F.col("status") == OK)
-        days = Lookup(loadable.groupBy(day).agg(n_shards), "file_day")
+        days = scan.verdicts.where(F.col("status") == OK).groupBy(day).agg(n_shards)
+        (n_tasks,) = days.agg(F.sum("n_shards")).first()
         shard = F.pmod(F.xxhash64("file_path", "record"), F.col("n_shards"))
-        records = days.enrich(scan.records, day).select("record.*", day, shard.alias("shard"))
-        sharded = records.repartition("file_day", "shard")
+        sharded = (
+            Lookup(days, "file_day")
+            .enrich(scan.records, day)
+            .select("record.*", day, shard.alias("shard"))
+            .repartition(n_tasks or 1, "file_day", "shard")
+        )
         return write_avro(sharded, path, NAME_AND_BODY, partition_by=["file_day"])["rows_written"]
 
 

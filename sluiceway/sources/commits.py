@@ -51,6 +51,7 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root).uri()
+        self._n_known = Location(spark, f"{self.root}/_commits/[0-9]*").count_matches()
 
     def commits(self, first: int = 1) -> list[Commit]:
         return [self._load(number) for number in range(first, self._count() + 1)]
@@ -79,7 +80,10 @@ class CommitFolder:
         self._marker(number).publish_text(json.dumps(marker))
 
     def _count(self) -> int:
-        return Location(self.spark, f"{self.root}/_commits/[0-9]*").count_matches()
+        """Looks only past the commits that are known, so a long stream does not slow down."""
+        while self._marker(self._n_known + 1).exists():
+            self._n_known += 1
+        return self._n_known
 
     def _marker(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{number:010d}")

@@ -29,9 +29,9 @@ def replay(rows: DataFrame, job: StreamJob, batches_per_run: Sequence[int] = (2,
     Location(spark, inbox).make_folder()
 
     def deliver(number: int) -> int:
-        share = Location(spark, f"{dealt}/turn={number}")
-        if n_files := len(share.names()):
-            share.move_to(f"{inbox}/{number}")
+        share = f"{dealt}/turn={number}"
+        if n_files := Location(spark, f"{share}/part-*").count_matches():
+            Location(spark, share).move_to(f"{inbox}/{number}")
         else:
             rows.limit(0).write.parquet(f"{inbox}/{number}")
         return max(n_files, 1)

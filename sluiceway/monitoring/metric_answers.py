@@ -45,12 +45,12 @@ def ranked_points(
         if wanted is not None:
             series = series.where(F.col("resource.labels")[label] == wanted)
     end_text = F.col("interval.endTime")
-    end_time = F.when(end_text.rlike(_RFC_3339), F.upper(end_text)).try_cast("timestamp")
+    end_time = F.upper(end_text).try_cast("timestamp")
     points = (
         series.select("response_id", "resource.labels.*", F.inline("points"))
         .withColumns({"end_time": end_time, "value": json_number(F.col("value.doubleValue"))})
         .where(F.col("end_time").between(instant(since), instant(until)))
-        .where(F.col("value").isNotNull())
+        .where(end_text.rlike(_RFC_3339) & F.col("value").isNotNull())
     )
     # A group is part of one answer, so it is no larger than one input row.
     group = ["response_id", "batch_id", "location"]

@@ -94,7 +94,7 @@ def compact_files(
             Lookup(days, "file_day")
             .enrich(scan.records, day)
             .select("record.*", day, shard.alias("shard"))
-            .repartition(n_tasks or 1, "file_day", "shard")
+            .repartitionByRange(n_tasks or 1, "file_day", "shard")
         )
         return write_avro(sharded, path, NAME_AND_BODY, partition_by=["file_day"])["rows_written"]
 

@@ -10,46 +10,46 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.hadoop_path = self._new_path(path)
+        self._fs = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The absolute path with its scheme."""
-        return self._fs.makeQualified(self._path).toString()
+        return self._fs.makeQualified(self.hadoop_path).toString()
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self._fs.exists(self.hadoop_path)
 
     def size(self) -> int:
         """The bytes of this file, or of all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+        return self._fs.getContentSummary(self.hadoop_path).getLength()
 
     def count_matches(self) -> int:
         """How many files and folders this path matches as a glob."""
-        return len(self._fs.globStatus(self._path) or ())
+        return len(self._fs.globStatus(self.hadoop_path) or ())
 
     def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+        self._fs.mkdirs(self.hadoop_path)
 
     def make_scratch_folder(self) -> None:
         """Make a folder that did not exist, and have it removed when the application ends."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.hadoop_path.toString())
         self.make_folder()
-        self._fs.deleteOnExit(self._path)
+        self._fs.deleteOnExit(self.hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it is missing."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
+        entries = self._fs.listStatus(self.hadoop_path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith("."))
 
     def move_to(self, path: str) -> None:
-        if not self._fs.rename(self._path, self._new_path(path)):
-            raise OSError(f"cannot move {self._path.toString()} to {path}")
+        if not self._fs.rename(self.hadoop_path, self._new_path(path)):
+            raise OSError(f"cannot move {self.hadoop_path.toString()} to {path}")
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
+        stream = self._fs.open(self.hadoop_path)
         try:
             return stream.readAllBytes().decode()
         finally:
@@ -57,11 +57,11 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see either all of it or no file."""
-        draft = self._new_path(self._path.getParent(), f".draft-{uuid4().hex}")
+        draft = self._new_path(self.hadoop_path.getParent(), f".draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+        if self.exists() or not self._fs.rename(draft, self.hadoop_path):
+            raise FileExistsError(self.hadoop_path.toString())

@@ -1,11 +1,14 @@
 """Parquet datasets under a declared schema."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sluiceway.sources.filesystem import Location
 
-_ROW_GROUP_BYTES = 128 << 20
+# Spark's usual bounds on the bytes that one task scans, and the least that is worth a task here.
+_MIN_SPLIT_BYTES, _MAX_SPLIT_BYTES = 4 << 20, 128 << 20
 _MIN_TASK_BYTES = 128 << 10
 
 
@@ -15,14 +18,20 @@ def read_parquet(
     """Read a file or folder. ``costly`` says that each row will take much work, such as parsing.
 
     A scan cannot split a row group, so a small dataset may keep just one core busy. Costly rows are
-    dealt out to all cores then. A dataset that fills the cores by itself is never shuffled.
+    dealt out if that at least doubles the cores at work. A large dataset is never shuffled.
     """
     rows = spark.read.schema(columns).parquet(path)
     if not costly:
         return rows
-    n_bytes, n_cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
-    n_tasks = min(n_cores, n_bytes // _MIN_TASK_BYTES)
-    return rows.repartition(n_tasks) if n_tasks > 1 + n_bytes // _ROW_GROUP_BYTES else rows
+    n_bytes = Location(spark, path).size()
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _MIN_TASK_BYTES)
+
+    def gains(split_bytes: int) -> bool:
+        return n_tasks >= 2 * max(1, n_bytes / split_bytes)
+
+    if gains(_MAX_SPLIT_BYTES) and (gains(_MIN_SPLIT_BYTES) or gains(_row_group_bytes(rows))):
+        return rows.repartition(n_tasks)
+    return rows
 
 
 def watch_parquet(
@@ -31,3 +40,12 @@ def watch_parquet(
     """The files that arrive in a folder or below it, as a stream."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.schema(columns).parquet(folder)
+
+
+def _row_group_bytes(rows: DataFrame) -> int:
+    """The size of the largest row group in the first file."""
+    spark = rows.sparkSession
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    first_file = Location(spark, unquote(rows.inputFiles()[0]))
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), first_file.hadoop_path)
+    return max([1, *(group.getCompressedSize() for group in footer.getBlocks())])

@@ -1,7 +1,10 @@
+import os
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from sluiceway.sources.avro import NAME_AND_BODY
 from sluiceway.sources.commits import BatchId, CommitFolder
 from sluiceway.sources.literals import from_rows, from_values
 from sluiceway.sources.merge_table import MergeTable, by_day, by_hash
+from sluiceway.sources.parquet import read_parquet
 from sluiceway.sources.tables import ColumnMismatchError, Table
 from sluiceway.sources.text import read_lines, write_lines
 from sluiceway.workspace import shared_folder
@@ -124,6 +128,18 @@ class TestMergeTable:
             other.merge(self.rows(spark, (0, 2)))
 
 
+@pytest.mark.parametrize("n_row_groups, dealt_out", [(1, True), (256, False)])
+def test_costly_rows_are_dealt_out_only_if_cores_would_idle(
+    spark, tmp_path, n_row_groups, dealt_out
+):
+    n_cores, path = spark.sparkContext.defaultParallelism, f"{tmp_path}/some rows.parquet"
+    values = [os.urandom(n_cores * 10_000) for _ in range(256)]
+    pq.write_table(pa.table({"value": values}), path, row_group_size=len(values) // n_row_groups)
+    rows = read_parquet(spark, path, "value binary", costly=True)
+    unchanged = rows.sameSemantics(read_parquet(spark, path, "value binary"))
+    assert unchanged != (dealt_out and n_cores > 1)
+
+
 def test_workspaces_lie_in_the_shared_folder(spark, workspace):
     assert workspace.root.startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -5,6 +5,7 @@ the result and never ends the job.
 """
 
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from sluiceway.operators.user_functions import flat_map
 from sluiceway.schemas.avro_schema import AvroSchema, SchemaError
 from sluiceway.schemas.table_schema import TableSchema, table_fields, walk
 
+# A schema that nests hundreds of records exhausts Python's stack. It must not end a job either.
+BAD_SCHEMA = (SchemaError, RecursionError)
+
 _CATALOG_COLUMNS = (
     "field_path string, field_no int, field_type string, field_mode string, "
     "description string, error string"
@@ -49,19 +53,20 @@ def unsupported_fields(schemas: DataFrame) -> DataFrame:
 def _converted(text: str) -> Iterator[tuple]:
     try:
         yield TableSchema.from_avro(text).to_json(), None
-    except SchemaError as error:
+    except BAD_SCHEMA as error:
         yield None, str(error)
 
 
 def _fields(text: str) -> Iterator[tuple]:
     try:
-        for field in walk(TableSchema.from_avro(text).fields):
+        for field in list(walk(TableSchema.from_avro(text).fields)):
             yield field.path, field.position, field.type, field.mode, field.description, None
-    except SchemaError as error:
+    except BAD_SCHEMA as error:
         yield None, None, None, None, None, str(error)
 
 
 def _unsupported(text: str) -> Iterator[tuple]:
-    for field in walk(table_fields(AvroSchema(text).root)):
-        if field.unsupported:
-            yield field.path, field.unsupported
+    with suppress(*BAD_SCHEMA):
+        for field in walk(table_fields(AvroSchema(text).root)):
+            if field.unsupported:
+                yield field.path, field.unsupported

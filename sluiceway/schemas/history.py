@@ -4,6 +4,7 @@ If a subject has one revision twice, the schema with the greater id stands for i
 """
 
 from collections.abc import Iterator
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from sluiceway.functions.numbers import floor_div
 from sluiceway.operators.chains import shortest_chains
 from sluiceway.operators.groups import Sequences, greatest_per_key
 from sluiceway.operators.user_functions import flat_map
-from sluiceway.schemas.avro_schema import AvroSchema, SchemaError
+from sluiceway.schemas.avro_schema import AvroSchema
+from sluiceway.schemas.catalog import BAD_SCHEMA
 from sluiceway.schemas.table_schema import NULLABLE, REQUIRED, TableSchema, walk
 from sluiceway.workspace import Workspace
 
@@ -108,11 +110,9 @@ def needed_subjects(registry: DataFrame) -> DataFrame:
 
 
 def _field_forms(text: str) -> Iterator[tuple]:
-    try:
-        fields = TableSchema.from_avro(text).fields
-    except SchemaError:
-        return
-    yield ([f"{field.path} {field.form}" for field in walk(fields)],)
+    with suppress(*BAD_SCHEMA):
+        fields = walk(TableSchema.from_avro(text).fields)
+        yield ([f"{field.path} {field.form}" for field in fields],)
 
 
 def _used_names(text: str) -> Iterator[tuple]:

@@ -42,6 +42,8 @@ def write_lines_by(rows: DataFrame, key: str, line: Column, root: str) -> None:
     Values are URL-encoded with ``~`` for ``%``, so that they make names on any file system.
     """
     folder = F.replace(F.url_encode(F.col(key).cast("string")), F.lit("%"), F.lit("~"))
+    # Spark's folder name for null starts with two underscores; no value may be taken for it.
+    folder = F.replace(folder, F.lit("__"), F.lit("_~5F"))
     lines = rows.select(folder.alias(key), line.cast("string").alias("line"))
     lines.write.partitionBy(key).text(root)
 

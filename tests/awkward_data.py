@@ -60,7 +60,15 @@ def number_feed():
 def side_pairs():
     suffixes = {1: "\r\nx", 2: None, 0: "", -234: " é ", 234: "wrong sign"}
     routes = {
-        1: "a/b=c %41+", 2: "007", 3: "", 4: None, 5: "Żółw", 6: "unmatched", -1: "..", 7: "_x"
+        1: "a/b=c %41+",
+        2: "007",
+        3: "",
+        4: None,
+        5: "Żółw",
+        6: "unmatched",
+        -1: "..",
+        7: "_x",
+        0: "__HIVE_DEFAULT_PARTITION__",
     }
     return [
         *(("suffix", *pair) for pair in suffixes.items()),

@@ -98,6 +98,23 @@ def test_a_batch_that_runs_again_adds_nothing_to_a_table(spark, workspace, tmp_p
     assert table.read().count() == 5
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, workspace):
+    inbox, table = workspace.path("inbox"), workspace.table("t")
+    spark.range(2).write.parquet(inbox)
+    run = StreamRun(workspace.path("checkpoint"), interval="200 milliseconds")
+    query = run.append_to(watch_parquet(spark, inbox, "id bigint"), table)
+    try:
+        query.processAllAvailable()
+        spark.range(2, 5).write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    stream = watch_parquet(spark, inbox, "id bigint")
+    StreamRun(run.checkpoint).append_to(stream, table).awaitTermination()
+    assert_same_rows(table.read(), [(number,) for number in range(5)])
+
+
 def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark):
     sizes = {}
 

@@ -17,6 +17,10 @@ class Location:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self.hadoop_path).toString()
 
+    def encoded_uri(self) -> str:
+        """The same with percent escapes, as libraries other than Hadoop expect it."""
+        return self._fs.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self.hadoop_path)
 

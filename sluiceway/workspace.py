@@ -12,6 +12,9 @@ from sluiceway.sources.tables import Table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# By default Parquet's writer gathers a hundred rows before it first looks at their size.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 
 class Workspace:
     """A new folder below ``spark.checkpoint.dir`` for the intermediate results of one run.
@@ -35,14 +38,14 @@ class Workspace:
     def log(self) -> StoredLog:
         return StoredLog(self.spark, self.path("log"))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, *, large_rows: bool = False) -> DataFrame:
         """Write ``rows`` and read them back.
 
         This cuts the lineage in a way that survives lost executors, and gives the planner the
-        true size of the rows.
+        true size of the rows. ``large_rows`` says that one row may hold megabytes.
         """
         path = self.path(f"kept-{uuid4().hex}")
-        rows.write.parquet(path)
+        rows.write.options(**_SMALL_ROW_GROUPS if large_rows else {}).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -63,15 +63,19 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def _stars(batches: Batches) -> Iterator[tuple]:
-    """Per batch, a link from each node to its local root, and whether a leaf came twice."""
-    last_leaf = None
+    """Per batch, a link from each node to its local root, and whether a leaf came twice.
+
+    The link of a batch's last leaf waits for the next batch, which may go on with that leaf.
+    """
+    waiting = np.zeros((2, 0), np.int64)
     for batch in filter(len, batches):
-        leaves, centres = (values.to_numpy() for values in batch.columns)
-        contested = leaves[0] == last_leaf or bool((leaves[1:] == leaves[:-1]).any())
-        last_leaf = leaves[-1]
-        ends = np.concatenate([leaves, centres])
+        links = np.hstack([waiting, [values.to_numpy() for values in batch.columns]])
+        leaves, ends = links[0], links.ravel()
         _, first, rank = np.unique(mix(ends.view(np.uint64)), True, True)
         nodes, roots = ends[first], np.arange(len(first))
-        unite(roots, rank[: len(batch)], rank[len(batch) :])
-        below = np.flatnonzero(roots != np.arange(len(roots)))
-        yield nodes[below], nodes[roots[below]], np.full(len(below), contested)
+        unite(roots, *rank.reshape(2, -1))
+        stars = np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
+        waiting, ready = stars[:, stars[0] == leaves[-1]], stars[:, stars[0] != leaves[-1]]
+        contested = bool((leaves[1:] == leaves[:-1]).any())
+        yield *ready, np.full(ready.shape[1], contested)
+    yield *waiting, np.full(waiting.shape[1], False)

@@ -93,13 +93,15 @@ def _suspect_segments(
     """For each distinct text, the ``segments`` whose anchor also occurs in another place."""
 
     def segments_of(source: DataFrame) -> DataFrame:
-        return map_batches(source, partial(_segments, width), f"{_RANGES}, anchor bigint")
+        columns = f"{_RANGES}, anchor bigint, recurs boolean"
+        return map_batches(source, partial(_segments, width), columns)
 
     place = F.xxhash64("digest", "start")
+    is_shared = (F.min(place) < F.max(place)) | F.max("recurs")
     shared = workspace.keep(
         segments_of(rows.select("digest", "text"))
         .groupBy("anchor")
-        .agg(F.count("*").alias("count"), (F.min(place) < F.max(place)).alias("shared"))
+        .agg(F.count("*").alias("count"), is_shared.alias("shared"))
         .where("shared")
         .drop("shared")
     )
@@ -138,19 +140,19 @@ def _unique_windows(texts: DataFrame, suspects: DataFrame, width: int) -> DataFr
     )
 
 
-def _anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """For each window, the least hash of the strings of about a third of its width within it."""
+def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window, and the windows that begin with their anchor's string."""
     gram = max(8, width // 24 * 8)
     hashes, covered = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * GOLDEN, 8
     while step := min(covered, gram - covered):
         head = hashes[:-step]
         hashes = (head ^ head >> np.uint64(29)) * GOLDEN + hashes[step:]
         covered += step
-    hashes = mix(hashes).view(np.int64)
+    hashes = grams = mix(hashes).view(np.int64)
     while step := min(covered - gram + 1, width - covered):
         hashes = np.minimum(hashes[:-step], hashes[step:])
         covered += step
-    return hashes
+    return hashes, np.flatnonzero(hashes == grams[: len(hashes)])
 
 
 def _window_starts(texts: Ragged, width: int) -> np.ndarray:
@@ -163,7 +165,7 @@ def _window_starts(texts: Ragged, width: int) -> np.ndarray:
 def _segments(width: int, batches: Batches) -> Iterator[tuple]:
     for part in slices(batches, "text", max_bytes=1 << 17):
         texts = Ragged.of_bytes(part["text"])
-        anchors = _anchors(texts.values, width)
+        anchors, leading = _anchors(texts.values, width)
         borders = [run_offsets(anchors), texts.offsets[:-1], texts.offsets[1:] - (width - 1)]
         cuts = np.unique(np.concatenate(borders))
         whole = _window_starts(texts, width)[cuts[:-1]]
@@ -173,7 +175,10 @@ def _segments(width: int, batches: Batches) -> Iterator[tuple]:
         starts = np.repeat(starts, n_pieces) + width * ranges(np.zeros_like(starts), n_pieces)
         n_windows = np.minimum(np.repeat(ends, n_pieces) - starts, width)
         rows = np.searchsorted(texts.offsets, starts, "right") - 1
-        yield part["digest"].take(rows), starts - texts.offsets[rows], n_windows, anchors[starts]
+        # A segment that goes on after the window has passed its anchor holds that anchor again.
+        recurs = np.searchsorted(leading, starts) < np.searchsorted(leading, starts + n_windows - 1)
+        places = starts - texts.offsets[rows]
+        yield part["digest"].take(rows), places, n_windows, anchors[starts], recurs
 
 
 def _sort_out(width: int, batches: Batches) -> Iterator[tuple]:

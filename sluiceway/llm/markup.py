@@ -106,9 +106,12 @@ class Page:
         self._path.append(place)
         self._n_open[name] = self._n_open.get(name, 0) + 1
 
+    def is_open(self, name: str) -> bool:
+        return self._n_open.get(name, 0) > 0
+
     def close(self, name: str) -> None:
-        """Close the innermost such element and all within it. A stray end tag does nothing."""
-        while self._n_open.get(name) and self._close_innermost() != name:
+        """Close the innermost such element and all within it."""
+        while self._close_innermost() != name:
             pass
 
     def close_all(self) -> None:
@@ -133,7 +136,7 @@ class PageReader:
 
     def read(self, source: str) -> Page:
         page, pieces, n_linked, in_link = Page(), [], 0, False
-        parts = [*_MARKUP.split(source), None, "/html"]
+        parts = [*_MARKUP.split(source), None, None]
         for text, tag in zip(parts[::3], parts[2::3]):
             if text:
                 pieces.append(html.unescape(text))
@@ -145,7 +148,7 @@ class PageReader:
                 in_link = not closes
             elif name == "br":
                 pieces.append(" ")
-            elif label:
+            elif label and (page.is_open(name) or not closes):
                 if pieces:
                     page.add_text("".join(pieces), n_linked)
                     pieces, n_linked = [], 0
@@ -154,6 +157,7 @@ class PageReader:
                     in_link = False
                 elif name != "hr" and not (name == "svg" and tag.endswith("/")):
                     page.open(name, label, is_furniture)
+        page.add_text("".join(pieces), n_linked)
         page.close_all()
         return page
 

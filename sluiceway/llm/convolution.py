@@ -1,6 +1,7 @@
 """A small convolutional network over hashed words, and its training in numpy."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -14,9 +15,10 @@ _BATCH_TEXTS, _BATCH_WORDS = 32, 1 << 16
 class NetworkSettings:
     """The network's shape and how it is trained.
 
-    Each word sums two of ``2 ** bits`` embedding rows, so that one collision does not make it
-    another word. There are ``n_filters`` of each of the ``widths``. Pooling keeps the ``n_maxima``
-    greatest responses of a filter, which tells several insults from one stray word.
+    A word is hashed to two of ``2 ** bits`` embedding rows, which are trained alike. Its vector is
+    what both agree on, so that a collision in one row does not make it another word. There are
+    ``n_filters`` of each of the ``widths``. Pooling keeps the ``n_maxima`` greatest responses of a
+    filter, which tells several insults from one stray word.
     """
 
     bits: int = 19
@@ -24,7 +26,7 @@ class NetworkSettings:
     widths: tuple[int, ...] = (1, 2, 3)
     n_filters: int = 4
     n_maxima: int = 3
-    epochs: int = 3
+    epochs: int = 4
     min_steps: int = 300
     learning_rate: float = 0.1
     embedding_rate: float = 0.02
@@ -73,7 +75,7 @@ def train_network(words: Ragged, labels: np.ndarray, settings: NetworkSettings)
         return network
     vocabulary, evidence = _word_evidence(words, labels)
     for rows in network.rows_of(vocabulary):
-        np.add.at(network.embeddings[:, 0], rows, evidence / 2)
+        np.maximum.at(network.embeddings[:, 0], rows, evidence)
 
     dense = [network.filters, network.filter_biases, network.head, network.head_bias]
     squares = [np.full_like(weights, 1e-2) for weights in dense]
@@ -112,7 +114,7 @@ def _word_evidence(words: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     ratio = np.log((positive / rate + 4) / (negative / (1 - rate) + 4))
     surprise = positive * np.log(positive / (total * rate))
     surprise += negative * np.log(np.maximum(negative, 1) / (total * (1 - rate)))
-    trust = np.clip(2 * surprise / np.log(len(vocabulary) + 2) - 1, 0, 1)
+    trust = np.clip(2.5 * surprise / np.log(len(vocabulary) + 2) - 1, 0, 1)
     return candidates, np.maximum(ratio, 0) * trust
 
 
@@ -146,30 +148,31 @@ class _Pass:
         self.word_at = np.full(starts[-1] + width - 1, -1)
         self.word_at[ranges(starts[:-1], words.lengths)] = np.arange(len(words.values))
         vectors = np.zeros((len(words.values) + 1, dimensions), np.float32)
-        np.add(*network.embeddings.take(self.rows, axis=0), out=vectors[:-1])
+        one, two = network.embeddings.take(self.rows, axis=0)
+        np.minimum(np.maximum(one, np.minimum(two, 0)), np.maximum(two, 0), out=vectors[:-1])
         laid_out = vectors.take(self.word_at, axis=0).ravel()
         self.windows = sliding_window_view(laid_out, width * dimensions)[::dimensions].copy()
-        self.responses = network.filters.reshape(n_filters, -1) @ self.windows.T
-        self.responses += network.filter_biases[:, None]
-        self.starts, self.n_places = starts[:-1], n_places
-
-        remaining, maxima = self.responses, []
-        for _ in network.head:
-            if maxima:
-                remaining = remaining * (remaining < np.repeat(maxima[-1], n_places, axis=1))
-            maxima.append(np.maximum.reduceat(remaining, self.starts, axis=1).clip(0))
-        self.pooled = np.array(maxima)
+        responses = network.filters.reshape(n_filters, -1) @ self.windows.T
+        responses += network.filter_biases[:, None]
+
+        self.pooled = np.zeros((*network.head.shape, len(words)), np.float32)
+        self.places = np.zeros(self.pooled.shape, np.int64)
+        every_filter = np.arange(n_filters)[:, None]
+        for maxima, places in zip(self.pooled, self.places):
+            for text, (start, end) in enumerate(pairwise(starts.tolist())):
+                places[:, text] = responses[:, start:end].argmax(axis=1)
+            places += starts[:-1]
+            maxima[:] = responses[every_filter, places].clip(0)
+            responses[every_filter, places] = -np.inf
         self.margins = (network.head[:, :, None] * self.pooled).sum(axis=(0, 1)) + network.head_bias
 
     def gradients(self, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Of the mean log loss: for the dense weights, and for the embedding rows that took part."""
+        """Of the mean log loss: for the dense weights, and the embedding rows that took part."""
         network = self.network
         _, width, dimensions = network.filters.shape
         errors = (sigmoid(self.margins) - labels) / len(labels)
         at_pool = network.head[:, :, None] * errors * (self.pooled > 0)
-        is_picked = self.responses == np.repeat(self.pooled, self.n_places, axis=2)
-        numbers = np.arange(len(self.windows), dtype=np.int32)
-        places = np.maximum.reduceat(is_picked * numbers, self.starts, axis=2)
+        places = self.places
         dense = [
             np.einsum("kft,kftx->fx", at_pool, self.windows[places]).reshape(-1, width, dimensions),
             at_pool.sum(axis=(0, 2)),

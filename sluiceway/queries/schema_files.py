@@ -7,6 +7,7 @@ from sluiceway.plans.schema_export import export_table_schemas, read_table_schem
 from sluiceway.queries.datasets import read_dataset
 from sluiceway.schemas.catalog import field_catalog, unsupported_fields
 from sluiceway.schemas.history import append_safety, needed_subjects, table_schema_changes
+from sluiceway.schemas.references import resolve_layouts
 from sluiceway.workspace import Workspace
 
 
@@ -42,5 +43,10 @@ def schema_reference_closure(spark: SparkSession, sf_dir: str) -> DataFrame:
     return needed_subjects(_registry(spark, sf_dir))
 
 
+def schema_resolve_references(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table layout of each schema once the types of other subjects are supplied."""
+    return resolve_layouts(_registry(spark, sf_dir))
+
+
 def _registry(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_dataset(spark, sf_dir, "schema_files", costly=True)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import re
+import sys
+from collections.abc import Generator
 from dataclasses import dataclass, field
 
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
@@ -53,15 +55,18 @@ class AvroType:
     @property
     def chosen(self) -> AvroType:
         """What a table keeps of this type: a union's first member, any other type itself."""
-        if self.kind != "union":
-            return self
-        return self.members[0].chosen if self.members else AvroType("null")
+        chosen = self
+        while chosen.kind == "union":
+            chosen = chosen.members[0] if chosen.members else AvroType("null")
+        return chosen
 
     @property
     def element(self) -> AvroType:
         """The type of the single values, below all unions and arrays."""
         chosen = self.chosen
-        return chosen.items.element if chosen.kind == "array" else chosen
+        while chosen.kind == "array":
+            chosen = chosen.items.chosen
+        return chosen
 
 
 @dataclass(eq=False)
@@ -72,30 +77,58 @@ class AvroField:
     default: object = None
 
 
+# A step of reading: it yields the nodes below it, with their namespace, and is sent their types.
+_Step = Generator[tuple[object, str], AvroType, AvroType]
+
+
 class AvroSchema:
-    """A schema text, read as far as it makes sense.
+    """A schema text of any depth, read as far as it makes sense.
 
     Attributes:
         root: the outermost type.
-        faults: why the text is not a valid, self-contained schema; empty if it is one.
+        flaws: why the text is not a valid schema, even if the types that it lacks are supplied.
         references: the type names that it uses, as written.
+        lacking: by full name, the stand-ins for the types that it uses but does not define.
         recursive: whether some record contains itself.
+        depth: how deep its types are nested.
     """
 
     def __init__(self, text: str | bytes):
-        self.faults: list[str] = []
+        self.flaws: list[str] = []
         self.references: set[str] = set()
+        self.lacking: dict[str, AvroType] = {}
         self.recursive = False
+        self.depth = 0
         self._defined: dict[str, AvroType] = {}
         self._open_records: set[str] = set()
         try:
-            self.root = self._type(json.loads(text, parse_constant=_refuse_constant), "")
-        except (ValueError, RecursionError) as error:
+            self.root = self._read(_load_json(text))
+        except ValueError as error:
             self.root = self._invalid(f"not valid JSON: {error}")
 
-    def _type(self, node: object, namespace: str) -> AvroType:
+    @property
+    def faults(self) -> list[str]:
+        """Why the text is not a valid, self-contained schema; empty if it is one."""
+        return [*(f"type {name!r} is not defined" for name in self.lacking), *self.flaws]
+
+    def _read(self, root: object) -> AvroType:
+        steps, finished = [self._type(root, "")], None
+        while steps:
+            try:
+                node, namespace = steps[-1].send(finished)
+            except StopIteration as end:
+                steps.pop()
+                finished = end.value
+            else:
+                finished = AvroType(node) if node in PRIMITIVES else None
+                if finished is None:
+                    steps.append(self._type(node, namespace))
+                    self.depth = max(self.depth, len(steps))
+        return finished
+
+    def _type(self, node: object, namespace: str) -> _Step:
         if isinstance(node, list):
-            return self._union(node, namespace)
+            return (yield from self._union(node, namespace))
         node = node if isinstance(node, dict) else {"type": node}
         kind = _text(node, "type", None)
         if kind is None:
@@ -103,63 +136,89 @@ class AvroSchema:
         if kind in PRIMITIVES:
             return _primitive(kind, node)
         if kind in NAMED_KINDS:
-            return self._definition(kind, node, namespace)
+            return (yield from self._definition(kind, node, namespace))
         if kind in ("array", "map"):
-            items = node.get("items" if kind == "array" else "values")
-            return AvroType(kind, items=self._type(items, namespace))
+            items = yield node.get("items" if kind == "array" else "values"), namespace
+            return AvroType(kind, items=items)
         return self._reference(kind, namespace)
 
-    def _union(self, nodes: list, namespace: str) -> AvroType:
-        branches = [self._type(node, namespace) for node in nodes]
+    def _union(self, nodes: list, namespace: str) -> _Step:
+        branches = []
+        for node in nodes:
+            branches.append((yield node, namespace))
         distinct = {branch.name or branch.kind for branch in branches if branch.kind != "union"}
         if len(distinct) < len(branches):
-            self.faults.append("a union repeats a type or holds another union")
+            self.flaws.append("a union repeats a type or holds another union")
         return AvroType("union", branches=branches)
 
     def _reference(self, name: str, namespace: str) -> AvroType:
         self.references.add(name)
         full_name = _full_name(name, namespace)
         if full_name not in self._defined:
-            self.faults.append(f"type {name!r} is not defined")
-            return AvroType("undefined", full_name)
+            return self.lacking.setdefault(full_name, AvroType("undefined", full_name))
         self.recursive |= full_name in self._open_records
         return self._defined[full_name]
 
-    def _definition(self, kind: str, node: dict, namespace: str) -> AvroType:
+    def _definition(self, kind: str, node: dict, namespace: str) -> _Step:
         name = _full_name(_text(node, "name", ""), _text(node, "namespace", namespace))
         if name in self._defined or not all(map(_NAME.fullmatch, name.split("."))):
-            self.faults.append(f"type name {name!r} is malformed or defined twice")
+            self.flaws.append(f"type name {name!r} is malformed or defined twice")
+        if self.lacking.pop(name, None):
+            self.flaws.append(f"type {name!r} is not defined before its use")
         named = self._defined[name] = AvroType(kind, name)
         if kind == "record" and isinstance(node.get("fields"), list):
             self._open_records.add(name)
-            named.fields = self._fields(node["fields"], name.rpartition(".")[0])
+            named.fields = yield from self._fields(node["fields"], name.rpartition(".")[0])
             self._open_records.discard(name)
-        elif kind == "enum" and isinstance(node.get("symbols"), list):
+        elif kind == "enum" and _are_symbols(node.get("symbols")):
             named.symbols = node["symbols"]
-        elif kind == "fixed" and type(node.get("size")) is int:
+        elif kind == "fixed" and type(node.get("size")) is int and node["size"] >= 0:
             named.size = node["size"]
         else:
-            self.faults.append(f"{kind} {name!r} is incomplete")
+            self.flaws.append(f"{kind} {name!r} is incomplete")
             named.kind = "undefined" if kind == "record" else kind
         return named
 
-    def _fields(self, nodes: list, namespace: str) -> list[AvroField]:
+    def _fields(self, nodes: list, namespace: str) -> Generator[tuple, AvroType, list[AvroField]]:
         fields: dict[str, AvroField] = {}
         for node in nodes:
             node = node if isinstance(node, dict) else {}
             name = _text(node, "name", "")
             if name in fields or not _NAME.fullmatch(name):
-                self.faults.append(f"field name {name!r} is malformed or used twice")
-            declared = self._type(node.get("type"), namespace)
+                self.flaws.append(f"field name {name!r} is malformed or used twice")
+            declared = yield node.get("type"), namespace
             doc = _text(node, "doc", None)
             fields.setdefault(name, AvroField(name, declared, doc, node.get("default")))
         return list(fields.values())
 
     def _invalid(self, fault: str) -> AvroType:
-        self.faults.append(fault)
+        self.flaws.append(fault)
         return AvroType("undefined")
 
 
+def _load_json(text: str | bytes) -> object:
+    try:
+        return json.loads(text, parse_constant=_refuse_constant)
+    except RecursionError:
+        text = text if isinstance(text, str) else text.decode()
+    # The fast scanner has a fixed limit on depth. That of the plain one is only a setting.
+    decoder = json.JSONDecoder(parse_constant=_refuse_constant)
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 2 * len(text))
+    try:
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
+def _are_symbols(symbols: object) -> bool:
+    if not isinstance(symbols, list):
+        return False
+    names = {symbol for symbol in symbols if isinstance(symbol, str) and _NAME.fullmatch(symbol)}
+    return len(names) == len(symbols)
+
+
 def _primitive(kind: str, node: dict) -> AvroType:
     """A primitive type. As Avro prescribes, a misplaced or malformed annotation is ignored."""
     logical = _text(node, "logicalType", None)

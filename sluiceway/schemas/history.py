@@ -9,17 +9,14 @@ from contextlib import suppress
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.functions.numbers import floor_div
 from sluiceway.operators.chains import shortest_chains
 from sluiceway.operators.groups import Sequences, greatest_per_key
+from sluiceway.operators.lookup import Lookup
 from sluiceway.operators.user_functions import flat_map
-from sluiceway.schemas.avro_schema import AvroSchema
-from sluiceway.schemas.catalog import BAD_SCHEMA
+from sluiceway.schemas.avro_schema import AvroSchema, SchemaError
 from sluiceway.schemas.table_schema import NULLABLE, REQUIRED, TableSchema, walk
 from sluiceway.workspace import Workspace
 
-_REVISIONS_PER_BLOCK = 4096
-
 
 def table_schema_changes(registry: DataFrame) -> DataFrame:
     """The table fields whose type or mode differs from the subject's previous revision.
@@ -37,8 +34,7 @@ def table_schema_changes(registry: DataFrame) -> DataFrame:
         )
     )
     revisions = greatest_per_key(converted, ["subject", "revision"], ["schema_id"])
-    block = floor_div(F.col("revision"), _REVISIONS_PER_BLOCK)
-    steps = Sequences(["subject"], ["revision"], block).previous(
+    steps = Sequences(["subject"], ["revision"], F.col("revision")).previous(
         revisions, "old", F.struct("revision", "forms")
     )
 
@@ -98,7 +94,7 @@ def needed_subjects(registry: DataFrame) -> DataFrame:
     subjects = Workspace(registry.sparkSession).keep(
         registry.select(F.col("subject").alias("target")).distinct()
     )
-    links = uses.join(subjects, "target", "left_semi")
+    links = Lookup(subjects, "target").matches(uses, F.col("target"))
     chains = shortest_chains(links.select(F.col("subject").alias("source"), "target"))
     back = chains.select("target", "source", F.lit(True)).toDF("source", "target", "leads_back")
     return chains.join(back, ["source", "target"], "left").select(
@@ -110,7 +106,7 @@ def needed_subjects(registry: DataFrame) -> DataFrame:
 
 
 def _field_forms(text: str) -> Iterator[tuple]:
-    with suppress(*BAD_SCHEMA):
+    with suppress(SchemaError):
         fields = walk(TableSchema.from_avro(text).fields)
         yield ([f"{field.path} {field.form}" for field in fields],)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from sluiceway.schemas.avro_schema import AvroSchema, AvroType, SchemaError
 
@@ -61,7 +61,10 @@ class TableSchema:
     def from_avro(avro_schema: str | dict) -> TableSchema:
         """Derive a table schema, or raise ``SchemaError`` with what stands in the way."""
         text = avro_schema if isinstance(avro_schema, str) else json.dumps(avro_schema)
-        schema = AvroSchema(text)
+        return TableSchema.from_parsed(AvroSchema(text), text)
+
+    @staticmethod
+    def from_parsed(schema: AvroSchema, text: str) -> TableSchema:
         fields = table_fields(schema.root)
         for field in walk(fields):
             if field.unsupported:
@@ -78,41 +81,57 @@ class TableSchema:
 
     def to_json(self) -> str:
         """The bare JSON array of fields that warehouse tools take as a table's schema."""
-        fields = [_json_object(field) for field in self.fields]
-        return json.dumps(fields, ensure_ascii=False, separators=(",", ":"))
-
-
-def table_fields(
-    record: AvroType, prefix: str = "", enclosing: tuple[AvroType, ...] = ()
-) -> list[TableField]:
+        pieces, pending = [], ["]", *_listed(self.fields), "["]
+        while pending:
+            item = pending.pop()
+            if isinstance(item, str):
+                pieces.append(item)
+                continue
+            described = item.description is not None
+            pieces.append(f'{{"description":{_quoted(item.description)},' if described else "{")
+            pending.append(f'"mode":"{item.mode}","name":"{item.name}","type":"{item.type}"}}')
+            if item.type == "RECORD":
+                pending += ["],", *_listed(item.fields), '"fields":[']
+        return "".join(pieces)
+
+
+def table_fields(record: AvroType) -> list[TableField]:
     """The fields of a record, unsupported ones included. Nothing below those is visited."""
-    enclosing = (*enclosing, record)
-    fields = []
-    for position, field in enumerate(record.fields, 1):
-        path, element = prefix + field.name, field.type.element
-        kind = "recursive" if element in enclosing else element.logical or element.kind
-        fields.append(
-            TableField(
-                path=path,
-                name=field.name,
-                position=position,
-                type=TABLE_TYPES.get(kind),
-                mode=mode_of(field.type),
-                description=field.doc,
-                declared=field.type,
-                fields=table_fields(element, f"{path}.", enclosing) if kind == "record" else [],
-                unsupported=None if kind in TABLE_TYPES else kind,
+    outermost: list[TableField] = []
+    enclosing = {record: (enumerate(record.fields, 1), "", outermost)}
+    while enclosing:
+        remaining, prefix, found = next(reversed(enclosing.values()))
+        for position, field in remaining:
+            path, element = prefix + field.name, field.type.element
+            kind = "recursive" if element in enclosing else element.logical or element.kind
+            found.append(
+                TableField(
+                    path=path,
+                    name=field.name,
+                    position=position,
+                    type=TABLE_TYPES.get(kind),
+                    mode=mode_of(field.type),
+                    description=field.doc,
+                    declared=field.type,
+                    fields=[],
+                    unsupported=None if kind in TABLE_TYPES else kind,
+                )
             )
-        )
-    return fields
+            if kind == "record":
+                enclosing[element] = enumerate(element.fields, 1), f"{path}.", found[-1].fields
+                break
+        else:
+            enclosing.popitem()
+    return outermost
 
 
 def walk(fields: Iterable[TableField]) -> Iterator[TableField]:
     """Fields at every depth, each record before its own fields."""
-    for field in fields:
+    pending = list(fields)[::-1]
+    while pending:
+        field = pending.pop()
         yield field
-        if field.fields:
-            yield from walk(field.fields)
+        pending += reversed(field.fields)
 
 
 def mode_of(declared: AvroType) -> str:
@@ -121,24 +140,9 @@ def mode_of(declared: AvroType) -> str:
     return NULLABLE if declared.kind == "union" else REQUIRED
 
 
-def storable(declared: AvroType) -> AvroType:
-    """The type narrowed to what a table can hold: no later union branches, no nulls in lists."""
-    if declared.kind == "record":
-        fields = [replace(field, type=storable(field.type)) for field in declared.fields]
-        return replace(declared, fields=fields)
-    if declared.kind == "array":
-        return replace(declared, items=storable(declared.items.chosen))
-    if declared.kind == "union":
-        return replace(declared, branches=[AvroType("null"), storable(declared.chosen)])
-    return declared
-
-
-def _json_object(field: TableField) -> dict:
-    members = {
-        "description": field.description,
-        "fields": list(map(_json_object, field.fields)) if field.type == "RECORD" else None,
-        "mode": field.mode,
-        "name": field.name,
-        "type": field.type,
-    }
-    return {key: value for key, value in members.items() if value is not None}
+def _listed(fields: list[TableField]) -> list[TableField | str]:
+    """The fields with commas between them, last first."""
+    return [item for field in reversed(fields) for item in (",", field)][1:]
+
+
+_quoted = json.JSONEncoder(ensure_ascii=False).encode

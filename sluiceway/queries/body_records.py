@@ -17,9 +17,10 @@ from sluiceway.plans.table_upkeep import (
     remove_repeated_deliveries,
 )
 from sluiceway.queries.calendar import HISTORY_END
-from sluiceway.queries.datasets import dataset_path, read_dataset
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.queries.landed_files import body_hex
 from sluiceway.sources.avro import NAME_AND_BODY, read_avro, write_avro
+from sluiceway.sources.tables import Table
 from sluiceway.workspace import Workspace
 
 _COMPLETE = "body_records WHERE name IS NOT NULL AND body IS NOT NULL"
@@ -27,8 +28,7 @@ _COMPLETE = "body_records WHERE name IS NOT NULL AND body IS NOT NULL"
 
 def job_table_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each name and body, with the body shown as text even if its bytes are not UTF-8."""
-    table = Workspace(spark).table("records")
-    table.create_over(dataset_path(sf_dir, "body_records"))
+    table = Table.view_of(read_dataset(spark, sf_dir, "body_records"))
     return bodies_as_text(table)
 
 

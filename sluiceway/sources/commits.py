@@ -11,8 +11,10 @@ from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluiceway.operators.lookup import Lookup
 from sluiceway.sources.filesystem import Location
 
 
@@ -56,6 +58,15 @@ class CommitFolder:
     def commits(self, first: int = 1) -> list[Commit]:
         return [self._load(number) for number in range(first, self._count() + 1)]
 
+    def read_all(
+        self, subfolder: str = "", file_format: str = "parquet", **options: str
+    ) -> DataFrame:
+        """The rows that all commits hold in a subfolder, or directly. Tasks read the markers."""
+        markers = self.spark.read.json(f"{self.root}/_commits/[0-9]*", "folder string")
+        rows = self.spark.read.load(f"{self.root}/[0-9]*/{subfolder}", file_format, **options)
+        folder = F.regexp_extract("_metadata.file_path", r".*/(\d{10}-[0-9a-f]{12})/", 1)
+        return Lookup(markers, "folder").matches(rows, folder)
+
     def latest(self) -> Commit:
         count = self._count()
         return self._load(count) if count else Commit(self.root)

@@ -49,3 +49,17 @@ class CommittedTable:
                 locations = {f"{day}/{own}": f"{folder}/{day}" for day in days}
             self.table.attach_partitions(locations)
             self._first_unshown = run.number + 1
+
+
+def find_rows(table: Table, runs_folder: str | None = None) -> DataFrame:
+    """The rows of a table, also of one that an earlier session loaded without a metastore.
+
+    Such a table is found in its dataset's location, or in the ``runs_folder`` of its commits.
+    """
+    if table.exists():
+        return table.read()
+    if runs_folder:
+        return CommitFolder(table.spark, runs_folder).read_all("rows", recursiveFileLookup="true")
+    if not table.location:
+        raise FileNotFoundError(f"the catalog has no table {table.name}; name its folder")
+    return table.spark.read.parquet(table.location)

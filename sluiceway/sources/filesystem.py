@@ -1,10 +1,18 @@
 """Small operations on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
+from collections.abc import Callable
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of an escaped URI, for Python code in a task, which has no JVM."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 class Location:
     """A path on the Hadoop file system that its scheme names."""
 
@@ -35,13 +43,22 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self.hadoop_path)
 
-    def make_scratch_folder(self) -> None:
-        """Make a folder that did not exist, and have it removed when the application ends."""
+    def make_scratch_folder(self) -> Callable[[], None]:
+        """Make a folder that did not exist, and have it removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self.hadoop_path.toString())
         self.make_folder()
         self._fs.deleteOnExit(self.hadoop_path)
 
+        def remove() -> None:
+            self._fs.delete(self.hadoop_path, True)
+            self._fs.cancelDeleteOnExit(self.hadoop_path)
+
+        return remove
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it is missing."""
         entries = self._fs.listStatus(self.hadoop_path) if self.exists() else []

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ class Table:
         self.dataset_location = dataset_location and Location(spark, dataset_location).uri()
         self.location = dataset_location and f"{self.dataset_location}/{match[2]}"
 
+    @classmethod
+    def view_of(cls, rows: DataFrame) -> "Table":
+        """A name under which ``rows`` can be read until the application ends. Nothing is stored."""
+        name = f"sluiceway_{uuid4().hex}"
+        rows.createGlobalTempView(name)
+        return cls(rows.sparkSession, f"global_temp.{name}")
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
@@ -56,6 +64,7 @@ class Table:
                 f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet "
                 f"PARTITIONED BY ({', '.join(partition_by)}) {_at(self.location)}"
             )
+            self._describe_columns(StructType([f for f in schema if f.name not in partition_by]))
         else:
             self.spark.catalog.createTable(self.name, self.location, "parquet", schema)
 
@@ -89,6 +98,15 @@ class Table:
         if clauses:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
+    def _describe_columns(self, columns: StructType) -> None:
+        """Store the columns' metadata, which SQL cannot state, in Spark's own catalog."""
+        *catalog, dataset, name = self.name.split(".")
+        if catalog in ([], ["spark_catalog"]):
+            state = self.spark._jsparkSession.sessionState()
+            identifier = state.sqlParser().parseTableIdentifier(f"{dataset}.{name}")
+            described = self.spark._jsparkSession.parseDataType(columns.json())
+            state.catalog().alterTableDataSchema(identifier, described)
+
     def _create_dataset(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.dataset} {_at(self.dataset_location)}")
 

@@ -38,7 +38,9 @@ class GrowingText:
         return self._batches.latest().note.get("lines", 0)
 
     def read(self) -> DataFrame:
-        return read_lines(self._batches.spark, *(batch.path for batch in self._batches.commits()))
+        if not self._batches.latest().number:
+            return read_lines(self._batches.spark)
+        return self._batches.read_all(file_format="text").toDF("line")
 
 
 def route_stream_to_files(

@@ -1,6 +1,10 @@
 """Scratch space that outlives any single executor."""
 
+import atexit
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -15,24 +19,33 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # By default Parquet's writer gathers a hundred rows before it first looks at their size.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+_to_close: ContextVar[list["Workspace"] | None] = ContextVar("to_close", default=None)
+
 
 class Workspace:
     """A new folder below ``spark.checkpoint.dir`` for the intermediate results of one run.
 
-    The folder lasts until the application ends, since lazy results may still read from it.
+    Lazy results may still read from the folder, so it and its catalog dataset last until the
+    application ends, or until the end of an enclosing :func:`closing_workspaces` block.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.name = f"sluiceway_{uuid4().hex}"
         self.root = f"{shared_folder(spark)}/{self.name}"
-        Location(spark, self.root).make_scratch_folder()
+        self._remove_folder = Location(spark, self.root).make_scratch_folder()
+        self._has_dataset = False
+        if (enclosing := _to_close.get()) is not None:
+            enclosing.append(self)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> Table:
         """A catalog table, not yet created, in a dataset that belongs to this workspace."""
+        if not self._has_dataset:
+            self._has_dataset = True
+            atexit.register(self._drop_dataset)
         return Table(self.spark, f"{self.name}.{name}", dataset_location=self.path("tables"))
 
     def log(self) -> StoredLog:
@@ -48,6 +61,29 @@ class Workspace:
         rows.write.options(**_SMALL_ROW_GROUPS if large_rows else {}).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def close(self) -> None:
+        """Remove the dataset and the folder that this workspace made."""
+        self._drop_dataset()
+        self._remove_folder()
+
+    def _drop_dataset(self) -> None:
+        atexit.unregister(self._drop_dataset)
+        if self._has_dataset and SparkSession.getActiveSession() is not None:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
+
+
+@contextmanager
+def closing_workspaces() -> Iterator[None]:
+    """Close, at the end of the block, all workspaces that this thread makes within it."""
+    made: list[Workspace] = []
+    token = _to_close.set(made)
+    try:
+        yield
+    finally:
+        _to_close.reset(token)
+        for workspace in made:
+            workspace.close()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may do without one."""

@@ -1,26 +1,30 @@
 """Rewriting landed Avro files: as JSON lines to look at, or as few large files to keep."""
 
 import json
-import math
-from collections.abc import Iterator
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.functions.avro_json import avro_json
 from sluiceway.functions.numbers import floor_div
 from sluiceway.functions.time import utc_day
+from sluiceway.operators.conform import Rules, first_fault
 from sluiceway.operators.lookup import Lookup
-from sluiceway.operators.sharing import shared
 from sluiceway.operators.taps import EXECUTOR_LOG, MessageLog
-from sluiceway.operators.user_functions import flat_map
 from sluiceway.plans.avro_load import log_refused_files
+from sluiceway.schemas.avro_schema import AvroSchema
+from sluiceway.schemas.resolution import plain_schema
 from sluiceway.sources.avro import AVRO_FORMAT, NAME_AND_BODY, write_avro
-from sluiceway.sources.landing import BLOCKS_PER_BATCH, OK, FileExaminer, scan_files
+from sluiceway.sources.avro_bundles import OK, UNSUPPORTED, Reading
+from sluiceway.sources.landing import CheckedFiles, Shape, scan_files
+from sluiceway.sources.literals import from_rows
 from sluiceway.sources.text import read_lines, write_lines
 
 TARGET_FILE_BYTES = 128 << 20
 
-_RECORD_MEMBER = ',"record":'
+# Readers of text pass over a folder whose name starts with an underscore.
+_SOURCES = "_sources"
 
 
 def dump_json(
@@ -28,45 +32,37 @@ def dump_json(
 ) -> int:
     """Write one line of JSON for each record, under its own file's schema; returns their number.
 
-    Null fields are kept, union values are not wrapped, bytes become one character each (ISO-8859-1)
-    and logical types stay raw. Many files share one output file, so a line reads
-    ``{"file_path": ..., "record": ...}``, or just the record without ``with_source``. Files that
-    do not read to their last byte give no lines and are logged.
+    A line holds nothing but its record, as :func:`avro_json` gives it; logical types stay raw. Many
+    files share one output file, so ``with_source`` adds a side table that tells how often each file
+    gave each line. Files that do not read to their last byte give no lines and are logged, as are
+    those whose records contain themselves, for which Spark has no type.
     """
-    examine = FileExaminer()
-
-    def lines_of(content: bytes) -> Iterator[tuple]:
-        verdict, _, blocks = examine(content)
-        yield verdict.status, verdict.reason, None
-        for records in blocks:
-            yield None, None, list(map(_to_json, records))
-
-    columns = "status string, reason string, lines array<string>"
-    parts = flat_map(
-        files,
-        lines_of,
-        columns,
-        inputs=["content"],
-        keep=["file_path"],
-        rows_per_batch=BLOCKS_PER_BATCH,
-    )
-    with shared(parts):
-        line = F.col("line")
-        if with_source:
-            opening = F.rtrim(F.to_json(F.struct("file_path")), F.lit("}"))
-            line = F.concat(opening, F.lit(_RECORD_MEMBER), line, F.lit("}"))
-        log_refused_files(parts, log)
-        return write_lines(parts.withColumn("line", F.explode("lines")), line, path)
+    checked = CheckedFiles(files, _plan_as_written, _shape_as_written)
+    log_refused_files(checked.verdicts, log)
+
+    def lines_of(shape: str) -> DataFrame:
+        records, declared = checked.records(shape), AvroSchema(shape).root
+        line = avro_json(F.col("record"), records.schema["record"].dataType, declared)
+        return records.select("file_path", line.alias("line"))
+
+    none = from_rows(files.sparkSession, [], "file_path string, line string")
+    lines = reduce(DataFrame.union, map(lines_of, checked.shapes), none)
+    n_lines = write_lines(lines, F.col("line"), path)
+    if with_source:
+        lines.groupBy("file_path", _line_digest()).count().write.parquet(f"{path}/{_SOURCES}")
+    return n_lines
 
 
 def read_json_dump(spark: SparkSession, path: str) -> DataFrame:
     """``file_path`` and ``json_line``, the record as written, from a dump with sources."""
-    line = F.col("line")
-    opening = F.substring_index(line, _RECORD_MEMBER, 1)
-    start = F.length(opening) + len(_RECORD_MEMBER) + 1
-    return read_lines(spark, path).select(
-        F.get_json_object(F.concat(opening, F.lit("}")), "$.file_path").alias("file_path"),
-        line.substr(start, F.length(line) - start).alias("json_line"),
+    lines = read_lines(spark, path).distinct().select(_line_digest(), "line")
+    columns = "file_path string, digest binary, count bigint"
+    sources = spark.read.schema(columns).parquet(f"{path}/{_SOURCES}/part-*")
+    return (
+        Lookup(lines, "digest")
+        .matches(sources, F.col("digest"))
+        .select("file_path", "line", F.explode(F.sequence(F.lit(1), "count")))
+        .select("file_path", F.col("line").alias("json_line"))
     )
 
 
@@ -84,19 +80,19 @@ def compact_files(
     many tasks and a quiet one is not splintered. The sources stay as they are.
     """
     day = utc_day(F.col("modified_at")).alias("file_day")
-    with scan_files(files, NAME_AND_BODY) as scan:
-        log_refused_files(scan.verdicts, log)
-        n_shards = (floor_div(F.sum("n_bytes"), target_bytes) + 1).alias("n_shards")
-        days = scan.verdicts.where(F.col("status") == OK).groupBy(day).agg(n_shards)
-        (n_tasks,) = days.agg(F.sum("n_shards")).first()
-        shard = F.pmod(F.xxhash64("file_path", "record"), F.col("n_shards"))
-        sharded = (
-            Lookup(days, "file_day")
-            .enrich(scan.records, day)
-            .select("record.*", day, shard.alias("shard"))
-            .repartitionByRange(n_tasks or 1, "file_day", "shard")
-        )
-        return write_avro(sharded, path, NAME_AND_BODY, partition_by=["file_day"])["rows_written"]
+    scan = scan_files(files, NAME_AND_BODY)
+    log_refused_files(scan.verdicts, log)
+    n_shards = (floor_div(F.sum("n_bytes"), target_bytes) + 1).alias("n_shards")
+    days = scan.verdicts.where(F.col("status") == OK).groupBy(day).agg(n_shards)
+    (n_tasks,) = days.agg(F.sum("n_shards")).first()
+    shard = F.pmod(F.xxhash64("file_path", "record"), F.col("n_shards"))
+    sharded = (
+        Lookup(days, "file_day")
+        .enrich(scan.records, day)
+        .select("record.*", day, shard.alias("shard"))
+        .repartitionByRange(n_tasks or 1, "file_day", "shard")
+    )
+    return write_avro(sharded, path, NAME_AND_BODY, partition_by=["file_day"])["rows_written"]
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
@@ -105,26 +101,18 @@ def read_compacted(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).schema(columns).load(path)
 
 
-def _as_latin1(data: bytes) -> str:
-    return data.decode("latin-1")
-
-
-_ENCODER = json.JSONEncoder(
-    ensure_ascii=False, allow_nan=False, separators=(",", ":"), default=_as_latin1
-)
+def _plan_as_written(header: AvroSchema) -> Reading:
+    if header.recursive:
+        return Reading(None, None, UNSUPPORTED, "a record contains itself")
+    shape = json.dumps(plain_schema(header.root))
+    return Reading(shape, plain_schema(header.root, distinct_names=True))
 
 
-def _to_json(record: object) -> str:
-    try:
-        return _ENCODER.encode(record)
-    except ValueError:
-        return _ENCODER.encode(_spell_out_non_finite(record))
+def _shape_as_written(shape: str) -> Shape:
+    declared = AvroSchema(shape).root
+    fault = partial(first_fault, declared=declared, rules=Rules.TEXT)
+    return Shape(plain_schema(declared, distinct_names=True), fault)
 
 
-def _spell_out_non_finite(value: object) -> object:
-    """JSON has no NaN and no infinities, so they are written as strings."""
-    if isinstance(value, dict):
-        return {key: _spell_out_non_finite(item) for key, item in value.items()}
-    if isinstance(value, list):
-        return [_spell_out_non_finite(item) for item in value]
-    return json.dumps(value) if isinstance(value, float) and not math.isfinite(value) else value
+def _line_digest() -> Column:
+    return F.unhex(F.sha2("line", 256)).alias("digest")

@@ -9,12 +9,12 @@ from sluiceway.plans.avro_load import log_refused_files
 from sluiceway.schemas.spark_types import stored_type
 from sluiceway.schemas.table_schema import TableSchema
 from sluiceway.sources.avro import NAME_AND_BODY
+from sluiceway.sources.avro_bundles import OK
 from sluiceway.sources.commits import BatchId
 from sluiceway.sources.committed_table import LOAD_RUN, CommittedTable
-from sluiceway.sources.landing import OK, Scan, finished_avro_files, list_files, scan_files
-from sluiceway.sources.large_files import scan_listed_files
+from sluiceway.sources.landing import Scan, finished_avro_files, list_files, scan_files
 from sluiceway.sources.tables import Table
-from sluiceway.workspace import Workspace
+from sluiceway.workspace import Workspace, closing_workspaces
 
 
 class IncrementalLoad:
@@ -47,19 +47,18 @@ class IncrementalLoad:
         new = finished_avro_files(list_files(self._runs.spark, files) if on_disk else files)
         if self._runs.latest().number and (new := self._unseen(new)) is None:
             return None
-        with (scan_listed_files if on_disk else scan_files)(new, self._schema) as scan:
-            return self._commit(scan)
+        with closing_workspaces():
+            return self._commit(scan_files(new, self._schema))
 
     def load_batch(self, files: DataFrame, batch: BatchId) -> None:
         """Load the files of a stream's batch as the next run, unless that has been done."""
         if not self._runs.holds(batch):
-            with scan_files(files, self._schema) as scan:
-                self._commit(scan, batch)
+            with closing_workspaces():
+                self._commit(scan_files(files, self._schema), batch)
 
     def history(self) -> DataFrame:
         """Every file that a run has looked at, with its verdict and ``load_run``."""
-        paths = [f"{run.path}/files" for run in self._runs.commits()]
-        return self._runs.spark.read.parquet(*paths)
+        return self._runs.read_all("files")
 
     def _commit(self, scan: Scan, batch: BatchId | None = None) -> int:
         with self._target.append(scan.records.select("record.*", "file_path"), batch) as run:

@@ -1,6 +1,6 @@
 """A Parquet table with one row per key, kept up to date by merges."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +13,8 @@ from sluiceway.sources.filesystem import Location
 
 DEFAULT_BUCKETS = 8
 
-# Every task writes a file into each partition. Beyond this many partitions, one more shuffle
-# costs less than all those small files.
-_MAX_FILES_PER_TASK = 16
+# So many pieces of one generation are compacted into one piece of the next.
+FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -34,14 +33,21 @@ def by_hash(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Partitioning
     return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
 
 
+# The stored pieces of each partition, oldest first: the commit's folder and the generation.
+Pieces = Mapping[str, list[list[str | int]]]
+
+
 class MergeTable:
     """A table that inserts new keys and updates known ones.
 
-    ``reduce`` turns any rows with the table's columns into one row per key. If it ignores order
-    and repeats, as taking a maximum does, then merges may be repeated or come in any order.
+    ``reduce`` turns any rows with the table's columns into one row per key, and must give the same
+    result if some of them have been reduced before. If it ignores order and repeats, as taking a
+    maximum does, then merges may be repeated or come in any order.
 
-    A merge reads and rewrites only the partitions that its rows fall in, and publishes them
-    together. Until then, and if it stops, readers see the table as it was.
+    A merge stores only its own reduced rows, as one more piece of each partition that they fall in.
+    Reading reduces the pieces. Whenever a partition has ``fan_in`` pieces of one generation, they
+    become one of the next, so a row is rewritten a logarithmic number of times. Each step is
+    published as a whole; until then, and if it stops, readers see the table as it was.
     """
 
     def __init__(
@@ -50,52 +56,79 @@ class MergeTable:
         path: str,
         reduce: Callable[[DataFrame], DataFrame],
         partitioning: Partitioning,
+        fan_in: int = FAN_IN,
     ):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
         self._spark = spark
         self._folder = CommitFolder(spark, path)
         self._reduce = reduce
         self._partitioning = partitioning
+        self._fan_in = fan_in
 
     def read(self) -> DataFrame:
+        """All rows. Only the partitions that have several pieces are shuffled."""
         version = self._folder.latest()
         if not version.note:
             raise FileNotFoundError(f"nothing has been merged into {version.root} yet")
-        return self._read(version, version.note["partitions"])
+        split = _split(version.note["pieces"])
+        whole = {name: own for name, own in version.note["pieces"].items() if name not in split}
+        rows = self._read(version, whole)
+        return rows.unionByName(self._reduce(self._read(version, split))) if split else rows
 
     def merge(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Merge rows into the table. Those of a stream's ``batch`` are taken only once."""
         if self._folder.holds(batch):
             return
-        name, value = self._partitioning.name, self._partitioning.value
-        values = rows.select(value.alias(name)).distinct().select(F.col(name).cast("string"))
-        touched = {f"{name}={row[name]}" for row in values.collect()}
         with self._folder.commit(batch) as version:
-            if version.note.setdefault("partitioning", name) != name:
-                raise ValueError(f"{version.root} is partitioned by {version.note['partitioning']}")
-            stored = version.note.setdefault("partitions", {})
-            if known := touched & stored.keys():
-                rows = self._read(version, known).unionByName(rows)
-            merged = self._reduce(rows)
-            placed = merged.withColumn(name, value)
-            if len(touched) > _MAX_FILES_PER_TASK:
-                placed = placed.hint("rebalance", name)
-            placed.write.partitionBy(name).parquet(version.path)
-            written = {part for part in Location(self._spark, version.path).names() if "=" in part}
-            if not written <= touched:
-                raise ValueError("the rows changed during the merge, or have no partition value")
-            stored.update(dict.fromkeys(written, version.folder))
-            version.note["schema"] = merged.schema.jsonValue()
+            self._write(version, rows, replaced={})
+        while due := self._due(version.note["pieces"]):
+            version = self._compact(due)
+
+    def compact(self) -> None:
+        """Leave one piece of each partition, which makes reading cheapest. No row changes."""
+        if split := _split(self._folder.latest().note.get("pieces", {})):
+            self._compact(split)
 
     def superseded_paths(self) -> list[str]:
         """Folders that the current table no longer reads, for a retention policy to clear."""
         commits = self._folder.commits()
-        live = set(commits[-1].note["partitions"].values()) if commits else set()
+        pieces = commits[-1].note["pieces"].values() if commits else ()
+        live = {folder for own in pieces for folder, _ in own}
         return [commit.path for commit in commits if commit.folder not in live]
 
-    def _read(self, version: Commit, partitions: Iterable[str]) -> DataFrame:
-        folders = version.note["partitions"]
-        paths = [f"{version.root}/{folders[partition]}/{partition}" for partition in partitions]
+    def _due(self, pieces: Pieces) -> Pieces:
+        newest = {
+            name: [piece for piece in own if piece[1] == own[-1][1]] for name, own in pieces.items()
+        }
+        return {name: own for name, own in newest.items() if len(own) >= self._fan_in}
+
+    def _compact(self, pieces: Pieces) -> Commit:
+        with self._folder.commit() as version:
+            self._write(version, self._read(version, pieces), replaced=pieces)
+        return version
+
+    def _write(self, version: Commit, rows: DataFrame, replaced: Pieces) -> None:
+        name, value = self._partitioning.name, self._partitioning.value
+        if version.note.setdefault("partitioning", name) != name:
+            raise ValueError(f"{version.root} is partitioned by {version.note['partitioning']}")
+        reduced = self._reduce(rows)
+        placed = reduced.withColumn(name, value).hint("rebalance", name)
+        placed.write.partitionBy(name).parquet(version.path)
+        pieces = version.note.setdefault("pieces", {})
+        for partition in Location(self._spark, version.path).names():
+            if partition.startswith(f"{name}="):
+                gone = replaced.get(partition, [])
+                generation = max((own + 1 for _, own in gone), default=0)
+                staying = [piece for piece in pieces.get(partition, []) if piece not in gone]
+                pieces[partition] = [*staying, [version.folder, generation]]
+        version.note["schema"] = reduced.schema.jsonValue()
+
+    def _read(self, version: Commit, pieces: Pieces) -> DataFrame:
+        paths = [f"{version.root}/{folder}/{name}" for name in pieces for folder, _ in pieces[name]]
         schema = StructType.fromJson(version.note["schema"])
-        if not paths:
-            return self._spark.createDataFrame([], schema)
         return self._spark.read.schema(schema).parquet(*paths)
+
+
+def _split(pieces: Pieces) -> Pieces:
+    return {name: own for name, own in pieces.items() if len(own) > 1}

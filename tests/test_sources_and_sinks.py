@@ -18,7 +18,7 @@ from sluiceway.sources.merge_table import MergeTable, by_day, by_hash
 from sluiceway.sources.parquet import read_parquet
 from sluiceway.sources.tables import ColumnMismatchError, Table
 from sluiceway.sources.text import read_lines, write_lines
-from sluiceway.workspace import shared_folder
+from sluiceway.workspace import Workspace, closing_workspaces, shared_folder
 from tests.support import assert_same_rows, at, rows_of
 
 DAY = 86_400
@@ -102,13 +102,32 @@ class TestMergeTable:
     def rows(spark, *rows):
         return from_rows(spark, [(at(seconds), n) for seconds, n in rows], "key timestamp, n int")
 
-    def test_only_touched_partitions_are_rewritten(self, spark, table):
+    def test_a_merge_writes_only_its_own_rows(self, spark, table):
+        table.merge(self.rows(spark, *((n, 1) for n in range(20_000))))
+        before = set(table.read().inputFiles())
+        table.merge(self.rows(spark, *((n * 199, 2) for n in range(100))))
+        assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() == 100
+        assert_same_rows(table.read().groupBy("n").count(), [(1, 19_901), (2, 100)])
+
+    def test_compaction_rewrites_only_partitions_in_pieces(self, spark, table):
         before = set(table.read().inputFiles())
         table.merge(self.rows(spark, (DAY, 2), (DAY + 1, 0)))
         table.merge(self.rows(spark, (DAY, 0)))
-        assert_same_rows(table.read(), [(at(0), 1), (at(DAY), 2), (at(DAY + 1), 0)])
+        for _ in range(2):
+            assert_same_rows(table.read(), [(at(0), 1), (at(DAY), 2), (at(DAY + 1), 0)])
+            table.compact()
         assert len(before & set(table.read().inputFiles())) == 1
-        assert len(table.superseded_paths()) == 1
+        assert len(table.superseded_paths()) == 2
+
+    def test_pieces_are_compacted_by_generation_and_count_once(self, spark, workspace):
+        def add_up(rows):
+            return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+        table = MergeTable(spark, workspace.path("sums"), add_up, by_day("key"), fan_in=2)
+        for n_merges in range(1, 6):
+            table.merge(self.rows(spark, (0, 1)))
+            assert_same_rows(table.read(), [(at(0), n_merges)])
+            assert len(table.read().inputFiles()) == n_merges.bit_count()
 
     def test_a_failed_merge_leaves_the_table_as_it_was(self, spark, workspace, table):
         failing = workspace.keep(self.rows(spark, (0, 5))).withColumn(
@@ -120,6 +139,8 @@ class TestMergeTable:
 
     def test_a_merge_over_many_days_writes_one_file_for_each(self, spark, table):
         table.merge(self.rows(spark, *((n * DAY / 10, 2) for n in range(200))))
+        assert len(table.read().inputFiles()) == 2 + 20
+        table.compact()
         assert (table.read().count(), len(table.read().inputFiles())) == (200, 20)
 
     def test_another_partitioning_is_refused(self, spark, workspace, table):
@@ -144,6 +165,16 @@ def test_workspaces_lie_in_the_shared_folder(spark, workspace):
     assert workspace.root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_run_leaves_no_dataset_or_folder_behind(spark):
+    before = spark.sql("SHOW DATABASES").count()
+    with closing_workspaces():
+        workspace = Workspace(spark)
+        workspace.table("t").append(spark.range(1))
+        assert spark.sql("SHOW DATABASES").count() == before + 1
+    assert spark.sql("SHOW DATABASES").count() == before
+    assert not Path(workspace.root).exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

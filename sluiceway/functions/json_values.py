@@ -3,18 +3,38 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What Spark's lenient parser lets through and JSON does not: single quotes, and control characters
+# within strings. A text without those matches this.
+_STRICTLY_QUOTED = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\[^'])*+")*+\z"""
+
 
 def parse_whole(text: Column, data_type: str) -> Column:
     """``text`` under a declared type, or null unless all of it is one well-formed JSON value.
 
-    A part that has another type than declared becomes null and leaves the rest intact.
+    A part that has another type than declared becomes null and leaves the rest intact. Of a key
+    that an object repeats, the last value counts.
     """
-    # Spark ignores whatever follows the first value. A member placed behind the text shows that
-    # the parser got through.
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
-    parsed = F.try_parse_json(enclosed).try_cast(f"struct<value: {data_type}, whole: boolean>")
-    # Passing the result to a lambda keeps the optimizer from parsing once for each member.
-    return F.transform(F.array(parsed), lambda result: F.when(result["whole"], result["value"]))[0]
+    # Spark ignores whatever follows the first value. A list of exactly the text and its own hash
+    # shows that the parser got through, as a text cannot contain its hash to close the list early.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+
+    def first_item(items: Column) -> Column:
+        is_sealed = F.try_variant_get(items, "$[1]", "bigint") == seal
+        is_pair = F.try_variant_get(items, "$[2]", "variant").isNull()
+        value = F.when(is_sealed & is_pair, F.try_variant_get(items, "$[0]", data_type))
+        # A variant cannot hold a repeated key, so such a text takes the slower parser.
+        return value.when(items.isNull() & _is_one_value(text), F.from_json(text, data_type))
+
+    # Passing the result to a lambda keeps the optimizer from parsing once for each use.
+    return F.transform(F.array(F.try_parse_json(sealed)), first_item)[0]
+
+
+def _is_one_value(text: Column) -> Column:
+    def n_items(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+    return (n_items("]") == 1) & (n_items(",0]") == 2) & text.rlike(_STRICTLY_QUOTED)
 
 
 def json_string(value: Column) -> Column:

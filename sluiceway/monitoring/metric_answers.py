@@ -1,8 +1,9 @@
 """Points from saved JSON answers of the metrics service: ``response_id`` and ``response_text``."""
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.functions.json_values import json_number, parse_whole
@@ -44,15 +45,44 @@ def ranked_points(
     for label, wanted in {"batch_id": batch_id, "location": location}.items():
         if wanted is not None:
             series = series.where(F.col("resource.labels")[label] == wanted)
-    end_text = F.col("interval.endTime")
-    end_time = F.upper(end_text).try_cast("timestamp")
     points = (
         series.select("response_id", "resource.labels.*", F.inline("points"))
-        .withColumns({"end_time": end_time, "value": json_number(F.col("value.doubleValue"))})
+        .withColumns(_end_time_and_value())
         .where(F.col("end_time").between(instant(since), instant(until)))
-        .where(end_text.rlike(_RFC_3339) & F.col("value").isNotNull())
+        .where(F.col("value").isNotNull())
     )
     # A group is part of one answer, so it is no larger than one input row.
     group = ["response_id", "batch_id", "location"]
     rank = F.row_number().over(Window.partitionBy(*group).orderBy("value", "end_time"))
     return points.select(*group, rank.alias("value_rank"), "end_time", "value")
+
+
+def answer_values(responses: DataFrame) -> DataFrame:
+    """All points of answers that the service has filtered, which need name no metric or resource.
+
+    ``series_no`` counts the series of an answer from 1. ``value_rank`` orders a series' points by
+    ascending value, with a missing value as 0 and ties as they were listed. An unreadable time or
+    value is null. An answer that is not well-formed gives nothing. Nothing is shuffled.
+    """
+
+    def sortable(point: Column, place: Column) -> Column:
+        read = _end_time_and_value(point.getField)
+        columns = (value.alias(name) for name, value in read.items())
+        return F.struct(F.zeroifnull(read["value"]), place, *columns)
+
+    all_points = parse_whole(F.col("response_text"), ANSWER_TYPE)["timeSeries"]["points"]
+    ranked = F.posexplode(F.sort_array(F.transform("points", sortable)))
+    return (
+        responses.select("response_id", F.posexplode_outer(all_points).alias("series", "points"))
+        .select("response_id", "series", ranked.alias("rank", "point"))
+        .withColumns({"series_no": F.col("series") + 1, "value_rank": F.col("rank") + 1})
+        .select("response_id", "series_no", "value_rank", "point.end_time", "point.value")
+    )
+
+
+def _end_time_and_value(member: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    end_text = member("interval")["endTime"]
+    return {
+        "end_time": F.when(end_text.rlike(_RFC_3339), F.upper(end_text).try_cast("timestamp")),
+        "value": json_number(member("value")["doubleValue"]),
+    }

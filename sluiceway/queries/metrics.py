@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.time import HOUR, MINUTE
 from sluiceway.models.metric_anomalies import departing_batches, flag_batches, score_later_series
 from sluiceway.monitoring import metrics
-from sluiceway.monitoring.metric_answers import SCHEDULER_MESSAGES, ranked_points
+from sluiceway.monitoring.metric_answers import SCHEDULER_MESSAGES, answer_values, ranked_points
 from sluiceway.queries.calendar import HISTORY_END, REPORT_TIME
 from sluiceway.queries.datasets import read_dataset
 from sluiceway.workspace import Workspace
@@ -44,6 +44,35 @@ WHERE end_time BETWEEN TIMESTAMPTZ '2025-03-07 23:00:00+00' AND TIMESTAMPTZ '202
 """
 
 
+def job_metric_answer_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The values of every series of every saved answer, in ascending order."""
+    return answer_values(read_dataset(spark, sf_dir, "metric_responses", costly=True))
+
+
+ANSWER_VALUES_SQL = r"""
+WITH answers AS (
+    SELECT response_id,
+           json_extract(if(json_valid(response_text), response_text, NULL), '$.timeSeries[*]') AS a
+    FROM metric_responses
+), series AS (
+    SELECT response_id, generate_subscripts(a, 1) AS series_no,
+           json_extract(unnest(a), '$.points[*]') AS s
+    FROM answers
+), points AS (
+    SELECT response_id, series_no, place, p ->> '$.interval.endTime' AS end_text,
+           if(json_type(p, '$.value.doubleValue') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
+              TRY_CAST(p ->> '$.value.doubleValue' AS DOUBLE), NULL) AS value
+    FROM (SELECT *, generate_subscripts(s, 1) AS place, unnest(s) AS p FROM series)
+)
+SELECT response_id, CAST(series_no AS INT) AS series_no, CAST(row_number() OVER (
+           PARTITION BY response_id, series_no ORDER BY coalesce(value, 0), place) AS INT)
+           AS value_rank,
+       if(regexp_full_match(upper(end_text), '[\d-]{10}[T ][\d:]{8}(\.\d+)?(Z|[+-]\d\d:\d\d)'),
+          TRY_CAST(upper(end_text) AS TIMESTAMPTZ), NULL) AS end_time, value
+FROM points
+"""
+
+
 def metric_points_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One value per series and time, after merging the even, the odd and the even fetches."""
     table = metrics.point_table(spark, Workspace(spark).path("points"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sluiceway.monitoring.log_lines import bracketed_lines
 from sluiceway.monitoring.runs import application_id, latest_jobs
 from sluiceway.operators.lookup import Lookup
+from sluiceway.operators.sharing import shared
 from sluiceway.sources.text import join_fields, read_lines, split_fields, write_lines
 from sluiceway.workspace import Workspace
 
@@ -34,9 +35,11 @@ def export_container_logs(
     applications = workspace.keep(newest_applications(listings))
     wanted = Lookup(applications.select("application_id").distinct(), "application_id")
     chosen = wanted.matches(lines.select(*_FIELDS), F.col("application_id"))
-    output = workspace.keep(chosen.distinct())
-    for exported, path in ((output, full_path), (bracketed_lines(output), filtered_path)):
-        write_lines(exported.orderBy(*_ORDER), join_fields(_FIELDS), path)
+    # Ranges keep repeated lines together, so one shuffle both removes them and sorts.
+    ranges = chosen.repartitionByRange(*_ORDER).distinct().sortWithinPartitions(*_ORDER)
+    with shared(ranges) as output:
+        for exported, path in ((output, full_path), (bracketed_lines(output), filtered_path)):
+            write_lines(exported, join_fields(_FIELDS), path)
     return applications
 
 

@@ -15,6 +15,7 @@ from sluiceway.functions.text import join_text
 from sluiceway.monitoring.log_lines import EXCEPTION_CLASS, parse_layout
 from sluiceway.monitoring.runs import current_jobs
 from sluiceway.operators.groups import with_group_values
+from sluiceway.operators.lookup import Lookup
 from sluiceway.workspace import Workspace
 
 SLOT, TRACE = "<*>", "<trace>"
@@ -76,11 +77,9 @@ def learn_templates(shapes: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
         .withColumn("covered", F.sum(count).over(Window.partitionBy("source", "place")))
         .where(F.col("covered") >= total * thresholds.min_coverage)
     )
-    marked = words.join(
-        wording.select("source", "place", "word", F.col("word").alias("kept")),
-        ["source", "place", "word"],
-        "left",
-    )
+    key = F.struct("source", "place", "word")
+    kept = wording.select(key.alias("key"), F.col("word").alias("kept"))
+    marked = Lookup(Workspace(kept.sparkSession).keep(kept), "key").enrich(words, key)
     placed = F.struct("place", F.coalesce("kept", F.lit(SLOT)).alias("word"))
     spelled = F.array_join(F.sort_array(F.collect_list(placed))["word"], " ")
     template = F.regexp_replace(spelled, r"(?<!\S)<\*>(?: <\*>(?!\S))++", SLOT)
@@ -111,7 +110,8 @@ def templates_per_label(
     span = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
     shapes = seen.groupBy("shape_id", "source", "shape").agg(n_entries)
     return (
-        seen.join(workspace.keep(learn_templates(shapes, thresholds)), "shape_id")
+        Lookup(workspace.keep(learn_templates(shapes, thresholds)), "shape_id")
+        .matches(seen, F.col("shape_id"))
         .groupBy("job_id", "source", "template")
         .agg(n_entries, *span)
         .join(current_jobs(listings, "job_name"), "job_id", "left")

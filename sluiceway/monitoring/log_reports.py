@@ -8,7 +8,7 @@ extra.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.time import HOUR, micros_between, period_number
+from sluiceway.functions.time import micros_between
 from sluiceway.monitoring.log_search import ERROR, WARNING
 from sluiceway.monitoring.runs import cache_disabled, current_jobs
 from sluiceway.operators.groups import Sequences, greatest_per_key, with_group_values
@@ -134,14 +134,11 @@ def counter_history(entries: DataFrame, listings: DataFrame) -> DataFrame:
         .select("job_id", "counter_name", "counter_value", "reported_at")
         .join(current_jobs(listings, "job_name"), "job_id", "left")
     )
-    runs = Sequences(
-        ["job_name", "counter_name"],
-        ["reported_at", "job_id"],
-        period_number(F.col("reported_at"), HOUR),
-    )
-    history = runs.previous(counters, "previous_value", F.col("counter_value"))
-    labelled = F.col("job_name").isNotNull()
-    return history.withColumn("previous_value", F.when(labelled, F.col("previous_value")))
+    # A job without a label is a sequence of its own.
+    alone = counters.withColumn("alone", F.when(F.col("job_name").isNull(), F.col("job_id")))
+    keys, order = ["job_name", "alone", "counter_name"], ["reported_at", "job_id"]
+    runs = Sequences(keys, order, F.unix_micros("reported_at"))
+    return runs.previous(alone, "previous_value", F.col("counter_value")).drop("alone")
 
 
 def reconcile_counters(entries: DataFrame) -> DataFrame:

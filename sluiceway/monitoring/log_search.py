@@ -41,11 +41,14 @@ def search_latest_jobs(
         & F.col("message").contains(text)
     )
     shown = ["entry_id", "ts", "job_id", "log_name", "message"]
-    # Both sides are shuffled anew for the join, so adaptive execution can split a talkative job.
+    job = F.struct("cluster_name", "job_id")
+    latest = latest_jobs(listings, CLUSTER_AND_LABEL).where(F.col("job_id").isNotNull())
+    labels = latest.groupBy(job.alias("job")).agg(F.collect_list("job_name").alias("labels"))
     return (
-        matches.select("cluster_name", *shown)
+        Lookup(labels, "job")
+        .matches(matches.select("cluster_name", *shown), job)
         .distinct()
-        .join(latest_jobs(listings, CLUSTER_AND_LABEL), ["cluster_name", "job_id"])
+        .withColumn("job_name", F.explode("labels"))
         .select(*CLUSTER_AND_LABEL, *shown)
     )
 

@@ -10,18 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import floor_div
-from sluiceway.functions.time import (
-    HOUR,
-    MINUTE,
-    micros,
-    micros_between,
-    period_end,
-    period_number,
-    seconds_between,
-)
+from sluiceway.functions.time import MINUTE, micros, micros_between, period_end, seconds_between
 from sluiceway.monitoring.log_search import ERROR, SERVERLESS_BATCH, WARNING
 from sluiceway.operators.groups import Sequences, greatest_per_key
+from sluiceway.operators.lookup import Lookup
 from sluiceway.sources.merge_table import MergeTable, by_day
+from sluiceway.workspace import Workspace
 
 SERIES = ["metric_type", "resource_type", "batch_id", "location"]
 
@@ -123,10 +117,15 @@ def values_at_problems(entries: DataFrame, fetches: DataFrame) -> DataFrame:
     problems = problems.select("entry_id", "job_id", "ts").distinct()
     points = usable_points(fetches.where(of_batches & F.col("batch_id").isNotNull()))
 
-    # Both sides are shuffled anew for this join, so adaptive execution can split a noisy batch.
     starts = points.groupBy("batch_id", "metric_type").agg(F.min("end_time").alias("start"))
-    has_started = (F.col("job_id") == F.col("batch_id")) & (F.col("start") <= F.col("ts"))
-    questions = problems.join(starts, has_started, "left").drop("batch_id", "start")
+    of_batch = F.collect_list(F.struct("metric_type", "start")).alias("metrics")
+    metrics = Workspace(entries.sparkSession).keep(starts.groupBy("batch_id").agg(of_batch))
+    started = F.filter("metrics", lambda metric: metric["start"] <= F.col("ts"))
+    questions = (
+        Lookup(metrics, "batch_id")
+        .enrich(problems, F.col("job_id"))
+        .select(*problems.columns, F.explode_outer(started["metric_type"]).alias("metric_type"))
+    )
     answers = points.select(
         F.col("batch_id").alias("job_id"),
         "metric_type",
@@ -144,4 +143,4 @@ def values_at_problems(entries: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def _in_time(keys: Sequence[str], time: str, *then: str) -> Sequences:
-    return Sequences(keys, [time, *then], period_number(F.col(time), HOUR))
+    return Sequences(keys, [time, *then], F.unix_micros(time))

@@ -7,7 +7,7 @@ one whose state began last, and only among those the one that was listed last.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.time import HOUR, SECOND, micros, micros_between, period_number, utc_day
+from sluiceway.functions.time import SECOND, micros, micros_between, utc_day
 from sluiceway.operators.chains import find_roots
 from sluiceway.operators.groups import (
     Sequences,
@@ -141,7 +141,7 @@ def cluster_peaks(listings: DataFrame) -> DataFrame:
         .groupBy("cluster_name", "at")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("n_submitted"))
     )
-    time_line = Sequences(["cluster_name"], ["at"], period_number(F.col("at"), HOUR))
+    time_line = Sequences(["cluster_name"], ["at"], F.unix_micros("at"))
     return (
         time_line.running(moments, "n_open", F.sum, F.col("step"))
         .where(F.col("n_submitted") > 0)

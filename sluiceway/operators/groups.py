@@ -40,13 +40,14 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 class Sequences:
     """The rows of each key, in an order without ties.
 
-    ``block`` cuts a long sequence into pieces that tasks handle apart. It must be non-null and
-    never fall along ``order``; the minute of a timestamp or the thousands of a line number will do.
+    ``position`` is an integer that never falls along ``order``, such as a line number or the
+    microseconds of a timestamp. Its quantiles cut the sequences into blocks that tasks handle
+    apart, so a block has a small share of all rows however they crowd into one key or one hour.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column
+    position: Column
 
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` of the row before, or null for the first row."""
@@ -59,9 +60,11 @@ class Sequences:
     ) -> DataFrame:
         """Add ``combine`` of ``value`` from the start of the sequence up to each row.
 
-        What the earlier blocks amount to enters each block as one extra leading row.
+        ``rows`` are computed once and stored. What the earlier blocks amount to enters each block
+        as one extra leading row.
         """
-        own = rows.withColumns({name: value, _BLOCK: self.block, _OWN: F.lit(True)})
+        stored = Workspace(rows.sparkSession).keep(rows)
+        own = _in_blocks(stored, self.position).withColumns({name: value, _OWN: F.lit(True)})
         start = Window.unboundedPreceding
         earlier_blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(start, -1)
         carried = (
@@ -84,6 +87,21 @@ class Sequences:
         )
 
 
+def _in_blocks(rows: DataFrame, position: Column) -> DataFrame:
+    """Add the number of each row's block: a binary search among the quantiles of ``position``."""
+    n_steps = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
+    n_blocks = 1 << n_steps
+    shares = F.expr(f"array({', '.join(f'{n / n_blocks}D' for n in range(1, n_blocks))})")
+    (found,) = rows.agg(F.percentile_approx(position, shares, 8 * n_blocks)).first()
+    bounds = F.from_json(F.lit(json.dumps(found or [])), "array<bigint>")
+    block = F.col(_BLOCK)
+    rows = rows.withColumn(_BLOCK, F.lit(0))
+    for step in (1 << n for n in reversed(range(n_steps))):
+        beyond = position > F.get(bounds, block + (step - 1))
+        rows = rows.withColumn(_BLOCK, block + F.when(beyond, step).otherwise(0))
+    return rows
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's place, from 1, in an order of all rows that has no ties.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluiceway.functions.time import DAY, MINUTE, micros, micros_between, period_end, period_number
+from sluiceway.functions.time import MINUTE, micros, micros_between, period_end
 from sluiceway.monitoring.log_search import CLUSTER_JOB, ERROR, SERVERLESS_BATCH
 from sluiceway.monitoring.metrics import REVISION_ORDER, SERIES, usable_points
 from sluiceway.monitoring.runs import as_job_states, current_jobs
@@ -56,7 +56,7 @@ def period_value_table(spark: SparkSession, path: str) -> MergeTable:
 def follow_metrics(
     fetches: DataFrame, run: StreamRun, table: MergeTable, period: timedelta = MINUTE
 ) -> StreamingQuery:
-    """Merge fetches into a :func:`period_value_table`. A late one rewrites only its own days."""
+    """Merge fetches into a :func:`period_value_table`. A late one costs no more than any."""
     points = usable_points(fetches).withColumn("period_end", period_end(F.col("end_time"), period))
     return run.for_each_batch(points, table.merge, stateful=False)
 
@@ -92,7 +92,7 @@ class ActivityBursts:
 
     def read(self) -> DataFrame:
         """The bursts so far, each job's last one included."""
-        in_time = Sequences(["job_id"], ["slot_end"], period_number(F.col("slot_end"), DAY))
+        in_time = Sequences(["job_id"], ["slot_end"], F.unix_micros("slot_end"))
         slots = self._slots.read()
         slots = in_time.running(slots, "silent_since", F.max, F.col("last_ts"), include_own=False)
         continues = micros_between(F.col("silent_since"), F.col("first_ts")) <= micros(self._gap)

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.numbers import floor_div
 from sluiceway.operators.chains import find_roots, shortest_chains
-from sluiceway.operators.groups import Sequences, exact_median, number_rows, with_group_values
+from sluiceway.operators.groups import (
+    Sequences,
+    _in_blocks,
+    exact_median,
+    number_rows,
+    with_group_values,
+)
 from sluiceway.sources.literals import from_rows
 from tests.support import assert_same_rows
 
@@ -43,6 +49,13 @@ def test_sequences_do_not_depend_on_their_blocks(rows, groups, block_size):
     )
 
 
+def test_no_block_dominates_when_a_third_of_the_rows_crowd_together(spark):
+    n = F.col("id")
+    rows = spark.range(30_000).withColumn("micros", F.when(n % 3 == 0, n).otherwise(n * 10**7))
+    sizes = _in_blocks(rows, F.col("micros")).groupBy("_block").count()
+    assert sizes.agg(F.max("count")).first()[0] < 30_000 / 25
+
+
 def test_numbers_run_on_from_task_to_task(spark):
     shuffled = spark.range(400_000).select("id", F.sha2(F.hex("id"), 256).alias("ballast"))
     numbered = number_rows(shuffled, [F.desc("id")], "place")

@@ -78,6 +78,15 @@ def test_windows_cover_one_block_or_one_row_per_block(plan_of, query):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 
+@pytest.mark.parametrize("query", [container_lines.log_event_assembly, metrics.metric_align])
+def test_a_sequence_scans_its_source_once(spark, small_data, monkeypatch, query):
+    steps, keep = [], Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda own, rows: steps.append(rows) or keep(own, rows))
+    steps.append(query(spark, small_data))
+    (reading,) = [step for step in steps if any(small_data in path for path in step.inputFiles())]
+    assert reading._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_entries_are_numbered_in_ranges_and_not_job_by_job(plan_of):
     plan = plan_of(log_entries.log_search_context)
     assert "rangepartitioning" in plan and "Window" not in plan

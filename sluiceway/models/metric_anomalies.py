@@ -28,8 +28,6 @@ _ACCURACY = 2000
 
 # No spread counts as less than this part of the level, however steady the history was.
 _MIN_SPREAD = 0.01
-_MIN_POINTS_PER_PHASE = 200
-_MIN_SERIES_FOR_LEVELS = 10
 _ALL_PHASES = -1
 
 
@@ -65,11 +63,15 @@ class NormalCourse:
     metrics: DataFrame
 
     @staticmethod
-    def fit(courses: DataFrame) -> "NormalCourse":
-        """Learn from rows of :func:`relative_courses`."""
+    def fit(courses: DataFrame, min_points: int = 200, min_series: int = 10) -> "NormalCourse":
+        """Learn from rows of :func:`relative_courses`.
+
+        A phase with fewer than ``min_points`` is judged like its metric as a whole. The levels of a
+        metric with fewer than ``min_series`` are not judged at all.
+        """
         level = F.when(F.col("end_time") == F.col("started_at"), F.log("level"))
         overall = F.col("phase") == _ALL_PHASES
-        enough_series = overall & (F.col("n_series") >= _MIN_SERIES_FOR_LEVELS)
+        enough_series = overall & (F.col("n_series") >= min_series)
         metrics = (
             courses.withColumn("phase", F.explode(F.array("phase", F.lit(_ALL_PHASES))))
             .groupBy("metric_type", "phase")
@@ -79,7 +81,7 @@ class NormalCourse:
                 F.count(level).alias("n_series"),
                 F.percentile_approx(level, _QUANTILES, _ACCURACY).alias("levels"),
             )
-            .where(overall | (F.col("n_points") >= _MIN_POINTS_PER_PHASE))
+            .where(overall | (F.col("n_points") >= min_points))
             .groupBy("metric_type")
             .agg(
                 F.max(F.when(enough_series, F.col("levels"))).alias("levels"),
@@ -108,11 +110,14 @@ class NormalCourse:
         )
 
 
-def score_later_series(fetches: DataFrame, learn_before: datetime) -> DataFrame:
-    """Learn from the points before a time and score all others; ``point_flagged`` marks spikes."""
+def score_later_series(fetches: DataFrame, learn_before: datetime, **minimums: int) -> DataFrame:
+    """Learn from the points before a time and score all others; ``point_flagged`` marks spikes.
+
+    ``minimums`` are ``min_points`` and ``min_series`` of :meth:`NormalCourse.fit`.
+    """
     courses = relative_courses(fetches)
     earlier = F.col("end_time") < instant(learn_before)
-    scored = NormalCourse.fit(courses.where(earlier)).score(courses.where(~earlier))
+    scored = NormalCourse.fit(courses.where(earlier), **minimums).score(courses.where(~earlier))
     return scored.withColumns(
         {
             "point_flagged": (F.abs("score") > POINT_THRESHOLD).eqNullSafe(True),

@@ -1,17 +1,17 @@
 """Predicting how long a job will run and whether it will fail, from the runs before it.
 
-MLlib fits both models. What comes out is a handful of named weights, which can be read, stored as
-JSON, and applied as a plain column expression.
+MLlib fits both models on sparse vectors over all settings. What comes out is a table of named
+weights, which can be read, stored, and applied by a join.
 """
 
-import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +20,16 @@ from sluiceway.functions.time import MINUTE, instant, micros, micros_between, se
 from sluiceway.monitoring.log_search import ERROR, WARNING
 from sluiceway.monitoring.runs import CLUSTER_AND_LABEL, DONE, FAILED, current_jobs
 from sluiceway.operators.lookup import Lookup
+from sluiceway.sources.literals import from_rows
 from sluiceway.workspace import Workspace
 
 EARLY_LOGS = 5 * MINUTE
 
-# A model has a weight for each of the most common settings; a rarer one counts as average.
-_MAX_SETTINGS = 400
-
 # The strength of the penalty on large weights. It fades as the number of jobs grows.
 _DURATION_SHRINKAGE = 2.0
 _FAILURE_SHRINKAGE = 5.0
 
+_SOLVER = {"standardization": False, "maxIter": 100, "tol": 1e-5}
 _WEIGHT_DIGITS = 6
 _JOB_COLUMNS = [*CLUSTER_AND_LABEL, "args", "state", "state_start", "submitted_at"]
 EARLY_SIGNS = ["is_retry", "log_entries", "log_warnings", "warning_share"]
@@ -40,20 +39,22 @@ _logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Weights:
-    """A linear model: a weight for each word in ``settings`` and for each numeric sign."""
-
-    intercept: float = 0.0
-    settings: dict[str, float] = field(default_factory=dict)
-    signs: dict[str, float] = field(default_factory=dict)
-
-    def total(self) -> Column:
-        known = F.from_json(F.lit(json.dumps(self.settings)), "map<string, double>")
+    """A linear model: a ``weight`` for each ``word`` of the settings, and one for each sign."""
+
+    intercept: float
+    settings: DataFrame
+    signs: dict[str, float]
+
+    def applied_to(self, jobs: DataFrame) -> DataFrame:
+        """Add the ``total`` of each ``job_id``. An unseen setting counts as average."""
+        words = jobs.select("job_id", F.explode("settings").alias("word"))
+        # Decimals add up to the same in any order.
+        weight = F.sum(F.col("weight").cast(f"decimal(18, {_WEIGHT_DIGITS})")).cast("double")
+        known = Lookup(self.settings, "word").matches(words, F.col("word"))
+        sums = known.groupBy("job_id").agg(weight.alias("total"))
         of_signs = sum(F.col(name) * weight for name, weight in self.signs.items())
-        return F.aggregate(
-            "settings",
-            F.lit(self.intercept) + of_signs,
-            lambda total, word: total + F.zeroifnull(F.try_element_at(known, word)),
-        )
+        total = F.zeroifnull("total") + self.intercept + of_signs
+        return jobs.join(sums, "job_id", "left").withColumn("total", total)
 
 
 def settings() -> Column:
@@ -79,19 +80,20 @@ def completed_jobs(listings: DataFrame) -> DataFrame:
 
 def learn_durations(jobs: DataFrame) -> Weights:
     """A ridge regression on the logarithm of the run time, so each setting acts as a factor."""
-    regression = LinearRegression(solver="normal", standardization=False)
+    regression = LinearRegression(solver="l-bfgs", **_SOLVER)
     return _fit(regression, _DURATION_SHRINKAGE, jobs, F.log("actual_seconds"), signs=[])
 
 
-def predicted_seconds(weights: Weights) -> Column:
-    return F.exp(weights.total())
+def predict_durations(jobs: DataFrame, weights: Weights) -> DataFrame:
+    """Add ``predicted_seconds``."""
+    return weights.applied_to(jobs).withColumn("predicted_seconds", F.exp("total")).drop("total")
 
 
 def backtest_durations(listings: DataFrame, learn_before: datetime) -> DataFrame:
     """Learn from the jobs submitted before a time, and predict the run times of all others."""
     past, later = _split(completed_jobs(listings), learn_before)
-    predicted = predicted_seconds(learn_durations(past))
-    return later.select("job_id", "actual_seconds", predicted.alias("predicted_seconds"))
+    predicted = predict_durations(later, learn_durations(past))
+    return predicted.select("job_id", "actual_seconds", "predicted_seconds")
 
 
 def ended_jobs(listings: DataFrame, entries: DataFrame) -> DataFrame:
@@ -129,18 +131,20 @@ def ended_jobs(listings: DataFrame, entries: DataFrame) -> DataFrame:
 
 def learn_failures(jobs: DataFrame) -> Weights:
     """A logistic regression on a job's settings and on the first minutes of its log."""
-    regression = GeneralizedLinearRegression(family="binomial", maxIter=10, tol=1e-2)
+    regression = LogisticRegression(family="binomial", **_SOLVER)
     return _fit(regression, _FAILURE_SHRINKAGE, jobs, F.col("failed"), EARLY_SIGNS)
 
 
-def failure_risk(weights: Weights) -> Column:
-    return 1 / (1 + F.exp(-weights.total()))
+def predict_failures(jobs: DataFrame, weights: Weights) -> DataFrame:
+    """Add ``risk``."""
+    risk = 1 / (1 + F.exp(-F.col("total")))
+    return weights.applied_to(jobs).withColumn("risk", risk).drop("total")
 
 
 def backtest_failures(listings: DataFrame, entries: DataFrame, learn_before: datetime) -> DataFrame:
     """Learn from the jobs submitted before a time, and score the risk of all others."""
     past, later = _split(ended_jobs(listings, entries), learn_before)
-    return later.select("job_id", "failed", failure_risk(learn_failures(past)).alias("risk"))
+    return predict_failures(later, learn_failures(past)).select("job_id", "failed", "risk")
 
 
 def _split(jobs: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
@@ -150,29 +154,32 @@ def _split(jobs: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
 
 
 def _fit(
-    regression: LinearRegression | GeneralizedLinearRegression,
+    regression: LinearRegression | LogisticRegression,
     shrinkage: float,
     jobs: DataFrame,
     label: Column,
     signs: Sequence[str],
 ) -> Weights:
-    counts = jobs.select(F.explode("settings").alias("word")).groupBy("word").count()
-    common = dict(counts.orderBy(F.desc("count"), "word").take(_MAX_SETTINGS))
-    if not common:
+    def table_of(words: Sequence[str], weights: Sequence[float]) -> DataFrame:
+        return from_rows(jobs.sparkSession, zip(words, weights), "word string, weight double")
+
+    if not (n_jobs := jobs.count()):
         _logger.warning("there are no past jobs to learn from, so all jobs will be rated alike")
-        return Weights()
+        return Weights(0.0, table_of([], []), {})
+    flags = CountVectorizer(inputCol="settings", outputCol="flags", vocabSize=2**31 - 1).fit(jobs)
+    words = flags.vocabulary
     examples = jobs.withColumn("label", label.cast("double"))
     for step in (
-        CountVectorizerModel.from_vocabulary(list(common), inputCol="settings", outputCol="flags"),
-        VectorSizeHint(inputCol="flags", size=len(common), handleInvalid="optimistic"),
+        flags,
+        VectorSizeHint(inputCol="flags", size=len(words), handleInvalid="optimistic"),
         VectorAssembler(inputCols=["flags", *signs], outputCol="features"),
     ):
         examples = step.transform(examples)
-    model = regression.setRegParam(shrinkage / jobs.count()).fit(examples)
+    model = regression.setRegParam(shrinkage / n_jobs).fit(examples)
     # Rounding hides the order in which tasks were summed, so that equal data gives equal weights.
     weights = model.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
     return Weights(
         round(model.intercept, _WEIGHT_DIGITS),
-        dict(zip(common, weights[: len(common)], strict=True)),
-        dict(zip(signs, weights[len(common) :], strict=True)),
+        table_of(words, weights),
+        dict(zip(signs, weights[len(words) :], strict=True)),
     )

@@ -11,10 +11,10 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from sluiceway.functions.time import instant
+from sluiceway.functions.time import HOUR, instant
 from sluiceway.models import metric_anomalies, run_outcomes
 from sluiceway.models.log_templates import templates_per_label
-from sluiceway.queries import log_entries, runs
+from sluiceway.queries import log_entries, metrics, runs
 from sluiceway.queries.calendar import HISTORY_END
 from sluiceway.queries.datasets import read_dataset
 from sluiceway.sources.literals import from_rows
@@ -62,19 +62,49 @@ def test_later_outcomes_do_not_affect_the_risks(spark, small_data):
     assert changed == pytest.approx(risks, abs=1e-9)
 
 
+def test_later_durations_do_not_affect_the_predictions(spark, small_data):
+    listings, start = read_dataset(spark, small_data, "job_listings"), F.col("state_start")
+    is_later = F.col("submitted_at") >= instant(HISTORY_END)
+    slower = listings.withColumn("state_start", F.when(is_later, start + HOUR).otherwise(start))
+    predicted, changed = (
+        dict(rows_of(run_outcomes.backtest_durations(jobs, HISTORY_END).drop("actual_seconds")))
+        for jobs in (listings, slower)
+    )
+    assert {job: changed[job] for job in predicted} == pytest.approx(predicted)
+
+
+def test_each_of_thousands_of_labels_gets_a_weight(spark):
+    chance = random.Random(2)
+    logarithms = [chance.gauss(5, 1) for _ in range(2000)]
+    rows = [(n, [f"label={n % 2000}"], math.exp(logarithms[n % 2000])) for n in range(12_000)]
+    jobs = from_rows(spark, rows, "job_id long, settings array<string>, actual_seconds double")
+    predicted = run_outcomes.predict_durations(jobs, run_outcomes.learn_durations(jobs))
+    (error,) = predicted.selectExpr("avg(abs(ln(predicted_seconds / actual_seconds)))").first()
+    assert error <= 0.3 * statistics.mean(abs(value - 5) for value in logarithms)
+
+
 @pytest.mark.parametrize("n_past", [0, 1, 3])
 def test_a_thin_history_still_rates_unseen_jobs(spark, n_past):
-    columns = "settings array<string>, actual_seconds double, failed boolean"
+    columns = "job_id long, settings array<string>, actual_seconds double, failed boolean"
     signs = dict.fromkeys(run_outcomes.EARLY_SIGNS, F.lit(0.0))
-    past = from_rows(spark, [(["job", "a"], 5.0, False)] * n_past, columns).withColumns(signs)
-    unseen = from_rows(spark, [(["job", "new"], None, None)], columns).withColumns(signs)
-    seconds, risk = unseen.select(
-        run_outcomes.predicted_seconds(run_outcomes.learn_durations(past)),
-        run_outcomes.failure_risk(run_outcomes.learn_failures(past)),
-    ).first()
+    past = from_rows(spark, [(0, ["job", "a"], 5.0, False)] * n_past, columns).withColumns(signs)
+    unseen = from_rows(spark, [(1, ["job", "new"], None, None)], columns).withColumns(signs)
+    timed = run_outcomes.predict_durations(unseen, run_outcomes.learn_durations(past))
+    rated = run_outcomes.predict_failures(timed, run_outcomes.learn_failures(past))
+    seconds, risk = rated.select("predicted_seconds", "risk").first()
     assert (seconds, risk) == pytest.approx((5, 0) if n_past else (1, 0.5), abs=0.01)
 
 
+def test_the_anomaly_queries_flag_few_points_and_agree(spark, small_data):
+    points = metrics.metric_anomaly_model(spark, small_data).collect()
+    flagged = [row for row in points if row.point_flagged or row.level_flagged]
+    assert 0 < sum(row.point_flagged for row in points) < 0.05 * len(points)
+    assert {row.batch_id for row in points if row.batch_flagged} == {r.batch_id for r in flagged}
+    batches = metrics.metric_anomalous_batches(spark, small_data).collect()
+    assert {row[:2] for row in batches} == {(row.batch_id, row.metric_type) for row in flagged}
+    assert sum(row.n_flagged for row in batches) == sum(row.point_flagged for row in points)
+
+
 def test_planted_templates_are_recovered(spark, small_data):
     chance = random.Random(5)
 

@@ -1,11 +1,13 @@
 """Logging rows: to the logs of the executors, or to a dataset that can be queried."""
 
 import logging
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,15 +110,17 @@ class SampledLog:
 
 
 def _log_last_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    logger = logging.getLogger(TAP_LOGGER)
-    if not logger.handlers:
-        handler = logging.StreamHandler()
-        handler.setFormatter(logging.Formatter(LINE_LAYOUT))
-        logger.addHandler(handler)
-        logger.setLevel(logging.INFO)
-        logger.propagate = False
+    """The lines of a batch share their prefix, and go to the log in one write."""
+    formatter = logging.Formatter(LINE_LAYOUT)
     for batch in batches:
         last = batch.num_columns - 1
-        for message in batch.column(last).drop_null().to_pylist():
-            logger.info("%s", message)
+        prefix = formatter.format(logging.LogRecord(TAP_LOGGER, logging.INFO, "", 0, "", (), None))
+        messages = batch.column(last).drop_null().cast(pa.binary())
+        lines = pc.binary_join_element_wise(prefix.encode(), messages, b"\n", b"")
+        _write_to_log(b"".join(lines.to_numpy(zero_copy_only=False)))
         yield batch.remove_column(last)
+
+
+def _write_to_log(lines: bytes) -> None:
+    sys.stderr.buffer.write(lines)
+    sys.stderr.buffer.flush()

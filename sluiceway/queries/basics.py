@@ -16,25 +16,27 @@ from sluiceway.functions.text import (
 from sluiceway.functions.time import EPOCH
 from sluiceway.monitoring.log_lines import parse_lines
 from sluiceway.monitoring.log_search import search_latest_jobs
-from sluiceway.monitoring.metric_answers import ranked_points
+from sluiceway.monitoring.metric_answers import SCHEDULER_MESSAGES, ranked_points
 from sluiceway.operators.counters import Counters
 from sluiceway.operators.lookup import Lookup
 from sluiceway.operators.routing import TAG
 from sluiceway.operators.sharing import fan_out
-from sluiceway.operators.taps import in_sample, log_tap, tap_message
+from sluiceway.operators.taps import log_tap, tap_message
 from sluiceway.plans.avro_rewrite import dump_json
 from sluiceway.plans.parity import ALL_LABEL, dropped_counters, split_by_parity
 from sluiceway.plans.record_load import load_conformed
 from sluiceway.queries.calendar import REPORT_TIME
 from sluiceway.queries.container_lines import PARSED_LINES_SQL
-from sluiceway.queries.datasets import dataset_path, read_dataset
+from sluiceway.queries.datasets import read_dataset
 from sluiceway.queries.log_entries import JOB_ENTRIES
+from sluiceway.queries.metrics import RANKED_POINTS_SQL
 from sluiceway.queries.routing import ENTRY_TAGS_SQL, labelled_union, log_entry_routes
 from sluiceway.queries.runs import LATEST_JOBS_SQL
 from sluiceway.queries.typed_records import declared_schema
 from sluiceway.schemas.catalog import convert_schemas
 from sluiceway.sources.landing import finished_avro_files
 from sluiceway.sources.literals import from_pairs, from_rows, from_values
+from sluiceway.sources.tables import Table
 from sluiceway.sources.text import read_lines, read_lines_by, write_lines_by
 from sluiceway.workspace import Workspace
 
@@ -42,7 +44,6 @@ from sluiceway.workspace import Workspace
 SUSPICIOUS_VALUES = ["", "null", "{}", "%s"]
 SEVERITY_RANKS = {"DEFAULT": 0, "DEBUG": 1, "INFO": 2, "WARNING": 3, "ERROR": 4}
 HEAP_USED = "spark/driver/heap/usedMb"
-TAPPED_SHARE = 0.001
 
 
 def suspicious_values(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,8 +118,7 @@ APPENDED_WORDS_SQL = "SELECT * FROM word_feed UNION ALL SELECT * FROM word_feed"
 
 def scanned_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two columns of a table that is read by its name; the bodies are never loaded."""
-    table = Workspace(spark).table("records")
-    table.create_over(dataset_path(sf_dir, "body_records"))
+    table = Table.view_of(read_dataset(spark, sf_dir, "body_records"))
     return table.read("delivery_id", "name")
 
 
@@ -154,10 +154,9 @@ UNROUTED_NUMBERS_SQL = "SELECT * FROM number_feed WHERE value < 0 AND value % 2
 
 
 def tapped_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All integers, after passing a tap that writes one in a thousand to the executors' logs."""
+    """All integers, after passing a tap that writes each of them to the executors' logs."""
     numbers = read_dataset(spark, sf_dir, "number_feed").select("element_id", "value")
-    sampled = in_sample(F.col("element_id"), TAPPED_SHARE)
-    return log_tap(numbers, tap_message(ALL_LABEL, F.col("value")), only=sampled)
+    return log_tap(numbers, tap_message(ALL_LABEL, F.col("value")))
 
 
 TAPPED_NUMBERS_SQL = "SELECT element_id, value FROM number_feed"
@@ -294,6 +293,13 @@ def heap_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ranked_points(responses, HEAP_USED, EPOCH, REPORT_TIME)
 
 
+HEAP_POINTS_SQL = (
+    RANKED_POINTS_SQL.replace(SCHEDULER_MESSAGES, HEAP_USED)
+    .replace("2025-03-07 23:00:00", "1970-01-01 00:00:00")
+    .replace("2025-03-07 23:59:00", "2025-03-08 00:00:00")
+)
+
+
 def converted_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The JSON array of table fields for each Avro schema that has one."""
     results = convert_schemas(read_dataset(spark, sf_dir, "schema_files", costly=True))

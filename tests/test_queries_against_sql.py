@@ -48,6 +48,7 @@ QUERIES_AND_SQL = {
     runs.run_cluster_peaks: runs.CLUSTER_PEAKS_SQL,
     container_lines.log_line_filter: container_lines.BRACKETED_LINES_SQL,
     container_lines.job_container_log_export: container_lines.NEWEST_JOB_LINES_SQL,
+    container_lines.job_application_log_files: container_lines.APPLICATION_LOG_LINES_SQL,
     container_lines.log_line_parse: container_lines.PARSED_LINES_SQL,
     container_lines.log_event_assembly: container_lines.ASSEMBLED_EVENTS_SQL,
     container_lines.log_root_causes: container_lines.ROOT_CAUSES_SQL,
@@ -62,6 +63,7 @@ QUERIES_AND_SQL = {
     log_entries.log_archive: log_entries.ARCHIVE_SUMMARY_SQL,
     log_entries.log_delivery_delays: log_entries.DELIVERY_DELAYS_SQL,
     metrics.job_metric_points: metrics.RANKED_POINTS_SQL,
+    metrics.job_metric_answer_values: metrics.ANSWER_VALUES_SQL,
     metrics.metric_points_upsert: metrics.SETTLED_POINTS_SQL,
     metrics.metric_align: metrics.ALIGNED_PERIODS_SQL,
     metrics.metric_counter_rates: metrics.COUNTER_RATES_SQL,
@@ -91,6 +93,7 @@ QUERIES_AND_SQL = {
     basics.well_formed_bodies: basics.WELL_FORMED_BODIES_SQL,
     basics.rendered_listings: basics.RENDERED_LISTINGS_SQL,
     basics.latest_job_warnings: basics.LATEST_JOB_WARNINGS_SQL,
+    basics.heap_points: basics.HEAP_POINTS_SQL,
 }
 JOBS = [query for query in QUERIES_AND_SQL if query.__module__ != basics.__name__]
 

@@ -1,5 +1,6 @@
 import logging
 import math
+import tempfile
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,7 @@ from sluiceway.operators.sharing import storage_level_named
 from sluiceway.operators.user_functions import flat_map
 from sluiceway.plans import parity
 from sluiceway.plans.echo import log_values
-from sluiceway.queries import routing
+from sluiceway.queries import basics, routing
 from sluiceway.sources.literals import from_values
 from sluiceway.sources.text import read_lines
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -115,16 +116,28 @@ def test_literal_values_are_logged_at_level_info(spark, workspace):
     )
 
 
-def test_a_tap_writes_each_message_to_the_logger(caplog):
-    logger = logging.getLogger(taps.TAP_LOGGER)
-    logger.addHandler(logging.NullHandler())
+def test_a_tap_writes_each_message_as_a_log_line(capfd):
     batch = pa.record_batch({"value": [1, 2, 3], "message": ["%s {}", None, ""]})
-    with caplog.at_level(logging.INFO, taps.TAP_LOGGER):
-        (passed,) = taps._log_last_column(iter([batch]))
-    assert caplog.messages == ["%s {}", ""]
+    (passed,) = taps._log_last_column(iter([batch]))
+    lines = [line for line in capfd.readouterr().err.splitlines() if taps.TAP_LOGGER in line]
+    assert [line.partition(" - ")[2] for line in lines] == ["%s {}", ""]
+    assert all("] INFO  " in line for line in lines)
     assert passed == batch.select(["value"])
 
 
+def test_tasks_log_every_row(spark, small_data, tmp_path, monkeypatch):
+    def write_to_file(lines):
+        with tempfile.NamedTemporaryFile(dir=tmp_path, delete=False) as file:
+            file.write(lines)
+
+    monkeypatch.setattr(taps, "_write_to_log", write_to_file)
+    numbers = rows_of(basics.tapped_numbers(spark, small_data))
+    taps.EXECUTOR_LOG.write(spark.range(2), F.col("id"))
+    lines = [line for path in tmp_path.iterdir() for line in path.read_text().splitlines()]
+    tapped = [f"[LogAllLabel] processing {'null' if n is None else n}" for _, n in numbers]
+    assert sorted(line.partition(" - ")[2] for line in lines) == sorted([*tapped, "0", "1"])
+
+
 def test_a_sampled_tap_follows_the_same_elements_through_all_branches(spark, small_data):
     sampled = rows_of(routing.sampled_log_tap(spark, small_data))
     _, everything = run_sql(small_data, routing.TAP_MESSAGES_SQL)

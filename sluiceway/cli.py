@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway import queries
 from sluiceway.functions.time import HOUR, MINUTE
+from sluiceway.monitoring.application_logs import export_application_logs
 from sluiceway.monitoring.log_archive import archive_entries
 from sluiceway.monitoring.log_export import export_container_logs
 from sluiceway.monitoring.log_search import search_latest_jobs
-from sluiceway.monitoring.metric_answers import SCHEDULER_MESSAGES, ranked_points
+from sluiceway.monitoring.metric_answers import SCHEDULER_MESSAGES, answer_values, ranked_points
 from sluiceway.operators.counters import report_counters
 from sluiceway.operators.sharing import DEFAULT_STORAGE_LEVEL
 from sluiceway.operators.taps import EXECUTOR_LOG, LINE_LAYOUT, MessageLog, StoredLog
@@ -27,12 +28,14 @@ from sluiceway.schemas.catalog import read_schema_files
 from sluiceway.schemas.table_schema import TableSchema
 from sluiceway.session import build_session
 from sluiceway.sources.avro import NAME_AND_BODY
+from sluiceway.sources.committed_table import find_rows
 from sluiceway.sources.filesystem import Location
 from sluiceway.sources.landing import list_files, watch_files
 from sluiceway.sources.literals import from_values
 from sluiceway.sources.tables import Table
 from sluiceway.streaming.loading import load_arriving_files
 from sluiceway.streaming.runtime import StreamRun
+from sluiceway.workspace import closing_workspaces
 
 Options = argparse.Namespace
 Job = Callable[[SparkSession, Options], None]
@@ -72,6 +75,8 @@ _SCHEMA = _option("--schema", "a file with the declared Avro schema; by default
 _DATASET_LOCATION = _option("--dataset-location", "the dataset's folder, if there is no metastore")
 _TABLE = _required("--table", "dataset.table or catalog:dataset.table"), _DATASET_LOCATION
 _RUNS = _required("--runs-folder", "where the rows and the history of all runs are kept")
+_EARLIER_RUNS = _option("--runs-folder", "that of the loads, if the table was filled run by run")
+_RESPONSES = _required("--responses", "saved answers of the metrics service")
 _STORAGE_LEVEL = _option("--storage-level", "how to cache", default=DEFAULT_STORAGE_LEVEL)
 _LISTINGS = _required("--listings", "polls of the job list")
 _OUTPUT = _option("--output", "write all rows to this new folder instead of showing the first")
@@ -142,6 +147,13 @@ def load_avro(spark: SparkSession, options: Options) -> None:
     )
 
 
+@_job(_AVRO_INPUT, *_TABLE, _required("--staging", "a folder for the staged Avro files"), _LOG)
+def load_staged_avro(spark: SparkSession, options: Options) -> None:
+    """Append names and bodies by way of staged Avro files, logging each with its schema."""
+    files, table = list_files(spark, options.input), _table(spark, options)
+    avro_load.load_through_staging(files, table, options.staging, _log(spark, options))
+
+
 @_job(_AVRO_INPUT, *_TABLE, _RUNS, _SCHEMA, _LOG)
 def load_new_avro(spark: SparkSession, options: Options) -> None:
     """Append only the Avro files that no earlier run has loaded."""
@@ -184,7 +196,7 @@ def audit_avro(spark: SparkSession, options: Options) -> None:
 @_job(
     _AVRO_INPUT,
     _required("--output", "a new folder"),
-    _option("--with-source", "name each record's file on its line", action="store_true"),
+    _option("--with-source", "add a table of each line's files", action="store_true"),
     _LOG,
 )
 def avro_to_json(spark: SparkSession, options: Options) -> None:
@@ -215,15 +227,38 @@ def export_schemas(spark: SparkSession, options: Options) -> None:
     export_table_schemas(schemas, options.output, with_ids=not options.bare)
 
 
-@_job(*_TABLE, _OUTPUT)
+@_job(*_TABLE, _EARLIER_RUNS, _OUTPUT)
 def show_table(spark: SparkSession, options: Options) -> None:
     """Show the names of a loaded table, with their bodies as hexadecimal and as text."""
-    table = _table(spark, options)
-    if table.location and not table.exists():
-        table.create_over(table.location)
+    table = Table.view_of(find_rows(_table(spark, options), options.runs_folder))
     _deliver(table_upkeep.bodies_as_text(table), options, "name", "body_hex")
 
 
+@_job(
+    *_TABLE,
+    _EARLIER_RUNS,
+    _option("--rows", "how many; by default 100", type=int, default=100),
+    _option("--order-by", "columns; without them any rows will do", nargs="+"),
+    _OUTPUT,
+)
+def head(spark: SparkSession, options: Options) -> None:
+    """Show the first rows of any table, whatever its columns."""
+    rows, order = find_rows(_table(spark, options), options.runs_folder), options.order_by
+    first = table_upkeep.head(rows, order, options.rows) if order else rows.limit(options.rows)
+    _deliver(first, options, n_shown=options.rows)
+
+
+@_job(
+    _required("--lines", "raw container output"),
+    _required("--output", "a new folder"),
+    _option("--application", "export only the application with this id"),
+)
+def export_application_log_files(spark: SparkSession, options: Options) -> None:
+    """Give each application a plain log file, and one with only the bracketed lines."""
+    lines = spark.read.parquet(options.lines)
+    export_application_logs(lines, options.output, application_id=options.application)
+
+
 @_job(
     _LISTINGS,
     _required("--lines", "raw container output"),
@@ -268,7 +303,7 @@ def archive_logs(spark: SparkSession, options: Options) -> None:
 
 
 @_job(
-    _required("--responses", "saved answers of the metrics service"),
+    _RESPONSES,
     _option("--metric-type", "by default the scheduler's messages", default=SCHEDULER_MESSAGES),
     _option("--since", "ISO time; by default an hour ago", type=datetime.fromisoformat),
     _UNTIL,
@@ -288,6 +323,13 @@ def metric_points(spark: SparkSession, options: Options) -> None:
     _deliver(points, options, "response_id", "batch_id", "location", "value_rank")
 
 
+@_job(_RESPONSES, _OUTPUT)
+def metric_values(spark: SparkSession, options: Options) -> None:
+    """List in ascending order the values of answers that the service has already filtered."""
+    values = answer_values(spark.read.parquet(options.responses))
+    _deliver(values, options, "response_id", "series_no", "value_rank")
+
+
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions in :mod:`sluiceway.queries` that take a session and a data folder."""
     found = {}
@@ -323,7 +365,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("give either --values or --input")
     logging.basicConfig(format=LINE_LAYOUT)
     logging.getLogger("sluiceway").setLevel(logging.INFO)
-    options.job(build_session(f"sluiceway {options.job.__name__}"), options)
+    with closing_workspaces():
+        options.job(build_session(f"sluiceway {options.job.__name__}"), options)
 
 
 def _values(spark: SparkSession, options: Options, kind: type) -> DataFrame:
@@ -360,8 +403,8 @@ def _time_range(options: Options, look_back: timedelta) -> tuple[datetime, datet
     return options.since or now - look_back, options.until or now - MINUTE
 
 
-def _deliver(rows: DataFrame, options: Options, *order: str) -> None:
+def _deliver(rows: DataFrame, options: Options, *order: str, n_shown: int = 100) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        (rows.orderBy(*order) if order else rows).show(100, truncate=200)
+        (rows.orderBy(*order) if order else rows).show(n_shown, truncate=200)

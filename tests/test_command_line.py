@@ -154,3 +154,27 @@ def test_listing_the_points_of_one_batch(spark, small_data, tmp_path):
 def test_running_a_ready_made_query(small_data, capsys):
     run(f"query counter_report --data {small_data}")
     assert "even_numbers_count=" in capsys.readouterr().out
+
+
+def test_the_first_rows_of_tables_that_the_catalog_does_not_know(tmp_path, capsys):
+    (tmp_path / "a.avro").write_bytes(plain_file(("second", b""), ("first", b"\xff")))
+    files, location = f"--input {tmp_path}/*.avro", f"--dataset-location {tmp_path}/dataset"
+    run(f"load-staged-avro {files} --table heads.staged {location} --staging {tmp_path}/staging")
+    run(f"load-new-avro {files} --table heads.by_runs --runs-folder {tmp_path}/runs")
+    assert list(tmp_path.glob("staging/*/*.avro"))
+    for place in (location, f"--runs-folder {tmp_path}/runs"):
+        run(f"head --table forgotten.staged {place} --rows 1 --order-by name")
+        shown = capsys.readouterr().out.replace(" ", "")
+        assert "|1|first|[FF]|" in shown and "second" not in shown
+
+
+def test_application_logs_and_filtered_answers(spark, small_data, tmp_path):
+    ((application,),) = run_sql(small_data, "SELECT min(application_id) FROM container_lines")[1]
+    run(
+        f"export-application-log-files --lines {small_data}/container_lines.parquet"
+        f" --application {application} --output {tmp_path}/logs"
+    )
+    names = {path.name.removeprefix(application) for path in (tmp_path / "logs").iterdir()}
+    assert names == {".log.txt", "-filtered.log.txt"}
+    run(f"metric-values --responses {small_data}/metric_responses.parquet --output {tmp_path}/v")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/v"), small_data, metrics.ANSWER_VALUES_SQL)

@@ -18,22 +18,22 @@ from sluiceway.llm.token_shards import write_token_shards
 from sluiceway.workspace import Workspace
 
 
-def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sampled segmentation of each document, and whether it decodes to the same text."""
     model = datasets.tokenizer_file(datasets.PIECE_MODEL)
-    return encode_pieces(read_table(spark, folder, "documents"), model, verify=True)
+    return encode_pieces(read_table(spark, sf_dir, "documents"), model, verify=True)
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the held-out third."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", datasets.in_fold(1, 3))
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", datasets.in_fold(1, 3))
     model = fit_language_model(docs.where("NOT held_out"))
     return model.identify(docs, keep=["doc_id", "held_out"])
 
 
-def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+def embedding_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each vector, how many of its label reach a cosine of 0.98, and the group they form."""
-    vectors = read_table(spark, folder, "embeddings", costly=False)
+    vectors = read_table(spark, sf_dir, "embeddings", costly=False)
     return embedding_duplicates(vectors).drop("audit_recall")
 
 
@@ -57,16 +57,16 @@ FROM reached GROUP BY vec_id
 """
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of each document, by a model that has not seen the held-out fifth."""
     held_out = datasets.held_out_from_toxicity()
-    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
-    return datasets.toxicity_model(spark, folder).score(docs, keep=["doc_id", "held_out"])
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", held_out)
+    return datasets.toxicity_model(spark, sf_dir).score(docs, keep=["doc_id", "held_out"])
 
 
-def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 200 bytes, and a digest of the rest."""
-    return remove_repeats(read_table(spark, folder, "documents")).select(
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -75,13 +75,13 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of each web page, and its length."""
-    texts = extract_main_text(read_table(spark, folder, "pages"))
+    texts = extract_main_text(read_table(spark, sf_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the finds of each pattern, a digest of them, and all spans as text."""
 
     def listed(spans: Column) -> Column:
@@ -94,7 +94,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     by_pattern = F.filter("spans", lambda span: span["kind"] != RANDOM)
     scanner = SecretScanner(datasets.byte_pairs())
-    return scanner.scan(read_table(spark, folder, "documents"), keep=["doc_id"]).select(
+    return scanner.scan(read_table(spark, sf_dir, "documents"), keep=["doc_id"]).select(
         "doc_id",
         *map(count, PATTERNS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
@@ -102,9 +102,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_components(spark: SparkSession, folder: str) -> DataFrame:
+def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near duplicates of each document: five-word shingles, three quarters shared."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, sf_dir, "documents"))
 
 
 _LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -140,18 +140,18 @@ FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
 
 
-def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents as token shards; list each slot with a digest of the bytes read back."""
-    docs, target = read_table(spark, folder, "documents"), Workspace(spark).path("shards")
+    docs, target = read_table(spark, sf_dir, "documents"), Workspace(spark).path("shards")
     shards = write_token_shards(docs, target, datasets.byte_pairs(), key="epoch-0")
     digests = shards.read(spark).select("slot", F.sha2("tokens", 256).alias("tokens_sha256"))
     return shards.index(spark).join(digests, "slot")
 
 
-def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word runs of benchmark items, and of which."""
-    docs, target = read_table(spark, folder, "documents"), Workspace(spark).path("index")
-    benchmark = read_table(spark, folder, "benchmark", costly=False)
+    docs, target = read_table(spark, sf_dir, "documents"), Workspace(spark).path("index")
+    benchmark = read_table(spark, sf_dir, "benchmark", costly=False)
     names = F.sort_array(F.col("item_ids").cast("array<string>"))
     return contamination(PositionalIndex.build(docs, target), benchmark).select(
         F.col("id").alias("doc_id"),

@@ -87,8 +87,8 @@ class Ragged:
         return np.repeat(np.arange(len(self)), self.lengths)
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        lengths = self.lengths[rows]
-        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+        taken = Ragged.of_bytes(self.to_binary().take(rows))
+        return Ragged(taken.values.view(self.values.dtype), taken.offsets // self.values.itemsize)
 
     def where(self, wanted: np.ndarray) -> "Ragged":
         """The same rows with only the wanted values."""

@@ -3,19 +3,26 @@
 import base64
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
+from pyspark.sql import SparkSession
 
 from sluiceway.llm.arrays import Ragged
+from sluiceway.llm.words import byte_class, hashes_of
 
 # How the 50k byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1 << 18, 64
+# A word without white space, but for a leading space, needs no lookahead, which is slow.
+_PLAIN_WORD = r"^ ?[^\x09-\x0D\x85\pZ]+$"
+_PLAIN_WORDS_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|\s+", r"\n")
+
+_MEMO_BITS, _MEMO_BYTES = 22, 24 << 20
+_PRINTABLE, _LETTER, _PUNCTUATION = map(byte_class, (rb"[!-~]", rb"[A-Za-z]", rb"[!,.:;?]"))
 
 
 @dataclass(frozen=True)
@@ -38,38 +45,89 @@ class BytePairs:
     def token_type(self) -> np.dtype:
         return np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
 
-    def encoding(self) -> tiktoken.Encoding:
+    def encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            "corpus", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
 
-    def encoder(self) -> Callable[[pa.Array], Ragged]:
-        """A function from texts to their token ids that encodes each frequent word only once.
+    def encoders(self, spark: SparkSession) -> Callable[[], "WordEncoder"]:
+        """A function by which a task makes its encoder.
 
-        Under the split pattern, a space next to a printable ASCII character always starts a match.
-        So texts can be cut before those spaces.
+        A Python worker keeps its own copy of a broadcast from task to task, and with it the memo.
         """
-        encoding, token_type = self.encoding(), self.token_type
-
-        def tokens_of(word: bytes) -> bytes:
-            ids = encoding.encode_ordinary(word.decode(errors="replace"))
-            return np.array(ids, token_type).tobytes()
-
-        remembered = lru_cache(_REMEMBERED_WORDS)(tokens_of)
-
-        def encode(texts: pa.Array) -> Ragged:
-            text = Ragged.of_bytes(texts)
-            printable = np.pad((text.values > 0x20) & (text.values < 0x7F), 1)
-            is_cut = np.append((text.values == 0x20) & (printable[:-2] | printable[2:]), True)
-            is_cut[text.offsets] = True
-            cuts = np.flatnonzero(is_cut)
-            words, which = Ragged(text.values, cuts).distinct()
-            encoded = [
-                remembered(word) if len(word) <= _REMEMBERED_BYTES else tokens_of(word)
-                for word in words.to_numpy(zero_copy_only=False).tolist()
-            ]
-            raw = Ragged.of_bytes(pa.array(encoded, pa.large_binary()))
-            tokens = Ragged(raw.values.view(token_type), raw.offsets // token_type.itemsize)
-            return tokens.take(which).joined(np.searchsorted(cuts, text.offsets))
-
-        return encode
+        memo = spark.sparkContext.broadcast({})
+        return lambda: WordEncoder(self, memo.value)
+
+
+class WordEncoder:
+    """Gives texts the same token ids as tiktoken does, but encodes a recurring word only once.
+
+    ``memo`` holds the ``words`` seen so far, their packed ``tokens``, and in ``slots`` the entry of
+    the latest word with each hash. It starts anew when it is full.
+    """
+
+    def __init__(self, vocabulary: BytePairs, memo: dict):
+        self._general = vocabulary.encoding()
+        self._plain = vocabulary.encoding(_PLAIN_WORDS_PATTERN)
+        self._line_feed, self._token_type = vocabulary.ranks[b"\n"], vocabulary.token_type
+        self._memo = memo
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        text = Ragged.of_bytes(texts)
+        cuts = _safe_cuts(text)
+        entries = self._entries(Ragged(text.values, cuts))
+        raw = Ragged.of_bytes(self._memo["tokens"].take(entries))
+        offsets = raw.offsets[np.searchsorted(cuts, text.offsets)] // self._token_type.itemsize
+        return Ragged(raw.values.view(self._token_type), offsets)
+
+    def _entries(self, words: Ragged) -> np.ndarray:
+        """The place of each word in the memo, to which the missing ones are added."""
+        memo = self._memo
+        if not memo or memo["words"].nbytes > _MEMO_BYTES:
+            blank = pa.array([b""], pa.large_binary())
+            memo.update(words=blank, tokens=blank, slots=np.zeros(1 << _MEMO_BITS, np.int32))
+        slots = (hashes_of(words) >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
+        entries = memo["slots"][slots]
+        missed = np.flatnonzero(pc.not_equal(memo["words"].take(entries), words.to_binary()))
+        new, which = words.take(missed).distinct()
+        entries[missed] = len(memo["words"]) + which
+        memo.update(
+            tokens=pa.concat_arrays([memo["tokens"], self._encode(new.cast(pa.string()))]),
+            words=pa.concat_arrays([memo["words"], new]),
+        )
+        memo["slots"][slots[missed]] = entries[missed]
+        return entries
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+        plain = self._encode_together(pc.if_else(is_plain, words, "")).to_binary()
+        others = [
+            np.array(self._general.encode_ordinary(word), self._token_type).tobytes()
+            for word in words.filter(~is_plain).to_pylist()
+        ]
+        return pc.replace_with_mask(plain, ~is_plain, pa.array(others, plain.type))
+
+    def _encode_together(self, words: pa.Array) -> Ragged:
+        lines = Ragged.of_bytes(pc.binary_join_element_wise(words, "", "\n")).values.tobytes()
+        tokens = self._plain.encode_to_numpy(lines.decode(), disallowed_special=())
+        ends = np.flatnonzero(tokens == self._line_feed)
+        by_word = Ragged(tokens.astype(self._token_type), np.append(0, ends))
+        return by_word.where(tokens != self._line_feed)
+
+
+def _safe_cuts(text: Ragged) -> np.ndarray:
+    """Places at which the split pattern starts a match, whatever lies further away.
+
+    These are before a space next to a printable ASCII character, on both sides of a line feed
+    between two of those, and between a letter and a punctuation mark.
+    """
+    padded = b"\0" + text.values.tobytes() + b"\0"
+    printable, letter, punctuation = (
+        np.frombuffer(padded.translate(kind), bool) for kind in (_PRINTABLE, _LETTER, _PUNCTUATION)
+    )
+    at_space = (text.values == 0x20) & (printable[:-2] | printable[2:])
+    at_line_feed = (text.values == 0x0A) & printable[:-2] & printable[2:]
+    is_cut = np.append(at_space | at_line_feed | letter[:-2] & punctuation[1:-1], True)
+    is_cut[1:] |= at_line_feed
+    is_cut[text.offsets] = True
+    return np.flatnonzero(is_cut)

@@ -6,7 +6,7 @@ nothing but its step count.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -15,20 +15,20 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.llm.arrays import Ragged, offsets_of, ranges, run_offsets
 from sluiceway.llm.batches import Batches, column, map_batches, slices, whole_groups
-from sluiceway.llm.byte_pairs import BytePairs
+from sluiceway.llm.byte_pairs import BytePairs, WordEncoder
 from sluiceway.llm.feistel import FeistelPermutation
 from sluiceway.llm.joins import once_per_key, row_key
-from sluiceway.sources.filesystem import Location
+from sluiceway.sources.filesystem import Location, task_file_system
 from sluiceway.workspace import Workspace
 
-_SLICE_BYTES = 2 << 20
+# Larger slices share the encoding of a word among more of its occurrences.
+_SLICE_BYTES = 4 << 20
 _READ_BYTES = 8 << 20
 _ORDER_BUCKETS = 1 << 14
 
@@ -81,7 +81,7 @@ class TokenShards:
         while start < stop:
             shard, first = divmod(start, self.sequences_per_shard)
             shard_stop = min(stop, (shard + 1) * self.sequences_per_shard)
-            files, path = FileSystem.from_uri(self.shard_uri(shard))
+            files, path = task_file_system(self.shard_uri(shard))
             with files.open_input_file(path) as file:
                 file.seek(first * self.stride)
                 while n_rows := min(shard_stop - start, max(1, _READ_BYTES // self.stride)):
@@ -130,9 +130,10 @@ def write_token_shards(
     target = Location(spark, folder)
     if target.exists():
         raise FileExistsError(folder)
-    rows = docs.select(row_key(id_col, text_col).alias("key"), column(text_col).alias("text"))
-    rows = rows.where(F.col("text") != "")
-    starts, n_tokens = _stream_starts(rows, vocabulary, key)
+    text = F.make_valid_utf8(column(text_col)).alias("text")
+    rows = docs.where(column(text_col) != "").select(row_key(id_col, text_col).alias("key"), text)
+    make_encoder = vocabulary.encoders(spark)
+    starts, n_tokens = _stream_starts(rows, make_encoder, key)
     shards = TokenShards(
         target.encoded_uri(),
         key,
@@ -145,7 +146,7 @@ def write_token_shards(
     id_type = docs.schema[id_col].dataType.simpleString()
     fragments = map_batches(
         once_per_key(rows, starts).select("key.id", "text", "start"),
-        partial(_fragments, shards, vocabulary),
+        partial(_fragments, shards, make_encoder),
         f"slot bigint, place int, id {id_type}, tokens binary",
     )
     # Slots are dense, so equal ranges of them are equal shares of the work, and need no sampling.
@@ -162,7 +163,9 @@ def write_token_shards(
     return shards
 
 
-def _stream_starts(rows: DataFrame, vocabulary: BytePairs, key: str) -> tuple[DataFrame, int]:
+def _stream_starts(
+    rows: DataFrame, make_encoder: Callable[[], WordEncoder], key: str
+) -> tuple[DataFrame, int]:
     """Where in the stream each document starts, and the stream's length.
 
     The texts are tokenised here only to be counted. Doing it twice costs less than storing the
@@ -170,7 +173,7 @@ def _stream_starts(rows: DataFrame, vocabulary: BytePairs, key: str) -> tuple[Da
     """
 
     def count(batches: Batches) -> Iterator[tuple]:
-        encode = vocabulary.encoder()
+        encode = make_encoder()
         for part in slices(batches, "text", max_bytes=_SLICE_BYTES):
             yield part["key"], encode(part["text"]).lengths + 1
 
@@ -192,9 +195,11 @@ def _stream_starts(rows: DataFrame, vocabulary: BytePairs, key: str) -> tuple[Da
     return workspace.keep(starts), int(bases[-1])
 
 
-def _fragments(shards: TokenShards, vocabulary: BytePairs, batches: Batches) -> Iterator[tuple]:
+def _fragments(
+    shards: TokenShards, make_encoder: Callable[[], WordEncoder], batches: Batches
+) -> Iterator[tuple]:
     """Cut each document's tokens at the borders of sequences, and address each piece to a slot."""
-    encode, length = vocabulary.encoder(), shards.sequence_length
+    encode, length = make_encoder(), shards.sequence_length
     for part in slices(batches, "text", max_bytes=_SLICE_BYTES):
         encoded = encode(part["text"])
         tokens = np.insert(encoded.values, encoded.offsets[1:], shards.end_of_text)
@@ -223,7 +228,7 @@ def _write_shards(shards: TokenShards, batches: Batches) -> Iterator[tuple]:
 
 
 def _write_shard(shards: TokenShards, shard: int, parts: Batches) -> Iterator[tuple]:
-    files, path = FileSystem.from_uri(shards.shard_uri(shard))
+    files, path = task_file_system(shards.shard_uri(shard))
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
     with files.open_output_stream(draft, compression=None) as file:
         for part in parts:

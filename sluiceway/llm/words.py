@@ -42,18 +42,23 @@ class Words:
         return cls(spellings, np.searchsorted(starts, text.offsets))
 
     def hashes(self) -> Ragged:
-        """For each text, a 64-bit hash of each of its words, made from eight bytes at a time."""
-        padded = np.concatenate([self.spellings.values, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-        starts, lengths = self.spellings.offsets[:-1], self.spellings.lengths
-
-        def hash_at(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
-            chunk = eights[places] & _LOW_BYTES[np.minimum(n_left, 8)]
-            return mix(mix(chunk) + n_left.view(np.uint64) * GOLDEN)
-
-        hashes = hash_at(starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        n_more = (lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, n_more), 8 * ranges(np.ones_like(long), n_more)
-        np.add.at(hashes, word, hash_at(starts[word] + skipped, lengths[word] - skipped))
-        return Ragged(hashes, self.offsets)
+        """For each text, the hash of each of its words."""
+        return Ragged(hashes_of(self.spellings), self.offsets)
+
+
+def hashes_of(words: Ragged) -> np.ndarray:
+    """A 64-bit hash of each byte string, made from eight bytes at a time."""
+    padded = np.concatenate([words.values, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    starts, lengths = words.offsets[:-1], words.lengths
+
+    def hash_at(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        chunk = eights[places] & _LOW_BYTES[np.minimum(n_left, 8)]
+        return mix(mix(chunk) + n_left.view(np.uint64) * GOLDEN)
+
+    hashes = hash_at(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    word, skipped = np.repeat(long, n_more), 8 * ranges(np.ones_like(long), n_more)
+    np.add.at(hashes, word, hash_at(starts[word] + skipped, lengths[word] - skipped))
+    return hashes

@@ -1,7 +1,6 @@
 """A small convolutional network over hashed words, and its training in numpy."""
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -158,8 +157,9 @@ class _Pass:
         self.pooled = np.zeros((*network.head.shape, len(words)), np.float32)
         self.places = np.zeros(self.pooled.shape, np.int64)
         every_filter = np.arange(n_filters)[:, None]
+        stretches = np.column_stack([starts[:-1], starts[:-1] + words.lengths.clip(1)]).tolist()
         for maxima, places in zip(self.pooled, self.places):
-            for text, (start, end) in enumerate(pairwise(starts.tolist())):
+            for text, (start, end) in enumerate(stretches):
                 places[:, text] = responses[:, start:end].argmax(axis=1)
             places += starts[:-1]
             maxima[:] = responses[every_filter, places].clip(0)

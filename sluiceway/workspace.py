@@ -51,14 +51,17 @@ class Workspace:
     def log(self) -> StoredLog:
         return StoredLog(self.spark, self.path("log"))
 
-    def keep(self, rows: DataFrame, *, large_rows: bool = False) -> DataFrame:
+    def keep(
+        self, rows: DataFrame, *, large_rows: bool = False, compression: str | None = None
+    ) -> DataFrame:
         """Write ``rows`` and read them back.
 
         This cuts the lineage in a way that survives lost executors, and gives the planner the
         true size of the rows. ``large_rows`` says that one row may hold megabytes.
         """
         path = self.path(f"kept-{uuid4().hex}")
-        rows.write.options(**_SMALL_ROW_GROUPS if large_rows else {}).parquet(path)
+        writer = rows.write.options(**_SMALL_ROW_GROUPS if large_rows else {})
+        writer.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def close(self) -> None:

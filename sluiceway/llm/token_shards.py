@@ -6,7 +6,7 @@ nothing but its step count.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -19,16 +19,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluiceway.functions.numbers import floor_div
 from sluiceway.llm.arrays import Ragged, offsets_of, ranges, run_offsets
 from sluiceway.llm.batches import Batches, column, map_batches, slices, whole_groups
-from sluiceway.llm.byte_pairs import BytePairs, WordEncoder
+from sluiceway.llm.byte_pairs import BytePairs
 from sluiceway.llm.feistel import FeistelPermutation
-from sluiceway.llm.joins import once_per_key, row_key
+from sluiceway.llm.joins import row_key
 from sluiceway.sources.filesystem import Location, task_file_system
 from sluiceway.workspace import Workspace
 
-# Larger slices share the encoding of a word among more of its occurrences.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _READ_BYTES = 8 << 20
 _ORDER_BUCKETS = 1 << 14
 
@@ -112,6 +112,7 @@ def write_token_shards(
     key: str = "",
     sequence_length: int = 2048,
     sequences_per_shard: int = 2048,
+    n_passes: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> TokenShards:
@@ -123,6 +124,9 @@ def write_token_shards(
     not on their order or partitioning, so a retried task writes the same shard. A shard appears by
     a rename, and the manifest comes last.
 
+    The stream is stored once, compressed. The shards are then written in ``n_passes`` over it, each
+    of which shuffles only its own share of the tokens; more passes need less scratch space.
+
     Null and empty texts are left out, and rows that repeat both id and text count once. A null id
     is an id like any other. No rows give a manifest and no shards. Other columns are ignored.
     """
@@ -132,8 +136,7 @@ def write_token_shards(
         raise FileExistsError(folder)
     text = F.make_valid_utf8(column(text_col)).alias("text")
     rows = docs.where(column(text_col) != "").select(row_key(id_col, text_col).alias("key"), text)
-    make_encoder = vocabulary.encoders(spark)
-    starts, n_tokens = _stream_starts(rows, make_encoder, key)
+    stream, n_tokens = _token_stream(rows, vocabulary, key)
     shards = TokenShards(
         target.encoded_uri(),
         key,
@@ -143,75 +146,87 @@ def write_token_shards(
         sequences_per_shard,
         n_tokens,
     )
-    id_type = docs.schema[id_col].dataType.simpleString()
-    fragments = map_batches(
-        once_per_key(rows, starts).select("key.id", "text", "start"),
-        partial(_fragments, shards, make_encoder),
-        f"slot bigint, place int, id {id_type}, tokens binary",
-    )
-    # Slots are dense, so equal ranges of them are equal shares of the work, and need no sampling.
-    n_tasks = max(1, min(shards.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    task = F.expr(f"slot div {sequences_per_shard} * {n_tasks} div {max(1, shards.n_shards)}")
     target.make_folder()
-    map_batches(
-        fragments.repartitionById(n_tasks, task.cast("int")).sortWithinPartitions("slot", "place"),
-        partial(_write_shards, shards),
-        "slot bigint, sequence_no bigint, shard bigint, byte_offset bigint, n_tokens int, "
-        f"doc_ids array<{id_type}>",
-    ).write.parquet(f"{folder}/index")
+    per_pass = max(1, -(-shards.n_shards // n_passes))
+    for first in range(0, max(1, shards.n_shards), per_pass):
+        # Spark frees the files of an earlier shuffle only once its plan has been collected.
+        spark._jvm.System.gc()
+        index = _write_range(stream, shards, range(first, first + per_pass))
+        index.write.mode("append").parquet(f"{folder}/index")
     Location(spark, f"{folder}/manifest.json").publish_text(json.dumps(asdict(shards), indent=2))
     return shards
 
 
-def _stream_starts(
-    rows: DataFrame, make_encoder: Callable[[], WordEncoder], key: str
-) -> tuple[DataFrame, int]:
-    """Where in the stream each document starts, and the stream's length.
+def _token_stream(rows: DataFrame, vocabulary: BytePairs, key: str) -> tuple[DataFrame, int]:
+    """Each document's ``id``, ``tokens`` and ``start`` in the stream, and the stream's length.
 
-    The texts are tokenised here only to be counted. Doing it twice costs less than storing the
-    tokens or moving them once more.
+    Documents are summed up within buckets of their hash, and only their totals are collected.
     """
+    spark, end_of_text = rows.sparkSession, vocabulary.end_of_text
+    make_encoder = vocabulary.encoders(spark)
 
-    def count(batches: Batches) -> Iterator[tuple]:
+    def tokenise(batches: Batches) -> Iterator[tuple]:
         encode = make_encoder()
         for part in slices(batches, "text", max_bytes=_SLICE_BYTES):
-            yield part["key"], encode(part["text"]).lengths + 1
-
-    spark = rows.sparkSession
-    workspace = Workspace(spark)
-    lot = F.xxhash64(F.lit(key), "key")
-    sizes = workspace.keep(
-        map_batches(rows, count, StructType([rows.schema["key"]]).add("size", "long"))
-        .groupBy("key", "size")
-        .agg((F.count("*") > 1).alias("repeated"))
-        .withColumn("bucket", F.pmod(lot, F.lit(_ORDER_BUCKETS)))
+            # A row that is repeated very often must not flood the task that removes its repeats.
+            part = part.take(np.unique(part["lot"], return_index=True)[1])
+            encoded = encode(part["text"])
+            sizes = encoded.lengths + 1
+            tokens = np.insert(encoded.values, encoded.offsets[1:], end_of_text)
+            yield part["key"], part["lot"], sizes, Ragged(tokens, offsets_of(sizes)).to_binary()
+
+    rows = rows.withColumn("lot", F.xxhash64(F.lit(key), "key"))
+    columns = StructType([*rows.drop("text").schema]).add("n", "long").add("tokens", "binary")
+    in_order = Window.partitionBy("bucket").orderBy("lot", "key")
+    stored = Workspace(spark).keep(
+        map_batches(rows, tokenise, columns)
+        .withColumn("bucket", F.pmod("lot", F.lit(_ORDER_BUCKETS)))
+        .withColumn("is_repeat", F.lag("key").over(in_order).eqNullSafe(F.col("key")))
+        .where("NOT is_repeat")
+        .select("bucket", "key.id", "tokens", "n", F.sum("n").over(in_order).alias("upto")),
+        compression="zstd",
     )
-    totals = sizes.groupBy("bucket").agg(F.sum("size").alias("size")).toArrow().sort_by("bucket")
-    bases = offsets_of(totals["size"].to_numpy())
+    totals = stored.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().sort_by("bucket")
+    bases = offsets_of(totals["n"].to_numpy())
     buckets = spark.createDataFrame(pa.table({"bucket": totals["bucket"], "base": bases[:-1]}))
-    upto = F.sum("size").over(Window.partitionBy("bucket").orderBy(lot, "key"))
-    start = (F.col("base") + upto - F.col("size")).alias("start")
-    starts = sizes.join(F.broadcast(buckets), "bucket").select("key", "repeated", start)
-    return workspace.keep(starts), int(bases[-1])
+    start = (F.col("base") + F.col("upto") - F.col("n")).alias("start")
+    return stored.join(F.broadcast(buckets), "bucket").select("id", "tokens", start), int(bases[-1])
+
+
+def _write_range(stream: DataFrame, shards: TokenShards, numbers: range) -> DataFrame:
+    """The rows of the index for some shards. Computing them writes those shards."""
+    id_type = stream.schema["id"].dataType.simpleString()
+    columns = f"slot bigint, place int, id {id_type}, tokens binary"
+    fragments = map_batches(stream, partial(_fragments, shards, numbers), columns)
+    # Slots are dense, so equal ranges of them are equal shares of the work, and need no sampling.
+    n_tasks = min(len(numbers), int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    place = floor_div(F.col("slot"), shards.sequences_per_shard) - numbers.start
+    task = floor_div(place * n_tasks, len(numbers)).cast("int")
+    return map_batches(
+        fragments.repartitionById(n_tasks, task).sortWithinPartitions("slot", "place"),
+        partial(_write_shards, shards),
+        "slot bigint, sequence_no bigint, shard bigint, byte_offset bigint, n_tokens int, "
+        f"doc_ids array<{id_type}>",
+    )
 
 
-def _fragments(
-    shards: TokenShards, make_encoder: Callable[[], WordEncoder], batches: Batches
-) -> Iterator[tuple]:
+def _fragments(shards: TokenShards, wanted: range, batches: Batches) -> Iterator[tuple]:
     """Cut each document's tokens at the borders of sequences, and address each piece to a slot."""
-    encode, length = make_encoder(), shards.sequence_length
-    for part in slices(batches, "text", max_bytes=_SLICE_BYTES):
-        encoded = encode(part["text"])
-        tokens = np.insert(encoded.values, encoded.offsets[1:], shards.end_of_text)
-        starts = part["start"].to_numpy()
-        ends = starts + encoded.lengths + 1
+    length = shards.sequence_length
+    for part in slices(batches, "tokens", max_bytes=_SLICE_BYTES):
+        stored = Ragged.of_bytes(part["tokens"])
+        tokens, starts = stored.values.view(shards.token_type), part["start"].to_numpy()
+        ends = starts + stored.lengths // tokens.itemsize
         n_pieces = (ends - 1) // length - starts // length + 1
         owners = np.repeat(np.arange(len(part)), n_pieces)
         numbers = ranges(starts // length, n_pieces)
         firsts = np.maximum(starts[owners], numbers * length)
         sizes = np.minimum(ends[owners], (numbers + 1) * length) - firsts
-        pieces = Ragged(tokens, offsets_of(sizes)).to_binary()
-        yield shards.permutation.apply(numbers), firsts % length, part["id"].take(owners), pieces
+        slots = shards.permutation.apply(numbers)
+        shard = slots // shards.sequences_per_shard
+        own = np.flatnonzero((shard >= wanted.start) & (shard < wanted.stop))
+        pieces = Ragged(tokens, offsets_of(sizes)).to_binary().take(own)
+        yield slots[own], firsts[own] % length, part["id"].take(owners[own]), pieces
 
 
 def _write_shards(shards: TokenShards, batches: Batches) -> Iterator[tuple]:

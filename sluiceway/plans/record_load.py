@@ -11,6 +11,7 @@ from sluiceway.functions.text import is_utf8
 from sluiceway.operators.conform import conform, enforce_modes, violations
 from sluiceway.operators.counters import report_counters
 from sluiceway.operators.routing import route_first
+from sluiceway.operators.sharing import shared
 from sluiceway.schemas.table_schema import TableSchema
 from sluiceway.sources.tables import Table
 
@@ -53,11 +54,13 @@ def load_conformed(
     return counters
 
 
-def route_bodies(records: DataFrame, table_named: Callable[[str], Table]) -> dict[str, int]:
+def route_bodies(
+    records: DataFrame, table_named: Callable[[str], Table], *, cache: bool = True
+) -> dict[str, int]:
     """Append each record to the table for its kind of ``body``; returns the rows per table.
 
     The kinds are ``invalid`` (no name or no body), ``empty``, ``text`` (well-formed UTF-8, which is
-    stored as a string) and ``binary``.
+    stored as a string) and ``binary``. Without ``cache``, the input is read once for each kind.
     """
     name, body = F.col("name"), F.col("body")
     kinds = {
@@ -65,8 +68,9 @@ def route_bodies(records: DataFrame, table_named: Callable[[str], Table]) -> dic
         "empty": F.length(body) == 0,
         TEXT_BODIES: is_utf8(body),
     }
-    outputs = dict(route_first(records, kinds, otherwise="binary"))
-    outputs[TEXT_BODIES] = outputs[TEXT_BODIES].withColumn("body", body.cast("string"))
-    counters = {tag: table_named(tag).append(rows) for tag, rows in outputs.items()}
+    with shared(records, cache=cache):
+        outputs = dict(route_first(records, kinds, otherwise="binary"))
+        outputs[TEXT_BODIES] = outputs[TEXT_BODIES].withColumn("body", body.cast("string"))
+        counters = {tag: table_named(tag).append(rows) for tag, rows in outputs.items()}
     report_counters("route_bodies", counters)
     return counters

@@ -68,11 +68,6 @@ class Table:
         else:
             self.spark.catalog.createTable(self.name, self.location, "parquet", schema)
 
-    def create_over(self, path: str) -> None:
-        """Give this name to Parquet data that exists already. The data is not touched."""
-        self._create_dataset()
-        self.spark.catalog.createTable(self.name, Location(self.spark, path).uri(), "parquet")
-
     def append(self, rows: DataFrame) -> int:
         """Add rows, matching columns by name, and return their number. A rerun adds them again.
 

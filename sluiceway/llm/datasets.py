@@ -1,4 +1,11 @@
-"""The inputs of the ready-made corpus queries: tables in one folder, and vocabulary files."""
+"""The inputs of the ready-made corpus queries: vocabulary files, and these tables in one folder.
+
+- ``documents``: ``doc_id``, ``text``, ``lang`` and ``n_chars``
+- ``labels``: ``doc_id`` and ``toxic``, for some of the documents
+- ``benchmark``: ``item_id`` and ``text``
+- ``embeddings``: ``vec_id``, ``embedding`` and ``label``
+- ``pages``: ``page_id``, ``url`` and ``html``
+"""
 
 import os
 
@@ -14,18 +21,11 @@ from sluiceway.sources.parquet import read_parquet
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIRS = "byte_bpe_50k.tiktoken"
 
-COLUMNS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<double>, label bigint",
-    "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, toxic bigint",
-}
-
 
 def read_table(spark: SparkSession, folder: str, name: str, *, costly: bool = True) -> DataFrame:
     """A table, whether one file or many. ``costly`` says that each row will take much work."""
-    return read_parquet(spark, dataset_path(folder, name), COLUMNS[name], costly=costly)
+    path = dataset_path(folder, name)
+    return read_parquet(spark, path, spark.read.parquet(path).schema, costly=costly)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

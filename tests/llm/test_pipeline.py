@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sluiceway.llm import datasets, queries
+from sluiceway.llm import queries
 from sluiceway.llm.pieces import decode_pieces
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, dataset_rows, rows_of
@@ -53,7 +53,7 @@ def test_most_documents_reach_the_end(spark, small_data):
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda f: f.__name__)
 def test_empty_tables_give_no_rows(spark, small_data, tmp_path, query):
-    for name in datasets.COLUMNS:
+    for name in ("documents", "labels", "benchmark", "embeddings", "pages"):
         empty = pq.read_schema(f"{small_data}/{name}.parquet").empty_table()
         pq.write_table(empty, tmp_path / f"{name}.parquet")
     assert query(spark, str(tmp_path)).collect() == []

@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import SparkSession
 
 from sluiceway.llm.arrays import Ragged
-from sluiceway.llm.words import byte_class, hashes_of
+from sluiceway.llm.words import byte_class, cut_long_runs, hashes_of
 
 # How the 50k byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,6 +21,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _PLAIN_WORD = r"^ ?[^\x09-\x0D\x85\pZ]+$"
 _PLAIN_WORDS_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)|\s+", r"\n")
 
+_MAX_WORD_BYTES = 1 << 18
 _MEMO_BITS, _MEMO_BYTES = 22, 24 << 20
 _PRINTABLE, _LETTER, _PUNCTUATION = map(byte_class, (rb"[!-~]", rb"[A-Za-z]", rb"[!,.:;?]"))
 
@@ -62,6 +63,8 @@ class BytePairs:
 class WordEncoder:
     """Gives texts the same token ids as tiktoken does, but encodes a recurring word only once.
 
+    An unbroken run is cut every 256 KB, since tiktoken fails on much longer ones.
+
     ``memo`` holds the ``words`` seen so far, their packed ``tokens``, and in ``slots`` the entry of
     the latest word with each hash. It starts anew when it is full.
     """
@@ -74,7 +77,7 @@ class WordEncoder:
 
     def __call__(self, texts: pa.Array) -> Ragged:
         text = Ragged.of_bytes(texts)
-        cuts = _safe_cuts(text)
+        cuts = cut_long_runs(text.values, _safe_cuts(text), _MAX_WORD_BYTES)
         entries = self._entries(Ragged(text.values, cuts))
         raw = Ragged.of_bytes(self._memo["tokens"].take(entries))
         offsets = raw.offsets[np.searchsorted(cuts, text.offsets)] // self._token_type.itemsize

@@ -71,7 +71,8 @@ def _stars(batches: Batches) -> Iterator[tuple]:
     for batch in filter(len, batches):
         links = np.hstack([waiting, [values.to_numpy() for values in batch.columns]])
         leaves, ends = links[0], links.ravel()
-        _, first, rank = np.unique(mix(ends.view(np.uint64)), True, True)
+        lots = mix(ends.view(np.uint64))
+        _, first, rank = np.unique(lots, return_index=True, return_inverse=True)
         nodes, roots = ends[first], np.arange(len(first))
         unite(roots, *rank.reshape(2, -1))
         stars = np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]

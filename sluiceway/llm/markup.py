@@ -40,6 +40,7 @@ _MARKUP = re.compile(
     |[!?][^>]*+>?)""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 # The two lowest bits of a token tell its kind.
@@ -139,7 +140,7 @@ class PageReader:
         parts = [*_MARKUP.split(source), None, None]
         for text, tag in zip(parts[::3], parts[2::3]):
             if text:
-                pieces.append(html.unescape(text))
+                pieces.append(_unescape(text) if "&" in text else text)
                 n_linked += in_link and len(pieces[-1])
             if tag is None:
                 continue
@@ -162,6 +163,11 @@ class PageReader:
         return page
 
 
+def _unescape(text: str) -> str:
+    """Python refuses numbers of thousands of digits. Eight already exceed every character."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
 def _read_tag(tag: str) -> tuple[str, bool, bytes, bool]:
     """Name, whether it closes, the label if it is a block element, and whether it is furniture."""
     closes = tag[0] == "/"

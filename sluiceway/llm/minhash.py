@@ -292,7 +292,10 @@ def _confirmed(
             both = pa.concat_arrays([part["text"], part["other_text"]]).dictionary_encode()
             sets = settings.shingles(both.dictionary)
             ones, twos = both.indices.to_numpy().reshape(2, -1)
-            common = [len(np.intersect1d(sets[a], sets[b], True)) for a, b in zip(ones, twos)]
+            common = [
+                len(np.intersect1d(sets[one], sets[two], assume_unique=True))
+                for one, two in zip(ones, twos)
+            ]
             united = sets.lengths[ones] + sets.lengths[twos] - common
             similar = 100 * np.array(common) >= settings.min_percent * united
             yield part.select(["node", "other"]).filter(similar).columns

@@ -62,3 +62,13 @@ def hashes_of(words: Ragged) -> np.ndarray:
     word, skipped = np.repeat(long, n_more), 8 * ranges(np.ones_like(long), n_more)
     np.add.at(hashes, word, hash_at(starts[word] + skipped, lengths[word] - skipped))
     return hashes
+
+
+def cut_long_runs(data: np.ndarray, cuts: np.ndarray, max_bytes: int) -> np.ndarray:
+    """Add cuts between the characters of UTF-8 ``data``, about ``max_bytes`` after each other."""
+    long = np.flatnonzero(np.diff(cuts) > max_bytes)
+    n_more = (cuts[long + 1] - cuts[long] - 1) // max_bytes
+    more = np.repeat(cuts[long], n_more) + max_bytes * ranges(np.ones_like(long), n_more)
+    for _ in range(3):
+        more -= data[more] & 0xC0 == 0x80
+    return np.insert(cuts, np.repeat(long + 1, n_more), more) if len(more) else cuts

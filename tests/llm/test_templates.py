@@ -64,8 +64,9 @@ def test_odd_rows_and_hosts_of_copies(spark):
         ("<div><h1>Title</h1></div><div><ul><li>first item<li>b</ul>", "Title\nfirst item\nb"),
         ("<p>cut off <a href='x", "cut off"),
         ("<div>" * 5000 + "deep" + "<a " * 5000, "deep"),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER}A"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_page_on_its_own(source, text):
     assert _Template(None).main_text(PageReader().read(source)) == text

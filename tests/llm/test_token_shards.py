@@ -56,6 +56,12 @@ def test_encoding_word_by_word_changes_no_token(encoders, texts):
     assert tokens.to_lists().to_pylist() == list(map(plain.encode_ordinary, texts))
 
 
+def test_endless_runs_come_back(encoders):
+    encode, plain = encoders
+    text = " " * 1_200_000 + "x" + "é" * 150_000
+    assert plain.decode(encode(pa.array([text])).values.tolist()) == text
+
+
 def test_undoing_the_permutation_gives_each_document_once(spark, folder, encoders):
     shards = TokenShards.open(spark, str(folder))
     assert {len(content) for content in stored(folder)[:-1]} == {300 * 128 * 2}

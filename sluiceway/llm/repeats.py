@@ -64,8 +64,10 @@ def remove_repeats(
     suspects = _suspect_segments(long_rows, texts, min_bytes, crowd, workspace)
     cleared = _unique_windows(texts, suspects, min_bytes)
 
+    # An anti join would be pushed below the aggregate, and shuffle the texts a second time.
     singles = (
-        texts.join(copied, "digest", "left_anti")
+        texts.join(copied, "digest", "left")
+        .where(F.col("count").isNull())
         .join(suspects, "digest", "left")
         .join(cleared, "digest", "left")
         .select("row.*", "segments", "cleared")

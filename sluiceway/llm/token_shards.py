@@ -149,10 +149,12 @@ def write_token_shards(
     target.make_folder()
     per_pass = max(1, -(-shards.n_shards // n_passes))
     for first in range(0, max(1, shards.n_shards), per_pass):
-        # Spark frees the files of an earlier shuffle only once its plan has been collected.
-        spark._jvm.System.gc()
-        index = _write_range(stream, shards, range(first, first + per_pass))
-        index.write.mode("append").parquet(f"{folder}/index")
+        numbers = range(first, first + per_pass)
+        _write_range(stream, shards, numbers).write.mode("append").parquet(f"{folder}/index")
+        n_due = min(shards.n_sequences, numbers.stop * sequences_per_shard)
+        if shards.index(spark).count() != n_due:
+            raise RuntimeError(f"the index in {folder} should list {n_due} sequences by now")
+        _free_finished_shuffles(spark)
     Location(spark, f"{folder}/manifest.json").publish_text(json.dumps(asdict(shards), indent=2))
     return shards
 
@@ -187,12 +189,18 @@ def _token_stream(rows: DataFrame, vocabulary: BytePairs, key: str) -> tuple[Dat
         compression="zstd",
     )
     totals = stored.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().sort_by("bucket")
+    _free_finished_shuffles(spark)
     bases = offsets_of(totals["n"].to_numpy())
     buckets = spark.createDataFrame(pa.table({"bucket": totals["bucket"], "base": bases[:-1]}))
     start = (F.col("base") + F.col("upto") - F.col("n")).alias("start")
     return stored.join(F.broadcast(buckets), "bucket").select("id", "tokens", start), int(bases[-1])
 
 
+def _free_finished_shuffles(spark: SparkSession) -> None:
+    """Spark keeps a shuffle's files until its plan is garbage-collected, which may take hours."""
+    spark._jvm.System.gc()
+
+
 def _write_range(stream: DataFrame, shards: TokenShards, numbers: range) -> DataFrame:
     """The rows of the index for some shards. Computing them writes those shards."""
     id_type = stream.schema["id"].dataType.simpleString()

@@ -11,6 +11,7 @@ from sluiceway.functions.numbers import floor_div
 from sluiceway.functions.time import utc_day
 from sluiceway.operators.conform import Rules, first_fault
 from sluiceway.operators.lookup import Lookup
+from sluiceway.operators.sharing import shared
 from sluiceway.operators.taps import EXECUTOR_LOG, MessageLog
 from sluiceway.plans.avro_load import log_refused_files
 from sluiceway.schemas.avro_schema import AvroSchema
@@ -47,9 +48,10 @@ def dump_json(
 
     none = from_rows(files.sparkSession, [], "file_path string, line string")
     lines = reduce(DataFrame.union, map(lines_of, checked.shapes), none)
-    n_lines = write_lines(lines, F.col("line"), path)
-    if with_source:
-        lines.groupBy("file_path", _line_digest()).count().write.parquet(f"{path}/{_SOURCES}")
+    with shared(lines, cache=with_source):
+        n_lines = write_lines(lines, F.col("line"), path)
+        if with_source:
+            lines.groupBy("file_path", _line_digest()).count().write.parquet(f"{path}/{_SOURCES}")
     return n_lines
 
 

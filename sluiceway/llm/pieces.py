@@ -1,5 +1,6 @@
 """SentencePiece encoding by sampling from the piece lattice, and lossless decoding."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,11 +12,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, run_offsets
+from sluiceway.llm.arrays import GOLDEN, Ragged, mix, offsets_of, portions, ranges, run_offsets
 from sluiceway.llm.batches import annotate, column
+from sluiceway.llm.words import cut_long_runs
 
-# Larger slices share the forward pass among more occurrences of a word.
-_SLICE_BYTES = 2 << 20
+# Larger slices share the forward pass among more occurrences of a word, but a lattice takes about a
+# hundred times the memory of its text.
+_SLICE_BYTES = 1 << 20
+_MAX_SPAN_BYTES = 4096
 _SPACE = ord(" ")
 _ODDS_BITS = 30
 
@@ -38,7 +42,8 @@ def encode_pieces(
     the pieces again and adds ``lossless``.
 
     A null text gives null and no pieces, an empty text an empty list. Repeated rows get the same
-    pieces, and null ids share one stream of random numbers. Other columns are ignored.
+    pieces, and null ids share one stream of random numbers. In an unbroken run, a piece ends at
+    least every 4 KB. Other columns are ignored.
     """
     model = load_piece_model(model_path)
 
@@ -96,25 +101,33 @@ class PieceModel:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.bonded[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        distinct, which = Ragged(data, cuts).distinct()
-        spans = Ragged.of_bytes(distinct)
-        lattice = _Lattice(self, spans, alpha)
-
+        cuts = cut_long_runs(data, np.flatnonzero(is_cut), _MAX_SPAN_BYTES)
         # A draw is a hash of the row's key and of the place within the text.
         counters = mix(keys) - offsets[:-1].view(np.uint64)
         counters = np.repeat(counters, np.diff(np.searchsorted(cuts, offsets)))
         ending_at = np.full(len(data), -1, np.int32)
-        places, nodes = cuts[1:], spans.offsets[1:][which]
+        for part in portions(np.diff(cuts), 2 * _SLICE_BYTES):
+            spans = Ragged(data, cuts[part.start : part.stop + 1])
+            for places, pieces in self._sample(spans, counters[part], alpha):
+                ending_at[places - 1] = pieces
+        return Ragged(ending_at, offsets).where(ending_at >= 0)
+
+    def _sample(
+        self, spans: Ragged, counters: np.ndarray, alpha: float | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The end and the id of the last piece of each span, then of the one before, and so on."""
+        distinct, which = spans.distinct()
+        distinct = Ragged.of_bytes(distinct)
+        lattice = _Lattice(self, distinct, alpha)
+        places, nodes = spans.offsets[1:], distinct.offsets[1:][which]
         while len(nodes):
             draws = mix((counters + places.view(np.uint64)) * GOLDEN) >> np.uint64(32)
             edges = lattice.pick(nodes, draws.view(np.int64) * (alpha is not None))
-            ending_at[places - 1] = lattice.pieces[edges]
+            yield places, lattice.pieces[edges]
             nodes = lattice.sources[edges]
             going = np.flatnonzero(nodes)
             places = places[going] - lattice.lengths[edges[going]]
             nodes, counters = nodes[going], counters[going]
-        return Ragged(ending_at, offsets).where(ending_at >= 0)
 
     def decode(self, pieces: Ragged) -> Ragged:
         """The bytes that the pieces spell, without the space that encoding puts in front."""

@@ -12,7 +12,7 @@ from sluiceway.llm import queries
 from sluiceway.llm.arrays import Ragged
 from sluiceway.llm.pieces import decode_pieces, encode_pieces, load_piece_model
 from sluiceway.sources.literals import from_rows
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, dataset_rows, rows_of
 
 
@@ -57,6 +57,13 @@ def test_each_occurrence_of_a_word_is_drawn_anew(model):
     assert len(set(ids.tolist())) > 15
 
 
+def test_a_text_gets_the_same_pieces_when_it_needs_several_lattices(model, monkeypatch):
+    texts = [prose(0, 300), "", prose(1, 5)]
+    whole = encode(model, texts, 0.2).to_lists()
+    monkeypatch.setattr("sluiceway.llm.pieces._SLICE_BYTES", 50)
+    assert encode(model, texts, 0.2).to_lists() == whole
+
+
 @settings(deadline=None)
 @given(st.lists(st.text() | st.text("▁ a\n"), min_size=1), st.sampled_from([0, 1, None]))
 def test_any_text_comes_back(model, library, texts, alpha):
@@ -66,7 +73,7 @@ def test_any_text_comes_back(model, library, texts, alpha):
 
 
 def test_odd_rows_come_back_and_depend_only_on_key_and_seed(spark, piece_model_path):
-    rows = [*odd_rows(), (1, "a" * 3000)]
+    rows = [*odd_rows(), (1, "a" * 9000), (2, " " * 2_000_000), (3, "x" + "на" * 5000)]
     docs = documents(spark, rows)
     encoded = encode_pieces(docs, piece_model_path)
     assert_same_rows(decode_pieces(encoded, piece_model_path).select("doc_id", "text"), rows)

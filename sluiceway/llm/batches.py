@@ -15,6 +15,7 @@ from sluiceway.llm.arrays import portions
 # The arrays made from this much text still fit a processor's cache.
 SLICE_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,7 +28,13 @@ def column(name: str) -> Column:
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], columns: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields its columns as lists or numpy or Arrow arrays."""
+    """``mapInArrow`` for a function that yields its columns as lists or numpy or Arrow arrays.
+
+    Unless the session has its own bound on the bytes of an Arrow batch, this sets one. Each batch
+    is held by both the JVM and Python, outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     schema = to_arrow_schema(columns.toNullable())
 

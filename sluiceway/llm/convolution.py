@@ -8,6 +8,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from sluiceway.llm.arrays import Ragged, mix, offsets_of, portions, ranges
 
 _BATCH_TEXTS, _BATCH_WORDS = 32, 1 << 16
+# The slope of a negative response. Without it, a text with no known word would teach nothing.
+_LEAK = 0.1
 
 
 @dataclass(frozen=True)
@@ -162,7 +164,12 @@ class _Pass:
             for text, (start, end) in enumerate(stretches):
                 places[:, text] = responses[:, start:end].argmax(axis=1)
             places += starts[:-1]
-            maxima[:] = responses[every_filter, places].clip(0)
+            # A text with too few windows is taken to go on with blank ones.
+            picked = responses[every_filter, places]
+            spent = picked == -np.inf
+            places[spent] = len(self.windows) - 1
+            picked = np.where(spent, network.filter_biases[:, None], picked)
+            maxima[:] = np.maximum(picked, _LEAK * picked)
             responses[every_filter, places] = -np.inf
         self.margins = (network.head[:, :, None] * self.pooled).sum(axis=(0, 1)) + network.head_bias
 
@@ -171,7 +178,8 @@ class _Pass:
         network = self.network
         _, width, dimensions = network.filters.shape
         errors = (sigmoid(self.margins) - labels) / len(labels)
-        at_pool = network.head[:, :, None] * errors * (self.pooled > 0)
+        slopes = (self.pooled > 0) + _LEAK * (self.pooled < 0)
+        at_pool = network.head[:, :, None] * errors * slopes
         places = self.places
         dense = [
             np.einsum("kft,kftx->fx", at_pool, self.windows[places]).reshape(-1, width, dimensions),

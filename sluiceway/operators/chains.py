@@ -1,21 +1,21 @@
 """Following links between rows, however far they lead.
 
 Each pass at least doubles the distance covered, so a million links take at most twenty passes.
-Passes are written to a workspace. Both sides of every join are then shuffled anew, which lets
-adaptive execution split the partition of a node that many links point to.
+Passes are written to a workspace. No join sends all links that point to one node to one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.operators.counters import Counters
+from sluiceway.operators.joins import join_spread
+from sluiceway.operators.lookup import BROADCAST_LIMIT_BYTES, Lookup
 from sluiceway.workspace import Workspace
 
-# The jumps of one pass share one shuffle of all nodes, and one write.
+# While the nodes fit a broadcast, so many jumps share it, and one write.
 _JUMPS_PER_PASS = 3
 
 
-def find_roots(nodes: DataFrame) -> DataFrame:
+def find_roots(nodes: DataFrame, *, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Replace the ``parent`` of each distinct ``node`` by its ``root`` and its ``depth`` below it.
 
     A node whose parent is null or not among the nodes is a root. ``root`` and ``depth`` are null
@@ -28,12 +28,12 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     arrived = F.col("parent").isNull()
     settled, climbing = nodes.where(arrived), nodes.where(~arrived)
     while True:
-        progress = settled.unionByName(climbing).select(
-            F.col("node").alias("_reached"), F.struct("parent", "root", "depth").alias("_above")
-        )
-        for _ in range(_JUMPS_PER_PASS):
+        above = F.struct("parent", "root", "depth").alias("_above")
+        reached = settled.unionByName(climbing).select("node", above)
+        progress = Lookup(reached, "node", broadcast_limit=broadcast_limit)
+        for _ in range(_JUMPS_PER_PASS if progress.fits_broadcast else 1):
             climbing = _jump(climbing, progress)
-        jumped, counts = _keep_and_count(workspace, climbing, arrived=arrived, left=~arrived)
+        jumped, counts = workspace.keep_and_count(climbing, arrived=arrived, left=~arrived)
         settled, climbing = settled.unionByName(jumped.where(arrived)), jumped.where(~arrived)
         # While a climbing node has a root, some node on its way arrives in every pass.
         if not (counts["arrived"] and counts["left"]):
@@ -53,36 +53,29 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     reach, newest = 1, known
     while True:
         longest = newest.where(F.col("n_steps") == reach).select("source", "target")
+        onward = known.withColumnRenamed("source", "via")
         longer = (
-            longest.toDF("source", "via")
-            .join(known.withColumnRenamed("source", "via"), "via")
+            join_spread(longest.toDF("source", "via"), onward, "via", "source")
             .where(apart)
             .groupBy("source", "target")
             .agg((F.min("n_steps") + reach).alias("n_steps"))
             .join(known, ["source", "target"], "left_anti")
         )
         reach *= 2
-        newest, counts = _keep_and_count(workspace, longer, longest=F.col("n_steps") == reach)
+        newest, counts = workspace.keep_and_count(longer, longest=F.col("n_steps") == reach)
         known = known.unionByName(newest)
         if not counts["longest"]:
             return known
 
 
-def _jump(nodes: DataFrame, progress: DataFrame) -> DataFrame:
+def _jump(nodes: DataFrame, progress: Lookup) -> DataFrame:
     """Move each node on to where its next ancestor has got to."""
     # A node that has arrived looks itself up, so that null does not become a hot join key.
-    joined = nodes.join(progress, F.coalesce("parent", "node") == F.col("_reached"), "left")
+    joined = progress.enrich(nodes, F.coalesce("parent", "node"))
     above = F.when(F.col("parent").isNotNull(), F.col("_above"))
     moved = {
         "parent": above["parent"],
         "root": F.coalesce(above["root"], "root"),
         "depth": F.coalesce(F.col("depth") + 1 + above["depth"], "depth"),
     }
-    return joined.withColumns(moved).drop(*progress.columns)
-
-
-def _keep_and_count(
-    workspace: Workspace, rows: DataFrame, **conditions: Column
-) -> tuple[DataFrame, dict[str, int]]:
-    counters = Counters(**conditions)
-    return workspace.keep(counters.watch(rows)), counters.values()
+    return joined.withColumns(moved).drop("_above")

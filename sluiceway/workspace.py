@@ -8,8 +8,9 @@ from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from sluiceway.operators.counters import Counters
 from sluiceway.operators.taps import StoredLog
 from sluiceway.sources.filesystem import Location
 from sluiceway.sources.tables import Table
@@ -64,6 +65,13 @@ class Workspace:
         writer.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_and_count(
+        self, rows: DataFrame, **conditions: Column
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """Like :meth:`keep`, also counting in the same pass the rows that meet each condition."""
+        counters = Counters(**conditions)
+        return self.keep(counters.watch(rows)), counters.values()
+
     def close(self) -> None:
         """Remove the dataset and the folder that this workspace made."""
         self._drop_dataset()

@@ -77,7 +77,8 @@ def test_medians_are_exact(rows, groups, bin_width):
     assert_same_rows(exact_median(rows, ["key"], "value", bin_width), expected)
 
 
-def test_roots_are_found_through_long_chains_and_never_through_cycles(spark):
+@pytest.mark.parametrize("limit", [1 << 20, 500], ids=["broadcast", "shuffled"])
+def test_roots_are_found_through_long_chains_and_never_through_cycles(spark, limit):
     parents = {n: n - 1 for n in range(40)} | {n: 20 for n in range(40, 60)}
     parents |= {100: 101, 101: 102, 102: 100, 103: 100, 104: 104, 105: None}
 
@@ -88,7 +89,8 @@ def test_roots_are_found_through_long_chains_and_never_through_cycles(spark):
             node = parents[node]
         return None, None
 
-    roots = find_roots(from_rows(spark, parents.items(), "node int, parent int"))
+    nodes = from_rows(spark, parents.items(), "node int, parent int")
+    roots = find_roots(nodes, broadcast_limit=limit)
     assert_same_rows(roots, [(node, *climb(node)) for node in parents])
 
 

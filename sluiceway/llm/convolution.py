@@ -6,6 +6,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from sluiceway.llm.arrays import Ragged, mix, offsets_of, portions, ranges
+from sluiceway.llm.stems import Evidence
 
 _BATCH_TEXTS, _BATCH_WORDS = 32, 1 << 16
 # The slope of a negative response. Without it, a text with no known word would teach nothing.
@@ -58,8 +59,14 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def train_network(words: Ragged, labels: np.ndarray, settings: NetworkSettings) -> Network:
-    """Minimise the log loss by AdaGrad. With fewer than two classes, predict the base rate."""
+def train_network(
+    words: Ragged, labels: np.ndarray, evidence: Evidence, settings: NetworkSettings
+) -> Network:
+    """Minimise the log loss by AdaGrad. With fewer than two classes, predict the base rate.
+
+    Max pooling learns only from the words that it picks, so from a random start it would memorise
+    rare words. Each word's first dimension therefore starts at the weight of its ``evidence``.
+    """
     random = np.random.default_rng(settings.seed)
     widths = np.repeat(settings.widths, settings.n_filters)
     taps = (np.arange(widths.max()) < widths[:, None])[:, :, None]
@@ -74,9 +81,8 @@ def train_network(words: Ragged, labels: np.ndarray, settings: NetworkSettings)
     )
     if not 0 < labels.sum() < len(labels):
         return network
-    vocabulary, evidence = _word_evidence(words, labels)
-    for rows in network.rows_of(vocabulary):
-        np.maximum.at(network.embeddings[:, 0], rows, evidence)
+    for rows in network.rows_of(evidence.keys):
+        np.maximum.at(network.embeddings[:, 0], rows, evidence.weights())
 
     dense = [network.filters, network.filter_biases, network.head, network.head_bias]
     squares = [np.full_like(weights, 1e-2) for weights in dense]
@@ -100,25 +106,6 @@ def train_network(words: Ragged, labels: np.ndarray, settings: NetworkSettings)
     return network
 
 
-def _word_evidence(words: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start value of each word's first dimension: its shrunk log-odds ratio for label 1.
-
-    Max pooling learns only from the words that it picks, so from a random start it would memorise
-    rare words. A ratio counts only as far as chance cannot explain it among so many words.
-    """
-    seen = [np.unique(words[row], sorted=True) for row in range(len(words))]
-    vocabulary, n_texts = np.unique(np.concatenate(seen), return_counts=True)
-    in_positives = np.concatenate([own for own, label in zip(seen, labels) if label])
-    candidates, positive = np.unique(in_positives, return_counts=True)
-    total = n_texts[np.searchsorted(vocabulary, candidates)]
-    negative, rate = total - positive, labels.mean()
-    ratio = np.log((positive / rate + 4) / (negative / (1 - rate) + 4))
-    surprise = positive * np.log(positive / (total * rate))
-    surprise += negative * np.log(np.maximum(negative, 1) / (total * (1 - rate)))
-    trust = np.clip(2.5 * surprise / np.log(len(vocabulary) + 2) - 1, 0, 1)
-    return candidates, np.maximum(ratio, 0) * trust
-
-
 def distinct_texts(words: Ragged, labels: np.ndarray) -> np.ndarray:
     """The first of the rows that share their label and their least hash of five words in a row.
 

@@ -9,7 +9,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.arrays import Ragged, offsets_of
 from sluiceway.llm.batches import annotate, column, slices
 from sluiceway.llm.convolution import (
     Network,
@@ -19,7 +18,7 @@ from sluiceway.llm.convolution import (
     train_network,
 )
 from sluiceway.llm.language import CharacterGrams, LanguageModel, fit_language_model
-from sluiceway.llm.words import ALPHANUMERIC, Words
+from sluiceway.llm.stems import Evidence, Forms, Stemmer
 from sluiceway.workspace import Workspace
 
 # Thresholds are chosen among the multiples of 1/8 from -16 to 16, in log-odds.
@@ -30,8 +29,9 @@ _PRIOR_ROWS = 50
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network, the model that tells a text's language, and the log-odds at which to reject."""
+    """The network with its stems, a model of languages, and the log-odds at which to reject."""
 
+    stemmer: Stemmer
     weights: Broadcast
     languages: LanguageModel
     thresholds: dict[str, float] = field(default_factory=dict)
@@ -62,7 +62,7 @@ class ToxicityModel:
 
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The language and the network's log-odds for each text of one slice."""
-        words = Words.of(texts, ALPHANUMERIC).hashes()
+        words = self.stemmer.hashes(Forms.of([texts]))
         return self.languages.predict(texts)[0], Network(**self.weights.value).margins(words)
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
@@ -83,7 +83,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the rows whose label is 0 or 1; the others are ignored.
 
-    The network is fitted on a sample of distinct texts: at most ``sample_rows`` and
+    Stems and network are fitted on a sample of distinct texts: at most ``sample_rows`` and
     ``sample_bytes`` for each label, chosen by the hash of the text. Languages and thresholds are
     learned from all labelled rows. Without any of those, no text is rejected.
     """
@@ -97,15 +97,26 @@ def fit_toxicity_model(
         .where("label IN (0, 1)")
         .withColumns({"lot": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
     )
-    words, labels = _sample(rows, sample_rows, sample_bytes)
-    wanted = distinct_texts(words, labels)
-    network = train_network(words.take(wanted), labels[wanted], settings)
+    stemmer, network = fit_classifier(*_sample(rows, sample_rows, sample_bytes), settings)
+    weights = spark.sparkContext.broadcast(vars(network))
     languages = fit_language_model(rows, grams=CharacterGrams(longest=2, bits=14))
-    return _calibrated(ToxicityModel(spark.sparkContext.broadcast(vars(network)), languages), rows)
+    return _calibrated(ToxicityModel(stemmer, weights, languages), rows)
 
 
-def _sample(rows: DataFrame, max_rows: int, max_bytes: int) -> tuple[Ragged, np.ndarray]:
-    """Word hashes and labels of the texts with the least lots that fit the bounds."""
+def fit_classifier(
+    forms: Forms, labels: np.ndarray, settings: NetworkSettings
+) -> tuple[Stemmer, Network]:
+    """The stems and the network for one sample, in which near copies count once."""
+    wanted = distinct_texts(forms.hashes, labels)
+    forms, labels = forms.take(wanted), labels[wanted]
+    distinct = forms.once_per_text()
+    stemmer = Stemmer.fit(distinct, labels)
+    evidence = Evidence.of(stemmer.hashes(distinct), labels)
+    return stemmer, train_network(stemmer.hashes(forms), labels, evidence, settings)
+
+
+def _sample(rows: DataFrame, max_rows: int, max_bytes: int) -> tuple[Forms, np.ndarray]:
+    """Words and labels of the texts with the least lots that fit the bounds."""
     rows = rows.where(F.col("n_bytes") <= max_bytes)
     drawn = F.lit(False)
     for label in (0, 1):
@@ -117,13 +128,8 @@ def _sample(rows: DataFrame, max_rows: int, max_bytes: int) -> tuple[Ragged, np.
             drawn |= (F.col("label") == label) & (F.col("lot") <= last_lot)
     sample = rows.where(drawn).select("text", "label", "lot").distinct().toArrow()
     sample = sample.sort_by([("lot", "ascending"), ("label", "ascending")])
-    texts = [part[0] for part in slices(sample.to_batches(), 0)] or [pa.array([], pa.string())]
-    parts = [Words.of(part, ALPHANUMERIC).hashes() for part in texts]
-    words = Ragged(
-        np.concatenate([part.values for part in parts]),
-        offsets_of(np.concatenate([part.lengths for part in parts])),
-    )
-    return words, sample["label"].to_numpy()
+    texts = (part[0] for part in slices(sample.to_batches(), 0))
+    return Forms.of(texts), sample["label"].to_numpy()
 
 
 def _calibrated(model: ToxicityModel, rows: DataFrame) -> ToxicityModel:

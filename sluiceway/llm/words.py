@@ -45,12 +45,15 @@ class Words:
         """For each text, the hash of each of its words."""
         return Ragged(hashes_of(self.spellings), self.offsets)
 
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of every word as a little-endian integer, padded with zeros."""
+        eights = _eights(self.spellings.values)[self.spellings.offsets[:-1]]
+        return eights & _LOW_BYTES[np.minimum(self.spellings.lengths, 8)]
+
 
 def hashes_of(words: Ragged) -> np.ndarray:
     """A 64-bit hash of each byte string, made from eight bytes at a time."""
-    padded = np.concatenate([words.values, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    starts, lengths = words.offsets[:-1], words.lengths
+    eights, starts, lengths = _eights(words.values), words.offsets[:-1], words.lengths
 
     def hash_at(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
         chunk = eights[places] & _LOW_BYTES[np.minimum(n_left, 8)]
@@ -72,3 +75,9 @@ def cut_long_runs(data: np.ndarray, cuts: np.ndarray, max_bytes: int) -> np.ndar
     for _ in range(3):
         more -= data[more] & 0xC0 == 0x80
     return np.insert(cuts, np.repeat(long + 1, n_more), more) if len(more) else cuts
+
+
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one integer."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))

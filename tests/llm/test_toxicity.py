@@ -9,16 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.llm import datasets, queries, toxicity
-from sluiceway.llm.convolution import NetworkSettings, _Pass, train_network
-from sluiceway.llm.words import ALPHANUMERIC, Words
+from sluiceway.llm.convolution import NetworkSettings, _Pass
+from sluiceway.llm.stems import Forms
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, data_folder, dataset_rows, rows_of
 
 LABELLED = ", toxic int, lang string"
 
 
-def hashed(texts):
-    return Words.of(pa.array(texts), ALPHANUMERIC).hashes()
+def forms_of(texts):
+    return Forms.of([pa.array(texts)])
+
+
+def classifier(texts, labels, **settings):
+    """A function that tells which of some texts a network fitted to these rejects."""
+    stemmer, network = toxicity.fit_classifier(forms_of(texts), labels, NetworkSettings(**settings))
+    return lambda others: network.margins(stemmer.hashes(forms_of(others))) > 0
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +40,9 @@ def model(spark):
 
 
 def test_gradients_match_differences_of_the_loss():
-    words, labels = hashed([prose(n, 3 * n) for n in range(6)]), np.array([0, 1, 1, 0, 1, 0])
-    network = train_network(words, labels, NetworkSettings(bits=16, epochs=0, min_steps=0))
+    forms, labels = forms_of([prose(n, 3 * n) for n in range(6)]), np.array([0, 1, 1, 0, 1, 0])
+    untrained = NetworkSettings(bits=16, epochs=0, min_steps=0)
+    words, network = forms.hashes, toxicity.fit_classifier(forms, labels, untrained)[1]
     random, own_rows = np.random.default_rng(0), network.rows_of(np.unique(words.values))
     network.embeddings[own_rows] = random.normal(0, 0.5, network.embeddings[own_rows[0]].shape)
     dense, rows, at_rows = _Pass(network, words).gradients(labels)
@@ -54,10 +61,32 @@ def test_gradients_match_differences_of_the_loss():
 def test_wide_filters_learn_the_order_of_words():
     def texts(seeds):
         phrases = ("lost get", "get lost")
-        return hashed([f"{prose(n, 5, 'ab')} {phrases[n % 2]} {prose(-n, 5, 'ab')}" for n in seeds])
+        return [f"{prose(n, 5, 'ab')} {phrases[n % 2]} {prose(-n, 5, 'ab')}" for n in seeds]
+
+    rejects = classifier(texts(range(400)), np.arange(400) % 2, epochs=60)
+    assert np.mean(rejects(texts(range(400, 600))) == np.arange(200) % 2) >= 0.95
+
+
+def test_unseen_forms_share_their_stem_but_a_common_harmless_word_does_not():
+    def text(n):
+        rude = " ".join(f"dolt{ending}" for ending in prose(("ending", n), 3).split())
+        return f"{prose(n, 30)} {rude if n % 10 == 0 else 'doltberry' * (n % 10 == 1)}"
+
+    labels = (np.arange(100) % 10 == 0).astype(int)
+    rejects = classifier([text(n) for n in range(100)], labels)
+    assert (rejects([text(n) for n in range(100, 200)]) == labels).all()
+    assert not rejects(["doltberry " * 5, "", None]).any()
+
 
-    network = train_network(texts(range(400)), np.arange(400) % 2, NetworkSettings(epochs=60))
-    assert np.mean((network.margins(texts(range(400, 600))) > 0) == np.arange(200) % 2) >= 0.95
+def test_a_few_dozen_toxic_texts_are_enough_to_learn_from(small_data):
+    truth = {row["doc_id"]: row["toxic"] for row in dataset_rows(small_data, "labels")}
+    text_of = {row["doc_id"]: row["text"] for row in dataset_rows(small_data, "documents")}
+    texts, labels = np.array([text_of[n] for n in truth], object), np.array(list(truth.values()))
+    folds, rejected = np.array([zlib.crc32(b"%d" % n) % 5 for n in truth]), np.zeros_like(labels)
+    for held in (folds == fold for fold in range(5)):
+        rejected[held] = classifier(texts[~held], labels[~held])(texts[held])
+    assert rejected[labels == 1].mean() >= 0.8
+    assert rejected[labels == 0].mean() <= 0.01
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):

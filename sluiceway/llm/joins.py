@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large part of all rows."""
+"""Joining results back to documents whose ids may be null or repeated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,39 +6,6 @@ from pyspark.sql import functions as F
 from sluiceway.llm.batches import column
 from sluiceway.operators.lookup import Lookup
 
-_HOT_KEYS = 2000
-_ROWS_PER_SALT = 64
-
-
-def join_spread(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    spread_by: str,
-    how: str = "inner",
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has few rows per key, dealing frequent keys over tasks.
-
-    Only the salt counts of the 2,000 most frequent keys are broadcast, and no other key can hold
-    over a 2,000th of the rows. ``spread_by`` names a column that varies within a key. ``counts``
-    (``key``, ``count``) saves a pass over ``rows`` if the caller already has it.
-    """
-    n_tasks = F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    hot = F.broadcast(
-        (rows.groupBy(key).count() if counts is None else counts)
-        .where(F.col("count") > _ROWS_PER_SALT)
-        .orderBy(F.desc("count"), key)
-        .limit(_HOT_KEYS)
-        .select(key, F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), n_tasks).alias("_n_salts"))
-    )
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    salt = F.pmod(F.xxhash64(spread_by), F.when(F.col(key).isNull(), n_tasks).otherwise(n_salts))
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_n_salts")
-    copied = table.join(hot, key, "left").withColumn("_salt", every_salt).drop("_n_salts")
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
-
 
 def row_key(id_col: str, text_col: str) -> Column:
     """What tells documents apart even if ids are null or repeated: the id with the text's hash.

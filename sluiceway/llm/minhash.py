@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from sluiceway.llm.arrays import GOLDEN, Ragged, mix, offsets_of, portions, ranges, run_offsets
 from sluiceway.llm.batches import Batches, annotate, column, map_batches, slices, whole_groups
 from sluiceway.llm.components import connected_components, with_component_ids, with_roots
-from sluiceway.llm.joins import join_spread, once_per_key, packed, row_key
+from sluiceway.llm.joins import once_per_key, packed, row_key
 from sluiceway.llm.words import NOT_WHITE_SPACE, Words
+from sluiceway.operators.joins import join_spread
 from sluiceway.operators.lookup import Lookup
 from sluiceway.workspace import Workspace
 

@@ -79,7 +79,7 @@ class Page:
         self.elements = [Element("", START, 0, 0, 0, False)]
         self.blocks: list[Block] = []
         self.tokens: list[int] = []
-        self._path, self._n_open = [0], {}
+        self._path, self._n_open, self._is_marked = [0], {}, [False]
 
     def add_text(self, text: str, n_linked: int) -> None:
         if text := " ".join(text.split()):
@@ -103,6 +103,7 @@ class Page:
             name != "main" and (is_furniture or parent.is_furniture),
         )
         self.elements.append(element)
+        self._is_marked.append(is_furniture)
         self.tokens.append(element.role)
         self._path.append(place)
         self._n_open[name] = self._n_open.get(name, 0) + 1
@@ -119,6 +120,28 @@ class Page:
         while len(self._path) > 1:
             self._close_innermost()
 
+    def release_wrappers(self) -> None:
+        """A form or marked container around the title and most of the prose is no furniture.
+
+        Some sites put each page into one form, or name a wrapper after its sidebar.
+        """
+        elements = self.elements
+        titled = {block.element for block in self.blocks if elements[block.element].name == "h1"}
+        if not titled or not all(elements[place].is_furniture for place in titled):
+            return
+        prose = [0] * len(elements)
+        for block in self.blocks:
+            prose[block.element] += block.n_prose * (block.element not in titled)
+        for place in reversed(range(1, len(elements))):
+            prose[elements[place].parent] += prose[place]
+            if place in titled:
+                titled.add(elements[place].parent)
+        for place, element in enumerate(elements):
+            can_wrap = element.name == "form" or element.name in _CONTAINERS
+            wraps = can_wrap and place in titled and 2 * prose[place] > prose[0]
+            stays = self._is_marked[place] and not wraps or elements[element.parent].is_furniture
+            elements[place] = element._replace(is_furniture=element.is_furniture and stays)
+
     def _close_innermost(self) -> str:
         element = self.elements[self._path.pop()]
         self._n_open[element.name] -= 1
@@ -160,6 +183,7 @@ class PageReader:
                     page.open(name, label, is_furniture)
         page.add_text("".join(pieces), n_linked)
         page.close_all()
+        page.release_wrappers()
         return page
 
 

@@ -84,9 +84,9 @@ def deduce_templates(
     """From ``url`` and ``html``, the ``template`` of each ``host`` that has one.
 
     It lists each ``token`` with its ``class_id``, the token of the enclosing class after which that
-    class is ``nested``, the ``slot`` in which the token lies, and its mean ``prose`` per page. All
-    pages count, but none is moved: an occurrence vector is summed up as a hash, so a host of any
-    size is aggregated where it lies.
+    class is ``nested``, the ``slot`` in which the token lies, and per page its mean ``prose`` and
+    ``repeats``. All pages count, but none is moved: an occurrence vector is summed up as a hash, so
+    a host of any size is aggregated where it lies.
     """
     workspace = Workspace(pages.sparkSession)
     outlines = workspace.keep(
@@ -105,6 +105,7 @@ def deduce_templates(
             F.count("*").alias("n_pages"),
             F.min("slot").alias("slot"),
             F.avg("prose").alias("prose"),
+            F.avg("n").alias("repeats"),
         )
         .where(F.col("n_pages") >= settings.min_pages)
     )
@@ -115,7 +116,7 @@ def deduce_templates(
         hosts.matches(vectors, F.col("host"))
         .where(F.col("n_pages") >= settings.min_share * F.col("count"))
         .groupBy("host", "class_id", "n_pages")
-        .agg(F.collect_list(F.struct("token", "slot", "prose")).alias("members"))
+        .agg(F.collect_list(F.struct("token", "slot", "prose", "repeats")).alias("members"))
         .where(has_markup)
     )
     members = classes.select("host", "class_id", "n_pages", F.inline("members"))
@@ -132,7 +133,7 @@ def deduce_templates(
         .join(members, ["host", "class_id"])
         .where(F.col("n_agreeing") >= settings.min_agreement * F.col("n_pages"))
     )
-    template = F.collect_list(F.struct("token", "class_id", "nested", "slot", "prose"))
+    template = F.collect_list(F.struct("token", "class_id", "nested", "slot", "prose", "repeats"))
     return workspace.keep(valid.groupBy("host").agg(template.alias("template")))
 
 
@@ -221,6 +222,7 @@ class _Template:
             fixed[entry.get("slot")] += entry["prose"]
         self._fixed_text = {entry["token"] for entry in texts}
         self._slots = {role: n - fixed[role] for role, n in prose.items() if n >= fixed[role] + 1}
+        self._repeats = {e["token"]: e["repeats"] for e in entries if e["token"] in self._slots}
         self._mostly_varying = {role for role, n in self._slots.items() if n > fixed[role]}
 
     def main_text(self, page: Page) -> str:
@@ -254,11 +256,16 @@ class _Template:
         return is_copied or not self._mostly_varying
 
     def _main_slot(self, page: Page, prose: Counter) -> int:
-        """The container with the most prose: over the host if it is a slot, else on this page."""
+        """The container with the most prose: over the host if it is a slot, else on this page.
+
+        A slot that a page repeats is more often a list of comments or teasers than an article in
+        parts, so its prose counts for less.
+        """
 
         def weight(place: int) -> tuple[float, int]:
             element = page.elements[place]
             n_chars = self._slots.get(element.role, prose[place]) + 1
+            n_chars /= self._repeats.get(element.role, 1) ** 0.5
             return n_chars * (_ARTICLE_WEIGHT if element.article else 1), prose[place]
 
         slots = [place for place, own in enumerate(page.elements) if own.role in self._slots]

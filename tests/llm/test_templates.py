@@ -40,6 +40,15 @@ def test_only_the_template_tells_the_article_on_an_unlabelled_site(spark):
     assert_extracts(spark, [*cases, alone])
 
 
+def test_unlabelled_comments_are_not_the_article_even_if_they_are_longer(spark):
+    def case(n):
+        remarks = "".join(f"<div class=z>{prose((n, k), 30)}</div>" for k in range(4 + n % 5))
+        source = f"<div class=x><p>{prose(n, 120)}</div><div class=y>{remarks}</div>"
+        return "https://talk.example", source, prose(n, 120)
+
+    assert_extracts(spark, [case(n) for n in range(12)])
+
+
 def test_odd_rows_and_hosts_of_copies(spark):
     long = prose("long", 200_000)
     cases = [(None, None, ""), ("", "", ""), ("no host", "just text", "just text")]
@@ -65,8 +74,11 @@ def test_odd_rows_and_hosts_of_copies(spark):
         ("<p>cut off <a href='x", "cut off"),
         ("<div>" * 5000 + "deep" + "<a " * 5000, "deep"),
         (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER}A"),
+        ("<form><nav>menu</nav><div><h1>T</h1><p>the story<div class=ad>buy</div>", "T\nthe story"),
+        ("<div class='sidebar-left'><h1>T</h1><p>the story<aside>more</aside>", "T\nthe story"),
+        ("<div class=banner><h1>A long name of the site</h1></div><div>x</div>", "x"),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_a_page_on_its_own(source, text):
     assert _Template(None).main_text(PageReader().read(source)) == text

@@ -221,15 +221,13 @@ def _open_pairs(
     """The pairs of a bucket that have different roots and may be similar enough.
 
     Only the outsiders, those not in the bucket's largest component, have to meet the members. Both
-    are cut into blocks, and each tile of two blocks is screened in one task.
+    are cut into blocks, and each tile of two blocks is screened in one task. A bucket with more
+    than one block of outsiders first loses the members that cannot link at all.
     """
-    mixed = workspace.keep(
-        members.groupBy("bucket", "root")
-        .agg(F.count("*").alias("n"))
-        .groupBy("bucket")
-        .agg(F.sum("n").alias("count"), F.max("n").alias("n"), F.max_by("root", "n").alias("main"))
-        .where("count > n")
-    )
+    mixed, counts = _mixed_buckets(members, workspace)
+    if counts["crowded"]:
+        members = _without_loners(members, mixed, texts, settings, workspace)
+        mixed, _ = _mixed_buckets(members, workspace)
     n_across = F.ceil(F.col("count") / _TILE_SIDE)
     n_down = F.ceil((F.col("count") - F.col("n")) / _TILE_SIDE)
     outside, lot = F.col("root") != F.col("main"), F.xxhash64("node")
@@ -250,6 +248,56 @@ def _open_pairs(
     return map_batches(tiles, partial(_screen, settings), "node bigint, other bigint").distinct()
 
 
+def _mixed_buckets(members: DataFrame, workspace: Workspace) -> tuple[DataFrame, dict[str, int]]:
+    """The buckets with several roots: their ``count`` of members, and ``n`` of the ``main`` one."""
+    return workspace.keep_and_count(
+        members.groupBy("bucket", "root")
+        .agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.sum("n").alias("count"), F.max("n").alias("n"), F.max_by("root", "n").alias("main"))
+        .where("count > n")
+        .withColumn("crowded", F.col("count") - F.col("n") > _TILE_SIDE),
+        crowded=F.col("crowded"),
+    )
+
+
+def _without_loners(
+    members: DataFrame,
+    mixed: DataFrame,
+    texts: DataFrame,
+    settings: MinHashSettings,
+    workspace: Workspace,
+) -> DataFrame:
+    """Take from the crowded buckets those who share too little with their other components.
+
+    A link needs ``min_percent`` of each side's own shingles, so no link is lost. Counting shingles
+    takes linear time, and empties the buckets that a common passage or a page template has filled.
+    """
+
+    def listed(texts: pa.Array) -> list:
+        sets = settings.shingles(texts)
+        return [sets.lengths, Ragged(sets.values.view(np.int64), sets.offsets).to_lists()]
+
+    seated = join_spread(members, mixed, "bucket", "node", counts=mixed)
+    seated = workspace.keep(seated.select("node", "root", "bucket", "crowded"))
+    crowd = texts.join(seated.where("crowded").select("node", "root").distinct(), "node")
+    sets = annotate(crowd, [F.col("text")], listed, "size int, own array<bigint>", ["node", "root"])
+    shingles = sets.select("node", "root", "size", F.explode("own").alias("shingle"))
+    bridging = workspace.keep(
+        shingles.groupBy("shingle")
+        .agg(F.count("*").alias("count"), (F.min("root") < F.max("root")).alias("bridges"))
+        .where("bridges")
+    )
+    hopeful = (
+        join_spread(shingles, bridging, "shingle", "node", counts=bridging)
+        .groupBy("node", "size")
+        .count()
+        .where(100 * F.col("count") >= settings.min_percent * F.col("size").cast("long"))
+    )
+    staying = seated.where("crowded").join(hopeful, "node", "left_semi")
+    return workspace.keep(staying.unionByName(seated.where("NOT crowded")).drop("crowded"))
+
+
 def _parities(settings: MinHashSettings, texts: pa.Array) -> list:
     """The size of each set, and for each of some bins whether an odd number falls into it.
 

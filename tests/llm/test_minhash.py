@@ -38,6 +38,23 @@ def test_components_equal_brute_force(spark, monkeypatch):
     assert_same_rows(near_duplicates(documents(spark, rows)), brute_force(rows))
 
 
+def test_a_common_passage_does_not_make_its_texts_meet_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_TILE_SIDE", 8)
+    thin, n_pairs = minhash._without_loners, []
+
+    def watched(members, *others):
+        left = thin(members, *others)
+        for rows in (members, left):
+            n_pairs.append(sum(n * (n - 1) for _, n in rows_of(rows.groupBy("bucket").count())))
+        return left
+
+    monkeypatch.setattr(minhash, "_without_loners", watched)
+    # The passage has 60 shingles. With 10 more each, the first two texts link at exactly 0.75.
+    rows = [(n, f"{prose('passage', 64)} {prose(n, 10 if n < 2 else 24)}") for n in range(300)]
+    assert_same_rows(near_duplicates(documents(spark, rows)), brute_force(rows))
+    assert n_pairs[1] < n_pairs[0] / 100
+
+
 def test_half_keys_agree_as_often_as_theory_says():
     settings, roads = MinHashSettings(), [words(n, 84) for n in range(400)]
     one, two = (

@@ -20,24 +20,27 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     a hash, the number of steps is about logarithmic even for chains, and a hub reaches a task with
     one link per batch. Pointer jumping then flattens the forest. Every step is stored.
     """
+
+    def stored(step: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        return workspace.keep_and_count(step, unsettled=F.col("unsettled"), links=F.lit(True))
+
     columns = "node bigint, root bigint, unsettled boolean"
-    forest = map_batches(links, _stars, columns)
-    unsettled = True
+    forest, unsettled = map_batches(links, _stars, columns), True
     while unsettled:
         by_leaf = forest.select("node", "root").repartition("node").distinct()
-        forest = workspace.keep(map_batches(by_leaf.sortWithinPartitions("node"), _stars, columns))
-        unsettled = forest.agg(F.max("unsettled")).first()[0]
-    unsettled = unsettled is not None
+        forest, counts = stored(map_batches(by_leaf.sortWithinPartitions("node"), _stars, columns))
+        unsettled = counts["unsettled"] > 0
+    unsettled = counts["links"] > 0
     while unsettled:
         above = forest.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        forest = workspace.keep(
+        forest, counts = stored(
             join_spread(forest.select("node", "root"), above, "root", "node", "left").select(
                 "node",
                 F.coalesce("above", "root").alias("root"),
                 F.col("above").isNotNull().alias("unsettled"),
             )
         )
-        unsettled = forest.agg(F.max("unsettled")).first()[0]
+        unsettled = counts["unsettled"] > 0
     return forest.select("node", "root")
 
 

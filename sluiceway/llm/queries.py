@@ -82,7 +82,7 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: the finds of each pattern, a digest of them, and all spans as text."""
+    """Per document: the matches of each pattern, a digest of them, and all spans as text."""
 
     def listed(spans: Column) -> Column:
         items = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -93,7 +93,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(own).cast("long").alias(f"n_{kind}")
 
     by_pattern = F.filter("spans", lambda span: span["kind"] != RANDOM)
-    scanner = SecretScanner(datasets.byte_pairs())
+    scanner = SecretScanner(datasets.byte_pairs(), whole_matches=True)
     return scanner.scan(read_table(spark, sf_dir, "documents"), keep=["doc_id"]).select(
         "doc_id",
         *map(count, PATTERNS),

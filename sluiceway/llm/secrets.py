@@ -59,21 +59,25 @@ class SecretScanner:
 
     Such a run is ``random`` if it has fewer than ``max_chars_per_token`` and is not a known digest
     or identifier. Prose has three to five, random hex about 1.7 and random base64 about 1.4.
+
+    The span of an assignment is its value, so that masking leaves the keyword readable. With
+    ``whole_matches`` it runs from the keyword to the end of the value.
     """
 
     vocabulary: BytePairs
     min_length: int = 20
     max_chars_per_token: float = 1.9
+    whole_matches: bool = False
 
     def scan(
         self, docs: DataFrame, *, text_col: str = "text", keep: Sequence[str] | None = None
     ) -> DataFrame:
         """Add ``spans`` to the columns in ``keep`` (default all), replacing any of that name.
 
-        A span has a ``kind`` and, in code points, a ``start`` and an exclusive ``end``. That of an
-        assignment covers the value. Spans are sorted by start, then as in ``PATTERNS``, with
-        ``random`` last. Those of different kinds may overlap, but no ``random`` span lies within
-        others. A null or empty text has none. Every row gives one row, and nothing is shuffled.
+        A span has a ``kind`` and, in code points, a ``start`` and an exclusive ``end``. Spans are
+        sorted by start, then as in ``PATTERNS``, with ``random`` last. Those of different kinds may
+        overlap, but no ``random`` span lies within others. A null or empty text has none. Every row
+        gives one row, and nothing is shuffled.
         """
         spans = "spans array<struct<kind: string, start: int, end: int>>"
         text = F.make_valid_utf8(column(text_col))
@@ -100,8 +104,9 @@ class SecretScanner:
         """The spans of each text of one slice."""
         found = [[] for _ in range(len(texts))]
         for kind, (pattern, group, least) in PATTERNS.items():
+            spanned = 0 if self.whole_matches else group
             for row, matches in _matches(texts, pattern):
-                found[row] += [(kind, *m.span(group)) for m in matches if len(m[group]) >= least]
+                found[row] += [(kind, *m.span(spanned)) for m in matches if len(m[group]) >= least]
         for row, matches in _matches(texts, rf"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}"):
             known = np.zeros(len(matches[0].string), bool)
             for _, start, end in found[row]:

@@ -7,6 +7,7 @@ import re
 import uuid
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from sluiceway.llm import queries
@@ -79,7 +80,7 @@ def test_odd_rows_are_scanned_and_redacted_to_their_end(spark, scanner):
 
 def test_the_query_equals_plain_matching(spark, small_data):
     def result(row):
-        values = [m.span(1) for m in re.finditer(r'token = "(\w+)"', row["text"])]
+        values = [m.span(1) for m in re.finditer(r'(token = "\w+)"', row["text"])]
         runs = [m.span() for m in re.finditer("[0-9a-f]+", row["text"]) if len(m[0]) >= 16]
         spans = sorted([(*span, "assign") for span in values] + [(*span, "hex") for span in runs])
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
@@ -88,3 +89,24 @@ def test_the_query_equals_plain_matching(spark, small_data):
 
     expected = map(result, dataset_rows(small_data, "documents"))
     assert_same_rows(queries.secret_spans(spark, small_data), expected)
+
+
+def test_the_query_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = [
+        ("🙂é API_key' : 'twelve.chars'", "assign:3:27"),
+        ("password=eleven.char", ""),
+        ("token=secret=twelve.chars", "assign:0:25"),
+        (f"secret={ACCESS}", "assign:0:25,access:7:25"),
+        ("0123456789abcdeapikey=twelve.chars", "hex:0:16,assign:15:34"),
+        (f"token={KEY}", "assign:0:30"),
+        (None, ""),
+    ]
+    docs = pa.table({"doc_id": range(len(cases)), "text": [text for text, _ in cases]})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+
+    def result(doc_id, listed):
+        counts = map(listed.count, ("assign", "access", "hex"))
+        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+
+    expected = [result(doc_id, listed) for doc_id, (_, listed) in enumerate(cases)]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)

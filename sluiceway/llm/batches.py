@@ -11,11 +11,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sluiceway.llm.arrays import portions
+from sluiceway.session import bound_arrow_batches
 
 # The arrays made from this much text still fit a processor's cache.
 SLICE_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 64
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,11 +30,9 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns as lists or numpy or Arrow arrays.
 
-    Unless the session has its own bound on the bytes of an Arrow batch, this sets one. Each batch
-    is held by both the JVM and Python, outside the heap.
+    Unless the session has its own bound on the bytes of an Arrow batch, this sets one.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    bound_arrow_batches(rows.sparkSession)
     columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     schema = to_arrow_schema(columns.toNullable())
 

@@ -15,6 +15,8 @@ from sluiceway.schemas.table_schema import TableSchema
 from sluiceway.workspace import Workspace
 
 _RESULT = "converted boolean, layout string, error string"
+# A layout lists a record at each use, so it can be far longer than the texts that it is made from.
+_LAYOUTS_PER_BATCH = 64
 
 
 def resolve_layouts(registry: DataFrame) -> DataFrame:
@@ -33,6 +35,7 @@ def resolve_layouts(registry: DataFrame) -> DataFrame:
             f"{_RESULT}, lacking array<string>",
             inputs=["schema_text"],
             keep=["schema_id", "subject", "revision", "schema_text"],
+            rows_per_batch=_LAYOUTS_PER_BATCH,
         ).withColumn("row", F.monotonically_increasing_id())
     )
     candidates = read.select("subject", "revision", "schema_id", "schema_text", "lacking")
@@ -61,6 +64,7 @@ def resolve_layouts(registry: DataFrame) -> DataFrame:
         _RESULT,
         inputs=["schema_text", "definitions"],
         keep=["schema_id"],
+        rows_per_batch=_LAYOUTS_PER_BATCH,
     )
     return resolved.union(read.where(F.size("lacking") == 0).select(resolved.columns))
 

@@ -1,10 +1,12 @@
 """Per-row functions and estimates, compared with plain Python over the same rows."""
 
 import json
+import tracemalloc
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +98,29 @@ def test_one_row_may_emit_none_or_very_many_tagged_rows(spark):
     assert_same_rows(outputs["even"].groupBy("value").count(), [(25_001, 12_501), (2, 1)])
 
 
+def test_long_rows_pass_through_a_function_in_little_memory(spark):
+    n_rows = 2000
+
+    def shout(number, text):
+        if number == 0:
+            # Arrow imports further modules on first use, and those are no part of the rows.
+            pa.array([text]).take([0])
+            tracemalloc.start()
+        yield text.upper(), tracemalloc.get_traced_memory()[1]
+        if number == n_rows - 1:
+            tracemalloc.stop()
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(n_rows, numPartitions=1).selectExpr(
+        "id", "rpad(string(id), if(id = 777, 1000000, 50000), 'x') AS text"
+    )
+    columns = ["id", "text"]
+    shouted = flat_map(texts, shout, "loud string, peak long", inputs=columns, keep=columns)
+    found = rows_of(shouted.selectExpr("id", "loud = upper(text)", "peak"))
+    assert [row[:2] for row in found] == [(number, True) for number in range(n_rows)]
+    assert max(peak for *_, peak in found) < 16 << 20
+
+
 def test_distinct_estimates_are_close(spark, small_data):
     days = defaultdict(list)
     for row in dataset_rows(small_data, "body_records"):

Language ID: count character grams in cache-sized portions

Symptom: Language identification (document_languages) took 293 CPU seconds per input GB, 255 of them in Python.
Evidence: A profile puts most of that in CharacterGrams.counts, which hashed, copied twice and sorted all grams of a slice at once, in arrays that outgrew the processor's cache and were paged in anew for each slice.
Fix: Hash and sort the grams in place, a few texts at a time; buckets, counts and scores are unchanged.
Effect: at 0.6 GB of input CPU 599 -> 448 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4695 -> 2690 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 66 -> 37 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 261 -> 171 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.arrays import Ragged, offsets_of
+from sluiceway.llm.arrays import Ragged, offsets_of, portions, run_offsets
 from sluiceway.llm.batches import Batches, annotate, column, map_batches, slices
 
 UNDETERMINED = "und"
@@ -20,6 +20,9 @@ UNDETERMINED = "und"
 _BLANKED = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# So many grams, of four bytes each, can be hashed and sorted within a processor's cache.
+_PORTION_GRAMS = 1 << 17
+
 
 @dataclass(frozen=True)
 class CharacterGrams:
@@ -30,32 +33,56 @@ class CharacterGrams:
 
     def counts(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """A sparse matrix by rows: the buckets that each text fills, and the count in each."""
-        padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), " ", "")
-        text = Ragged.of_bytes(padded)
-        data = np.frombuffer(text.values.tobytes().translate(_BLANKED), np.uint8)
-        wanted = data != 0x20
-        wanted[1:] |= data[:-1] != 0x20
-        wanted[text.offsets[:-1][text.lengths > 0]] = True
-        points = np.frombuffer(data[wanted].tobytes().decode().encode("utf-32-le"), "<u4")
-        lengths = text.reduce(np.add, (wanted & (data & 0xC0 != 0x80)).astype(np.int32))
-        ends = offsets_of(lengths)[1:]
-
-        # A cell of the matrix is one integer, so that a single sort counts all grams.
+        characters = _characters(texts)
+
+        # A cell of the matrix is one integer, so that a single sort counts all grams of a portion.
         no_cell = len(texts) << self.bits
         cell_type = np.uint32 if no_cell < 1 << 32 else np.uint64
         row_starts = np.arange(0, no_cell + 1, 1 << self.bits, dtype=cell_type)
-        rows = np.repeat(row_starts[:-1], lengths)
-        cells, hashes = [], np.zeros(len(points), np.uint32)
+        distinct, counts = [np.zeros(0, cell_type)], [np.zeros(0, np.int64)]
+        for part in portions(characters.lengths * self.longest, _PORTION_GRAMS):
+            offsets = characters.offsets[part.start : part.stop + 1]
+            portion = Ragged(characters.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+            cells = self._sorted_cells(portion, row_starts[part], row_starts[-1])
+            runs = run_offsets(cells)
+            distinct.append(cells[runs[:-1]])
+            counts.append(np.diff(runs))
+        filled = np.concatenate(distinct)
+        buckets = (filled & ((1 << self.bits) - 1)).astype(np.int64)
+        return Ragged(buckets, np.searchsorted(filled, row_starts)), np.concatenate(counts)
+
+    def _sorted_cells(
+        self, characters: Ragged, row_starts: np.ndarray, no_cell: np.integer
+    ) -> np.ndarray:
+        """The cell of every gram that ends within its text. ``no_cell`` lies beyond all cells."""
+        points, ends = characters.values, characters.offsets[1:]
+        cells = np.empty((self.longest, len(points)), row_starts.dtype)
+        hashes = np.zeros(len(points), np.uint32)
         for n_before in range(self.longest):
             last = points[n_before:]
-            hashes = ((hashes ^ hashes >> 15)[: len(last)] + last) * _MULTIPLIER
-            cells.append(rows[: len(last)] | hashes >> (32 - self.bits))
-            crossing = (ends[:, None] - np.arange(1, n_before + 1)).ravel()
-            cells[-1][crossing[(crossing >= 0) & (crossing < len(last))]] = no_cell
-        filled, counts = np.unique(np.concatenate(cells), return_counts=True)
-        offsets = np.searchsorted(filled, row_starts)
-        buckets = filled[: offsets[-1]].astype(np.int64) & ((1 << self.bits) - 1)
-        return Ragged(buckets, offsets), counts[: offsets[-1]]
+            hashes ^= hashes >> 15
+            hashes[: len(last)] += last
+            hashes *= _MULTIPLIER
+            np.right_shift(hashes, 32 - self.bits, out=cells[n_before])
+        cells |= np.repeat(row_starts, characters.lengths)
+        for n_left in range(1, self.longest):
+            cells[n_left:, ends[ends >= n_left] - n_left] = no_cell
+        cells = cells.ravel()
+        cells.sort()
+        return cells[: np.searchsorted(cells, no_cell)]
+
+
+def _characters(texts: pa.Array) -> Ragged:
+    """The lower-cased code points of each text, with one space around and between its words."""
+    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), " ", "")
+    text = Ragged.of_bytes(padded)
+    data = np.frombuffer(text.values.tobytes().translate(_BLANKED), np.uint8)
+    wanted = data != 0x20
+    wanted[1:] |= data[:-1] != 0x20
+    wanted[text.offsets[:-1][text.lengths > 0]] = True
+    points = np.frombuffer(data[wanted].tobytes().decode().encode("utf-32-le"), "<u4")
+    lengths = text.reduce(np.add, (wanted & (data & 0xC0 != 0x80)).astype(np.int32))
+    return Ragged(points, offsets_of(lengths))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from sluiceway.llm import queries
+from sluiceway.llm.batches import SLICE_BYTES
 from sluiceway.llm.language import CharacterGrams, fit_language_model
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import dataset_rows, rows_of
@@ -33,6 +35,33 @@ def test_grams_stay_within_their_text():
         assert sorted(counts[buckets.offsets[row] : buckets.offsets[row + 1]]) == expected
 
 
+def test_a_text_has_the_same_counts_alone_and_among_many():
+    texts = [text for _, text in odd_rows()] + [prose(n % 150, n) for n in range(300)] + [None, ""]
+    buckets, counts = CharacterGrams().counts(pa.array(texts))
+    for row, text in enumerate(texts):
+        own_buckets, own_counts = CharacterGrams().counts(pa.array([text], pa.string()))
+        assert buckets[row].tolist() == own_buckets[0].tolist()
+        assert (counts[buckets.offsets[row] : buckets.offsets[row + 1]] == own_counts).all()
+
+
+@pytest.mark.parametrize("texts", [[], [None, None]])
+def test_no_text_gives_no_grams(texts):
+    buckets, counts = CharacterGrams().counts(pa.array(texts, pa.string()))
+    assert (len(buckets), len(buckets.values), len(counts)) == (len(texts), 0, 0)
+
+
+def test_counting_never_holds_two_copies_of_all_grams_of_a_slice():
+    grams = CharacterGrams()
+    texts = pa.array([prose(n, 400, "abcd")[:2048] for n in range(SLICE_BYTES // 2048)])
+    tracemalloc.start()
+    try:
+        _, counts = grams.counts(texts)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 2 * 4 * counts.sum()
+
+
 def test_the_posterior_is_that_of_plain_naive_bayes(spark, model):
     def joint(language):
         own = [text for _, text, label in TRAINING if label == language]

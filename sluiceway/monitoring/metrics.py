Merge metric points with one shuffle instead of two

Symptom: metric_points_upsert wrote and read 251 MB of shuffle for 6 MB of input.
Evidence: Each merge shuffled its points by a hash of time and series (28 MB), which scatters a series so that its labels compress badly, and again by day to write them (23 MB); reading the table shuffled 59 MB more.
Fix: MergeTable takes sort_keys, with which rows are shuffled once into ranges of partition and key, then reduced and written in place. The point table uses them, and a read gets more ranges the more pieces it has.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 308 -> 514 s, shuffle 2.67 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.54 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 1512 -> 1111 s, shuffle 14.44 -> 3.72 GB, spill 1.61 -> 0.00 GB, read 2.59 -> 3.23 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 1644 -> 872 MB; with hot keys, at 1 GB of input CPU 406 -> 275 s, shuffle 2.49 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.53 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -5,6 +5,7 @@ A fetch has the columns in ``SERIES``, ``fetched_at``, and ``points`` of ``end_t
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +32,14 @@ def usable_points(fetches: DataFrame) -> DataFrame:
     return points.where(F.col("end_time").isNotNull() & (F.abs("value") < float("inf")))
 
 
-def settle(points: DataFrame) -> DataFrame:
-    """The one point that counts for each series and time."""
-    return greatest_per_key(points, ["end_time", *SERIES], REVISION_ORDER)
+def settle(points: DataFrame, placed_by: Sequence[str] = ()) -> DataFrame:
+    """The one point that counts for each series and time.
+
+    ``placed_by`` names the columns, all following from series and time, by which the points have
+    been shuffled already. They are then settled where they lie, and come out sorted by those.
+    """
+    other_keys = [key for key in ["end_time", *SERIES] if key not in placed_by]
+    return greatest_per_key(points, [*placed_by, *other_keys], REVISION_ORDER)
 
 
 def settled_points(fetches: DataFrame) -> DataFrame:
@@ -42,7 +48,9 @@ def settled_points(fetches: DataFrame) -> DataFrame:
 
 def point_table(spark: SparkSession, path: str) -> MergeTable:
     """The settled points by day. Merge :func:`usable_points` into it."""
-    return MergeTable(spark, path, settle, by_day("end_time"))
+    days, keys = by_day("end_time"), [*SERIES, "end_time"]
+    settle_in_place = partial(settle, placed_by=[days.name, *keys])
+    return MergeTable(spark, path, settle_in_place, days, sort_keys=keys)
 
 
 def is_running_total() -> Column:

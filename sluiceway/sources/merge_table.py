@@ -48,6 +48,11 @@ class MergeTable:
     Reading reduces the pieces. Whenever a partition has ``fan_in`` pieces of one generation, they
     become one of the next, so a row is rewritten a logarithmic number of times. Each step is
     published as a whole; until then, and if it stops, readers see the table as it was.
+
+    A merge shuffles to reduce its rows, and again so that a piece has few files. Given
+    ``sort_keys``, the columns of the key, one shuffle into balanced ranges of partition and key
+    does both. ``reduce`` then also gets the partition's column, and must group by it and then by
+    those. Rows are not reduced before that shuffle, so it suits keys that come a few times each.
     """
 
     def __init__(
@@ -57,6 +62,7 @@ class MergeTable:
         reduce: Callable[[DataFrame], DataFrame],
         partitioning: Partitioning,
         fan_in: int = FAN_IN,
+        sort_keys: Sequence[str] = (),
     ):
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2")
@@ -65,6 +71,7 @@ class MergeTable:
         self._reduce = reduce
         self._partitioning = partitioning
         self._fan_in = fan_in
+        self._sort_keys = sort_keys
 
     def read(self) -> DataFrame:
         """All rows. Only the partitions that have several pieces are shuffled."""
@@ -74,7 +81,7 @@ class MergeTable:
         split = _split(version.note["pieces"])
         whole = {name: own for name, own in version.note["pieces"].items() if name not in split}
         rows = self._read(version, whole)
-        return rows.unionByName(self._reduce(self._read(version, split))) if split else rows
+        return rows.unionByName(self._read_reduced(version, split)) if split else rows
 
     def merge(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Merge rows into the table. Those of a stream's ``batch`` are taken only once."""
@@ -108,12 +115,28 @@ class MergeTable:
             self._write(version, self._read(version, pieces), replaced=pieces)
         return version
 
-    def _write(self, version: Commit, rows: DataFrame, replaced: Pieces) -> None:
+    def _reduce_and_place(self, rows: DataFrame) -> DataFrame:
+        name, value = self._partitioning.name, self._partitioning.value
+        if not self._sort_keys:
+            return self._reduce(rows).withColumn(name, value).hint("rebalance", name)
+        return self._reduce(rows.withColumn(name, value).repartitionByRange(name, *self._sort_keys))
+
+    def _read_reduced(self, version: Commit, pieces: Pieces) -> DataFrame:
         name, value = self._partitioning.name, self._partitioning.value
+        rows = self._read(version, pieces)
+        if not self._sort_keys:
+            return self._reduce(rows)
+        # A key may come once from each piece, so more pieces need more ranges: up to one per file.
+        per_piece = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        n_ranges = min(per_piece * max(map(len, pieces.values())), len(rows.inputFiles()))
+        ranges = rows.withColumn(name, value).repartitionByRange(n_ranges, name, *self._sort_keys)
+        return self._reduce(ranges).drop(name)
+
+    def _write(self, version: Commit, rows: DataFrame, replaced: Pieces) -> None:
+        name = self._partitioning.name
         if version.note.setdefault("partitioning", name) != name:
             raise ValueError(f"{version.root} is partitioned by {version.note['partitioning']}")
-        reduced = self._reduce(rows)
-        placed = reduced.withColumn(name, value).hint("rebalance", name)
+        placed = self._reduce_and_place(rows)
         placed.write.partitionBy(name).parquet(version.path)
         pieces = version.note.setdefault("pieces", {})
         for partition in Location(self._spark, version.path).names():
@@ -122,7 +145,7 @@ class MergeTable:
                 generation = max((own + 1 for _, own in gone), default=0)
                 staying = [piece for piece in pieces.get(partition, []) if piece not in gone]
                 pieces[partition] = [*staying, [version.folder, generation]]
-        version.note["schema"] = reduced.schema.jsonValue()
+        version.note["schema"] = placed.drop(name).schema.jsonValue()
 
     def _read(self, version: Commit, pieces: Pieces) -> DataFrame:
         paths = [f"{version.root}/{folder}/{name}" for name in pieces for folder, _ in pieces[name]]

Align metric series with one shuffle of their points

Symptom: metric_align wrote and read 197 MB of shuffle for 6 MB of input.
Evidence: Settling the points hashed them by exact time (56 MB), which scatters every period, so grouping by period reduced little before it shuffled them again (70 MB); the unordered periods then took 35 MB to find the gaps.
Fix: Shuffle the points once into balanced ranges of series and period, then settle and summarize them after a single sort. A mean now adds its values in the order of time, which can change its last bits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 399 s, shuffle 1.99 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 470 -> 151 MB; at 6 GB of input CPU 1326 -> 1144 s, shuffle 12.11 -> 4.00 GB, spill 1.53 -> 0.00 GB, read 1.34 -> 1.14 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 1007 -> 369 MB; with hot keys, at 1 GB of input CPU 338 -> 412 s, shuffle 1.79 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 470 -> 117 MB.

@@ -42,8 +42,20 @@ def settle(points: DataFrame, placed_by: Sequence[str] = ()) -> DataFrame:
     return greatest_per_key(points, [*placed_by, *other_keys], REVISION_ORDER)
 
 
-def settled_points(fetches: DataFrame) -> DataFrame:
-    return settle(usable_points(fetches))
+def settled_points(fetches: DataFrame, period: timedelta | None = None) -> DataFrame:
+    """The points that count. A ``period`` adds ``period_end``.
+
+    The points are then shuffled into balanced ranges of series and period, so that grouping by
+    those needs no further shuffle. Neighbouring points travel together, and so compress well.
+    """
+    points = usable_points(fetches)
+    if period is None:
+        return settle(points)
+    keys = [*SERIES, "period_end"]
+    points = points.withColumn("period_end", period_end(F.col("end_time"), period))
+    # Without a number, Spark would merge ranges by their compressed size, into much larger sorts.
+    n_ranges = int(fetches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return settle(points.repartitionByRange(n_ranges, *keys), placed_by=keys)
 
 
 def point_table(spark: SparkSession, path: str) -> MergeTable:
@@ -60,14 +72,15 @@ def is_running_total() -> Column:
 def align(fetches: DataFrame, period: timedelta = MINUTE) -> DataFrame:
     """Summarize each series per period; ``n_missing_before`` counts the empty ones before it."""
     periods = (
-        settled_points(fetches)
-        .groupBy(*SERIES, period_end(F.col("end_time"), period).alias("period_end"))
+        settled_points(fetches, period)
+        .groupBy(*SERIES, "period_end")
         .agg(
             F.count("*").alias("n_points"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean_value"),
-            F.max_by("value", "end_time").alias("end_value"),
+            # Unlike max_by, this takes the sorted periods one by one and needs no hash table.
+            F.max(F.struct("end_time", "value"))["value"].alias("end_value"),
         )
     )
     end = F.col("period_end")

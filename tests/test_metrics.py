@@ -52,15 +52,21 @@ def odd_fetches(spark):
 
 
 @pytest.fixture
-def one_crowded_hour(spark):
-    """A single series with all its points in one hour, and tasks that are not merged."""
+def one_crowded_hour(spark, workspace):
+    """A single series with all its points in one hour; stored, so its labels are not constants."""
     time = F.timestamp_millis(int(START.timestamp()) * 1000 + F.col("id") * 100)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield spark.range(36_000).select(
+    fetches = spark.range(36_000).select(
         *(F.lit(label).alias(name) for name, label in zip(metrics.SERIES, LABELLED)),
         time.alias("fetched_at"),
         F.array(F.struct(time.alias("end_time"), F.lit(1.0).alias("value"))).alias("points"),
     )
+    return workspace.keep(fetches)
+
+
+@pytest.fixture
+def unmerged_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
@@ -114,9 +120,31 @@ class TestPointTable:
         assert_same_rows(table.read(), self.settled)
 
     def test_a_hot_series_is_shared_and_more_pieces_get_more_tasks(
-        self, table, one_crowded_hour, written
+        self, table, one_crowded_hour, unmerged_tasks, written
     ):
         for _ in range(3):
             table.merge(metrics.usable_points(one_crowded_hour))
         assert largest_share_of_a_task(written[0]) < 1 / 4
         assert largest_share_of_a_task(table.read()) < 1 / 12
+
+
+class TestAlign:
+    def test_one_shuffle_and_one_sort_turn_points_into_periods(self, odd_fetches, written):
+        metrics.align(odd_fetches)
+        (periods,) = written
+        assert shuffles_of(periods) == ["rangepartitioning"]
+        assert plan_of(periods).count("Sort [") == 1 and "HashAggregate" not in plan_of(periods)
+
+    def test_odd_fetches(self, odd_fetches):
+        expected = [
+            (*LABELLED, at(60), 3, 1.0, 8.0, 4.0, 3.0, 0),
+            (*LABELLED, at(DAY + 60), 1, 9.0, 9.0, 9.0, 9.0, 1439),
+            (*UNLABELLED, at(60), 1, 4.0, 4.0, 4.0, 4.0, 0),
+            (*UNLABELLED, at(240), 1, 6.0, 6.0, 6.0, 6.0, 2),
+        ]
+        assert_same_rows(metrics.align(odd_fetches), expected)
+        assert metrics.align(odd_fetches.where("fetch_id > 4")).isEmpty()
+
+    def test_a_hot_series_is_shared(self, one_crowded_hour, written):
+        metrics.align(one_crowded_hour)
+        assert largest_share_of_a_task(written[0]) < 1 / 4
